@@ -1,0 +1,11 @@
+"""Stacking the same report for several tables or dimensions into one result."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames, matched by column name. Repeats are kept."""
+    return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
