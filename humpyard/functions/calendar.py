@@ -1,6 +1,6 @@
 """Calendar periods and load times. Nothing here depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def shipment_month() -> Column:
     return period_start("shipment_date", "month").alias("shipment_month")
 
 
+def utc_now() -> datetime:
+    """The present as a load time. UTC never turns back, as local time does in autumn."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def microseconds_after(moment: datetime, column: str) -> Column:
     """Times just after ``moment``, which give the files of one run distinct, ordered versions."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}' + {column} * INTERVAL 1 MICROSECOND")

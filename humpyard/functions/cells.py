@@ -26,6 +26,7 @@ NULL_MARKERS = (
 )
 
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
+_LONGEST_MARKER = max(map(len, NULL_MARKERS))
 _WORKBOOK_NAME = r"(?i)\.xls[bx]?\z"
 _NUMBER = r"^ *([+-]?\d+(?:\.\d+)?) *\z"
 _WHOLE_NUMBER = r"^ *([+-]?\d+)(?:\.0+)? *\z"
@@ -38,7 +39,8 @@ def is_workbook(file_name: str) -> str:
 
 def without_markers(cell: str, in_workbook: str) -> str:
     """Null for exactly a null marker or, in a workbook, one space. Other text stays as it is."""
-    return f"if({cell} IN ({_MARKER_LIST}) OR {cell} = ' ' AND {in_workbook}, NULL, {cell})"
+    is_marker = f"{cell} IN ({_MARKER_LIST}) OR {cell} = ' ' AND {in_workbook}"
+    return f"if(octet_length({cell}) <= {_LONGEST_MARKER} AND ({is_marker}), NULL, {cell})"
 
 
 def parse_number(cell: str, number_type: T.DataType) -> str:

@@ -1,14 +1,13 @@
 """Reading date cells, in which spreadsheet serials and day-first text are mixed, as SQL text."""
 
-# Day 0 of spreadsheet serials, and the serials and years that are taken for dates.
+# Day 0 of spreadsheet serials, and the serials and years (1678 to 2261) that are taken for dates.
 SERIAL_EPOCH = "1899-12-30"
 FIRST_SERIAL, LAST_SERIAL = -81182, 106751
-FIRST_YEAR, LAST_YEAR = 1678, 2261
+_YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 
-_SERIAL = r"^ *([+-]?\d+)(?:\.\d+)? *\z"
-_NEGATIVE_WITH_FRACTION = r"^ *-\d+\.0*[1-9]"
-_ISO_DATE = r"\d{4}-\d\d-\d\d"
-_DAY_FIRST_DATE = r"\d\d?[./-]\d\d?[./-](?:\d{4}|\d\d)"
+_SERIAL = r"^ *[+-]?\d+(?:\.\d+)? *\z"
+_ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
+_DAY_FIRST_DATE = rf"\d\d?[./-]\d\d?[./-](?:{_YEAR}|\d\d)"
 _DATE_AND_TIME = rf"^ *({_ISO_DATE}|{_DAY_FIRST_DATE})(?:[ T]\d\d?:\d\d(?::\d\d)?)? *\z"
 _REWRITES_TO_ISO = (
     (r"^(\d\d?)\D(1[3-9]|[2-9]\d)\D", "$2.$1."),  # 03/25/2024 can only be month-first
@@ -17,10 +16,15 @@ _REWRITES_TO_ISO = (
 )
 
 
-def serial_date(cell: str) -> str:
-    """The day of a spreadsheet serial such as 45292.75; the time of day is dropped."""
-    whole_part = f"try_cast(regexp_extract({cell}, r'{_SERIAL}', 1) AS INT)"
-    days = f"{whole_part} - CAST({cell} RLIKE r'{_NEGATIVE_WITH_FRACTION}' AS BIGINT)"
+def parse_date(cell: str) -> str:
+    """Each cell by itself as a serial or as text; null for anything that is neither."""
+    return f"if({cell} RLIKE r'{_SERIAL}', {serial_date(cell)}, {text_date(cell)})"
+
+
+def serial_date(number: str) -> str:
+    """The day of a spreadsheet serial, given as text like 45292.75; the time of day is dropped."""
+    rounds_down = rf"contains({number}, '-') AND {number} RLIKE r'\.0*[1-9]'"
+    days = f"try_cast(substring_index({number}, '.', 1) AS INT) - CAST({rounds_down} AS BIGINT)"
     return (
         f"if({days} BETWEEN {FIRST_SERIAL} AND {LAST_SERIAL},"
         f" date_add(DATE '{SERIAL_EPOCH}', CAST({days} AS INT)), NULL)"
@@ -29,12 +33,7 @@ def serial_date(cell: str) -> str:
 
 def text_date(cell: str) -> str:
     """The day of an ISO or day-first text such as 4/3/24 17:45; the time of day is dropped."""
-    text = f"regexp_extract({cell}, r'{_DATE_AND_TIME}', 1)"
+    text = f"nullif(regexp_extract({cell}, r'{_DATE_AND_TIME}', 1), '')"
     for pattern, replacement in _REWRITES_TO_ISO:
         text = f"regexp_replace({text}, r'{pattern}', '{replacement}')"
-    return f"if({text} BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR + 1}', try_cast({text} AS DATE), NULL)"
-
-
-def parse_date(cell: str) -> str:
-    """Each cell by itself as a serial or as text; null for anything that is neither."""
-    return f"if({cell} RLIKE r'{_SERIAL}', {serial_date(cell)}, {text_date(cell)})"
+    return f"try_cast({text} AS DATE)"

@@ -25,9 +25,15 @@ from humpyard.model import (
 
 def normalize_nulls(cells: DataFrame) -> DataFrame:
     """Turn missing-value markers into nulls. Nothing is trimmed and case matters."""
-    return cells.selectExpr("*", f"{is_workbook('source_file_name')} AS in_workbook").selectExpr(
-        *without(cells.columns, *BUSINESS_COLUMNS),
-        *(f"{without_markers(name, 'in_workbook')} AS {name}" for name in BUSINESS_COLUMNS),
+    # Written out for 40 columns, the generated method would be too large for the JIT compiler.
+    unmarked = f"""transform(
+        array({", ".join(BUSINESS_COLUMNS)}), cell -> {without_markers("cell", "in_workbook")}
+    )"""
+    others = without(cells.columns, *BUSINESS_COLUMNS)
+    return (
+        cells.selectExpr("*", f"{is_workbook('source_file_name')} AS in_workbook")
+        .selectExpr(*others, f"{unmarked} AS cells")
+        .selectExpr(*others, *(f"cells[{at}] AS {name}" for at, name in enumerate(BUSINESS_COLUMNS)))
     )
 
 
@@ -43,16 +49,17 @@ def cast_cells(cells: DataFrame, limits: Mapping[str, int] = STAGING_LIMITS) ->
     A bad cell is a malformed or overflowing number, or a text longer than its entry in ``limits``.
     It becomes null, and its fault holds ``column_name``, ``raw_value`` and ``reason``.
     """
-    both = normalize_nulls(cells).selectExpr(
-        "*", *(f"{_typed(field, limits)} AS typed_{field.name}" for field in FIELDS)
-    )
-    fallible = [field for field in FIELDS if field.type not in (DATE, TEXT) or field.name in limits]
-    any_lost = " OR ".join(map(_lost, fallible))
-    faults = f"filter(array({', '.join(map(_fault, fallible))}), fault -> fault IS NOT NULL)"
-    return both.selectExpr(
+    typed = {field: _typed(field, limits) for field in FIELDS}
+    lost = {
+        field: f"({field.name} IS NOT NULL AND {value} IS NULL)"
+        for field, value in typed.items()
+        if field.type not in (DATE, TEXT) or field.name in limits
+    }
+    faults = ", ".join(f"if({is_lost}, {_fault(field)}, NULL)" for field, is_lost in lost.items())
+    return normalize_nulls(cells).selectExpr(
         *without(cells.columns, *BUSINESS_COLUMNS),
-        *(f"typed_{name} AS {name}" for name in BUSINESS_COLUMNS),
-        f"if({any_lost}, {faults}, array()) AS faults",
+        *(f"{value} AS {field.name}" for field, value in typed.items()),
+        f"if({' OR '.join(lost.values())}, array_compact(array({faults})), array()) AS faults",
     )
 
 
@@ -86,11 +93,6 @@ def _typed(field: Field, limits: Mapping[str, int]) -> str:
     return field.name
 
 
-def _lost(field: Field) -> str:
-    return f"({field.name} IS NOT NULL AND typed_{field.name} IS NULL)"
-
-
 def _fault(field: Field) -> str:
     reason = "'too_long'" if field.type == TEXT else number_fault(field.name, field.type)
-    fault = f"struct('{field.name}' AS column_name, {field.name} AS raw_value, {reason} AS reason)"
-    return f"if({_lost(field)}, {fault}, NULL)"
+    return f"struct('{field.name}' AS column_name, {field.name} AS raw_value, {reason} AS reason)"

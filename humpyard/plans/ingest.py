@@ -19,7 +19,7 @@ from humpyard.operators.numbering import number_rows
 from humpyard.plans.load import LoadReport, load_new_staging
 from humpyard.scratch import Scratch
 from humpyard.session import side_by_side
-from humpyard.sources.deliveries import read_deliveries
+from humpyard.sources.deliveries import read_deliveries, warn_of_failures
 from humpyard.sources.inbox import FILE_IDENTITY, fingerprints, open_inbox
 from humpyard.sources.warehouse import Draft, Warehouse
 
@@ -120,6 +120,7 @@ def stage_files(
                 [
                     lambda: _append_accepted(draft, typed, verdicts),
                     lambda: _append_log(draft, verdicts, source),
+                    lambda: warn_of_failures(verdicts),
                 ],
             )
     return _new_outcomes(draft)

@@ -35,13 +35,21 @@ def load_warehouse(reports: DataFrame, warehouse: Warehouse) -> LoadReport:
     return report
 
 
-def load_new_staging(warehouse: Warehouse) -> LoadReport:
-    """Load the rows that were added to the warehouse's own staging table since the last time."""
+def load_new_staging(warehouse: Warehouse, skip_misfits: bool = False) -> LoadReport:
+    """Load the rows that were added to the warehouse's own staging table since the last time.
+
+    Refused rows stay pending and so refuse the next load too. To get past them, ``skip_misfits``
+    leaves out the whole deliveries that hold them; those remain in staging only.
+    """
     edition = warehouse.current()
     loaded = edition.marks.get("staging_loaded", 0)
     if not edition.folders(STAGING, since=loaded):
         return {}
-    report = load_warehouse(edition.read(STAGING, since=loaded), warehouse)
+    reports = edition.read(STAGING, since=loaded)
+    if skip_misfits:
+        misfits = reports.where(HAS_OVERLONG_REGION).select(*LINEAGE).distinct()
+        reports = reports.join(misfits, list(LINEAGE), "left_anti")
+    report = load_warehouse(reports, warehouse)
     with warehouse.draft() as draft:
         draft.marks["staging_loaded"] = edition.number
     return report
@@ -50,18 +58,17 @@ def load_new_staging(warehouse: Warehouse) -> LoadReport:
 def load_star(reports: DataFrame, warehouse: Warehouse) -> LoadReport:
     """The first step of a load: drop exact repeats, then merge the dimensions and the fact."""
     with warehouse.draft() as draft:
-        periods, _ = side_by_side(
+        periods = _admit(draft, reports)
+        # Repeats cannot change a dimension, so those merges need not wait for their removal.
+        _, *merged = side_by_side(
             draft.spark,
             [
-                lambda: _admit(draft, reports),
-                lambda: draft.replace(LOAD_BATCH, reports.to(STAGING.schema).distinct()),
+                partial(draft.replace, LOAD_BATCH, reports.to(STAGING.schema).distinct()),
+                *(partial(merge_dimension, draft, each, reports) for each in DIMENSIONS),
             ],
         )
-        batch = draft.read(LOAD_BATCH)
-        merges = [partial(merge_dimension, draft, dimension, batch) for dimension in DIMENSIONS]
-        names = [dimension.table.name for dimension in DIMENSIONS]
-        report = dict(zip(names, side_by_side(draft.spark, merges)))
-        return report | {FACT.name: merge_fact(draft, batch, periods=periods)}
+        report = {each.table.name: counts for each, counts in zip(DIMENSIONS, merged)}
+        return report | {FACT.name: merge_fact(draft, draft.read(LOAD_BATCH), periods=periods)}
 
 
 def merge_dimension(draft: Draft, dimension: Dimension, reports: DataFrame) -> Merged:

@@ -33,7 +33,7 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
         refreshed = Scratch(draft.spark).keep(stale)
         if periods := draft.periods_of(refreshed):
             others = draft.read(MART, periods).join(refreshed, "id", "left_anti")
-            draft.replace(MART, others.unionByName(refreshed.drop("stale_blocks")), periods)
+            draft.replace(MART, refreshed, periods, carried=others)
     return refreshed
 
 

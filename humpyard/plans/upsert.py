@@ -16,6 +16,7 @@ from humpyard.operators.merge import (
     updated_rows,
 )
 from humpyard.operators.numbering import NEXT_SLOT, SLOT_PARTITION, slot_number
+from humpyard.operators.stack import union_all
 from humpyard.quality.integrity import dangling_keys, refuse_any, repeated_keys
 from humpyard.scratch import Scratch
 from humpyard.session import side_by_side
@@ -46,54 +47,54 @@ def upsert(
     any columns that the source lacks, and is applied only to the rows that change.
     """
     with Scratch(draft.spark) as scratch:
+        classified = classify_changes(draft.read(table, periods), source, table.key, rule)
+        changing = classified.where("change_type <> 'skip'").selectExpr(
+            "* EXCEPT (stored_rows, stored_load)",
+            f"if(change_type = 'insert', {NEXT_SLOT}, NULL) AS slot",
+        )
+        # Stored apart, the updates have a size of their own, by which Spark can broadcast them.
         changes, last_id = side_by_side(
+            draft.spark,
+            [partial(scratch.keep_apart, changing, "change_type"), partial(_last_id, draft, table)],
+        )
+        if not changes:
+            return Merged()
+        merged, inserts_by_partition, touched = _summarise(draft, table, union_all(changes.values()))
+
+        carried, written = draft.read(table, touched), []
+        if "insert" in changes:
+            new_id = f"{last_id}L + {slot_number(inserts_by_partition)} AS id"
+            written.append(changes["insert"].selectExpr(new_id, "*"))
+        if "update" in changes:
+            written.append(updated_rows(carried, changes["update"], table.key, rule))
+            carried = unchanged_rows(carried, changes["update"], table.key, rule)
+        side_by_side(
             draft.spark,
             [
-                lambda: scratch.keep(_changes(draft, table, source, rule, periods)),
-                lambda: _last_id(draft, table),
+                lambda: draft.replace(table, complete(union_all(written)), touched, carried),
+                lambda: _check(draft, table, union_all(changes.values())),
             ],
         )
-        # Updates have no slot, so they are counted under the partition None.
-        summary = (
-            changes.groupBy(F.expr(SLOT_PARTITION).alias("partition"))
-            .agg(
-                F.count("*").alias("rows"),
-                F.collect_set(draft.period() if table.partitioned else F.lit("")).alias("periods"),
-            )
-            .collect()
-        )
-        if not summary:
-            return Merged()
-        inserts = {each.partition: each.rows for each in summary}
-        merged = Merged(updated=inserts.pop(None, 0), inserted=sum(inserts.values()))
-        touched = {period for each in summary for period in each.periods}
-        changes = changes.selectExpr(f"{last_id}L + {slot_number(inserts)} AS id", "* EXCEPT (slot)")
-
-        def write() -> None:
-            kept, written = draft.read(table, touched), changes.where("id IS NOT NULL")
-            if merged.updated:
-                updates = changes.where("id IS NULL")
-                written = written.unionByName(updated_rows(kept, updates, table.key, rule))
-                kept = unchanged_rows(kept, updates, table.key, rule)
-            draft.replace(table, kept.union(complete(written).to(table.schema)), touched)
-
-        side_by_side(draft.spark, [write, *_checks(draft, table, changes)])
     draft.notes(table)["last_id"] = last_id + merged.inserted
     return merged
 
 
-def _changes(
-    draft: Draft, table: Table, source: DataFrame, rule: MergeRule, periods: Collection[str] | None
-) -> DataFrame:
-    """The source rows that insert or update. Those that insert get a slot, to be numbered by."""
-    return (
-        classify_changes(draft.read(table, periods), source, table.key, rule)
-        .where("change_type <> 'skip'")
-        .selectExpr(
-            "* EXCEPT (stored_rows, stored_load, change_type)",
-            f"if(change_type = 'insert', {NEXT_SLOT}, NULL) AS slot",
+def _summarise(
+    draft: Draft, table: Table, changes: DataFrame
+) -> tuple[Merged, dict[int, int], set[str]]:
+    """The counts, the number of inserts in each partition, and the periods that change."""
+    partitions = (
+        changes.groupBy(F.expr(SLOT_PARTITION).alias("partition"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.collect_set(draft.period() if table.partitioned else F.lit("")).alias("periods"),
         )
+        .collect()
     )
+    inserts = {each.partition: each.rows for each in partitions}
+    updated = inserts.pop(None, 0)  # updates have no slot
+    touched = {period for each in partitions for period in each.periods}
+    return Merged(sum(inserts.values()), updated), inserts, touched
 
 
 def _last_id(draft: Draft, table: Table) -> int:
@@ -110,11 +111,9 @@ def _last_id(draft: Draft, table: Table) -> int:
     return max(highest, default=0)
 
 
-def _checks(draft: Draft, table: Table, changes: DataFrame) -> list[Callable[[], None]]:
+def _check(draft: Draft, table: Table, changes: DataFrame) -> None:
     """Only the rows being written are checked, so faults that are already stored stop no load."""
-    checks = [partial(refuse_any, repeated_keys(table, changes), f"repeated keys in {table.name}")]
+    rows = changes.withColumnRenamed("slot", "id")
+    refuse_any(repeated_keys(table, rows), f"repeated keys in {table.name}")
     if table.name == FACT.name:
-        checks.append(
-            lambda: refuse_any(dangling_keys(changes, draft.dimensions()), "dangling foreign keys")
-        )
-    return checks
+        refuse_any(dangling_keys(rows, draft.dimensions()), "dangling foreign keys")

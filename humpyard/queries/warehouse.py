@@ -27,7 +27,7 @@ from humpyard.operators.merge import (
     MergeRule,
 )
 from humpyard.operators.stack import union_all
-from humpyard.operators.star import denormalize
+from humpyard.operators.star import best_reports, denormalize
 from humpyard.plans import load, repair
 from humpyard.plans.backfill import backfill
 from humpyard.plans.dashboards import DASHBOARDS, publish_dashboards
@@ -138,6 +138,13 @@ def lookup_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_shipment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of each staged shipment that a load would offer to the fact. Nothing is written."""
+    data = Dataset(spark, data_dir)
+    best = best_reports(data.read(STAGING), data.dimensions())
+    return best.selectExpr(*without(FACT.columns, "id"))
+
+
 def upsert_shipment_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after merging the best staged report of each shipment."""
     return _merged_fact(Dataset(spark, data_dir), NEWER_WINS_KEEPING_SENDER)

@@ -128,7 +128,7 @@ MERGED_FACT = _merge_fact()
 MERGED_FACT_NULL_KEYS_DISTINCT = _merge(FACT, _best_reports(), how="=")
 MERGED_MART = _merge_mart()
 
-BEST_FACT_ROWS = f"SELECT {listed(FACT.columns[1:])} FROM ({_best_reports()})"
+BEST_SHIPMENT_REPORTS = f"SELECT {listed(FACT.columns[1:])} FROM ({_best_reports()})"
 
 LOOKUP_DIMENSION_KEYS = f"""
 SELECT {KEY}, load_dttm, source_file_name, wagon_id, sender_id, consignee_id, cargo_id

@@ -37,6 +37,15 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def keep_apart(self, rows: DataFrame, label: str) -> dict[str, DataFrame]:
+        """Like ``keep``, but one frame for each plain word that occurs in the column ``label``."""
+        path, schema = self.path("rows"), rows.drop(label).schema
+        rows.write.partitionBy(label).parquet(path)
+        return {
+            name.partition("=")[2]: rows.sparkSession.read.schema(schema).parquet(f"{path}/{name}")
+            for name in self._files.names(f"{path}/{label}=*")
+        }
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into a reliable checkpoint: cheaper than ``keep`` if read back whole."""

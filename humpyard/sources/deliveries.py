@@ -56,10 +56,14 @@ def decode_files(
 
 
 def warn_of_failures(outcomes: DataFrame) -> None:
-    """Write a warning for each file with an ``error``, one partition of them at a time."""
-    failures = outcomes.where("error IS NOT NULL").select("file_path", "error").hint("rebalance")
-    for file_path, error in failures.toLocalIterator():
-        log.warning("%s failed: %s", file_path, error)
+    """Log how many files have an ``error``. The stored outcomes give the reason for each."""
+    failed, example = (
+        outcomes.where("error IS NOT NULL")
+        .selectExpr("count(*)", "min(concat(file_path, ': ', error))")
+        .first()
+    )
+    if failed:
+        log.warning("%d files failed, among them %s", failed, example)
 
 
 def read_deliveries(files: DataFrame, formats: Collection[str] = FORMATS) -> DataFrame:

@@ -27,9 +27,13 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
+    def paths(self, pattern: str) -> list[str]:
+        """The files and folders that match a glob pattern, in order."""
+        return [match.getPath().toString() for match in self._matches(pattern)]
+
     def names(self, pattern: str) -> list[str]:
-        """The names of the files and folders that match a glob pattern, in order."""
-        return [match.getPath().getName() for match in self._matches(pattern)]
+        """The last part of each of ``paths``."""
+        return [path.rpartition("/")[2] for path in self.paths(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names``, without fetching the others."""

@@ -15,11 +15,11 @@ import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from humpyard.functions.calendar import period_start
 from humpyard.model import CORE_TABLES, DIMENSIONS, Dimension, Table
@@ -52,6 +52,13 @@ class Edition:
         self.record = record
         self.marks: dict[str, Any] = record["marks"]
 
+    def tables(self) -> list[Table]:
+        """Every table that was created or written, with the schema that it was declared with."""
+        return [
+            Table(entry["layer"], name, StructType.fromJson(entry["schema"]))
+            for name, entry in self.record["tables"].items()
+        ]
+
     def folders(self, table: Table, since: int = 0) -> list[Folder]:
         """The folders of a table, or only those written after edition ``since``."""
         listed = self.record["tables"].get(table.name, {}).get("folders", [])
@@ -99,10 +106,19 @@ class Draft(Edition):
         """Add rows by column name. Columns that they lack become null; others are dropped."""
         self._point(table, self.folders(table) + self._write(table, rows))
 
-    def replace(self, table: Table, rows: DataFrame, periods: Collection[str] | None = None) -> None:
-        """Put ``rows`` in the place of what ``read(table, periods)`` returns."""
-        kept = [folder for folder in self.folders(table) if not folder.may_hold(periods)]
-        self._point(table, kept + self._write(table, rows))
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        periods: Collection[str] | None = None,
+        carried: DataFrame | None = None,
+    ) -> None:
+        """Put ``rows`` in the place of what ``read(table, periods)`` returns.
+
+        ``carried`` are stored rows that stay. They lie by period already, and are not shuffled.
+        """
+        others = [folder for folder in self.folders(table) if not folder.may_hold(periods)]
+        self._point(table, others + self._write(table, rows, carried))
 
     def link(self, table: Table, path: str) -> None:
         """Make a table a copy-on-write copy of the Parquet data at ``path``, which is only read."""
@@ -112,17 +128,19 @@ class Draft(Edition):
         self.declare(table)
         self.record["tables"][table.name].update(folders=list(map(list, folders)), notes={})
 
-    def _write(self, table: Table, rows: DataFrame) -> list[Folder]:
+    def _write(self, table: Table, rows: DataFrame, carried: DataFrame | None = None) -> list[Folder]:
         path = f"{self.folder}/{table.name}-{uuid4().hex[:8]}"
         rows = rows.to(table.schema)
         if not table.partitioned:
-            rows.write.parquet(path)
+            (rows if carried is None else rows.unionByName(carried)).write.parquet(path)
             return [Folder(path, self.number)]
         # Rebalancing gives small periods one file each and splits large ones over many tasks.
-        by_period = rows.withColumn("period", self.period()).hint("rebalance", "period")
-        by_period.write.partitionBy("period").parquet(path)
+        rows = rows.withColumn("period", self.period()).hint("rebalance", "period")
+        if carried is not None:
+            rows = rows.unionByName(carried.withColumn("period", self.period()))
+        rows.write.partitionBy("period").parquet(path)
         return [
-            Folder(f"{path}/{name}", self.number, unquote(name.removeprefix("period=")))
+            Folder(f"{path}/{name}", self.number, name.removeprefix("period="))
             for name in FileSystem(self.spark, path).names(f"{path}/period=*")
         ]
 
@@ -149,8 +167,11 @@ class Warehouse:
         name = self._files.last_name(f"{self._editions}/*.json")
         if name is None:
             return Edition(self.spark, 0, {"grain": self._grain, "tables": {}, "marks": {}})
-        record = json.loads(self._files.read_text(f"{self._editions}/{name}"))
-        return Edition(self.spark, int(name.removesuffix(".json")), record)
+        return self.edition(int(name.removesuffix(".json")))
+
+    def edition(self, number: int) -> Edition:
+        """The tables as they were after an earlier job."""
+        return Edition(self.spark, number, json.loads(self._files.read_text(self._record(number))))
 
     def read(self, table: Table) -> DataFrame:
         """A table as it is published now. The DataFrame is not affected by later loads."""
@@ -169,9 +190,25 @@ class Warehouse:
         if draft.record != base.record:
             self._publish(draft)
 
+    def unused_folders(self, keep: int) -> list[str]:
+        """The data folders that none of the last ``keep`` editions and no running job needs."""
+        newest = self.current().number
+        kept = [self.edition(number) for number in range(newest, 0, -1)[: max(keep, 1)]]
+        used = {folder.path for each in kept for t in each.tables() for folder in each.folders(t)}
+        writes = [
+            path
+            for path in self._files.paths(f"{self.location}/data/*/*-*")
+            if int(path.split("/")[-2].partition("-")[0]) <= newest
+        ]
+        folders = (part for path in writes for part in self._files.paths(f"{path}/*=*") or [path])
+        return [folder for folder in folders if folder not in used]
+
+    def _record(self, number: int) -> str:
+        return f"{self._editions}/{number:010d}.json"
+
     def _publish(self, draft: Draft) -> None:
         pending = f"{draft.folder}/edition.json"
         self._files.write_text(pending, json.dumps(draft.record, ensure_ascii=False))
         self._files.make_folder(self._editions)
-        if not self._files.rename(pending, f"{self._editions}/{draft.number:010d}.json"):
+        if not self._files.rename(pending, self._record(draft.number)):
             raise ConcurrentChange(f"edition {draft.number} of {self.location} exists already")

@@ -1,12 +1,13 @@
 """Staging delivered files, and loading them on into the mart, as they arrive."""
 
 from collections.abc import Callable, Mapping
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from humpyard.functions.calendar import utc_now
 from humpyard.model import FILE_OUTCOMES, STAGING_LIMITS, WAREHOUSE_LIMITS
 from humpyard.plans.ingest import stage_files
 from humpyard.plans.load import load_new_staging
@@ -40,7 +41,7 @@ def stage_batch(
     with warehouse.draft() as draft:
         tried = draft.read(FILE_OUTCOMES)
         (last_time,) = tried.select(F.max("load_dttm")).first()
-        run_time = max(datetime.now(UTC).replace(tzinfo=None), last_time or datetime.min)
+        run_time = max(utc_now(), last_time or datetime.min)
         untried = files.join(tried, list(FILE_IDENTITY), "left_anti")
         stage_files(draft, untried, inbox, run_time, limits)
 

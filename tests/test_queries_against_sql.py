@@ -70,7 +70,7 @@ def test_merge_returns_the_rows_of_its_sql_and_keeps_ids(spark, data_dir, duck,
 
 def test_streamed_fact_holds_the_best_report_of_the_whole_stream(spark, data_dir, duck):
     fact = streams.stream_upsert_fact(spark, data_dir).toArrow()
-    assert_same_rows(fact.drop_columns("id"), query(duck, warehouse_sql.BEST_FACT_ROWS))
+    assert_same_rows(fact.drop_columns("id"), query(duck, warehouse_sql.BEST_SHIPMENT_REPORTS))
     assert len(fact["id"].drop_null().unique()) == len(fact)
 
 
