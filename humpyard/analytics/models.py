@@ -185,5 +185,6 @@ def segment_senders(mart: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
     ).transform(senders.withColumn("size", F.ln("shipments")))
     scaler = StandardScaler(withMean=True, inputCol="traits", outputCol="features").fit(traits)
     points = scaler.transform(traits)
-    model = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points)
-    return model.transform(points).select(*senders.columns, "segment")
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, solver="row", predictionCol="segment")
+    return k_means.fit(points).transform(points).select(*senders.columns, "segment")

@@ -22,8 +22,6 @@ def spark(tmp_path_factory):
             # A zone with daylight saving shows up any result that depends on the session's.
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.driver.memory": "4g",
-            # On little data, the JVM's optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -66,7 +64,7 @@ def configure(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in earlier.items():
+    for name, value in reversed(earlier.items()):
         if value is None:
             spark.conf.unset(name)
         else:
