@@ -32,13 +32,13 @@ def route_performance(mart: DataFrame) -> DataFrame:
     whole_route = Window.partitionBy(*route)
     return (
         histogram.withColumn("route_trips", F.sum("trips").over(whole_route))
-        .withColumn("no_slower", F.sum("trips").over(whole_route.orderBy("days")))
+        .withColumn("as_fast", F.sum("trips").over(whole_route.orderBy("days")))
         .groupBy(*route)
         .agg(
             F.sum("trips").alias("arrived"),
             ratio("sum(days * trips)", "sum(trips)").alias("mean_transit_days"),
-            F.expr("min(days) FILTER (WHERE 2 * no_slower >= route_trips) AS median_transit_days"),
-            F.expr("min(days) FILTER (WHERE 10 * no_slower >= 9 * route_trips) AS p90_transit_days"),
+            F.expr("min(days) FILTER (WHERE 2 * as_fast >= route_trips) AS median_transit_days"),
+            F.expr("min(days) FILTER (WHERE 10 * as_fast >= 9 * route_trips) AS p90_transit_days"),
             ratio("sum(late)", "sum(estimated)").alias("late_share"),
             ratio("sum(waited)", "sum(released)").alias("mean_wait_days"),
         )

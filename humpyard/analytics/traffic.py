@@ -51,7 +51,7 @@ def monthly_growth(mart: DataFrame, by: str = "transport_type") -> DataFrame:
 
 
 def daily_series(mart: DataFrame, by: str = "wagon_type_group") -> DataFrame:
-    """Every day from a group's first shipment to its last, with a weekly mean and a yearly total."""
+    """Each day from a group's first shipment to its last, with a weekly mean and a yearly sum."""
     in_day_order = Window.partitionBy(by).orderBy("shipment_date")
     busy_days = (
         mart.where("shipment_date IS NOT NULL")
@@ -67,12 +67,12 @@ def daily_series(mart: DataFrame, by: str = "wagon_type_group") -> DataFrame:
         F.expr("if(day = shipment_date, shipments, 0) AS shipments"),
         tonnes_or_zero("if(day = shipment_date, volume, NULL)").alias("volume"),
     )
-    year_to_date = f"sum(volume) OVER (PARTITION BY {by}, year(shipment_date) ORDER BY shipment_date)"
+    year_to_date = f"PARTITION BY {by}, year(shipment_date) ORDER BY shipment_date"
     last_week = in_day_order.rowsBetween(-6, 0)
     return all_days.select(
         "*",
         F.avg(F.col("volume").cast("double")).over(last_week).alias("mean_volume_7d"),
-        tonnes_or_zero(year_to_date).alias("volume_year_to_date"),
+        tonnes_or_zero(f"sum(volume) OVER ({year_to_date})").alias("volume_year_to_date"),
     )
 
 

@@ -139,7 +139,8 @@ def _parser() -> argparse.ArgumentParser:
         timed.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now())
     staging.set_defaults(job=ingest.ingest_folder)
     which = staging.add_mutually_exclusive_group()
-    for flag, job in (("--by-content", ingest.ingest_new_content), ("--retry", ingest.retry_failed)):
+    variants = {"--by-content": ingest.ingest_new_content, "--retry": ingest.retry_failed}
+    for flag, job in variants.items():
         summary = job.__doc__.partition("\n")[0]
         which.add_argument(flag, dest="job", action="store_const", const=job, help=summary)
 

@@ -21,6 +21,7 @@ from humpyard.model import (
     Field,
     without,
 )
+from humpyard.scratch import Scratch
 
 
 def normalize_nulls(cells: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def normalize_nulls(cells: DataFrame) -> DataFrame:
     return (
         cells.selectExpr("*", f"{is_workbook('source_file_name')} AS in_workbook")
         .selectExpr(*others, f"{unmarked} AS cells")
-        .selectExpr(*others, *(f"cells[{at}] AS {name}" for at, name in enumerate(BUSINESS_COLUMNS)))
+        .selectExpr(*others, *(f"cells[{n}] AS {name}" for n, name in enumerate(BUSINESS_COLUMNS)))
     )
 
 
@@ -63,19 +64,13 @@ def cast_cells(cells: DataFrame, limits: Mapping[str, int] = STAGING_LIMITS) ->
     )
 
 
-def faulty_files(typed: DataFrame) -> DataFrame:
-    """The ``source_file_name`` of every file in which ``cast_cells`` found a bad cell."""
-    return (
-        typed.groupBy("source_file_name")
-        .agg(F.max(F.size("faults")).alias("most_faults"))
-        .where("most_faults > 0")
-        .select("source_file_name")
-    )
-
-
 def judge_files(typed: DataFrame) -> DataFrame:
-    """Replace ``faults`` by the count ``bad_cells`` and the whole file's ``file_accepted``."""
-    rejected = faulty_files(typed).selectExpr("source_file_name", "true AS rejected")
+    """Replace ``faults`` by the count ``bad_cells`` and the whole file's ``file_accepted``.
+
+    The rejected names are stored first. While they are few, the rows then need no shuffle.
+    """
+    files = typed.groupBy("source_file_name").agg(F.expr("bool_or(size(faults) > 0) AS rejected"))
+    rejected = Scratch(typed.sparkSession).keep(files.where("rejected"))
     return typed.join(rejected, "source_file_name", "left").selectExpr(
         *without(typed.columns, "faults"),
         "size(faults) AS bad_cells",

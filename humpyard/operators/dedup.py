@@ -19,10 +19,11 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return ranked.where("place_in_key = 1").drop("place_in_key")
 
 
-def mark_seen(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The distinct rows of both frames, with ``seen`` telling whether ``kept`` has the row.
+def unseen_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that are not in ``kept``, comparing all columns.
 
     Unlike ``subtract``, which joins first, this combines copies before the only shuffle.
     """
     both = rows.selectExpr("*", "false AS seen").unionByName(kept.selectExpr("*", "true AS seen"))
-    return both.groupBy(*rows.columns).agg(F.max("seen").alias("seen"))
+    distinct = both.groupBy(*rows.columns).agg(F.max("seen").alias("seen"))
+    return distinct.where("NOT seen").drop("seen")

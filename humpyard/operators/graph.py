@@ -10,7 +10,7 @@ _STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give each linked ``node`` the ``root`` of its component: its smallest node, which is left out.
+    """Give each linked ``node`` its ``root``, the component's smallest node. Roots get no row.
 
     ``links`` has two columns of nodes. This alternates the large-star and small-star steps of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so a chain of n nodes

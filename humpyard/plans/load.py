@@ -115,5 +115,5 @@ def _admit(draft: Draft, reports: DataFrame) -> list[str]:
         F.collect_set(draft.period()), F.expr(f"count_if({HAS_OVERLONG_REGION})")
     ).first()
     if overlong:
-        refuse_any(overlong_regions(reports, *LINEAGE), f"{overlong} reports have too long a region")
+        refuse_any(overlong_regions(reports, *LINEAGE), f"{overlong} reports have a long region")
     return periods

@@ -1,4 +1,4 @@
-"""Jobs within the staging layer: typing decoded sheets, removing repeats, splitting by dimension."""
+"""Jobs within staging: typing decoded sheets, removing repeats, splitting by dimension."""
 
 from datetime import datetime
 from functools import partial
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from humpyard.model import BAD_CELLS, DIMENSIONS, NUMBERED_REPORTS, QUARANTINE, STAGING, Dimension
 from humpyard.operators.casting import cast_cells
-from humpyard.operators.dedup import mark_seen
+from humpyard.operators.dedup import unseen_rows
 from humpyard.operators.numbering import number_rows
 from humpyard.operators.star import dimension_candidates
 from humpyard.scratch import checkpoint
@@ -35,13 +35,14 @@ def stage_sheets(sheet_rows: DataFrame, warehouse: Warehouse, load_time: datetim
         draft.append(BAD_CELLS, faults)
         bad_cells = draft.read(BAD_CELLS, since=draft.number - 1)
         rejected = bad_cells.select("source_file_name").distinct()
-        accepted = cast_cells(sheet_rows.join(rejected, "source_file_name", "left_anti")).selectExpr(
+        sound = sheet_rows.join(rejected, "source_file_name", "left_anti")
+        faulty = sheet_rows.join(rejected, "source_file_name", "left_semi")
+        accepted = cast_cells(sound).selectExpr(
             "* EXCEPT (faults)", f"TIMESTAMP_NTZ '{load_time.isoformat()}' AS load_dttm"
         )
-        set_aside = sheet_rows.join(rejected, "source_file_name", "left_semi")
         side_by_side(
             draft.spark,
-            [partial(draft.append, STAGING, accepted), partial(draft.append, QUARANTINE, set_aside)],
+            [partial(draft.append, STAGING, accepted), partial(draft.append, QUARANTINE, faulty)],
         )
     return StagedSheets(accepted, bad_cells)
 
@@ -54,10 +55,10 @@ def keep_numbered(reports: DataFrame, warehouse: Warehouse) -> None:
     """
     with warehouse.draft() as draft:
         kept = draft.read(NUMBERED_REPORTS).drop("stg_id")
-        combined = checkpoint(mark_seen(reports.to(STAGING.schema), kept))
-        if not combined.where("NOT seen").isEmpty():
+        new = checkpoint(unseen_rows(reports.to(STAGING.schema), kept))
+        if not new.isEmpty():
             order = [F.asc_nulls_last(name) for name in STAGING.columns]
-            draft.replace(NUMBERED_REPORTS, number_rows(combined.drop("seen"), order, "stg_id"))
+            draft.replace(NUMBERED_REPORTS, number_rows(kept.union(new), order, "stg_id"))
 
 
 def refresh_candidates(reports: DataFrame, warehouse: Warehouse) -> None:

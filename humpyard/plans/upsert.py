@@ -17,7 +17,7 @@ from humpyard.operators.merge import (
 )
 from humpyard.operators.numbering import NEXT_SLOT, SLOT_PARTITION, slot_number
 from humpyard.operators.stack import union_all
-from humpyard.quality.integrity import dangling_keys, refuse_any, repeated_keys
+from humpyard.quality.integrity import LoadRefused, dangling_keys, refuse_any
 from humpyard.scratch import Scratch
 from humpyard.session import side_by_side
 from humpyard.sources.warehouse import Draft
@@ -30,6 +30,12 @@ class Merged(NamedTuple):
     updated: int = 0
 
 
+class _Summary(NamedTuple):
+    counts: Merged
+    inserts_by_partition: dict[int, int]
+    periods: set[str]
+
+
 def upsert(
     draft: Draft,
     table: Table,
@@ -41,7 +47,8 @@ def upsert(
     """Merge ``source``, which has one row per key and no ids, into a table of the draft.
 
     Stored rows keep their ids and new rows get the next ones. Only the periods in which a row
-    changes are rewritten, so merging the same source again writes nothing.
+    changes are rewritten, so merging the same source again writes nothing. Keys are checked in the
+    changing rows alone, so faults that are already stored stop no load.
 
     ``periods`` are those that the source covers, if known; no others are read. ``complete`` adds
     any columns that the source lacks, and is applied only to the rows that change.
@@ -59,42 +66,47 @@ def upsert(
         )
         if not changes:
             return Merged()
-        merged, inserts_by_partition, touched = _summarise(draft, table, union_all(changes.values()))
+        changed = union_all(changes.values())
+        summary = _summarise(draft, table, changed)
 
-        carried, written = draft.read(table, touched), []
+        carried, written = draft.read(table, summary.periods), []
         if "insert" in changes:
-            new_id = f"{last_id}L + {slot_number(inserts_by_partition)} AS id"
+            new_id = f"{last_id}L + {slot_number(summary.inserts_by_partition)} AS id"
             written.append(changes["insert"].selectExpr(new_id, "*"))
         if "update" in changes:
             written.append(updated_rows(carried, changes["update"], table.key, rule))
             carried = unchanged_rows(carried, changes["update"], table.key, rule)
+        rows = complete(union_all(written))
         side_by_side(
             draft.spark,
             [
-                lambda: draft.replace(table, complete(union_all(written)), touched, carried),
-                lambda: _check(draft, table, union_all(changes.values())),
+                partial(draft.replace, table, rows, summary.periods, carried),
+                partial(_check_foreign_keys, draft, table, changed),
             ],
         )
-    draft.notes(table)["last_id"] = last_id + merged.inserted
-    return merged
+    draft.notes(table)["last_id"] = last_id + summary.counts.inserted
+    return summary.counts
 
 
-def _summarise(
-    draft: Draft, table: Table, changes: DataFrame
-) -> tuple[Merged, dict[int, int], set[str]]:
-    """The counts, the number of inserts in each partition, and the periods that change."""
+def _summarise(draft: Draft, table: Table, changes: DataFrame) -> _Summary:
+    """Count the changes, and refuse them if they hold a key twice."""
     partitions = (
-        changes.groupBy(F.expr(SLOT_PARTITION).alias("partition"))
+        changes.groupBy(*table.key)
+        .agg(F.count("*").alias("copies"), F.min("slot").alias("slot"))
+        .groupBy(F.expr(SLOT_PARTITION).alias("partition"))
         .agg(
             F.count("*").alias("rows"),
+            F.expr("count_if(copies > 1) AS repeated"),
             F.collect_set(draft.period() if table.partitioned else F.lit("")).alias("periods"),
         )
         .collect()
     )
+    if repeated := sum(each.repeated for each in partitions):
+        raise LoadRefused(f"{repeated} repeated keys among the rows for {table.name}")
     inserts = {each.partition: each.rows for each in partitions}
     updated = inserts.pop(None, 0)  # updates have no slot
-    touched = {period for each in partitions for period in each.periods}
-    return Merged(sum(inserts.values()), updated), inserts, touched
+    periods = {period for each in partitions for period in each.periods}
+    return _Summary(Merged(sum(inserts.values()), updated), inserts, periods)
 
 
 def _last_id(draft: Draft, table: Table) -> int:
@@ -111,9 +123,7 @@ def _last_id(draft: Draft, table: Table) -> int:
     return max(highest, default=0)
 
 
-def _check(draft: Draft, table: Table, changes: DataFrame) -> None:
-    """Only the rows being written are checked, so faults that are already stored stop no load."""
-    rows = changes.withColumnRenamed("slot", "id")
-    refuse_any(repeated_keys(table, rows), f"repeated keys in {table.name}")
+def _check_foreign_keys(draft: Draft, table: Table, changes: DataFrame) -> None:
     if table.name == FACT.name:
-        refuse_any(dangling_keys(rows, draft.dimensions()), "dangling foreign keys")
+        dangling = dangling_keys(changes.withColumnRenamed("slot", "id"), draft.dimensions())
+        refuse_any(dangling.drop("first_fact_id"), "dangling foreign keys")

@@ -68,7 +68,8 @@ SELECT wagon_type_group, wagon_type, {MEASURES} FROM shipment_mart GROUP BY ALL
 """
 
 VOLUME_BY_CARGO_CLASS = f"""
-SELECT *, volume::DOUBLE / (SELECT nullif(sum(volume), 0) FROM shipment_mart)::DOUBLE AS volume_share
+SELECT *,
+       volume::DOUBLE / (SELECT nullif(sum(volume), 0) FROM shipment_mart)::DOUBLE AS volume_share
 FROM (SELECT cargo_class, {MEASURES} FROM shipment_mart GROUP BY ALL)
 """
 

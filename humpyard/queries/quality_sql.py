@@ -48,8 +48,11 @@ CHECK_DOMAINS = " UNION ALL ".join(
 )
 
 RECONCILE_FACT_AND_MART = f"""
-WITH fact AS (SELECT {KEY}, count(*) AS n, max(load_dttm) AS newest FROM fact_shipments GROUP BY ALL),
-     mart AS (SELECT {KEY}, count(*) AS n, max(load_dttm) AS newest FROM shipment_mart GROUP BY ALL)
+WITH fact AS (
+    SELECT {KEY}, count(*) AS n, max(load_dttm) AS newest FROM fact_shipments GROUP BY ALL
+), mart AS (
+    SELECT {KEY}, count(*) AS n, max(load_dttm) AS newest FROM shipment_mart GROUP BY ALL
+)
 SELECT k.*, coalesce(fact.n, 0) AS fact_rows, coalesce(mart.n, 0) AS mart_rows,
        fact.newest AS fact_load, mart.newest AS mart_load,
        CASE WHEN mart.n IS NULL THEN 'missing_in_mart' WHEN fact.n IS NULL THEN 'missing_in_fact'

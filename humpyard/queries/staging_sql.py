@@ -33,7 +33,9 @@ def _date(cell: str) -> str:
         WHEN regexp_full_match({cell}, ' *([0-9]{{1,2}}[./-]){{2}}([0-9]{{2}}){{1,2}}{_TIME} *')
              AND {year} BETWEEN 1678 AND 2261
             THEN try(if(
-                {second} > 12, make_date({year}, {first}, {second}), make_date({year}, {second}, {first})
+                {second} > 12,
+                make_date({year}, {first}, {second}),
+                make_date({year}, {second}, {first})
             ))
     END"""
 
@@ -142,10 +144,12 @@ WITH observed AS (
     FROM staged_shipments ORDER BY {listed(SENDER.attributes)}
 ), changed AS (
     SELECT * FROM observed
-    QUALIFY held IS DISTINCT FROM lag(held) OVER (PARTITION BY {listed(SENDER.key)} ORDER BY load_dttm)
+    QUALIFY held IS DISTINCT FROM
+        lag(held) OVER (PARTITION BY {listed(SENDER.key)} ORDER BY load_dttm)
 )
 SELECT {listed(SENDER.key)}, (row_number() OVER in_time)::INT AS version_no,
-       {listed(SENDER.attributes)}, load_dttm AS valid_from, lead(load_dttm) OVER in_time AS valid_to
+       {listed(SENDER.attributes)}, load_dttm AS valid_from,
+       lead(load_dttm) OVER in_time AS valid_to
 FROM changed WINDOW in_time AS (PARTITION BY {listed(SENDER.key)} ORDER BY load_dttm)
 """
 

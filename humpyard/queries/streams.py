@@ -71,7 +71,7 @@ def stream_monthly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_reports(data, reports.update_monthly_traffic).read(reports.MONTHLY_TRAFFIC)
 
 
-def _after_files(data: Dataset, start: Callable[[str, Warehouse, str], StreamingQuery]) -> Warehouse:
+def _after_files(data: Dataset, start: Callable[..., StreamingQuery]) -> Warehouse:
     warehouse = data.working_copy()
     pack = data.spark.read.schema(PACK_SCHEMA).parquet(data.inbox)
     replay(pack, lambda folder, progress: start(folder, warehouse, progress))

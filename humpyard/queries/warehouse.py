@@ -1,4 +1,4 @@
-"""Queries that load, merge, repair, restore and export a working copy of the dataset's warehouse."""
+"""Queries that load, merge, repair, restore and export a working copy of the dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,7 +139,7 @@ def lookup_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_shipment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report of each staged shipment that a load would offer to the fact. Nothing is written."""
+    """The report of each staged shipment that a load would offer to the fact."""
     data = Dataset(spark, data_dir)
     best = best_reports(data.read(STAGING), data.dimensions())
     return best.selectExpr(*without(FACT.columns, "id"))

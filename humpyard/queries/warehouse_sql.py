@@ -25,12 +25,14 @@ from humpyard.model import (
 )
 from humpyard.queries.dashboards_sql import MEASURES
 
+_NULL_SAFE = "IS NOT DISTINCT FROM"
+
 
 def listed(columns: Iterable[str], alias: str = "") -> str:
     return ", ".join(f'{alias}."{name}"' if alias else f'"{name}"' for name in columns)
 
 
-def _equal(left: str, right: str, columns: Iterable[str], how: str = "IS NOT DISTINCT FROM") -> str:
+def _equal(left: str, right: str, columns: Iterable[str], how: str = _NULL_SAFE) -> str:
     return " AND ".join(f'{left}."{name}" {how} {right}."{name}"' for name in columns) or "true"
 
 
@@ -49,7 +51,9 @@ KEY = listed(SHIPMENT_KEY)
 def _looked_up(prefix: str = "") -> str:
     ids = ", ".join(
         f"""(
-            SELECT first(d.id ORDER BY NOT ({_equal("s", "d", each.key)}), {listed(each.key, "d")}, d.id)
+            SELECT first(
+                d.id ORDER BY NOT ({_equal("s", "d", each.key)}), {listed(each.key, "d")}, d.id
+            )
             FROM {prefix}{each.table.name} d WHERE {lookup_condition(each)}
         ) AS {each.foreign_key}"""
         for each in DIMENSIONS
@@ -88,7 +92,7 @@ def _wide(prefix: str = "") -> str:
     """
 
 
-def _merge(table: Table, source: str, guard: str = "true", how: str = "IS NOT DISTINCT FROM") -> str:
+def _merge(table: Table, source: str, guard: str = "true", how: str = _NULL_SAFE) -> str:
     values = table.columns[1:]
     matches = _equal("t", "s", table.key, how)
     chosen = ", ".join(f'if(s.load_dttm IS NULL, t."{c}", s."{c}") AS "{c}"' for c in values)
@@ -177,7 +181,8 @@ SELECT * EXCLUDE (fact_id) FROM ({_wide("first_")})
 
 STAGING_TO_DASHBOARDS = f"""
 WITH mart AS MATERIALIZED ({LOAD_WAREHOUSE_INITIAL})
-SELECT 'month' AS panel, strftime(shipment_date, '%Y-%m') AS label, {MEASURES} FROM mart GROUP BY ALL
+SELECT 'month' AS panel, strftime(shipment_date, '%Y-%m') AS label, {MEASURES}
+FROM mart GROUP BY ALL
 UNION ALL SELECT 'wagon_type', wagon_type, {MEASURES} FROM mart GROUP BY ALL
 UNION ALL SELECT 'cargo_class', cargo_class::VARCHAR, {MEASURES} FROM mart GROUP BY ALL
 UNION ALL (

@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# These only tune speed. Every job gives the same rows in a session with other settings.
+# These only save time and space. Every job gives the same rows in a session with other settings.
 SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -35,8 +35,8 @@ def _select(edition: Edition, table: Table, home: str) -> str:
     if own:
         scans.append(f"{home}{{{','.join(own)}}}")
     typed = ", ".join(
-        f"CAST({field.name if scans else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-        for field in table.schema
+        f"CAST({each.name if scans else 'NULL'} AS {each.dataType.simpleString()}) AS {each.name}"
+        for each in table.schema
     )
     selects = (f"SELECT {typed} FROM parquet.`{scan}`" for scan in scans)
     return " UNION ALL ".join(selects) or f"SELECT {typed} WHERE false"

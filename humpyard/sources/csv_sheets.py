@@ -9,7 +9,7 @@ only at the start of a cell, where it encloses commas, line breaks and doubled q
 
 from pyspark.sql import DataFrame
 
-from humpyard.sources.inbox import FILE_IDENTITY
+from humpyard.sources.inbox import FILE_IDENTITY, NO_CONTENT
 
 # All repetitions are possessive, so matching never backtracks and long cells need no stack.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -30,6 +30,7 @@ def csv_blocks(files: DataFrame, block_rows: int) -> DataFrame:
     # The first record that does not fit the header takes the rest of the text, and so comes last.
     records = f"regexp_extract_all(text, concat(r'(?s)(?!{_LINE_END})(?:', fitting, '|.++)'), 0)"
     error = f"""CASE
+        WHEN unread THEN '{NO_CONTENT}'
         WHEN records IS NULL THEN 'not readable as UTF-8 text'
         WHEN size(records) = 0 THEN 'empty file'
         WHEN element_at(records, -1) RLIKE concat('^', fitting) THEN NULL
@@ -42,7 +43,7 @@ def csv_blocks(files: DataFrame, block_rows: int) -> DataFrame:
         start -> struct(start, if(error IS NULL, slice(records, start + 1, {block_rows}), NULL))
     )"""
     return (
-        files.selectExpr(*FILE_IDENTITY, f"{text} AS text")
+        files.selectExpr(*FILE_IDENTITY, "file_bytes IS NULL AS unread", f"{text} AS text")
         .selectExpr("*", f"{_cells(first_record)} AS header")
         .selectExpr("*", f"{fitting} AS fitting")
         .selectExpr("*", f"{records} AS records")

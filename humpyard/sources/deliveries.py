@@ -82,11 +82,11 @@ def read_deliveries(files: DataFrame, formats: Collection[str] = FORMATS) -> Dat
         .selectExpr("*", f"{NAMED_COLUMNS} AS named")
         .selectExpr("*", f"CAST(array({positions}) AS ARRAY<INT>) AS positions")
         .selectExpr(*FILE_IDENTITY, error, "positions", "first_row", "rows")
-        .selectExpr("* EXCEPT (rows)", "posexplode_outer(if(error IS NULL, rows, NULL)) AS (n, cells)")
+        .selectExpr("*", "posexplode_outer(if(error IS NULL, rows, NULL)) AS (n, cells)")
         .selectExpr(
             *FILE_IDENTITY,
             "error",
             "CAST(first_row + n AS BIGINT) AS row_no",
-            *(f"get(cells, positions[{at}] - 1) AS {field.name}" for at, field in enumerate(FIELDS)),
+            *(f"get(cells, positions[{n}] - 1) AS {field.name}" for n, field in enumerate(FIELDS)),
         )
     )

@@ -63,6 +63,7 @@ class FileSystem:
 
     def remove(self, folder: str) -> None:
         self._hadoop.delete(self._path(folder), True)
+        self._hadoop.cancelDeleteOnExit(self._path(folder))
 
     def remove_on_exit(self, folder: str) -> None:
         self._hadoop.deleteOnExit(self._path(folder))

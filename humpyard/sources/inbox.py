@@ -11,6 +11,8 @@ skip empty files and names that start with an underscore or a dot, and such deli
 import re
 import sys
 from collections.abc import Iterator
+from contextlib import suppress
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,6 +24,10 @@ from pyspark.sql import types as T
 PACK_SCHEMA = "file_path string, modified_at timestamp_ntz, file_bytes binary"
 FILE_IDENTITY = ("file_path", "file_size", "modified_at")
 
+# One file is one value in Spark, and a value cannot reach 2 GiB even after decoding.
+MAX_FILE_BYTES = 2**29
+NO_CONTENT = f"cannot be opened, or is larger than {MAX_FILE_BYTES >> 20} MiB"
+
 _DELIVERY_NAME = r"^[^/]*\.(xlsb|xlsx|xls|csv)\z"
 _LISTING_SCHEMA = pa.schema(
     {
@@ -53,7 +59,7 @@ def packed_deliveries(pack: DataFrame) -> DataFrame:
 
 
 def with_content(files: DataFrame) -> DataFrame:
-    """Add ``file_bytes``, null for a file that cannot be opened. Tasks read only these files."""
+    """Add ``file_bytes``, which is null if ``NO_CONTENT`` applies. Only these files are read."""
     if "file_bytes" in files.columns:
         return files
     schema = T.StructType([*files.schema, T.StructField("file_bytes", T.BinaryType())])
@@ -95,15 +101,11 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    opened = {}
+    open_folder = cache(_file_system)
     for batch in batches:
-        for index, file in enumerate(batch.select(["folder", "file_path"]).to_pylist()):
-            if file["folder"] not in opened:
-                opened[file["folder"]] = _file_system(file["folder"])
-            system, path = opened[file["folder"]]
-            try:
-                with system.open_input_file(f"{path}/{file['file_path']}") as stream:
-                    content = stream.read()
-            except OSError:
-                content = None
-            yield batch.slice(index, 1).append_column("file_bytes", pa.array([content], pa.binary()))
+        for index, file in enumerate(batch.to_pylist()):
+            system, folder = open_folder(file["folder"])
+            content = None
+            with suppress(OSError), system.open_input_file(f"{folder}/{file['file_path']}") as data:
+                content = data.read() if data.size() <= MAX_FILE_BYTES else None
+            yield batch.slice(index, 1).append_column("file_bytes", pa.array([content], "binary"))

@@ -14,6 +14,7 @@ not copied, and no published folder is ever modified or removed.
 import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -92,7 +93,7 @@ class Draft(Edition):
     """The next edition. It reads its own changes, which nobody else sees until it is published."""
 
     def __init__(self, base: Edition, folder: str):
-        super().__init__(base.spark, base.number + 1, json.loads(json.dumps(base.record)))
+        super().__init__(base.spark, base.number + 1, deepcopy(base.record))
         self.folder = folder
 
     def declare(self, table: Table) -> None:
@@ -128,7 +129,9 @@ class Draft(Edition):
         self.declare(table)
         self.record["tables"][table.name].update(folders=list(map(list, folders)), notes={})
 
-    def _write(self, table: Table, rows: DataFrame, carried: DataFrame | None = None) -> list[Folder]:
+    def _write(
+        self, table: Table, rows: DataFrame, carried: DataFrame | None = None
+    ) -> list[Folder]:
         path = f"{self.folder}/{table.name}-{uuid4().hex[:8]}"
         rows = rows.to(table.schema)
         if not table.partitioned:

@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from humpyard.sources.inbox import FILE_IDENTITY
+from humpyard.sources.inbox import FILE_IDENTITY, NO_CONTENT
 
 Cell = tuple[int, int, str | None]
 
@@ -86,6 +86,8 @@ def _decode(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.R
 def _cells(name: str, content: bytes | None) -> Iterator[Cell]:
     if name.endswith(".xls"):
         raise ValueError("the legacy .xls format is not supported")
+    if content is None:
+        raise OSError(NO_CONTENT)
     return (_xlsb_cells if name.endswith(".xlsb") else _xlsx_cells)(ZipFile(BytesIO(content)))
 
 
@@ -120,7 +122,7 @@ def _number(value: float) -> str:
 
 
 def _links(archive: ZipFile, part: str = "") -> dict[str, str]:
-    """The archive members that a part refers to, by the id and by the kind of the reference."""
+    """The archive members that a part refers to, by the id and by the kind of the link."""
     folder, name = posixpath.split(part)
     links = {}
     for link in ElementTree.fromstring(archive.read(posixpath.join(folder, f"_rels/{name}.rels"))):
@@ -163,9 +165,9 @@ def _elements(archive: ZipFile, member: str, tag: str) -> Iterator[ElementTree.E
             element.clear()
 
 
-def _column_index(reference: str) -> int:
+def _column_index(address: str) -> int:
     index = 0
-    for letter in reference.rstrip("0123456789"):
+    for letter in address.rstrip("0123456789"):
         index = index * 26 + int(letter, 36) - 9
     return index - 1
 

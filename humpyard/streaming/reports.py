@@ -23,14 +23,13 @@ from humpyard.model import (
     DISTINCT_REPORTS,
     FACT,
     SHIPMENT_KEY,
-    STAGING,
     TOTAL_TONNES,
     Dimension,
     Table,
     schema_of,
     without,
 )
-from humpyard.operators.dedup import mark_seen
+from humpyard.operators.dedup import unseen_rows
 from humpyard.operators.merge import NEWER_WINS_KEEPING_SENDER, MergeRule
 from humpyard.operators.star import REPORT_TIES, best_reports, newest_members
 from humpyard.plans.upsert import upsert
@@ -68,7 +67,7 @@ def append_first_seen(batch: DataFrame, warehouse: Warehouse) -> None:
     with warehouse.draft() as draft:
         in_range = f"load_dttm BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
         kept = draft.read(DISTINCT_REPORTS).where(in_range)
-        draft.append(DISTINCT_REPORTS, mark_seen(batch, kept).where("NOT seen"))
+        draft.append(DISTINCT_REPORTS, unseen_rows(batch, kept))
 
 
 def update_dimension(batch: DataFrame, warehouse: Warehouse, dimension: Dimension) -> None:

@@ -41,7 +41,10 @@ def by_header(header, *records):
     if not any(positions.values()):
         raise ValueError("no known header")
     padded = ([*record, *[None] * len(header)] for record in records)
-    return [{name: row[at[0]] or None if at else None for name, at in positions.items()} for row in padded]
+    return [
+        {name: (row[at[0]] or None) if at else None for name, at in positions.items()}
+        for row in padded
+    ]
 
 
 def parse_date(cell):

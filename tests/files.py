@@ -104,7 +104,10 @@ def _varint(number):
 
 def _archive(suffix, book, other_sheet, first_sheet, shared):
     def links(*entries):
-        listed = (f'<Relationship Id="{i}" Type="{LINK_XML}/{k}" Target="{t}"/>' for i, k, t in entries)
+        listed = (
+            f'<Relationship Id="{link}" Type="{LINK_XML}/{kind}" Target="{target}"/>'
+            for link, kind, target in entries
+        )
         return f"<Relationships>{''.join(listed)}</Relationships>"
 
     members = {

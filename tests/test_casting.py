@@ -102,7 +102,8 @@ def test_random_cells_are_typed_like_the_brute_force_version(spark):
 
 
 def test_one_bad_cell_sends_its_whole_file_to_the_quarantine_unchanged(spark, warehouse):
-    rows = sheet(spark, "tariff", ["1", "x", "NULL"], "bad.csv").union(sheet(spark, "tariff", ["2"]))
+    faulty = sheet(spark, "tariff", ["1", "x", "NULL"], "bad.csv")
+    rows = faulty.union(sheet(spark, "tariff", ["2"]))
     assert values(judge_files(cast_cells(rows)), "file_accepted", "bad_cells") == [
         (False, 0),
         (False, 0),

@@ -31,8 +31,8 @@ def test_numbers_and_running_totals_carry_across_partitions(spark, configure):
     rows = spark.range(500).selectExpr("id", "id % 7 - 3 AS amount")
     numbered = number_rows(rows, [F.desc("id")], "place", running_total="amount")
     ids = range(499, -1, -1)
-    totals = accumulate(n % 7 - 3 for n in ids)
-    assert values(numbered, "place", "id", "cumulative_amount") == list(zip(range(1, 501), ids, totals))
+    expected = list(zip(range(1, 501), ids, accumulate(n % 7 - 3 for n in ids)))
+    assert values(numbered, "place", "id", "cumulative_amount") == expected
 
 
 def test_components_of_long_chains_and_a_hub(spark):

@@ -196,8 +196,8 @@ def test_rows_that_break_a_key_are_not_published(warehouse, source, problem):
 def test_collapsing_repoints_facts_to_the_newest_copy(warehouse):
     copies = [report(day, id=n, cargo_code=None) for n, day in ((1, 1), (2, 2), (3, 2))]
     store(warehouse, CARGO.table, copies)
-    facts = [report(2, id=1), report(1, id=2, sender_id=8, cargo_id=1), report(id=3, tariff=0, cargo_id=9)]
-    store(warehouse, FACT, facts)
+    facts = [report(2, id=1), report(1, id=2, sender_id=8, cargo_id=1)]
+    store(warehouse, FACT, [*facts, report(id=3, tariff=0, cargo_id=9)])
     collapse_star(warehouse)
     assert values(warehouse.read(CARGO.table), "id") == [2]
     assert values(warehouse.read(FACT), "id", "sender_id", "cargo_id") == [(2, 8, 2), (3, None, 9)]

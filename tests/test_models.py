@@ -59,7 +59,8 @@ def test_tariff_quantiles_are_real_tariffs_of_nearly_the_right_rank(found, duck)
     for row in rows:
         tariffs = dict(groups)[row["cargo_class"], row["transport_type"]]
         count = len(tariffs)
-        assert [row["shipments"], row["min_tariff"], row["max_tariff"]] == [count, tariffs[0], tariffs[-1]]
+        assert row["shipments"] == count
+        assert (row["min_tariff"], row["max_tariff"]) == (tariffs[0], tariffs[-1])
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             first, last = (math.ceil((share + slack) * count) for slack in (-0.001, 0.001))
             assert row[name] in tariffs[first - 1 : last]
@@ -83,7 +84,8 @@ def test_transit_predictions_beat_the_median_and_the_carrier(found, duck):
 def test_tariff_estimates_beat_a_flat_rate(found, duck):
     estimated = found(insights.estimate_tariff)
     usable = "FROM shipment_mart WHERE volume > 0 AND wagon_km > 0"
-    assert_same_rows(estimated.select(range(2)), query(duck, f"SELECT id, tariff {usable} AND NOT {PAST}"))
+    later = query(duck, f"SELECT id, tariff {usable} AND NOT {PAST}")
+    assert_same_rows(estimated.select(range(2)), later)
     rate = f"(SELECT sum(tariff) / sum(volume * wagon_km) {usable} AND {PAST} AND tariff > 0)"
     model, flat = one_row(
         duck,
@@ -131,8 +133,8 @@ def test_the_forecast_follows_a_season(spark):
         return round(1000 * 1.005**month * (1 + 0.2 * math.sin((month - 5) * math.pi / 6)))
 
     rows = (
-        {"shipment_date": date(2023 + month // 12, month % 12 + 1, 9), "volume": Decimal(tonnes(month))}
-        for month in range(22)
+        {"shipment_date": date(2023 + n // 12, n % 12 + 1, 9), "volume": Decimal(tonnes(n))}
+        for n in range(22)
     )
     forecast = models.forecast_volume(frame(spark, rows, MART), insights.CUTOFF).collect()
     assert [row.actual_volume for row in forecast] == [tonnes(month) for month in range(18, 22)]

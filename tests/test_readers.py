@@ -55,7 +55,7 @@ def test_unknown_format_is_an_error(spark, tmp_path):
 def test_csv_columns_follow_each_files_own_header(decode):
     rows, failures = decode(
         {
-            "a.csv": "﻿Тариф,sender,note,tariff\r\n1,A,x,9\r\n\r\n2\r\n",
+            "a.csv": "\ufeffТариф,sender,note,tariff\r\n1,A,x,9\r\n\r\n2\r\n",
             "b 5%+.csv": '\nsender,Тариф\n"ООО ""Ромашка"", \n2",3\n"",\n a\\"b ,4',
             "header only.csv": "sender\n",
         }
@@ -85,13 +85,13 @@ def test_unreadable_files_fail_whole_and_alone(decode):
             "cut.xlsx": sound[: len(sound) // 2],
             "garbled.xlsx": files.xlsx_parts("<row><c>"),
             "cut.xlsb": files.xlsb_parts(row_record(0), complete=False),
-            "mislabelled.xlsb": sound,
+            "renamed.xlsb": sound,
             "empty.xlsb": "",
             "old.xls": sound,
         }
     )
     assert values(rows, "file_path") == ["good.csv"]
-    workbooks = ("cut.xlsx", "garbled.xlsx", "cut.xlsb", "mislabelled.xlsb", "empty.xlsb", "old.xls")
+    workbooks = ("cut.xlsx", "garbled.xlsx", "cut.xlsb", "renamed.xlsb", "empty.xlsb", "old.xls")
     assert {name: error.partition(":")[0] for name, error in failures.items()} == {
         "empty.csv": "empty file",
         "blank.csv": "empty file",
@@ -106,7 +106,7 @@ def test_unreadable_files_fail_whole_and_alone(decode):
 
 def test_random_csv_text_is_read_like_the_brute_force_version(decode):
     chance = random.Random(2)
-    pieces = ['"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "я", " ", "\\", "\0", " "]
+    pieces = ['"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "я", " ", "\\", "\0", "\u2028"]
     headers = ["sender,payer,renter,operator\n", '"sender",x,payer', ""]
     delivered = {
         f"{n}.csv": (chance.choice(headers) + "".join(chance.choices(pieces, k=n % 30))).encode()
@@ -167,8 +167,8 @@ def test_xlsb_cell_kinds(decode):
         (4, b"\x01"): "True",
     }
     body = b"".join(row_record(n) + cell_record(k, 200, v) for n, (k, v) in enumerate(cells, 2))
-    sheet = row_record(0) + cell_record(7, 200, bytes(4)) + body + row_record(99) + cell_record(1, 0)
-    rows, _ = decode({"a.xlsb": files.xlsb_parts(sheet, ["sender", "общий 🚂"])})
+    header, tail = row_record(0) + cell_record(7, 200, bytes(4)), row_record(99) + cell_record(1, 0)
+    rows, _ = decode({"a.xlsb": files.xlsb_parts(header + body + tail, ["sender", "общий 🚂"])})
     assert values(rows, "row_no", "sender") == list(enumerate([None, *cells.values()], 1))
 
 
@@ -194,7 +194,8 @@ def test_a_plain_folder_gives_the_same_rows_as_its_pack(spark, data_dir, duck, d
     unpacked, _ = decode(dict(duck.sql("SELECT file_path, file_bytes FROM inbox_files").fetchall()))
     rows = in_file_order(unpacked)
     assert in_file_order(deliveries.read_all_deliveries(spark, data_dir)) == rows
-    for suffix, read in (("xlsx", deliveries.read_xlsx_deliveries), ("xlsb", deliveries.read_xlsb_deliveries)):
+    readers = {"xlsx": deliveries.read_xlsx_deliveries, "xlsb": deliveries.read_xlsb_deliveries}
+    for suffix, read in readers.items():
         assert in_file_order(read(spark, data_dir)) == [
             row for row in rows if row["file_path"].endswith(suffix)
         ]

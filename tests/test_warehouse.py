@@ -21,7 +21,8 @@ SHIPMENTS = [
 
 def test_a_new_warehouse_has_empty_typed_tables_with_headers_as_comments(spark, warehouse):
     reopened = Warehouse(spark, warehouse.location).current()
-    assert [(t.name, t.schema) for t in reopened.tables()] == [(t.name, t.schema) for t in CORE_TABLES]
+    declared = {table.name: table.schema for table in CORE_TABLES}
+    assert {table.name: table.schema for table in reopened.tables()} == declared
     assert reopened.read(MART).isEmpty()
     assert reopened.read(MART).schema["tariff"].metadata == {"comment": "Тариф"}
 
@@ -30,7 +31,8 @@ def test_appending_goes_by_column_name(spark, warehouse):
     for tariff in (1, 2):
         with warehouse.draft() as draft:
             draft.append(STAGING, spark.sql(f"SELECT {tariff} AS tariff, 'A' AS sender, 0 AS note"))
-    assert values(warehouse.read(STAGING), "tariff", "sender", "payer") == [(1, "A", None), (2, "A", None)]
+    staged = warehouse.read(STAGING)
+    assert values(staged, "tariff", "sender", "payer") == [(1, "A", None), (2, "A", None)]
 
 
 def test_a_failed_job_publishes_nothing_and_cleans_up(spark, warehouse, tmp_path):
@@ -63,7 +65,7 @@ def test_replacing_one_period_leaves_others_and_earlier_readers_alone(spark, war
     assert unused == before.folders(FACT)[0].path
 
 
-def test_a_snapshot_round_trip_is_exact_and_replaces_earlier_content(spark, warehouse, data_dir, tmp_path):
+def test_a_restored_snapshot_replaces_all_and_is_exact(spark, warehouse, data_dir, tmp_path):
     store(warehouse, CARGO.table, [report(id=-1)])
     set_up_warehouse(spark, warehouse.location, snapshot=data_dir)
     take_snapshot(warehouse, str(tmp_path / "copy"))
@@ -80,7 +82,8 @@ def test_catalog_views_follow_the_edition_they_were_registered_for(spark, wareho
     register_views(warehouse, prefix="demo_")
     assert values(spark.table("demo_star.fact_shipments"), "id") == [1]
     assert spark.table("demo_mart.shipment_mart").dtypes == warehouse.read(MART).dtypes
-    assert ("tariff", "Тариф") in values(spark.sql("DESCRIBE demo_mart.shipment_mart"), "col_name", "comment")
+    described = spark.sql("DESCRIBE demo_mart.shipment_mart")
+    assert ("tariff", "Тариф") in values(described, "col_name", "comment")
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, configure, tmp_path):
