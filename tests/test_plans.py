@@ -9,6 +9,7 @@ from humpyard.operators.lookups import look_up_key
 from humpyard.operators.merge import classify_changes, unchanged_rows, updated_rows
 from humpyard.operators.star import best_reports, newest_members
 from humpyard.queries import dashboards, insights, quality, staging, warehouse
+from humpyard.scratch import checkpoint
 from humpyard.sources.dataset import Dataset
 from humpyard.sources.deliveries import read_deliveries
 from humpyard.sources.inbox import open_inbox
@@ -40,7 +41,7 @@ def final_plan(rows):
 def with_hot_key(rows, columns):
     """Give a third of the rows null in ``columns``, and spread them over several tasks."""
     cells = (f"if(hash(*) % 3 = 0, NULL, {name}) AS {name}" for name in columns)
-    return rows.selectExpr(f"* EXCEPT ({', '.join(columns)})", *cells).repartition(8)
+    return checkpoint(rows.selectExpr(f"* EXCEPT ({', '.join(columns)})", *cells).repartition(8))
 
 
 @pytest.mark.parametrize(
