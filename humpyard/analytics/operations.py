@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from humpyard.functions.measures import ratio, tonnes_or_zero
+from humpyard.operators.lookups import attach
+from humpyard.scratch import checkpoint
 
 
 def route_performance(mart: DataFrame) -> DataFrame:
@@ -46,9 +48,12 @@ def route_performance(mart: DataFrame) -> DataFrame:
 
 
 def operator_shares(mart: DataFrame) -> DataFrame:
-    """Each operator's wagons in use, volume, share and rank within a year and wagon family."""
-    market = "PARTITION BY shipment_year, wagon_type_group"
-    return (
+    """Each operator's wagons in use, volume, share and rank within a year and wagon family.
+
+    Ranks come from a histogram of the market's distinct volumes, not from a list of its operators.
+    """
+    market = ("shipment_year", "wagon_type_group")
+    operators = checkpoint(
         mart.where("shipment_date IS NOT NULL AND operator IS NOT NULL")
         .groupBy(F.year("shipment_date").alias("shipment_year"), "wagon_type_group", "operator")
         .agg(
@@ -56,11 +61,19 @@ def operator_shares(mart: DataFrame) -> DataFrame:
             F.count_distinct("wagon_number").alias("wagons"),
             tonnes_or_zero().alias("volume"),
         )
-        .select(
-            "*",
-            ratio("volume", f"sum(volume) OVER ({market})").alias("volume_share"),
-            F.expr(f"rank() OVER ({market} ORDER BY volume DESC) AS place"),
-        )
+    )
+    whole_market = Window.partitionBy(*market)
+    with_more = whole_market.orderBy(F.desc("volume")).rowsBetween(Window.unboundedPreceding, -1)
+    volumes = (
+        operators.groupBy(*market, "volume")
+        .agg(F.count("*").alias("operators"), F.sum("volume").alias("tonnes"))
+        .withColumn("ahead", F.sum("operators").over(with_more))
+        .withColumn("market_volume", F.sum("tonnes").over(whole_market))
+    )
+    return attach(operators, volumes, [*market, "volume"], "ahead", "market_volume").select(
+        *operators.columns,
+        ratio("volume", "market_volume").alias("volume_share"),
+        F.expr("CAST(coalesce(ahead, 0) + 1 AS INT) AS place"),
     )
 
 

@@ -76,7 +76,7 @@ def retry_failed(folder: str, warehouse: Warehouse, run_time: datetime) -> DataF
     missing from the folder) and its ``staged_rows``.
     """
     with warehouse.draft() as draft:
-        due = (
+        due = Scratch(draft.spark).keep(
             draft.read(LOAD_LOG)
             .where("file_name IS NOT NULL")
             .groupBy(F.expr("file_name AS file_path"))

@@ -12,7 +12,7 @@ from humpyard.sources.warehouse import Warehouse
 
 
 def set_up_warehouse(
-    spark: SparkSession, location: str, snapshot: str | None = None, grain: str = "month"
+    spark: SparkSession, location: str, snapshot: str | None = None, grain: str | None = "month"
 ) -> Warehouse:
     """Create the empty tables at ``location`` if they are absent, then restore any ``snapshot``.
 

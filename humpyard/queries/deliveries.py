@@ -9,7 +9,7 @@ from humpyard.operators.numbering import number_rows
 from humpyard.plans import ingest
 from humpyard.quality.integrity import refusal_logged
 from humpyard.quality.profiles import header_drift
-from humpyard.scratch import Scratch
+from humpyard.scratch import Scratch, checkpoint
 from humpyard.sources.dataset import Dataset
 from humpyard.sources.deliveries import FORMATS, decode_files, warn_of_failures
 from humpyard.sources.inbox import open_inbox
@@ -21,7 +21,7 @@ RUN_TIME = datetime(2026, 2, 1)
 def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that wait in the inbox, in the order in which a run loads them."""
     files = _inbox(spark, data_dir).select("file_path", "file_format", "file_size")
-    return number_rows(files, ["file_path"], "ordinal")
+    return number_rows(checkpoint(files), ["file_path"], "ordinal")
 
 
 def read_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,35 +15,36 @@ from humpyard.sources.inbox import FILE_IDENTITY, NO_CONTENT
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _CELL = rf'(?:"{_QUOTED_TEXT}"|(?!")){_PLAIN_TEXT}'
-_LINE_END = r"\r?\n|\z"
+CELLS = rf"{_CELL}(?:,{_CELL})*+"
+LINE_END = r"\r?\n|\z"
 
 
-def csv_blocks(files: DataFrame, block_rows: int) -> DataFrame:
-    """Cut each file into blocks of records and split those into cells.
+def csv_blocks(pieces: DataFrame, block_rows: int) -> DataFrame:
+    """Cut the result of ``csv_pieces`` into blocks of records and split those into cells.
 
-    Finding the record ends is the only step that sees a whole file. The blocks are then spread
-    over the cluster, so the cells of one very large file are split and typed by many tasks.
+    Finding the record ends is the only step that sees a whole piece. The blocks are then spread
+    over the cluster, so cells are split and typed by evenly loaded tasks.
     """
     text = r"regexp_replace(try_validate_utf8(CAST(file_bytes AS STRING)), r'^\x{FEFF}', '')"
-    first_record = rf"regexp_extract(text, r'^(?:\r?\n)*+({_CELL}(?:,{_CELL})*+)', 1)"
-    fitting = f"concat(r'{_CELL}(?:,{_CELL}){{0,', size(header) - 1, r'}}+(?={_LINE_END})')"
+    first_record = rf"regexp_extract(text, r'^(?:\r?\n)*+({CELLS})', 1)"
+    fitting = f"concat(r'{_CELL}(?:,{_CELL}){{0,', size(header) - 1, r'}}+(?={LINE_END})')"
     # The first record that does not fit the header takes the rest of the text, and so comes last.
-    records = f"regexp_extract_all(text, concat(r'(?s)(?!{_LINE_END})(?:', fitting, '|.++)'), 0)"
+    records = f"regexp_extract_all(text, concat(r'(?s)(?!{LINE_END})(?:', fitting, '|.++)'), 0)"
     error = f"""CASE
         WHEN unread THEN '{NO_CONTENT}'
         WHEN records IS NULL THEN 'not readable as UTF-8 text'
         WHEN size(records) = 0 THEN 'empty file'
         WHEN element_at(records, -1) RLIKE concat('^', fitting) THEN NULL
-        WHEN element_at(records, -1) RLIKE r'^{_CELL}(?:,{_CELL})*+(?={_LINE_END})'
+        WHEN element_at(records, -1) RLIKE r'^{CELLS}(?={LINE_END})'
             THEN 'record longer than the header'
         ELSE 'unclosed quote'
     END"""
     blocks = f"""transform(
         sequence(1, if(error IS NULL, greatest(size(records) - 1, 1), 1), {block_rows}),
-        start -> struct(start, if(error IS NULL, slice(records, start + 1, {block_rows}), NULL))
+        n -> struct(rows_before + n, if(error IS NULL, slice(records, n + 1, {block_rows}), NULL))
     )"""
     return (
-        files.selectExpr(*FILE_IDENTITY, "file_bytes IS NULL AS unread", f"{text} AS text")
+        pieces.selectExpr("*", "file_bytes IS NULL AS unread", f"{text} AS text")
         .selectExpr("*", f"{_cells(first_record)} AS header")
         .selectExpr("*", f"{fitting} AS fitting")
         .selectExpr("*", f"{records} AS records")

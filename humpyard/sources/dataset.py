@@ -36,7 +36,7 @@ class Dataset:
         """A scratch warehouse that starts with copies of ``tables`` and is otherwise empty."""
         large = FileSystem(self.spark, self.folder).size(self.folder) >= MONTHLY_FOLDERS_FROM_BYTES
         location = Scratch(self.spark).path("warehouse")
-        warehouse = Warehouse(self.spark, location, grain="month" if large else "year")
+        warehouse = Warehouse(self.spark, location, grain="month" if large else None)
         with warehouse.draft() as draft:
             for table in tables:
                 draft.link(table, self.path(table))

@@ -1,17 +1,19 @@
 """Delivered files of any format as rows of the 40 business columns, still as text.
 
 Each format is first decoded into *blocks*: the file's identity, its ``header``, up to
-``BLOCK_ROWS`` ``rows`` of cells that start at data row ``first_row``, and an ``error`` if the file
-is unreadable. Every file has at least one block, so no file goes unreported.
+``BLOCK_ROWS`` ``rows`` of cells that start at data row ``first_row``, or an ``error``, which
+fails the whole file. Every file has at least one block, so no file goes unreported.
 """
 
 import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from humpyard.model import BUSINESS_COLUMNS, FIELDS
 from humpyard.operators.stack import union_all
+from humpyard.sources.csv_pieces import csv_pieces
 from humpyard.sources.csv_sheets import csv_blocks
 from humpyard.sources.inbox import FILE_IDENTITY, with_content
 from humpyard.sources.workbook_sheets import workbook_blocks
@@ -19,7 +21,7 @@ from humpyard.sources.workbook_sheets import workbook_blocks
 FORMATS = ("csv", "xlsx", "xlsb", "xls")
 BLOCK_ROWS = 2000
 
-_DECODERS = {csv_blocks: ("csv",), workbook_blocks: ("xlsx", "xlsb", "xls")}
+_LOGGED_FAILURES = 100
 
 # For each header of a file, the business column that it names, or null.
 _COLUMN_BY_HEADER = ", ".join(f"'{f.header}', '{f.name}', '{f.name}', '{f.name}'" for f in FIELDS)
@@ -32,11 +34,13 @@ def read_blocks(files: DataFrame, formats: Collection[str] = FORMATS) -> DataFra
     """Decode those of an inbox's files that have one of ``formats``."""
     if not formats or not set(formats) <= set(FORMATS):
         raise ValueError(f"formats must be some of {FORMATS}, not {formats!r}")
-    return union_all(
-        decode(with_content(files.where(files.file_format.isin(wanted))), BLOCK_ROWS)
-        for decode, suffixes in _DECODERS.items()
-        if (wanted := [suffix for suffix in suffixes if suffix in formats])
-    )
+    decoded = []
+    if "csv" in formats:
+        decoded.append(csv_blocks(csv_pieces(files.where("file_format = 'csv'")), BLOCK_ROWS))
+    if suffixes := [suffix for suffix in formats if suffix != "csv"]:
+        workbooks = with_content(files.where(files.file_format.isin(suffixes)))
+        decoded.append(workbook_blocks(workbooks, BLOCK_ROWS))
+    return union_all(decoded)
 
 
 def decode_files(
@@ -46,24 +50,26 @@ def decode_files(
 
     Returns the data rows as text, and the ``file_path`` and ``error`` of each file that failed.
     """
-    decoded = read_deliveries(files, formats)
-    decoded.write.parquet(target)
-    stored = files.sparkSession.read.schema(decoded.schema).parquet(target)
-    return (
-        stored.where("row_no IS NOT NULL").selectExpr("file_path", "row_no", *BUSINESS_COLUMNS),
-        stored.where("error IS NOT NULL").select("file_path", "error"),
-    )
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{target}/{name}")
+        return files.sparkSession.read.schema(rows.schema).parquet(f"{target}/{name}")
+
+    decoded = stored(read_deliveries(files, formats), "decoded")
+    errors = decoded.where("error IS NOT NULL").groupBy("file_path")
+    failures = stored(errors.agg(F.min("error").alias("error")), "failures")
+    rows = decoded.where("row_no IS NOT NULL").join(failures, "file_path", "left_anti")
+    return rows.selectExpr("file_path", "row_no", *BUSINESS_COLUMNS), failures
 
 
 def warn_of_failures(outcomes: DataFrame) -> None:
-    """Log how many files have an ``error``. The stored outcomes give the reason for each."""
-    failed, example = (
-        outcomes.where("error IS NOT NULL")
-        .selectExpr("count(*)", "min(concat(file_path, ': ', error))")
-        .first()
-    )
-    if failed:
-        log.warning("%d files failed, among them %s", failed, example)
+    """Log the files that have an ``error``. Beyond a screenful, only the stored outcomes do."""
+    failures = outcomes.where("error IS NOT NULL").select("file_path", "error")
+    first = failures.orderBy("file_path").take(_LOGGED_FAILURES + 1)
+    for file_path, error in first[:_LOGGED_FAILURES]:
+        log.warning("%s failed: %s", file_path, error)
+    if len(first) > _LOGGED_FAILURES:
+        log.warning("more files failed; the stored outcomes list them all")
 
 
 def read_deliveries(files: DataFrame, formats: Collection[str] = FORMATS) -> DataFrame:
@@ -72,8 +78,8 @@ def read_deliveries(files: DataFrame, formats: Collection[str] = FORMATS) -> Dat
     Columns are matched by each file's own header, in either language and in any order. The
     leftmost of repeated headers wins, unknown ones are dropped and absent columns are null.
 
-    A file without data rows gives one row with a null ``row_no``. So does a failed file, and then
-    ``error`` says why.
+    A file without data rows gives one row with a null ``row_no``. So does a failure, and then
+    ``error`` says why. Other pieces of a large file still give rows, which the caller must drop.
     """
     positions = ", ".join(f"array_position(named, '{field.name}')" for field in FIELDS)
     error = "coalesce(error, if(array_max(positions) = 0, 'no known header', NULL)) AS error"

@@ -8,11 +8,13 @@ Plain folders are read through Arrow's file systems, because Spark's own file so
 skip empty files and names that start with an underscore or a dot, and such deliveries count.
 """
 
+import hashlib
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
-from functools import cache
+from functools import cache, partial
+from io import BufferedReader
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,10 +26,11 @@ from pyspark.sql import types as T
 PACK_SCHEMA = "file_path string, modified_at timestamp_ntz, file_bytes binary"
 FILE_IDENTITY = ("file_path", "file_size", "modified_at")
 
-# One file is one value in Spark, and a value cannot reach 2 GiB even after decoding.
-MAX_FILE_BYTES = 2**29
-NO_CONTENT = f"cannot be opened, or is larger than {MAX_FILE_BYTES >> 20} MiB"
+# A file that is read whole becomes one value in Spark, which must stay well below 2 GiB.
+MAX_FILE_BYTES = 2**30
+NO_CONTENT = "cannot be opened, or is too large to be read whole"
 
+_Opener = Callable[[], pa.NativeFile]
 _DELIVERY_NAME = r"^[^/]*\.(xlsb|xlsx|xls|csv)\z"
 _LISTING_SCHEMA = pa.schema(
     {
@@ -60,17 +63,20 @@ def packed_deliveries(pack: DataFrame) -> DataFrame:
 
 def with_content(files: DataFrame) -> DataFrame:
     """Add ``file_bytes``, which is null if ``NO_CONTENT`` applies. Only these files are read."""
-    if "file_bytes" in files.columns:
-        return files
-    schema = T.StructType([*files.schema, T.StructField("file_bytes", T.BinaryType())])
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(tasks, "file_path").mapInArrow(_fetch, schema)
+    return files if "file_bytes" in files.columns else _read_each(files, _whole)
+
+
+def with_lines(ranges: DataFrame) -> DataFrame:
+    """Add as ``file_bytes`` the lines of a plain file that begin from ``start`` up to ``stop``."""
+    return _read_each(ranges, _lines)
 
 
 def fingerprints(files: DataFrame) -> DataFrame:
     """Each file's name and size, and the SHA-256 of its content as ``message_id``."""
-    return with_content(files).selectExpr(
-        "file_path", "sha2(file_bytes, 256) AS message_id", "file_size"
+    packed = "file_bytes" in files.columns
+    digest = "sha2(file_bytes, 256)" if packed else "lower(hex(file_bytes))"
+    return (files if packed else _read_each(files, _digest)).selectExpr(
+        "file_path", f"{digest} AS message_id", "file_size"
     )
 
 
@@ -100,12 +106,38 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", folder))
 
 
-def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    open_folder = cache(_file_system)
-    for batch in batches:
-        for index, file in enumerate(batch.to_pylist()):
-            system, folder = open_folder(file["folder"])
-            content = None
-            with suppress(OSError), system.open_input_file(f"{folder}/{file['file_path']}") as data:
-                content = data.read() if data.size() <= MAX_FILE_BYTES else None
-            yield batch.slice(index, 1).append_column("file_bytes", pa.array([content], "binary"))
+def _read_each(files: DataFrame, read: Callable[[_Opener, dict], bytes | None]) -> DataFrame:
+    """Add what ``read`` takes from each file of a plain folder. A task holds one file at a time."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_folder = cache(_file_system)
+        for batch in batches:
+            for index, file in enumerate(batch.to_pylist()):
+                system, folder = open_folder(file["folder"])
+                data = read(partial(system.open_input_file, f"{folder}/{file['file_path']}"), file)
+                yield batch.slice(index, 1).append_column("file_bytes", pa.array([data], "binary"))
+
+    schema = T.StructType([*files.schema, T.StructField("file_bytes", T.BinaryType())])
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(tasks).mapInArrow(fetch, schema)
+
+
+def _whole(open_file: _Opener, file: dict) -> bytes | None:
+    with suppress(OSError), open_file() as stream:
+        return stream.read() if file["file_size"] <= MAX_FILE_BYTES else None
+    return None
+
+
+def _lines(open_file: _Opener, file: dict) -> bytes:
+    with BufferedReader(open_file()) as stream:
+        if file["start"]:
+            stream.seek(file["start"] - 1)
+            stream.readline()
+        wanted = file["stop"] - stream.tell()
+        return stream.read(wanted - 1) + stream.readline() if wanted > 0 else b""
+
+
+def _digest(open_file: _Opener, file: dict) -> bytes | None:
+    with suppress(OSError), open_file() as stream:
+        return hashlib.file_digest(stream, "sha256").digest()
+    return None

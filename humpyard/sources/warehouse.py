@@ -27,6 +27,7 @@ from humpyard.model import CORE_TABLES, DIMENSIONS, Dimension, Table
 from humpyard.sources.filesystem import FileSystem
 
 UNDATED = "undated"
+ALL_TIME = "all"
 
 
 class ConcurrentChange(RuntimeError):
@@ -51,6 +52,7 @@ class Edition:
         self.spark = spark
         self.number = number
         self.record = record
+        self.grain: str | None = record["grain"]
         self.marks: dict[str, Any] = record["marks"]
 
     def tables(self) -> list[Table]:
@@ -82,7 +84,9 @@ class Edition:
 
     def period(self, day: str = "shipment_date") -> Column:
         """The name of a shipment's period. The date is part of the key, so rows never move."""
-        return F.coalesce(period_start(day, self.record["grain"]).cast("string"), F.lit(UNDATED))
+        if self.grain is None:
+            return F.lit(ALL_TIME)
+        return F.coalesce(period_start(day, self.grain).cast("string"), F.lit(UNDATED))
 
     def periods_of(self, shipments: DataFrame) -> list[str]:
         """The periods in which ``shipments`` has rows."""
@@ -134,7 +138,7 @@ class Draft(Edition):
     ) -> list[Folder]:
         path = f"{self.folder}/{table.name}-{uuid4().hex[:8]}"
         rows = rows.to(table.schema)
-        if not table.partitioned:
+        if not (table.partitioned and self.grain):
             (rows if carried is None else rows.unionByName(carried)).write.parquet(path)
             return [Folder(path, self.number)]
         # Rebalancing gives small periods one file each and splits large ones over many tasks.
@@ -151,10 +155,11 @@ class Draft(Edition):
 class Warehouse:
     """The warehouse at a location. Opening a new location creates its empty, typed tables.
 
-    ``grain`` is the calendar period by which a new warehouse splits its fact and mart.
+    ``grain`` is the calendar period by which a new warehouse splits its fact and mart. None keeps
+    them whole, which suits a warehouse so small that rewriting it costs less than splitting it.
     """
 
-    def __init__(self, spark: SparkSession, location: str, grain: str = "month"):
+    def __init__(self, spark: SparkSession, location: str, grain: str | None = "month"):
         self.spark = spark
         self._files = FileSystem(spark, location)
         self.location = self._files.qualify(location)

@@ -11,7 +11,7 @@ import struct
 import sys
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from io import BytesIO
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
@@ -33,7 +33,7 @@ _BLOCK_SCHEMA = pa.schema(
         "modified_at": pa.timestamp("us"),
         "header": pa.list_(pa.string()),
         "error": pa.string(),
-        "first_row": pa.int32(),
+        "first_row": pa.int64(),
         "rows": pa.list_(pa.list_(pa.string())),
     }
 )
@@ -138,12 +138,13 @@ def _xlsx_cells(archive: ZipFile) -> Iterator[Cell]:
     sheet_id = next(value for name, value in sheet.items() if name.endswith("}id"))
     items = _elements(archive, links["sharedStrings"], "si") if "sharedStrings" in links else ()
     shared = [_runs(item) for item in items]
-    row = -1
+    row, column_of = -1, cache(_column_index)
     for line in _elements(archive, links[sheet_id], "row"):
         row, column = int(line.get("r", row + 2)) - 1, -1
         namespace = line.tag.removesuffix("row")
         for cell in line.findall(f"{namespace}c"):
-            column = _column_index(cell.attrib["r"]) if "r" in cell.attrib else column + 1
+            letters = cell.get("r", "").rstrip("0123456789")
+            column = column_of(letters) if letters else column + 1
             kind, saved = cell.get("t", "n"), cell.findtext(f"{namespace}v")
             if kind == "inlineStr":
                 yield row, column, "".join(map(_runs, cell.findall(f"{namespace}is")))
@@ -165,9 +166,9 @@ def _elements(archive: ZipFile, member: str, tag: str) -> Iterator[ElementTree.E
             element.clear()
 
 
-def _column_index(address: str) -> int:
+def _column_index(letters: str) -> int:
     index = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         index = index * 26 + int(letter, 36) - 9
     return index - 1
 

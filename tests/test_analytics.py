@@ -50,6 +50,7 @@ def data_dir(tmp_path_factory):
         dashboards.shipments_in_transit_daily,
         dashboards.country_flow_matrix,
         dashboards.top_cargo_per_country,
+        insights.operator_market_share,
         insights.route_transit_performance,
         insights.wagon_turnaround,
         quality.double_counted_corrections,

@@ -10,6 +10,7 @@ import pytest
 from humpyard.model import BUSINESS_COLUMNS, FIELDS
 from humpyard.quality.profiles import header_drift
 from humpyard.queries import deliveries
+from humpyard.sources import csv_pieces
 from humpyard.sources.deliveries import BLOCK_ROWS, decode_files, read_deliveries
 from humpyard.sources.inbox import open_inbox
 from tests import brute_force, files
@@ -104,10 +105,12 @@ def test_unreadable_files_fail_whole_and_alone(decode):
     }
 
 
-def test_random_csv_text_is_read_like_the_brute_force_version(decode):
+@pytest.mark.parametrize("piece_bytes", [csv_pieces.PIECE_BYTES, 5], ids=["whole", "in pieces"])
+def test_random_csv_text_is_read_like_the_brute_force_version(decode, monkeypatch, piece_bytes):
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", piece_bytes)
     chance = random.Random(2)
     pieces = ['"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "я", " ", "\\", "\0", "\u2028"]
-    headers = ["sender,payer,renter,operator\n", '"sender",x,payer', ""]
+    headers = ["sender,payer,renter,operator\n", '"sender",x,payer', '\ufeff"a\nb",payer\n', ""]
     delivered = {
         f"{n}.csv": (chance.choice(headers) + "".join(chance.choices(pieces, k=n % 30))).encode()
         for n in range(1500)
