@@ -11,7 +11,8 @@ from humpyard.scratch import checkpoint
 from humpyard.sources.csv_sheets import CELLS, LINE_END
 from humpyard.sources.inbox import FILE_IDENTITY, with_content, with_lines
 
-PIECE_BYTES = 32 * 2**20
+# A task holds about a dozen copies of a piece while it decodes and matches it.
+PIECE_BYTES = 4 * 2**20
 
 # One character per byte keeps lengths in bytes; quotes, commas and line ends are the same in UTF-8.
 _AS_TEXT = "decode(file_bytes, 'ISO-8859-1')"
