@@ -87,6 +87,15 @@ def validate_load_before_publish(spark: SparkSession, data_dir: str) -> DataFram
     return cells.select("row_id", "column_name", "source_file_name", "value_length")
 
 
+def load_without_misfit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart from the decoded sheets, leaving out the files for which a load would be refused."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.working_copy()
+    stage_sheets(data.read(SHEET_ROWS), warehouse, RUN_TIME)
+    load.load_new_staging(warehouse, skip_misfits=True)
+    return warehouse.read(MART).drop("id")
+
+
 def staging_to_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the traffic, cargo and geography dashboards, built from staging."""
     warehouse = _loaded(Dataset(spark, data_dir))

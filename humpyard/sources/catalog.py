@@ -17,7 +17,7 @@ def register_views(warehouse: Warehouse, prefix: str = "") -> list[str]:
     for table in edition.tables():
         names.append(f"{prefix}{table.layer}.{table.name}")
         columns = ", ".join(map(_commented, table.schema))
-        rows = _select(edition, table, f"{warehouse.location}/")
+        rows = _select(edition, table)
         edition.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{table.layer}")
         edition.spark.sql(f"CREATE OR REPLACE VIEW {names[-1]} ({columns}) AS {rows}")
     return names
@@ -28,12 +28,10 @@ def _commented(field: T.StructField) -> str:
     return f"{field.name} COMMENT {comment!r}" if comment else field.name
 
 
-def _select(edition: Edition, table: Table, home: str) -> str:
-    paths = [folder.path for folder in edition.folders(table)]
-    own = [path.removeprefix(home) for path in paths if path.startswith(home)]
-    scans = [path for path in paths if not path.startswith(home)]
-    if own:
-        scans.append(f"{home}{{{','.join(own)}}}")
+def _select(edition: Edition, table: Table) -> str:
+    scans = [folder.path for folder in edition.folders(table) if folder.linked]
+    if own := [folder.path for folder in edition.folders(table) if not folder.linked]:
+        scans.append(f"{edition.location}/{{{','.join(own)}}}")
     typed = ", ".join(
         f"CAST({each.name if scans else 'NULL'} AS {each.dataType.simpleString()}) AS {each.name}"
         for each in table.schema

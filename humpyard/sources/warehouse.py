@@ -35,11 +35,15 @@ class ConcurrentChange(RuntimeError):
 
 
 class Folder(NamedTuple):
-    """Some rows of a table: those of one period, or of any period if ``period`` is None."""
+    """Some rows of a table: those of one period, or of any period if ``period`` is None.
+
+    The ``path`` is relative to the warehouse, so that it can be moved, unless it is ``linked``.
+    """
 
     path: str
     edition: int
     period: str | None = None
+    linked: bool = False
 
     def may_hold(self, periods: Collection[str] | None) -> bool:
         return periods is None or self.period is None or self.period in periods
@@ -48,8 +52,9 @@ class Folder(NamedTuple):
 class Edition:
     """One consistent state of all tables. ``marks`` is where jobs note how far they have come."""
 
-    def __init__(self, spark: SparkSession, number: int, record: dict[str, Any]):
+    def __init__(self, spark: SparkSession, location: str, number: int, record: dict[str, Any]):
         self.spark = spark
+        self.location = location
         self.number = number
         self.record = record
         self.grain: str | None = record["grain"]
@@ -75,7 +80,11 @@ class Edition:
         self, table: Table, periods: Collection[str] | None = None, since: int = 0
     ) -> DataFrame:
         """A table's rows; optionally only the folders that hold ``periods`` or are recent."""
-        paths = [folder.path for folder in self.folders(table, since) if folder.may_hold(periods)]
+        paths = [
+            folder.path if folder.linked else f"{self.location}/{folder.path}"
+            for folder in self.folders(table, since)
+            if folder.may_hold(periods)
+        ]
         rows = self.spark.read.schema(table.schema).parquet(*paths)
         return rows if paths else rows.limit(0)
 
@@ -96,9 +105,9 @@ class Edition:
 class Draft(Edition):
     """The next edition. It reads its own changes, which nobody else sees until it is published."""
 
-    def __init__(self, base: Edition, folder: str):
-        super().__init__(base.spark, base.number + 1, deepcopy(base.record))
-        self.folder = folder
+    def __init__(self, base: Edition):
+        super().__init__(base.spark, base.location, base.number + 1, deepcopy(base.record))
+        self.folder = f"data/{self.number:010d}-{uuid4().hex[:8]}"
 
     def declare(self, table: Table) -> None:
         """Create a table, typed and empty, unless it exists."""
@@ -120,14 +129,18 @@ class Draft(Edition):
     ) -> None:
         """Put ``rows`` in the place of what ``read(table, periods)`` returns.
 
-        ``carried`` are stored rows that stay. They lie by period already, and are not shuffled.
+        ``carried`` are stored rows that stay. If they lie by period already, they are not shuffled.
         """
-        others = [folder for folder in self.folders(table) if not folder.may_hold(periods)]
+        folders = self.folders(table)
+        if carried is not None and any(folder.period is None for folder in folders):
+            rows, carried = rows.to(table.schema).unionByName(carried), None
+        others = [folder for folder in folders if not folder.may_hold(periods)]
         self._point(table, others + self._write(table, rows, carried))
 
     def link(self, table: Table, path: str) -> None:
         """Make a table a copy-on-write copy of the Parquet data at ``path``, which is only read."""
-        self._point(table, [Folder(FileSystem(self.spark, path).qualify(path), self.number)])
+        source = FileSystem(self.spark, path).qualify(path)
+        self._point(table, [Folder(source, self.number, linked=True)])
 
     def _point(self, table: Table, folders: list[Folder]) -> None:
         self.declare(table)
@@ -137,18 +150,18 @@ class Draft(Edition):
         self, table: Table, rows: DataFrame, carried: DataFrame | None = None
     ) -> list[Folder]:
         path = f"{self.folder}/{table.name}-{uuid4().hex[:8]}"
-        rows = rows.to(table.schema)
+        target, rows = f"{self.location}/{path}", rows.to(table.schema)
         if not (table.partitioned and self.grain):
-            (rows if carried is None else rows.unionByName(carried)).write.parquet(path)
+            rows.write.parquet(target)
             return [Folder(path, self.number)]
         # Rebalancing gives small periods one file each and splits large ones over many tasks.
         rows = rows.withColumn("period", self.period()).hint("rebalance", "period")
         if carried is not None:
             rows = rows.unionByName(carried.withColumn("period", self.period()))
-        rows.write.partitionBy("period").parquet(path)
+        rows.write.partitionBy("period").parquet(target)
         return [
             Folder(f"{path}/{name}", self.number, name.removeprefix("period="))
-            for name in FileSystem(self.spark, path).names(f"{path}/period=*")
+            for name in FileSystem(self.spark, target).names(f"{target}/period=*")
         ]
 
 
@@ -174,12 +187,14 @@ class Warehouse:
         """The latest published edition."""
         name = self._files.last_name(f"{self._editions}/*.json")
         if name is None:
-            return Edition(self.spark, 0, {"grain": self._grain, "tables": {}, "marks": {}})
+            nothing = {"grain": self._grain, "tables": {}, "marks": {}}
+            return Edition(self.spark, self.location, 0, nothing)
         return self.edition(int(name.removesuffix(".json")))
 
     def edition(self, number: int) -> Edition:
         """The tables as they were after an earlier job."""
-        return Edition(self.spark, number, json.loads(self._files.read_text(self._record(number))))
+        record = json.loads(self._files.read_text(self._record(number)))
+        return Edition(self.spark, self.location, number, record)
 
     def read(self, table: Table) -> DataFrame:
         """A table as it is published now. The DataFrame is not affected by later loads."""
@@ -189,11 +204,11 @@ class Warehouse:
     def draft(self) -> Iterator[Draft]:
         """Publish everything that the block writes when it ends, or nothing if it raises."""
         base = self.current()
-        draft = Draft(base, f"{self.location}/data/{base.number + 1:010d}-{uuid4().hex[:8]}")
+        draft = Draft(base)
         try:
             yield draft
         except Exception:
-            self._files.remove(draft.folder)
+            self._files.remove(f"{self.location}/{draft.folder}")
             raise
         if draft.record != base.record:
             self._publish(draft)
@@ -209,13 +224,13 @@ class Warehouse:
             if int(path.split("/")[-2].partition("-")[0]) <= newest
         ]
         folders = (part for path in writes for part in self._files.paths(f"{path}/*=*") or [path])
-        return [folder for folder in folders if folder not in used]
+        return [path for path in folders if path.removeprefix(f"{self.location}/") not in used]
 
     def _record(self, number: int) -> str:
         return f"{self._editions}/{number:010d}.json"
 
     def _publish(self, draft: Draft) -> None:
-        pending = f"{draft.folder}/edition.json"
+        pending = f"{self.location}/{draft.folder}/edition.json"
         self._files.write_text(pending, json.dumps(draft.record, ensure_ascii=False))
         self._files.make_folder(self._editions)
         if not self._files.rename(pending, self._record(draft.number)):

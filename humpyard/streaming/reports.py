@@ -5,7 +5,8 @@ neither on how the stream is cut into batches nor on their order, apart from the
 
 That asks for more than a batch load does: two reports that tie on ``load_dttm`` may arrive in
 different batches. The merges therefore store what they need to break such a tie in extra Parquet
-columns, which readers of the declared schema never see.
+columns, which readers of the declared schema never see. Rows that a batch job has written or
+rewritten lack them, and are judged by the batch rules.
 """
 
 from dataclasses import replace

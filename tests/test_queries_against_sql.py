@@ -74,6 +74,18 @@ def test_streamed_fact_holds_the_best_report_of_the_whole_stream(spark, data_dir
     assert len(fact["id"].drop_null().unique()) == len(fact)
 
 
+def test_skipping_misfits_equals_a_first_load_of_the_other_files(spark, data_dir, duck):
+    fitting = f"""
+        SELECT *, TIMESTAMP '{deliveries.RUN_TIME}' AS load_dttm
+        FROM ({staging_sql.CAST_TO_STAGING_TYPES})
+        ANTI JOIN ({staging_sql.OVERLONG_REGIONS_OF_ACCEPTED_FILES}) USING (source_file_name)
+        WHERE file_accepted
+    """
+    duck.register("staged_shipments", query(duck, fitting))
+    mart = warehouse.load_without_misfit_deliveries(spark, data_dir)
+    assert_same_rows(mart, query(duck, warehouse_sql.LOAD_WAREHOUSE_INITIAL))
+
+
 def test_backfill_equals_one_sql_load_per_quarter(spark, data_dir, duck):
     duck.register("history", query(duck, "FROM staged_shipments"))
     state = {table: query(duck, f"FROM {table.name} LIMIT 0") for table in WAREHOUSE_TABLES}

@@ -6,6 +6,7 @@ import pytest
 
 from humpyard.model import CARGO, CORE_TABLES, FACT, MART, STAGING, WAREHOUSE_TABLES
 from humpyard.plans.snapshot import set_up_warehouse, take_snapshot
+from humpyard.plans.upsert import upsert
 from humpyard.scratch import Scratch
 from humpyard.sources.catalog import register_views
 from humpyard.sources.dataset import Dataset
@@ -62,7 +63,25 @@ def test_replacing_one_period_leaves_others_and_earlier_readers_alone(spark, war
 
     assert warehouse.unused_folders(keep=2) == []
     [unused] = warehouse.unused_folders(keep=1)
-    assert unused == before.folders(FACT)[0].path
+    assert unused == f"{warehouse.location}/{before.folders(FACT)[0].path}"
+
+
+def test_a_warehouse_can_be_moved(spark, warehouse, tmp_path):
+    store(warehouse, FACT, SHIPMENTS)
+    moved = Warehouse(spark, str((tmp_path / "warehouse").rename(tmp_path / "new place")))
+    assert values(moved.read(FACT), "id") == [1, 2, 3]
+    assert moved.unused_folders(keep=1) == []
+
+
+def test_a_linked_table_is_split_by_a_merge_and_its_source_stays(spark, warehouse, tmp_path):
+    source = str(tmp_path / "source")
+    frame(spark, SHIPMENTS, FACT).write.parquet(source)
+    with warehouse.draft() as draft:
+        draft.link(FACT, source)
+        upsert(draft, FACT, frame(spark, [report()], FACT).drop("id"))
+    assert values(warehouse.current().read(FACT, ["2024-03-01"]), "id") == [1, 4]
+    assert values(warehouse.read(FACT), "id") == [1, 2, 3, 4]
+    assert values(spark.read.parquet(source), "id") == [1, 2, 3]
 
 
 def test_a_restored_snapshot_replaces_all_and_is_exact(spark, warehouse, data_dir, tmp_path):
