@@ -89,7 +89,8 @@ def page_rank(flows: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     from_pool = from_nodes.groupBy("target").agg((F.sum("share") / count).alias("share"))
     moves = scratch.keep(from_nodes.unionByName(from_pool, allowMissingColumns=True))
 
-    held = nodes.limit(1).selectExpr("nullif(node, node) AS node", "1D AS held")
+    pool = moves.where("source IS NULL AND target IS NULL")
+    held = pool.selectExpr("source AS node", "1D AS held")
     for step in range(1, steps + 1):
         held = (
             held.join(moves, F.expr("node <=> source"))

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             # A zone with daylight saving shows up any result that depends on the session's.
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.driver.memory": "4g",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
         },
     )

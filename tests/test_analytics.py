@@ -17,7 +17,7 @@ from humpyard.model import DATE, MART, STAGING, TEXT, TIMESTAMP, TONNES, WAREHOU
 from humpyard.queries import dashboards, insights, quality, staging, warehouse
 from humpyard.sources.dataset import Dataset
 from tests.helpers import assert_ids_kept, assert_same_rows, at, query
-from tests.test_queries_against_sql import EXACT, MERGES
+from tests.statements import EXACT, MERGES
 
 FEW_VALUES = {
     DATE: [None, date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29), date(2024, 12, 31)],

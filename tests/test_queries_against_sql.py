@@ -3,57 +3,9 @@
 import pytest
 
 from humpyard.model import MART, WAREHOUSE_TABLES
-from humpyard.queries import (
-    dashboards,
-    dashboards_sql,
-    deliveries,
-    deliveries_sql,
-    insights,
-    insights_sql,
-    quality,
-    quality_sql,
-    staging,
-    staging_sql,
-    streams,
-    streams_sql,
-    warehouse,
-    warehouse_sql,
-)
+from humpyard.queries import deliveries, staging_sql, streams, warehouse, warehouse_sql
 from tests.helpers import assert_ids_kept, assert_same_rows, query
-
-
-def namesakes(queries, statements):
-    """Each query of a module with the statement that bears its name."""
-    return {
-        getattr(queries, name.lower()): sql
-        for name, sql in vars(statements).items()
-        if name.isupper() and callable(getattr(queries, name.lower(), None))
-    }
-
-
-EXACT = {
-    **namesakes(dashboards, dashboards_sql),
-    **namesakes(deliveries, deliveries_sql),
-    **namesakes(insights, insights_sql),
-    **namesakes(quality, quality_sql),
-    **namesakes(staging, staging_sql),
-    **namesakes(warehouse, warehouse_sql),
-    staging.approx_heavy_hitters: staging_sql.FREQUENT_PARTIES,
-    warehouse.validate_load_before_publish: staging_sql.OVERLONG_REGIONS_OF_ACCEPTED_FILES,
-    streams.stream_dedup_staging: staging_sql.DISTINCT_REPORTS,
-    streams.stream_monthly_traffic: streams_sql.MONTHLY_TRAFFIC,
-}
-MERGES = {
-    warehouse.upsert_wagon_dimension: warehouse_sql.MERGED_WAGONS,
-    warehouse.upsert_sender_dimension: warehouse_sql.MERGED_SENDERS,
-    warehouse.upsert_consignee_dimension: warehouse_sql.MERGED_CONSIGNEES,
-    warehouse.merge_cargo_dimension: warehouse_sql.MERGED_CARGO,
-    warehouse.upsert_shipment_fact: warehouse_sql.MERGED_FACT,
-    warehouse.upsert_fact_null_keys_distinct: warehouse_sql.MERGED_FACT_NULL_KEYS_DISTINCT,
-    warehouse.merge_shipment_mart: warehouse_sql.MERGED_MART,
-    warehouse.load_warehouse_incremental: warehouse_sql.MERGED_MART_AFTER_LOAD,
-    streams.stream_upsert_sender_dimension: warehouse_sql.MERGED_SENDERS,
-}
+from tests.statements import EXACT, MERGES
 
 
 @pytest.mark.parametrize("run", EXACT)
