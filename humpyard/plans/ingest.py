@@ -112,7 +112,7 @@ def stage_files(
     """
     with Scratch(draft.spark) as scratch:
         typed = scratch.keep(_typed_rows(files, limits))
-        verdicts = number_rows(_verdicts(typed), ["file_path"], "ordinal")
+        verdicts = number_rows(_verdicts(typed), FILE_IDENTITY, "ordinal")
         verdicts = verdicts.withColumn("load_dttm", microseconds_after(run_time, "ordinal"))
         if not verdicts.isEmpty():
             side_by_side(
@@ -150,8 +150,8 @@ def _new_outcomes(draft: Draft) -> DataFrame:
 def _append_accepted(draft: Draft, typed: DataFrame, verdicts: DataFrame) -> None:
     # Read back from Parquet, the outcomes have a known size and are broadcast when they are few.
     draft.append(FILE_OUTCOMES, verdicts)
-    accepted = _new_outcomes(draft).where("error IS NULL").select("file_path", "load_dttm")
-    draft.append(STAGING, typed.where("row_no IS NOT NULL").join(accepted, "file_path"))
+    accepted = _new_outcomes(draft).where("error IS NULL").select(*FILE_IDENTITY, "load_dttm")
+    draft.append(STAGING, typed.where("row_no IS NOT NULL").join(accepted, list(FILE_IDENTITY)))
 
 
 def _append_log(draft: Draft, verdicts: DataFrame, source: str) -> None:

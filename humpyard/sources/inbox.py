@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 PACK_SCHEMA = "file_path string, modified_at timestamp_ntz, file_bytes binary"
-FILE_IDENTITY = ("file_path", "file_size", "modified_at")
+FILE_IDENTITY = ("file_path", "modified_at", "file_size")
 
 # A file that is read whole becomes one value in Spark, which must stay well below 2 GiB.
 MAX_FILE_BYTES = 2**30

@@ -99,6 +99,8 @@ class Edition:
 
     def periods_of(self, shipments: DataFrame) -> list[str]:
         """The periods in which ``shipments`` has rows."""
+        if self.grain is None:
+            return [] if shipments.isEmpty() else [ALL_TIME]
         return shipments.agg(F.collect_set(self.period())).first()[0]
 
 

@@ -60,14 +60,16 @@ def _watch(
     every: str | None,
 ) -> StreamingQuery:
     spark = warehouse.spark
-    if is_pack(inbox):
-        packs = arriving_packs(spark, inbox)
-        return on_each_batch(packs, lambda files: job(files, inbox, warehouse), progress, every)
 
-    # Spark's file source never reports some deliveries (see ``sources.inbox``). So an arrival is
-    # only the signal to look at the folder, and the start of the stream is one too.
+    def unpack(files: DataFrame) -> None:
+        job(files.dropDuplicates(list(FILE_IDENTITY)), inbox, warehouse)
+
     def sweep(_: DataFrame | None = None) -> None:
         job(open_inbox(spark, inbox), inbox, warehouse)
 
+    if is_pack(inbox):
+        return on_each_batch(arriving_packs(spark, inbox), unpack, progress, every)
+    # Spark's file source never reports some deliveries (see ``sources.inbox``). So an arrival is
+    # only the signal to look at the folder, and the start of the stream is one too.
     sweep()
     return on_each_batch(arriving_names(spark, inbox), sweep, progress, every)

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from humpyard.model import CARGO, DISTINCT_REPORTS, FACT, LOAD_LOG, SENDER, STAGING
+from humpyard.sources.inbox import PACK_SCHEMA
 from humpyard.streaming import reports
 from humpyard.streaming.deliveries import stream_to_staging
 from tests.files import csv_file, deliver
@@ -58,6 +59,20 @@ def test_monthly_traffic_counts_each_shipment_once_in_its_current_state(spark, w
     ]
 
 
+def test_packs_that_repeat_a_name_stage_each_version_once(spark, warehouse, tmp_path):
+    versions = [(1, "1"), (2, "x"), (3, "3"), (3, "3")]
+    files = [("a.csv", at(day), csv_file(report(tariff=cell)).encode()) for day, cell in versions]
+    packs = str(tmp_path / "packs.parquet")
+    spark.createDataFrame(files, PACK_SCHEMA).write.parquet(packs)
+    stream_to_staging(packs, warehouse, str(tmp_path / "progress")).awaitTermination()
+    staged = values(warehouse.read(STAGING), "load_dttm", "tariff")
+    assert [tariff for _, tariff in staged] == [1, 3]
+
+    before = warehouse.current().number
+    stream_to_staging(packs, warehouse, str(tmp_path / "progress lost")).awaitTermination()
+    assert warehouse.current().number == before
+
+
 def test_a_watched_folder_is_staged_once_across_restarts(warehouse, tmp_path):
     inbox, progress = tmp_path / "inbox", str(tmp_path / "progress")
     deliver(inbox, {"_hidden.csv": csv_file(report()), "empty.csv": ""})
