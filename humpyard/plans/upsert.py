@@ -22,6 +22,11 @@ from humpyard.scratch import Scratch
 from humpyard.session import side_by_side
 from humpyard.sources.warehouse import Draft
 
+# The update of a key that is stored more often than this is completed once and then broadcast to
+# its copies. In a shuffle they compress so well that adaptive execution may not see the skew.
+MASS_UPDATE_ROWS = 100_000
+_MOST_KEYS_TO_BROADCAST = 1_000
+
 
 class Merged(NamedTuple):
     """How many keys a merge inserted and updated."""
@@ -54,29 +59,24 @@ def upsert(
     any columns that the source lacks, and is applied only to the rows that change.
     """
     with Scratch(draft.spark) as scratch:
-        classified = classify_changes(draft.read(table, periods), source, table.key, rule)
-        changing = classified.where("change_type <> 'skip'").selectExpr(
-            "* EXCEPT (stored_rows, stored_load)",
-            f"if(change_type = 'insert', {NEXT_SLOT}, NULL) AS slot",
-        )
-        # Stored apart, the updates have a size of their own, by which Spark can broadcast them.
+        changing = _label(classify_changes(draft.read(table, periods), source, table.key, rule))
+        # Stored apart, each kind has a size of its own, by which Spark can broadcast it.
         changes, last_id = side_by_side(
             draft.spark,
-            [partial(scratch.keep_apart, changing, "change_type"), partial(_last_id, draft, table)],
+            [partial(scratch.keep_apart, changing, "kind"), partial(_last_id, draft, table)],
         )
         if not changes:
             return Merged()
         changed = union_all(changes.values())
         summary = _summarise(draft, table, changed)
-
-        carried, written = draft.read(table, summary.periods), []
         if "insert" in changes:
             new_id = f"{last_id}L + {slot_number(summary.inserts_by_partition)} AS id"
-            written.append(changes["insert"].selectExpr(new_id, "*"))
-        if "update" in changes:
-            written.append(updated_rows(carried, changes["update"], table.key, rule))
-            carried = unchanged_rows(carried, changes["update"], table.key, rule)
-        rows = complete(union_all(written))
+            changes["insert"] = changes["insert"].selectExpr(new_id, "*")
+        if "mass_update" in changes:
+            completed = scratch.keep(complete(changes["mass_update"]))
+            few = completed.count() <= _MOST_KEYS_TO_BROADCAST
+            changes["mass_update"] = F.broadcast(completed) if few else completed
+        rows, carried = _apply(draft.read(table, summary.periods), changes, table, rule, complete)
         side_by_side(
             draft.spark,
             [
@@ -88,6 +88,15 @@ def upsert(
     return summary.counts
 
 
+def _label(classified: DataFrame) -> DataFrame:
+    """The rows that change something, with their ``kind`` and, for inserts, a slot for the id."""
+    return classified.where("change_type <> 'skip'").selectExpr(
+        "* EXCEPT (change_type, stored_rows, stored_load)",
+        f"if(stored_rows > {MASS_UPDATE_ROWS}, 'mass_update', change_type) AS kind",
+        f"if(change_type = 'insert', {NEXT_SLOT}, NULL) AS slot",
+    )
+
+
 def _summarise(draft: Draft, table: Table, changes: DataFrame) -> _Summary:
     """Count the changes, and refuse them if they hold a key twice."""
     partitions = (
@@ -105,8 +114,33 @@ def _summarise(draft: Draft, table: Table, changes: DataFrame) -> _Summary:
         raise LoadRefused(f"{repeated} repeated keys among the rows for {table.name}")
     inserts = {each.partition: each.rows for each in partitions}
     updated = inserts.pop(None, 0)  # updates have no slot
-    periods = {period for each in partitions for period in each.periods}
-    return _Summary(Merged(sum(inserts.values()), updated), inserts, periods)
+    return _Summary(
+        counts=Merged(sum(inserts.values()), updated),
+        inserts_by_partition=inserts,
+        periods={period for each in partitions for period in each.periods},
+    )
+
+
+def _apply(
+    stored: DataFrame,
+    changes: dict[str, DataFrame],
+    table: Table,
+    rule: MergeRule,
+    complete: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """The complete rows that the changes write, and the stored rows that they leave alone."""
+    written, incomplete = [], []
+    if "mass_update" in changes:
+        written.append(updated_rows(stored, changes["mass_update"], table.key, rule))
+        stored = unchanged_rows(stored, changes["mass_update"], table.key, rule)
+    if "update" in changes:
+        incomplete.append(updated_rows(stored, changes["update"], table.key, rule))
+        stored = unchanged_rows(stored, changes["update"], table.key, rule)
+    if "insert" in changes:
+        incomplete.append(changes["insert"])
+    if incomplete:
+        written.append(complete(union_all(incomplete)))
+    return union_all(written), stored
 
 
 def _last_id(draft: Draft, table: Table) -> int:

@@ -10,7 +10,7 @@ from humpyard.operators.merge import NEWER_WINS_KEEPING_SENDER, NEWER_WINS_NULL_
 from humpyard.plans import load
 from humpyard.plans.backfill import backfill
 from humpyard.plans.repair import collapse_star, refresh_mart
-from humpyard.plans.upsert import Merged, upsert
+from humpyard.plans.upsert import MASS_UPDATE_ROWS, Merged, upsert
 from humpyard.quality.integrity import LoadRefused
 from humpyard.sources.warehouse import Warehouse
 from tests.helpers import at, frame, report, store, values
@@ -161,12 +161,16 @@ def test_a_lookup_prefers_the_own_key_then_the_smallest_key_then_the_lowest_id(s
     ]
 
 
-def test_each_stored_copy_of_a_key_is_judged_by_itself(warehouse):
+@pytest.mark.parametrize("many", [MASS_UPDATE_ROWS, 2], ids=["as usual", "as a mass update"])
+def test_each_stored_copy_of_a_key_is_judged_by_itself(warehouse, monkeypatch, many):
+    monkeypatch.setattr("humpyard.plans.upsert.MASS_UPDATE_ROWS", many)
     copies = [report(1, id=1, sender_id=7), report(1, id=2), report(5, id=3)]
-    store(warehouse, FACT, copies)
-    for changed in (Merged(updated=1), Merged()):
-        assert merge(warehouse, FACT, [report(3)], rule=NEWER_WINS_KEEPING_SENDER) == changed
-    assert values(warehouse.read(FACT), "id", "load_dttm") == [(1, at(1)), (2, at(3)), (3, at(5))]
+    store(warehouse, FACT, [*copies, report(1, id=4, tariff=0)])
+    source = [report(3), report(4, tariff=0)]
+    for changed in (Merged(updated=2), Merged()):
+        assert merge(warehouse, FACT, source, rule=NEWER_WINS_KEEPING_SENDER) == changed
+    versions = values(warehouse.read(FACT), "id", "load_dttm")
+    assert versions == [(1, at(1)), (2, at(3)), (3, at(5)), (4, at(4))]
 
 
 def test_under_relational_rules_a_key_with_a_null_is_inserted_every_time(warehouse):
