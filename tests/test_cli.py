@@ -3,9 +3,11 @@
 import json
 
 from humpyard.cli import main
-from humpyard.model import FACT, MART
+from humpyard.model import FACT, MART, STAGING
+from humpyard.sources.database import embedded_database
+from humpyard.sources.warehouse import Warehouse
 from tests.files import csv_file, deliver
-from tests.helpers import report, store, values
+from tests.helpers import assert_same_rows, report, store, values
 
 
 def test_files_reach_the_dashboards(spark, warehouse, tmp_path):
@@ -16,6 +18,19 @@ def test_files_reach_the_dashboards(spark, warehouse, tmp_path):
     assert values(spark.table("cli_mart.traffic_dashboard"), "label", "tariff") == [("2024-03", 3)]
 
 
+def test_a_watched_inbox_can_be_repaired_copied_and_exported(spark, warehouse, tmp_path):
+    inbox = deliver(tmp_path / "inbox", {"a.csv": csv_file(report())})
+    saved, restored = str(tmp_path / "saved"), str(tmp_path / "restored")
+    assert main(["watch", warehouse.location, inbox, str(tmp_path / "progress")]) == 0
+    assert main(["repair", warehouse.location]) == 0
+    assert main(["snapshot", warehouse.location, saved]) == 0
+    assert main(["setup", restored, "--snapshot", saved, "--grain", "year"]) == 0
+    assert_same_rows(Warehouse(spark, restored).read(MART), warehouse.read(MART))
+    with embedded_database(spark) as database:
+        assert main(["export", warehouse.location, database.url, "staged"]) == 0
+        assert_same_rows(database.read("staged", STAGING.schema, "tariff"), warehouse.read(STAGING))
+
+
 def test_a_refused_load_and_a_failed_check_set_the_exit_status(warehouse, tmp_path, capsys):
     inbox = deliver(tmp_path / "inbox", {"a.csv": csv_file(report(departure_region="x" * 61))})
     assert main(["ingest", warehouse.location, inbox]) == 0

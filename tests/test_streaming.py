@@ -5,10 +5,10 @@ from datetime import date
 
 import pytest
 
-from humpyard.model import CARGO, DISTINCT_REPORTS, FACT, LOAD_LOG, SENDER, STAGING
-from humpyard.sources.inbox import PACK_SCHEMA
+from humpyard.model import CARGO, DISTINCT_REPORTS, FACT, LOAD_LOG, MART, SENDER, STAGING
+from humpyard.sources.inbox import PACK_SCHEMA, open_inbox
 from humpyard.streaming import reports
-from humpyard.streaming.deliveries import stream_to_staging
+from humpyard.streaming.deliveries import load_batch, stream_to_staging
 from tests.files import csv_file, deliver
 from tests.helpers import at, frame, report, store, values
 
@@ -59,6 +59,16 @@ def test_monthly_traffic_counts_each_shipment_once_in_its_current_state(spark, w
     ]
 
 
+def test_a_file_that_the_warehouse_would_refuse_fails_alone(spark, warehouse, tmp_path):
+    misfit = csv_file(report(tariff=1), report(tariff=2, departure_region="x" * 61))
+    inbox = deliver(tmp_path / "inbox", {"a.csv": misfit, "b.csv": csv_file(report(tariff=3))})
+    load_batch(open_inbox(spark, inbox), inbox, warehouse)
+    assert values(warehouse.read(STAGING), "tariff") == [3]
+    assert values(warehouse.read(MART), "tariff") == [3]
+    errors = values(warehouse.read(LOAD_LOG), "error_message")
+    assert errors == ["row 2, departure_region: too_long", None]
+
+
 def test_packs_that_repeat_a_name_stage_each_version_once(spark, warehouse, tmp_path):
     versions = [(1, "1"), (2, "x"), (3, "3"), (3, "3")]
     files = [("a.csv", at(day), csv_file(report(tariff=cell)).encode()) for day, cell in versions]
