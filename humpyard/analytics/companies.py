@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from humpyard.functions.measures import ratio, tonnes_or_zero
+from humpyard.operators.combine import attach, union_all
 from humpyard.operators.graph import connected_components
-from humpyard.operators.lookups import attach
 from humpyard.operators.numbering import number_rows
-from humpyard.operators.stack import union_all
 from humpyard.scratch import Scratch
 
 _ROLES = (("sender_okpo", "sender"), ("receiver_okpo", "receiver"))

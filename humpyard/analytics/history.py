@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from humpyard.functions.calendar import period_start, shipment_month
 from humpyard.functions.keys import ascending, newest_first
 from humpyard.model import SHIPMENT_KEY, Dimension
+from humpyard.operators.combine import attach
 from humpyard.operators.dedup import first_per_key
-from humpyard.operators.lookups import attach
 from humpyard.operators.merge import classify_changes
 from humpyard.operators.star import REPORT_TIES
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from humpyard.functions.measures import ratio, tonnes_or_zero
-from humpyard.operators.lookups import attach
+from humpyard.operators.combine import attach
 from humpyard.scratch import checkpoint
 
 

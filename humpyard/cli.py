@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from humpyard.functions.calendar import utc_now
 from humpyard.model import FACT, STAGING, WAREHOUSE_TABLES
-from humpyard.operators.stack import union_all
+from humpyard.operators.combine import union_all
 from humpyard.plans import dashboards, ingest, repair, snapshot
 from humpyard.plans.backfill import backfill
 from humpyard.plans.load import load_new_staging, load_warehouse
@@ -77,7 +77,7 @@ def _watch(spark: SparkSession, given: Arguments) -> None:
 
 def _publish(spark: SparkSession, given: Arguments) -> None:
     """Rebuild the dashboard tables and point the catalog's views at the current tables."""
-    warehouse = Warehouse(spark, given.warehouse)
+    warehouse = Warehouse.existing(spark, given.warehouse)
     dashboards.publish_dashboards(warehouse)
     dashboards.publish_filter_cube(warehouse)
     register_views(warehouse, given.prefix)
@@ -85,7 +85,7 @@ def _publish(spark: SparkSession, given: Arguments) -> None:
 
 def _check(spark: SparkSession, given: Arguments) -> int:
     """Count repeated business keys and dangling foreign keys."""
-    edition = Warehouse(spark, given.warehouse).current()
+    edition = Warehouse.existing(spark, given.warehouse).current()
     repeated = union_all(integrity.repeated_keys(t, edition.read(t)) for t in WAREHOUSE_TABLES)
     dangling = integrity.dangling_keys(edition.read(FACT), edition.dimensions())
     found = {"repeated_keys": repeated.count(), "dangling_keys": dangling.count()}
@@ -95,26 +95,26 @@ def _check(spark: SparkSession, given: Arguments) -> int:
 
 def _repair(spark: SparkSession, given: Arguments) -> None:
     """Collapse repeated keys in the star, then carry dimension changes into the mart."""
-    warehouse = Warehouse(spark, given.warehouse)
+    warehouse = Warehouse.existing(spark, given.warehouse)
     repair.collapse_star(warehouse)
     repair.refresh_mart(warehouse)
 
 
 def _snapshot(spark: SparkSession, given: Arguments) -> None:
     """Copy the dimensions, the fact and the mart to a new folder."""
-    snapshot.take_snapshot(Warehouse(spark, given.warehouse), given.folder)
+    snapshot.take_snapshot(Warehouse.existing(spark, given.warehouse), given.folder)
 
 
 def _export(spark: SparkSession, given: Arguments) -> None:
     """Append the staging table to a table of a relational database."""
     properties = json.loads(given.properties.read_text()) if given.properties else {}
-    staged = Warehouse(spark, given.warehouse).read(STAGING)
+    staged = Warehouse.existing(spark, given.warehouse).read(STAGING)
     Database(spark, given.url, properties).append(staged, given.table)
 
 
 def _unused(spark: SparkSession, given: Arguments) -> None:
     """Print the data folders that none of the latest editions needs. Nothing is removed."""
-    for folder in Warehouse(spark, given.warehouse).unused_folders(given.keep):
+    for folder in Warehouse.existing(spark, given.warehouse).unused_folders(given.keep):
         print(folder)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from humpyard.operators.lookups import attach
+from humpyard.operators.combine import attach
 from humpyard.scratch import Scratch, checkpoint
 
 _STEPS_PER_CHECKPOINT = 5

@@ -4,13 +4,14 @@ Dimensions grow with the data, so no join here is forced to broadcast. Spark bro
 it measures as small, and adaptive execution splits the partitions of dominant senders otherwise.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from humpyard.functions.keys import all_filled, ascending, same_values
+from humpyard.functions.keys import all_filled, ascending
 from humpyard.model import Dimension, without
+from humpyard.operators.combine import attach
 from humpyard.operators.dedup import first_per_key
 
 DimensionRows = Mapping[Dimension, DataFrame]
@@ -42,12 +43,3 @@ def look_up_key(reports: DataFrame, dimension: Dimension, rows: DataFrame) -> Da
     return found.selectExpr(
         "* EXCEPT (exact_id, near_id)", f"coalesce(exact_id, near_id) AS {dimension.foreign_key}"
     )
-
-
-def attach(rows: DataFrame, other: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
-    """Add ``columns`` of the row of ``other`` with the same key, null matching null."""
-    return (
-        rows.alias("own")
-        .join(other.alias("other"), F.expr(same_values("own", "other", key)), "left")
-        .selectExpr("own.*", *(f"other.{name}" for name in columns))
-    )

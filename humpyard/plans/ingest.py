@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from humpyard.functions.calendar import microseconds_after
 from humpyard.model import FILE_OUTCOMES, LOAD_LOG, PROCESSED_FILES, STAGING, STAGING_LIMITS
 from humpyard.operators.casting import cast_cells
-from humpyard.operators.lookups import attach
+from humpyard.operators.combine import attach
 from humpyard.operators.numbering import number_rows
 from humpyard.plans.load import LoadReport, load_new_staging
 from humpyard.scratch import Scratch

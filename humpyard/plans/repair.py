@@ -16,8 +16,9 @@ from humpyard.model import (
     Dimension,
     without,
 )
+from humpyard.operators.combine import attach
 from humpyard.operators.dedup import first_per_key
-from humpyard.operators.lookups import DimensionRows, attach
+from humpyard.operators.lookups import DimensionRows
 from humpyard.scratch import Scratch
 from humpyard.session import side_by_side
 from humpyard.sources.warehouse import Warehouse

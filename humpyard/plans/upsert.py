@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from humpyard.model import DIMENSIONS, FACT, Table
+from humpyard.operators.combine import union_all
 from humpyard.operators.merge import (
     NEWER_WINS,
     MergeRule,
@@ -16,7 +17,6 @@ from humpyard.operators.merge import (
     updated_rows,
 )
 from humpyard.operators.numbering import NEXT_SLOT, SLOT_PARTITION, slot_number
-from humpyard.operators.stack import union_all
 from humpyard.quality.integrity import LoadRefused, dangling_keys, refuse_any
 from humpyard.scratch import Scratch
 from humpyard.session import side_by_side

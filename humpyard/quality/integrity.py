@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from humpyard.functions.keys import all_filled
 from humpyard.model import LOAD_LOG, PROCESSED_FILES, REGION_LIMITS, WAREHOUSE_LIMITS, Table
+from humpyard.operators.combine import union_all
 from humpyard.operators.lookups import DimensionRows
-from humpyard.operators.stack import union_all
 
 HAS_OVERLONG_REGION = " OR ".join(
     f"length({column}) > {limit}" for column, limit in REGION_LIMITS.items()

@@ -7,8 +7,8 @@ from humpyard.functions.calendar import period_start
 from humpyard.functions.keys import all_filled
 from humpyard.functions.measures import tonnes_or_zero
 from humpyard.model import SHIPMENT_KEY, Dimension, without
-from humpyard.operators.lookups import DimensionRows, attach
-from humpyard.operators.stack import union_all
+from humpyard.operators.combine import attach, union_all
+from humpyard.operators.lookups import DimensionRows
 
 
 def fact_against_mart(fact: DataFrame, mart: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from humpyard.model import (
     WAGON,
     WAREHOUSE_TABLES,
 )
-from humpyard.operators.stack import union_all
+from humpyard.operators.combine import union_all
 from humpyard.quality import integrity, reconciliation
 from humpyard.sources.dataset import Dataset
 

@@ -14,7 +14,7 @@ from humpyard.model import (
     STAGING,
 )
 from humpyard.operators.casting import cast_cells, judge_files, normalize_nulls, parse_dates
-from humpyard.operators.stack import union_all
+from humpyard.operators.combine import union_all
 from humpyard.plans.staging import keep_numbered, refresh_candidates, stage_sheets
 from humpyard.quality.profiles import column_profile, frequent_values
 from humpyard.queries.deliveries import RUN_TIME

@@ -17,7 +17,7 @@ from humpyard.model import (
     STAGING,
     Table,
 )
-from humpyard.operators.lookups import attach
+from humpyard.operators.combine import attach
 from humpyard.queries.warehouse import with_stored_id
 from humpyard.sources.dataset import Dataset
 from humpyard.sources.inbox import PACK_SCHEMA

@@ -20,13 +20,13 @@ from humpyard.model import (
     Table,
     without,
 )
+from humpyard.operators.combine import union_all
 from humpyard.operators.lookups import look_up_keys
 from humpyard.operators.merge import (
     NEWER_WINS_KEEPING_SENDER,
     NEWER_WINS_NULL_KEYS_DISTINCT,
     MergeRule,
 )
-from humpyard.operators.stack import union_all
 from humpyard.operators.star import best_reports, denormalize
 from humpyard.plans import load, repair
 from humpyard.plans.backfill import backfill

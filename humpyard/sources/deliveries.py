@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from humpyard.model import BUSINESS_COLUMNS, FIELDS
-from humpyard.operators.stack import union_all
+from humpyard.operators.combine import union_all
 from humpyard.sources.csv_pieces import csv_pieces
 from humpyard.sources.csv_sheets import csv_blocks
 from humpyard.sources.inbox import FILE_IDENTITY, with_content

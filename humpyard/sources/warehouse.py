@@ -185,6 +185,13 @@ class Warehouse:
                 for table in CORE_TABLES:
                     draft.declare(table)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """Open a warehouse without creating one, so that a mistyped location is an error."""
+        if not FileSystem(spark, location).exists(f"{location}/editions"):
+            raise FileNotFoundError(f"there is no warehouse at {location}")
+        return cls(spark, location)
+
     def current(self) -> Edition:
         """The latest published edition."""
         name = self._files.last_name(f"{self._editions}/*.json")

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from humpyard.cli import main
 from humpyard.model import FACT, MART, STAGING
 from humpyard.sources.database import embedded_database
@@ -40,3 +42,9 @@ def test_a_refused_load_and_a_failed_check_set_the_exit_status(warehouse, tmp_pa
     store(warehouse, FACT, [report(id=1, cargo_id=5), report(id=2)])
     assert main(["check", warehouse.location]) == 1
     assert json.loads(capsys.readouterr().out) == {"repeated_keys": 1, "dangling_keys": 1}
+
+
+def test_checking_a_mistyped_location_is_an_error_and_creates_nothing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        main(["check", str(tmp_path / "mistyped")])
+    assert not list(tmp_path.iterdir())
