@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from humpyard.functions.keys import same_values
 
+SALTS = 256
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matched by column name. Repeats are kept."""
@@ -25,3 +27,16 @@ def attach(rows: DataFrame, other: DataFrame, key: Sequence[str], *columns: str)
         .join(other.alias("other"), F.expr(same_values("own", "other", key)), "left")
         .selectExpr("own.*", *(f"other.{name}" for name in columns))
     )
+
+
+def attach_spread(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], *columns: str, spread_by: str
+) -> DataFrame:
+    """Like ``attach``, but the rows of one key are dealt over many tasks, whatever the settings.
+
+    ``spread_by`` is SQL that varies among those rows. A row of ``other`` is copied only to the
+    salts that its key really has, so rare keys cost nothing extra. ``rows`` is read twice.
+    """
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS salt")
+    copies = attach(salted.select(*key, "salt").distinct(), other, key, *columns)
+    return attach(salted, copies, [*key, "salt"], *columns).drop("salt")
