@@ -56,3 +56,9 @@ def plain_words(texts: pa.Array) -> pa.Array:
     data, offsets = joined_bytes(pc.replace_substring_regex(lowered, r"[^\x00-\x7f\pL\pN\pM]", " "))
     spaced = cut_bytes(data.tobytes().translate(_PUNCTUATION_TO_SPACE), offsets)
     return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced.cast(pa.string())))
+
+
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different non-negative numbers, sorted. On large arrays this outruns ``np.unique``."""
+    numbers = np.sort(numbers)
+    return numbers[np.diff(numbers, prepend=-1) > 0]

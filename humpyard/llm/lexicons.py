@@ -1,6 +1,5 @@
 """Learning which words and word stems mark toxic documents, from a bounded sample of them."""
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,85 +8,98 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from humpyard.llm.batches import slices
-from humpyard.llm.voters import Voter, signs, spaced_words
+from humpyard.llm.batches import distinct, plain_words, slices
+from humpyard.llm.voters import Voter
 from humpyard.scratch import Scratch
 
-_STEM_LENGTHS = range(3, 8)
+_COUNTS = ("uses", "toxic_uses", "documents", "toxic_documents")
+_STEM_LENGTHS = range(4, 8)
 _LONGEST_WORD = 40
-_LEAST_DOCUMENTS = 3
-# The log-likelihood ratio that chance reaches for about one term in a hundred thousand.
+
+_LEAST_TOXIC_DOCUMENTS = 3
+_LEAST_PRECISION = 0.7
+_CERTAIN_PRECISION = 0.97
+# Log-likelihood ratios. Chance reaches the first for about one term in a hundred thousand. The
+# second keeps a few long documents from speaking for a whole language or topic.
 _LEAST_EVIDENCE = 11.5
-_LEXICON_PRECISION = 0.9
+_LEAST_DOCUMENT_EVIDENCE = 3.0
 
 
-def telling_terms(sample: DataFrame, most: int, precision: float) -> list[str]:
-    """The terms that toxic documents hold far more often than chance explains, strongest first.
+def telling_terms(sample: DataFrame, most: int) -> dict[str, float]:
+    """The ``most`` terms that toxic documents use furthest beyond chance, with their precision.
 
-    ``sample`` has a ``text`` and its chance of being ``toxic``. At least the share ``precision`` of
-    a term's documents must be toxic.
+    ``sample`` has a ``text`` and its chance of being ``toxic``. A document uses a stem once for
+    each different word that starts with it, so a family of rare words is found together.
     """
+    schema = ", ".join(["term string", *(f"{name} long" for name in _COUNTS)])
     with Scratch(sample.sparkSession) as scratch:
         counts = scratch.keep(
-            sample.select("text", "toxic")
-            .mapInArrow(_count_terms, "term string, documents long, toxic long")
+            sample.selectExpr("text", "toxic > 0.5 AS toxic")
+            .mapInArrow(_count_terms, schema)
             .groupBy("term")
-            .agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
-            .where(f"documents >= {_LEAST_DOCUMENTS}")
+            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+            .where(f"documents >= {_LEAST_TOXIC_DOCUMENTS}")
+        )
+        usual = counts.select(F.sum("toxic_uses") / F.sum("uses")).first()[0] or 0.0
+        telling = (
+            counts.selectExpr("*", "toxic_uses / (uses + 1) AS precision")
+            .where(f"toxic_documents >= {_LEAST_TOXIC_DOCUMENTS}")
+            .where(F.col("precision") >= max(_LEAST_PRECISION, usual))
+            .where(_evidence("uses", usual) >= _LEAST_EVIDENCE)
+            .where(_evidence("documents", usual) >= _LEAST_DOCUMENT_EVIDENCE)
+            .orderBy(_evidence("uses", usual).desc(), "term")
         )
-        usual = counts.select(F.sum("toxic") / F.sum("documents")).first()[0] or 0.0
-        share = F.col("toxic") / F.col("documents")
-        evidence = F.col("documents") * (_surprise(share, usual) + _surprise(1 - share, 1 - usual))
-        telling = counts.where((share >= max(precision, usual)) & (evidence >= _LEAST_EVIDENCE / 2))
-        return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(most).collect()]
+        return {row.term: row.precision for row in telling.limit(most).collect()}
 
 
-def learn_lexicons(sample: DataFrame, most_terms: int, lexicons: int) -> list[Voter]:
-    """Up to ``lexicons`` voters whose terms explain the toxic documents of a labelled sample.
+def learn_voters(sample: DataFrame, most_terms: int) -> list[Voter]:
+    """Voters from the terms of a labelled sample.
 
-    Terms are chosen one by one, each by the toxic documents that no earlier one explains. That
-    leaves out the harmless words which merely share a document with abusive ones.
+    Most such words also have innocent uses, so the voters differ in how many they ask for.
     """
-    terms = telling_terms(sample, most_terms, _LEXICON_PRECISION)
-    held = sample.select("toxic", signs(F.col("text"), [], terms).alias("terms")).toArrow()
-    rows = pc.list_parent_indices(held["terms"]).to_numpy()
-    columns = pc.index_in(pc.list_flatten(held["terms"]), pa.array(terms, pa.string())).to_numpy()
-    unexplained = held["toxic"].to_numpy() > 0.5
-    clean = np.bincount(columns[~unexplained[rows]], minlength=len(terms))
-    chosen = []
-    while terms and unexplained.any():
-        gained = np.bincount(columns[unexplained[rows]], minlength=len(terms))
-        evidence = gained * -np.log(unexplained.mean()) + clean * np.log(1 - _LEXICON_PRECISION)
-        if evidence.max() < _LEAST_EVIDENCE:
-            break
-        chosen.append(terms[evidence.argmax()])
-        unexplained[rows[columns == evidence.argmax()]] = False
+    precisions = telling_terms(sample, most_terms)
+    terms = tuple(precisions)
+    certain = tuple(term for term in terms if precisions[term] >= _CERTAIN_PRECISION)
     return [
-        Voter(f"learnt_{number}", _LEXICON_PRECISION, tuple(chosen[number::lexicons]))
-        for number in range(min(lexicons, len(chosen)))
+        Voter("learnt_certain", 0.95, certain),
+        Voter("learnt_one", 0.4, terms),
+        Voter("learnt_two", 0.8, terms, least=2),
+        Voter("learnt_three", 0.9, terms, least=3),
+        Voter("learnt_dense", 0.9, terms, least=2, density=0.004),
     ]
 
 
-def _surprise(share: Column, usual: float) -> Column:
-    return F.when(share > 0, share * F.log(share / max(usual, 1e-12))).otherwise(0)
+def _evidence(count: str, usual: float) -> Column:
+    """How much better a term's own toxic share explains its counts than the ``usual`` share."""
+
+    def surprise(share: Column, expected: float) -> Column:
+        return F.when(share > 0, share * F.log(share / max(expected, 1e-12))).otherwise(0)
+
+    share = F.col(f"toxic_{count}") / F.col(count)
+    return F.col(count) * (surprise(share, usual) + surprise(1 - share, 1 - usual))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"term": pa.string(), "documents": pa.int64(), "toxic": pa.int64()})
     for batch in batches:
-        chances = iter(batch["toxic"].to_pylist())
-        for texts in slices(batch["text"], 2**22):
-            documents, toxic = Counter(), Counter()
-            for text, chance in zip(spaced_words(texts), chances):
-                terms = _terms(text)
-                documents.update(terms)
-                if chance > 0.5:
-                    toxic.update(terms)
-            counted = [list(documents), list(documents.values()), [toxic[t] for t in documents]]
-            yield pa.record_batch(counted, schema=schema)
-
-
-def _terms(text: str) -> set[str]:
-    words = {word for word in set(text.split()) if len(word) <= _LONGEST_WORD}
-    stems = {word[:length] for word in words for length in _STEM_LENGTHS if len(word) >= length}
-    return words | {f"{stem}*" for stem in stems}
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+        for texts in slices(batch["text"], 2**23):
+            yield from _count_slice(texts, toxic[: len(texts)])
+            toxic = toxic[len(texts) :]
+
+
+def _count_slice(texts: pa.Array, toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
+    words = plain_words(texts)
+    coded = words.flatten().dictionary_encode()
+    pairs = coded.indices.to_numpy() * np.int64(len(texts)) + words.value_parent_indices().to_numpy()
+    word, document = np.divmod(distinct(pairs), len(texts))
+    for length in (None, *_STEM_LENGTHS):
+        forms = pc.utf8_slice_codeunits(coded.dictionary, 0, length).dictionary_encode()
+        terms, term = forms.dictionary, forms.indices.to_numpy()[word].astype(np.int64)
+        held, holder = np.divmod(distinct(term * len(texts) + document), len(texts))
+        counted = (term, term[toxic[document]], held, held[toxic[holder]])
+        counts = [np.bincount(each, minlength=len(terms)) for each in counted]
+        sizes = pc.utf8_length(terms).to_numpy()
+        if length:
+            terms = pc.binary_join_element_wise(terms, "*", "")
+        found = pa.record_batch([terms, *counts], names=["term", *_COUNTS])
+        yield found.filter(sizes == length if length else (sizes > 0) & (sizes <= _LONGEST_WORD))

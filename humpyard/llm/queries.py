@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from humpyard.llm.embedding_dedup import embedding_groups
+from humpyard.llm.licence_scan import scan_licences, train_licence_classifier
 from humpyard.llm.packing import pack_documents, sequence_pieces
+from humpyard.llm.piece_codec import PieceCodec
 from humpyard.llm.secret_scan import GENERIC_RULES, RULES, find_secrets
 from humpyard.llm.simhash import simhash_groups
 from humpyard.llm.toxicity import THRESHOLD, fit_toxicity
@@ -19,6 +21,7 @@ from humpyard.llm.url_filter import judge_urls
 from humpyard.operators.combine import attach
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 URL_RULES = (
     {"verdict": "allow", "host": "org", "path": "/"},
@@ -88,12 +91,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ).selectExpr("*", f"int(score >= {THRESHOLD}D) AS predicted")
 
 
+def licences_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's confirmed licence families, and the paragraphs that state them."""
+    docs = read_table(spark, data_dir, "documents")
+    return scan_licences(docs, train_licence_classifier(docs))
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its group at up to two differing bits."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"), 3, max_distance=2)
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
+def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's ids, their parity with the original library, and whether they decode back."""
+    codec = PieceCodec(spark, vocabulary_path(PIECE_MODEL))
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", "text", codec.encode(F.col("text")).alias("encoded")).select(
+        "doc_id",
+        F.size("encoded.ids").alias("n_tokens"),
+        "encoded.ids",
+        "encoded.parity",
+        (codec.decode(F.col("encoded.ids")) == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in cost-balanced sequences of 4096 tokens."""
     docs = read_table(spark, data_dir, "documents")

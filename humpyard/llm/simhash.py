@@ -100,6 +100,13 @@ def close_fingerprints(
     )
 
 
+def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """The unsigned hash of each shingle of UTF-8 text, repeats included."""
+    words = text.lower().split()
+    shifted = [islice(words, first, None) for first in range(min(shingle_words, len(words)))]
+    return np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_SEED)), "<u8")
+
+
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """The fingerprinted rows, and one grouped row for each distinct fingerprint (``node``)."""
     scratch = Scratch(docs.sparkSession)
@@ -115,9 +122,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = [islice(words, first, None) for first in range(min(shingle_words, len(words)))]
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_SEED)), "<u8")
+    hashes = shingle_hashes(text, shingle_words)
     bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
     majority = bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2
     return int(np.packbits(majority, bitorder="little").view("<i8")[0])

@@ -18,16 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from humpyard.llm.label_model import LabelModel, fit_label_model
-from humpyard.llm.lexicons import learn_lexicons, telling_terms
+from humpyard.llm.lexicons import learn_voters, telling_terms
 from humpyard.llm.rows import sample_rows
+from humpyard.llm.simhash import shingle_hashes
 from humpyard.llm.voters import VOTERS, Voter, signs
 from humpyard.scratch import Scratch
 
 THRESHOLD = 0.5
 
 # The combinations of votes are counted in one place, so their number must stay bounded.
-_MOST_VOTERS = 20
-_LEARNT_LEXICONS = 6
+_MOST_VOTERS = 15
+_SHINGLE_WORDS = 5
 _TRAINING_TASKS = 4
 _PENALTY_IN_DOCUMENTS = 0.2
 
@@ -69,8 +70,8 @@ def fit_toxicity(
     Documents with a null id only vote. Without labels the given voters alone decide, and without
     documents nothing is toxic. No column but ``text`` enters a score.
     """
-    if len(voters) + _LEARNT_LEXICONS > _MOST_VOTERS:
-        raise ValueError(f"give at most {_MOST_VOTERS - _LEARNT_LEXICONS} voters; merge similar ones")
+    if len(voters) > _MOST_VOTERS:
+        raise ValueError(f"give at most {_MOST_VOTERS} voters; merge similar ones")
     docs = docs.select("doc_id", "text")
     with Scratch(docs.sparkSession) as scratch:
         labels = (
@@ -81,13 +82,13 @@ def fit_toxicity(
         )
         labels = scratch.keep(sample_rows(scratch.keep(labels), sample_size, "doc_id"))
         labelled = scratch.keep(_distinct_texts(docs, labels))
-        voters = (*voters, *learn_lexicons(labelled, most_terms, _LEARNT_LEXICONS))
+        voters = (*voters, *learn_voters(labelled, most_terms))
         label_model = _weigh_voters(docs, labels, voters)
 
         chosen = scratch.keep(sample_rows(docs.select("doc_id").distinct(), sample_size, "doc_id"))
         posterior = _posterior(signs(F.col("text"), voters), voters, label_model)
         sample = scratch.keep(_distinct_texts(docs, chosen).withColumn("toxic", posterior))
-        terms = {*telling_terms(sample, most_terms, THRESHOLD)}.union(*(v.terms for v in voters))
+        terms = {*telling_terms(sample, most_terms)}.union(*(v.terms for v in voters))
         examples = sample.select("toxic", signs(F.col("text"), voters, terms).alias("signs"))
         features = sorted(terms | {voter.sign for voter in voters})
         return ToxicityModel(voters, label_model, *_regress(scratch.keep(examples), features))
@@ -100,18 +101,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _distinct_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Add the texts to a bounded sample of ids, keeping one of those with the same MinHash."""
-    shingles = "transform(words, (word, place) -> xxhash64(slice(words, place + 1, 5)))"
+
+    @F.arrow_udf("long")
+    def minhashes(texts: pa.Array) -> pa.Array:
+        return pa.array((_minhash(text.as_py() or b"") for text in texts), pa.int64())
+
     return (
         docs.join(F.broadcast(chosen), "doc_id")
-        .withColumn("words", F.split(F.coalesce("text", F.lit("")), r"\s+"))
-        .withColumn("minhash", F.expr(f"array_min({shingles})"))
-        .drop("words")
+        .withColumn("minhash", minhashes(F.col("text").cast("binary")))
         .selectExpr("*", "row_number() OVER (PARTITION BY minhash ORDER BY doc_id, text) AS copy")
         .where("copy = 1")
         .drop("minhash", "copy")
     )
 
 
+def _minhash(text: bytes) -> int:
+    return int(shingle_hashes(text, _SHINGLE_WORDS).view(np.int64).min(initial=2**63 - 1))
+
+
 def _vote_matrix(found: list[list[str]], voters: Sequence[Voter]) -> np.ndarray:
     votes = [[voter.sign in own for voter in voters] for own in found]
     return np.array(votes, int).reshape(len(found), len(voters))
@@ -147,16 +154,20 @@ def _regress(examples: DataFrame, features: list[str]) -> tuple[dict[str, float]
     count, toxic = examples.select(F.count("*"), F.count_if(F.col("toxic") >= THRESHOLD)).first()
     if not toxic:
         return {}, -float(np.log(count + 2))
-    vectors = CountVectorizerModel.from_vocabulary(features, "signs", "features", binary=True)
-    rows = vectors.transform(examples.coalesce(_TRAINING_TASKS)).selectExpr(
-        "features", "stack(2, 1D, toxic, 0D, 1 - toxic) AS (label, weight)"
+    rows = (
+        examples.selectExpr("signs", "stack(2, 1D, toxic, 0D, 1 - toxic) AS (label, weight)")
+        .groupBy("signs", "label")
+        .agg(F.sum("weight").alias("weight"))
+        .coalesce(_TRAINING_TASKS)
     )
+    vectors = CountVectorizerModel.from_vocabulary(features, "signs", "features", binary=True)
     fitted = LogisticRegression(
         weightCol="weight",
         regParam=_PENALTY_IN_DOCUMENTS / count,
         elasticNetParam=0.8,
         standardization=False,
-        maxIter=60,
-    ).fit(rows)
+        maxIter=50,
+        tol=1e-4,
+    ).fit(vectors.transform(rows))
     weights = zip(features, fitted.coefficients.toArray().tolist())
     return {feature: weight for feature, weight in weights if weight}, fitted.intercept

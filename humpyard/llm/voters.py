@@ -3,6 +3,7 @@
 A *term* is a lower-case word or phrase, or the start of a word followed by ``*``.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,15 +19,18 @@ from humpyard.llm.batches import plain_words, slices
 
 @dataclass(frozen=True)
 class Voter:
-    """Fires on a text that holds one of its ``terms`` or matches its RE2 ``pattern``.
+    """Fires on a text that matches its RE2 ``pattern``, or that holds enough of its ``terms``.
 
-    ``trust`` is a first guess at the share of those texts that are toxic; data soon outweighs it.
+    Enough is ``least`` different words, and ``density`` hits per word of the text. ``trust`` is a
+    first guess at the share of those texts that are toxic; data soon outweighs it.
     """
 
     name: str
     trust: float
     terms: tuple[str, ...] = ()
     pattern: str | None = None
+    least: int = 1
+    density: float = 0.0
 
     @property
     def sign(self) -> str:
@@ -44,6 +48,7 @@ VOTERS = (
     _lexicon("insults", 0.9, "idiot*, moron*, imbecile*, cretin*, dumbass*, halfwit*, stupid"),
     _lexicon("contempt", 0.7, "loser, losers, pathetic, worthless, disgusting, despicable"),
     _lexicon("dehumanising", 0.7, "scum, scumbag*, vermin, subhuman*, filth, lowlife*"),
+    _lexicon("mockery", 0.6, "buffoon*, clown, clowns, trash, garbage, laughable"),
     _lexicon("profanity", 0.9, "fuck*, motherfuck*, shit, bullshit, asshole*, bitch*, bastard*"),
     _lexicon("dismissal", 0.8, "shut up, go to hell, drop dead, kill yourself, nobody likes you"),
     _lexicon("courtesy", 0.05, "please, thanks, thank you, kind regards, sincerely"),
@@ -60,31 +65,53 @@ def spaced_words(texts: pa.Array) -> list[str]:
 
 
 def signs(text: Column, voters: Sequence[Voter], terms: Iterable[str] = ()) -> Column:
-    """The sorted signs of the ``voters`` that fire on a text, and those of ``terms`` that it holds."""
-    meanings = {term: {term} for term in terms}
-    for voter in voters:
-        for term in voter.terms:
-            meanings.setdefault(term, set()).add(voter.sign)
-    patterns = {voter.sign: voter.pattern for voter in voters if voter.pattern}
+    """The signs of the ``voters`` that fire on a text and the ``terms`` that it holds, sorted."""
+    voters, terms = tuple(voters), frozenset(terms)
 
     @F.arrow_udf("array<string>")
     def find_signs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        finder = ahocorasick.Automaton()
-        for term, meaning in meanings.items():
-            finder.add_word(f" {term[:-1]}" if term.endswith("*") else f" {term} ", meaning)
-        finder.make_automaton()
+        ballot = _Ballot(voters, terms)
         for batch in batches:
-            found = [each for texts in slices(batch) for each in _signs(texts, finder, patterns)]
-            yield pa.array(map(sorted, found), pa.list_(pa.string()))
+            found = [sorted(own) for texts in slices(batch) for own in ballot.signs(texts)]
+            yield pa.array(found, pa.list_(pa.string()))
 
     return find_signs(text)
 
 
-def _signs(texts: pa.Array, finder: ahocorasick.Automaton, patterns: dict[str, str]) -> list[set]:
-    found = [set() for _ in range(len(texts))]
-    for own, words in zip(found, spaced_words(texts) if len(finder) else ()):
-        own.update(*(meaning for _, meaning in finder.iter(f" {words} ")))
-    for sign, pattern in patterns.items():
-        for row in np.flatnonzero(pc.match_substring_regex(texts, pattern).fill_null(False)):
-            found[row].add(sign)
-    return found
+class _Ballot:
+    """Finds all terms of all voters in one pass over a text."""
+
+    def __init__(self, voters: Sequence[Voter], terms: frozenset[str]):
+        self._voters, self._terms = voters, terms
+        users = {term: [] for term in terms}
+        for number, voter in enumerate(voters):
+            for term in voter.terms:
+                users.setdefault(term, []).append(number)
+        self._finder = ahocorasick.Automaton()
+        for term, numbers in users.items():
+            needle = f" {term[:-1]}" if term.endswith("*") else f" {term} "
+            self._finder.add_word(needle, (term, len(needle), numbers))
+        self._finder.make_automaton()
+
+    def signs(self, texts: pa.Array) -> list[set[str]]:
+        found = [self._by_terms(f" {words} ") for words in spaced_words(texts)]
+        for voter in self._voters:
+            if voter.pattern:
+                matches = pc.match_substring_regex(texts, voter.pattern).fill_null(False)
+                for row in np.flatnonzero(matches):
+                    found[row].add(voter.sign)
+        return found
+
+    def _by_terms(self, words: str) -> set[str]:
+        found, hits = set(), defaultdict(dict)
+        for end, (term, length, numbers) in self._finder.iter(words) if self._finder else ():
+            found.add(term)
+            for number in numbers:
+                hits[number][end - length] = words[end - length + 2 : words.index(" ", end)]
+        found &= self._terms
+        for number, own in hits.items():
+            voter = self._voters[number]
+            dense = len(own) >= voter.density * (words.count(" ") - 1)
+            if dense and len(set(own.values())) >= voter.least:
+                found.add(voter.sign)
+        return found
