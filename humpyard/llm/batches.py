@@ -27,6 +27,12 @@ def once_per_worker[Tool](spark: SparkSession, build: Callable[[], Tool]) -> Cal
     return get
 
 
+def make_room(cache: dict, limit: int) -> None:
+    """Drop the newer half of a full cache. Frequent keys were met early, so they stay."""
+    for _ in range(len(cache) - limit // 2 if len(cache) >= limit else 0):
+        cache.popitem()
+
+
 def slices(values: pa.Array, size: int = 2**21) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts or lists, each of about ``size`` bytes or elements."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

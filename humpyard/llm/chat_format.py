@@ -55,8 +55,8 @@ def format_chats(
 
     No message is dropped for a fault; ``problems`` names it, and ``valid`` means there is none. Of
     calls or results with the same id the earliest is linked. Identical rows count once, and ties in
-    ``turn`` are ordered by content. A null text is empty, a null turn comes first, a null role stays
-    null, and rows with a null ``conv_id`` are one conversation. Other columns are ignored.
+    ``turn`` are ordered by content. A null text is empty, a null turn comes first, a null role
+    stays null, and rows with a null ``conv_id`` are one conversation. Other columns are ignored.
     """
     rows = log.selectExpr("conv_id", "bigint(coalesce(turn, -1)) AS turn", "role", "text")
     is_tool = F.expr("coalesce(role IN ('tool_call', 'tool_result'), false)")

@@ -98,7 +98,7 @@ def _score(one: str, other: str) -> float:
 
 
 def edit_distance(one: str, other: str) -> int:
-    """Insertions plus deletions, from the bit-parallel longest common subsequence (Hyyrö, 2004)."""
+    """Insertions plus deletions, by a bit-parallel longest common subsequence (Hyyrö, 2004)."""
     places = {}
     for place, character in enumerate(one):
         places[character] = places.get(character, 0) | 1 << place

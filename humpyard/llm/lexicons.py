@@ -90,7 +90,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_slice(texts: pa.Array, toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
     words = plain_words(texts)
     coded = words.flatten().dictionary_encode()
-    pairs = coded.indices.to_numpy() * np.int64(len(texts)) + words.value_parent_indices().to_numpy()
+    owners = words.value_parent_indices().to_numpy()
+    pairs = coded.indices.to_numpy() * np.int64(len(texts)) + owners
     word, document = np.divmod(distinct(pairs), len(texts))
     for length in (None, *_STEM_LENGTHS):
         forms = pc.utf8_slice_codeunits(coded.dictionary, 0, length).dictionary_encode()

@@ -105,7 +105,7 @@ class LicenceClassifier:
     def _calibrate(self, features: np.ndarray, labels: np.ndarray) -> float:
         """Scale the model to fit held-out examples, and give the chance below which it doubts."""
         logits, rows = features @ self._weights + self._bias, np.arange(len(labels))
-        fits = [np.log(_softmax(logits / each)[rows, labels] + 1e-12).sum() for each in _TEMPERATURES]
+        fits = [np.log(_softmax(logits / t)[rows, labels] + 1e-12).sum() for t in _TEMPERATURES]
         temperature = float(_TEMPERATURES[np.argmax(fits)])
         self._weights /= temperature
         self._bias /= temperature
@@ -121,7 +121,12 @@ def _examples(
     families: Mapping[str, Family], prose: Sequence[str], random: Random
 ) -> list[tuple[str, str]]:
     vocabulary = " ".join(prose).split() or ["lorem", "ipsum"]
-    legal = " ".join(text for own in families.values() for text in own.names + own.passages).split()
+    naming = " ".join(name for own in families.values() for name in own.names).split()
+    legal = " ".join([*FRAMES, *(text for own in families.values() for text in own.passages)])
+    neutral = [word for word in legal.split() if word.isalpha() and word.islower()]
+
+    def scattered(words: list[str], count: int) -> str:
+        return " ".join(f"{w} {random.choice(vocabulary)}" for w in random.choices(words, k=count))
 
     def framed(name: str) -> str:
         return random.choice(FRAMES).format(name + random.choice(VERSIONS))
@@ -131,7 +136,8 @@ def _examples(
         return framed(template) if template in family.names else template
 
     def in_context(text: str) -> str:
-        return f"{random.choice(prose)} {text}" if prose and random.random() < 0.4 else text
+        before = ["", scattered(neutral, 3), scattered(neutral, 10), random.choice(prose or [""])]
+        return f"{random.choice(before)} {text}"
 
     examples = [(text, NONE) for text in prose]
     for _ in range(_EXAMPLES_PER_CLASS):
@@ -139,9 +145,7 @@ def _examples(
         kind = random.choice(["License", "Public License", "Software License"])
         examples.append((in_context(framed(f"{random.choice(vocabulary)} {kind}")), UNKNOWN))
         # Legal words alone, out of their order, make no notice.
-        for count in (1, 2, 3, 8):
-            scattered = (f"{word} {random.choice(vocabulary)}" for word in random.sample(legal, count))
-            examples.append((in_context(" ".join(scattered)), NONE))
+        examples += [(in_context(scattered(naming + neutral, n)), NONE) for n in (1, 2, 3, 5)]
     random.shuffle(examples)
     return examples
 
@@ -158,7 +162,7 @@ def _regress(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.n
     weights = np.zeros((features.shape[1], targets.shape[1]), np.float32)
     squares = np.ones_like(weights)
     for _ in range(_STEPS):
-        gradient = features.T @ (_softmax(features @ weights) - targets) + 0.05 * weights
+        gradient = features.T @ (_softmax(features @ weights) - targets) + 0.3 * weights
         squares += gradient**2
-        weights -= 2 * gradient / np.sqrt(squares)
+        weights -= gradient / np.sqrt(squares)
     return weights[:-1], weights[-1]

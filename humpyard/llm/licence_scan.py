@@ -45,7 +45,10 @@ def train_licence_classifier(
 
 
 def scan_licences(
-    docs: DataFrame, classifier: LicenceClassifier, separator: str = "\n", least_likeness: float = 0.7
+    docs: DataFrame,
+    classifier: LicenceClassifier,
+    separator: str = "\n",
+    least_likeness: float = 0.7,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, its ``licences``, ``has_unknown`` and all ``notices``.
 

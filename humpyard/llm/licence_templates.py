@@ -89,5 +89,6 @@ FRAMES = (
     "Text is available under {}; additional terms may apply",
     "Use of this source code is governed by the {} that can be found in the LICENSE file",
     "Copyright (c) the authors. License: {}",
+    "SPDX-License-Identifier: {}",
 )
 VERSIONS = ("", "", " 4.0", " 3.0", " 4.0 International", ", Version 2.0", ", version 3 or later")

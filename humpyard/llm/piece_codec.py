@@ -6,6 +6,7 @@ Each of those is also encoded by the ``sentencepiece`` library, so all ids have
 """
 
 import os
+from array import array
 from functools import partial
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from sentencepiece import SentencePieceProcessor
 
-from humpyard.llm.batches import cut_bytes, joined_bytes, once_per_worker, slices
+from humpyard.llm.batches import cut_bytes, joined_bytes, make_room, once_per_worker, slices
 from humpyard.llm.piece_model import MARKER, Kind, PieceModel
 
 _ENCODED = pa.struct({"ids": pa.list_(pa.int32()), "parity": pa.bool_()})
@@ -37,7 +38,7 @@ class PieceCodec:
 
     def __init__(self, spark: SparkSession, model_path: str, threads: int = 2):
         content = Path(model_path).read_bytes()
-        self.vocabulary_size = len(PieceModel.parse(content).pieces)
+        self.vocabulary = [piece.text for piece in PieceModel.parse(content).pieces]
         self._encoder = once_per_worker(spark, partial(_Encoder, content, threads))
         self._decoder = once_per_worker(spark, partial(_Decoder, content))
 
@@ -97,15 +98,14 @@ class _Encoder:
 
     def _segment(self, fragments: list[bytes]) -> tuple[pa.Array, np.ndarray]:
         """Each fragment's packed ids, and whether the two libraries differ on it."""
-        if len(self._known) > _REMEMBERED_FRAGMENTS:
-            self._known.clear()
+        make_room(self._known, _REMEMBERED_FRAGMENTS)
         ids, differs = list(map(self._known.get, fragments)), np.zeros(len(fragments), bool)
         new = [place for place, known in enumerate(ids) if known is None]
         texts = [fragments[place].decode() for place in new]
-        found = self._segmenter.encode_batch_fast(texts, add_special_tokens=False)
+        found = (encoding.ids for encoding in self._segmenter.encode_batch_fast(texts))
         for place, own, expected in zip(new, found, self._original.encode(texts, num_threads=1)):
-            ids[place] = np.array(own.ids, np.int32).tobytes()
-            if own.ids != expected:
+            ids[place] = array("i", own).tobytes()
+            if own != expected:
                 differs[place] = True
             elif len(fragments[place]) <= _LONGEST_REMEMBERED:
                 self._known[fragments[place]] = ids[place]
@@ -117,7 +117,7 @@ class _Decoder:
         model = PieceModel.parse(content)
         self._surfaces = pa.array(model.surfaces(), pa.large_binary())
         self._unknown = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
-        strips = model.adds_prefix or model.squeezes_spaces
+        self._squeezes, strips = model.squeezes_spaces, model.adds_prefix or model.squeezes_spaces
         self._has_prefix = [strips and piece.text.startswith(MARKER) for piece in model.pieces]
 
     def decode(self, lists: pa.Array) -> list[str]:
@@ -127,8 +127,12 @@ class _Decoder:
         ends = starts[np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())]
         texts = []
         for start, end in zip([0, *ends], ends):
-            if start < end:
-                start += self._has_prefix[ids[np.searchsorted(starts, start, "right") - 1]]
+            for first in range(np.searchsorted(starts, start, "right") - 1, len(ids)):
+                if starts[first] != start or start == end or not self._has_prefix[ids[first]]:
+                    break
+                start += 1
+                if not self._squeezes:
+                    break
             texts.append(_as_text(data[start:end].tobytes()))
         return texts
 
@@ -141,7 +145,7 @@ def _as_text(content: bytes) -> str:
 
 
 def _separable_byte_pairs(model: PieceModel) -> np.ndarray:
-    """Whether text may be cut between two bytes: not inside a character, a piece or unknown text."""
+    """Whether to cut between two bytes: never inside a character, a piece or unknown text."""
     separable = np.zeros((256, 256), bool)
     separable[:, np.r_[0:0x80, 0xC0:0x100] if model.byte_fallback else ord(" ")] = True
     for piece, surface in zip(model.pieces, model.surfaces()):

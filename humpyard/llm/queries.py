@@ -54,7 +54,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the generic ones."""
+    """Each document's secrets as ``kind:start:end``, and counts and a digest of generic ones."""
     docs = read_table(spark, data_dir, "documents")
     rank = F.array_position(F.lit([rule.kind for rule in RULES]), F.col("kind")).alias("rank")
     found = find_secrets(docs).groupBy("doc_id")
@@ -66,7 +66,8 @@ def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter(spans, lambda span: span.kind.isin(*kinds))
 
     def listed(some: Column) -> Column:
-        return F.concat_ws(",", F.transform(some, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        texts = F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", texts)
 
     generic = [rule.kind for rule in GENERIC_RULES]
     return rows.select(

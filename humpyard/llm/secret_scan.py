@@ -95,7 +95,7 @@ def redact_secrets(
 
 
 def _clean_ranges(spans: DataFrame) -> DataFrame:
-    """For each text, the ``clean`` bytes before each run of secrets and where the ``rest`` starts."""
+    """Per text, the ``clean`` bytes before each run of secrets and where the ``rest`` starts."""
     earlier = "ORDER BY first_byte ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     clean = F.expr(
         "array_sort(collect_list(struct(coalesce(covered, 0) AS since, first_byte AS until)) "

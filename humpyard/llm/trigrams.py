@@ -34,13 +34,11 @@ def postings(texts: DataFrame, trigrams: Collection[str] | None = None) -> DataF
     With ``trigrams``, only their posting lists are built, and all others end before the shuffle.
     """
     starts = f"sequence(1, length(content), {_WINDOW_BYTES})"
+    windows = f"transform({starts}, start -> substring(content, start, {_WINDOW_BYTES + 2}))"
     found = (
         texts.where("octet_length(text) >= 3")
         .selectExpr("row_key", "CAST(lower(text) AS BINARY) AS content")
-        .selectExpr(
-            "row_key",
-            f"explode(transform({starts}, i -> substring(content, i, {_WINDOW_BYTES + 2}))) AS part",
-        )
+        .selectExpr("row_key", f"explode({windows}) AS part")
         .where("length(part) >= 3")
         .selectExpr("row_key", "part", "explode(sequence(1, length(part) - 2)) AS place")
         .selectExpr("substring(part, place, 3) AS trigram", "row_key")
@@ -53,7 +51,7 @@ def postings(texts: DataFrame, trigrams: Collection[str] | None = None) -> DataF
 
 
 def search(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
-    """Intersect posting lists: each ``row_key`` that meets a query, and those queries' ``names``."""
+    """Intersect posting lists: each ``row_key`` that meets queries, and their ``names``."""
     clauses = [(name, clause) for name, query in queries.items() for clause in query]
     terms = [
         {"name": name, "clause": number, "needed": len(clause), "trigram": trigram.encode()}
