@@ -8,6 +8,7 @@ Each of those is also encoded by the ``sentencepiece`` library, so all ids have
 import os
 from array import array
 from functools import partial
+from operator import eq
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from humpyard.llm.batches import cut_bytes, joined_bytes, make_room, once_per_worker, slices
 from humpyard.llm.piece_model import MARKER, Kind, PieceModel
 
-_ENCODED = pa.struct({"ids": pa.list_(pa.int32()), "parity": pa.bool_()})
+_ENCODED = pa.struct({"ids": pa.list_(pa.int32()), "parity": pa.bool_(), "round_trip": pa.bool_()})
 _REMEMBERED_FRAGMENTS = 600_000
 _LONGEST_REMEMBERED = 48
 # Appended to a model file, this overrides its normaliser: no character map, prefix or squeezing.
@@ -40,11 +41,12 @@ class PieceCodec:
         content = Path(model_path).read_bytes()
         self.vocabulary = [piece.text for piece in PieceModel.parse(content).pieces]
         self._encoder = once_per_worker(spark, partial(_Encoder, content, threads))
-        self._decoder = once_per_worker(spark, partial(_Decoder, content))
+        self._decoder = once_per_worker(spark, lambda: _Decoder(PieceModel.parse(content)))
 
     def encode(self, text: Column) -> Column:
-        """A struct of a whole text's ``ids`` and their ``parity`` with the sentencepiece library.
+        """A struct of a whole text's ``ids`` and two checks of them.
 
+        ``parity``: the sentencepiece library agrees. ``round_trip``: they decode to the text.
         Null and empty texts have no ids. Names of control pieces in a text are ordinary text.
         """
         encoder = self._encoder
@@ -78,11 +80,13 @@ class _Encoder:
         self._normalizer, self._segmenter = model.normalizer(), model.segmenter()
         self._original = SentencePieceProcessor(model_proto=content + _WITHOUT_NORMALIZER)
         self._separable = _separable_byte_pairs(model)
+        self._decoder = _Decoder(model)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        normal = [self._normalizer.normalize_str(text or "") for text in texts.to_pylist()]
-        data, text_starts = joined_bytes(pc.replace_substring(pa.array(normal), MARKER, " "))
+        given = texts.fill_null("").to_pylist()
+        normal = pa.array(map(self._normalizer.normalize_str, given), pa.string())
+        data, text_starts = joined_bytes(pc.replace_substring(normal, MARKER, " "))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._separable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[text_starts] = True
@@ -94,7 +98,8 @@ class _Encoder:
         firsts = np.searchsorted(cuts, text_starts)
         faults = np.searchsorted(np.flatnonzero(differs[fragments.indices.to_numpy()]), firsts)
         lists = pa.ListArray.from_arrays(id_starts[firsts] // 4, packed.view(np.int32))
-        return pa.StructArray.from_arrays([lists, np.diff(faults) == 0], fields=_ENCODED)
+        restored = pa.array(map(eq, self._decoder.decode(lists), given), pa.bool_())
+        return pa.StructArray.from_arrays([lists, np.diff(faults) == 0, restored], fields=_ENCODED)
 
     def _segment(self, fragments: list[bytes]) -> tuple[pa.Array, np.ndarray]:
         """Each fragment's packed ids, and whether the two libraries differ on it."""
@@ -113,8 +118,7 @@ class _Encoder:
 
 
 class _Decoder:
-    def __init__(self, content: bytes):
-        model = PieceModel.parse(content)
+    def __init__(self, model: PieceModel):
         self._surfaces = pa.array(model.surfaces(), pa.large_binary())
         self._unknown = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
         self._squeezes, strips = model.squeezes_spaces, model.adds_prefix or model.squeezes_spaces

@@ -108,13 +108,8 @@ def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ids, their parity with the original library, and whether they decode back."""
     codec = PieceCodec(spark, vocabulary_path(PIECE_MODEL))
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", "text", codec.encode(F.col("text")).alias("encoded")).select(
-        "doc_id",
-        F.size("encoded.ids").alias("n_tokens"),
-        "encoded.ids",
-        "encoded.parity",
-        (codec.decode(F.col("encoded.ids")) == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = docs.select("doc_id", codec.encode(F.col("text")).alias("encoded"))
+    return encoded.select("doc_id", F.size("encoded.ids").alias("n_tokens"), "encoded.*")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

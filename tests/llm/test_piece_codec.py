@@ -52,6 +52,7 @@ def test_odd_texts_are_encoded_and_decoded_as_the_original_does(spark, model_pat
     for row in rows:
         assert (row.ids, row.parity) == (original.encode(row.text or ""), True), row.text
         assert row.decoded == original.decode(row.ids)
+        assert row.round_trip == (row.decoded == (row.text or ""))
     assert documents(spark, []).select(codec.encode(F.col("text"))).collect() == []
 
 
