@@ -21,7 +21,7 @@ from humpyard.scratch import checkpoint
 _CATEGORY_WEIGHTS = 1024
 _RIDGE = 1e-4
 
-_HISTORY_MONTHS = 36
+_TREND_HALF_LIFE_MONTHS = 36
 _SHARE_HALF_LIFE_MONTHS = 9
 
 
@@ -120,16 +120,17 @@ def forecast_volume(mart: DataFrame, first_month: date, months: int = 4) -> Data
         .groupBy("wagon_type_group", F.expr(ahead))
         .agg(F.count("*").alias("shipments"), F.sum("volume").alias("volume"))
     )
-    recent = f"ahead BETWEEN {-_HISTORY_MONTHS} AND -1 AND volume > 0"
-    network = monthly.where(recent).groupBy("ahead").sum("volume", "shipments").collect()
+    past = "ahead < 0 AND volume > 0"
+    network = monthly.where(past).groupBy("ahead").sum("volume", "shipments").collect()
     factors = _network_factors(np.array(network, dtype=float).reshape(-1, 3), months)
-    recency = f"pow(2, ahead / {_SHARE_HALF_LIFE_MONTHS})"
+    latest = max((month.ahead for month in network), default=0)
+    recency = f"pow(2, (ahead - {latest}) / {_SHARE_HALF_LIFE_MONTHS})"
     actuals = ", ".join(f"sum(volume) FILTER (WHERE ahead = {step})" for step in range(months))
     return (
         monthly.groupBy("wagon_type_group")
         .agg(
             F.min("ahead").alias("first_seen"),
-            F.expr(f"sum(if({recent}, volume * {recency}, 0)) AS recent_volume"),
+            F.expr(f"sum(if({past}, volume * {recency}, 0)) AS recent_volume"),
             F.expr(f"array({actuals}) AS actuals"),
         )
         .where("first_seen < 0")
@@ -146,9 +147,9 @@ def forecast_volume(mart: DataFrame, first_month: date, months: int = 4) -> Data
 def _network_factors(history: np.ndarray, months: int) -> list[float]:
     """The network's coming volumes, each divided by its recency-weighted past volume.
 
-    ``history`` has a row of month offset, volume and shipments for at most ``_HISTORY_MONTHS``
-    months. The logarithm of volume is a level, a trend and one yearly wave. The last two are
-    shrunk, so that a short history gives a flat forecast.
+    ``history`` has a row of month offset, volume and shipments for every past month. The logarithm
+    of volume is a level, a trend and one yearly wave, fitted with less weight on old months. Trend
+    and wave are shrunk, so that a short history gives a flat forecast.
     """
     if not len(history):
         return [0.0] * months
@@ -158,10 +159,12 @@ def _network_factors(history: np.ndarray, months: int) -> list[float]:
         turn = 2 * np.pi * month / 12
         return np.column_stack([np.ones(len(month)), month / 12, np.sin(turn), np.cos(turn)])
 
-    weighted = terms(offset).T * shipments / shipments.max()
+    age = offset.max() - offset
+    weights = shipments * 2 ** (-age / _TREND_HALF_LIFE_MONTHS)
+    weighted = terms(offset).T * weights / weights.max()
     shrinkage = np.diag([0.0, 1.0, 0.5, 0.5])
     fit = np.linalg.solve(weighted @ terms(offset) + shrinkage, weighted @ np.log(volume))
-    recent_volume = volume @ 2 ** (offset / _SHARE_HALF_LIFE_MONTHS)
+    recent_volume = volume @ 2 ** (-age / _SHARE_HALF_LIFE_MONTHS)
     return (np.exp(terms(np.arange(months)) @ fit) / recent_volume).tolist()
 
 

@@ -3,12 +3,13 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from humpyard.analytics.geography import TOP_COUNTRIES
 from humpyard.functions.calendar import shipment_month
 from humpyard.functions.measures import MEASURES, measures, summed_measures
+from humpyard.scratch import checkpoint
 
 _PANEL_LABELS = {
     "month": "substring_index(CAST(shipment_date AS STRING), '-', 2)",
@@ -19,6 +20,18 @@ _PANEL_LABELS = {
 }
 _RANKED_PANELS = ["sending_country", "receiving_country"]
 
+# The levels, from the coarsest, along which each dashboard drills down.
+HIERARCHIES = {
+    "time": (
+        "substring_index(CAST(shipment_date AS STRING), '-', 1)",
+        _PANEL_LABELS["month"],
+        "shipment_date",
+    ),
+    "cargo": ("cargo_class", "cargo_code", "wagon_type"),
+    "destination": ("destination_country", "destination_region", "destination_station_sng"),
+}
+_LEVELS = ("level_1", "level_2", "level_3")
+
 
 def select_shipments(
     mart: DataFrame,
@@ -64,17 +77,17 @@ def filter_cube(mart: DataFrame) -> DataFrame:
     )
 
 
-def panel_figures(mart: DataFrame) -> DataFrame:
-    """The measures for every ``label`` of every dashboard ``panel``, from one scan."""
+def panel_figures(mart: DataFrame, *more: Column) -> DataFrame:
+    """The measures, and any ``more``, for every ``label`` of every ``panel``, from one scan."""
     labels = ", ".join(f"'{panel}', {label}" for panel, label in _PANEL_LABELS.items())
     return (
         mart.selectExpr("*", f"stack({len(_PANEL_LABELS)}, {labels}) AS (panel, label)")
         .groupBy("panel", "label")
-        .agg(*measures())
+        .agg(*measures(), *more)
     )
 
 
-def panel_rows(figures: DataFrame, panels: Collection[str]) -> DataFrame:
+def panel_rows(figures: DataFrame, panels: Collection[str] = tuple(_PANEL_LABELS)) -> DataFrame:
     """What the given panels show of ``panel_figures``: all labels, or the leading countries."""
     chosen = figures.where(F.col("panel").isin(list(panels)))
     rows = chosen.where(~F.col("panel").isin(_RANKED_PANELS))
@@ -84,3 +97,38 @@ def panel_rows(figures: DataFrame, panels: Collection[str]) -> DataFrame:
             leaders = countries.orderBy(F.desc_nulls_last("volume"), "label").limit(TOP_COUNTRIES)
             rows = rows.union(leaders)
     return rows
+
+
+def dashboards_with_total(mart: DataFrame) -> DataFrame:
+    """What all panels show of the given rows, and the panel ``total``, which is never absent."""
+    figures = checkpoint(panel_figures(mart))
+    total = figures.where("panel = 'month'").agg(*summed_measures()).fillna(0, "shipments")
+    return panel_rows(figures).union(total.selectExpr("'total'", "NULL", *MEASURES))
+
+
+def drill_downs(mart: DataFrame) -> DataFrame:
+    """The measures at each ``depth`` of each of the ``HIERARCHIES``, from one scan.
+
+    Levels below a row's depth are null, and a null above it is a missing value. Depth 0 is the
+    grand total, which is there even without rows.
+    """
+    paths = ", ".join(
+        f"'{name}', " + ", ".join(f"CAST({level} AS STRING)" for level in levels)
+        for name, levels in HIERARCHIES.items()
+    )
+    axes = ("hierarchy", *_LEVELS)
+    rolled_up = (
+        mart.selectExpr("*", f"stack({len(HIERARCHIES)}, {paths}) AS ({', '.join(axes)})")
+        .groupBy(*axes)
+        .agg(*measures())
+        .unionByName(_empty_hierarchies(mart), allowMissingColumns=True)
+        .groupingSets([axes[:length] for length in range(1, len(axes) + 1)], *axes)
+        .agg(F.expr(f"int({len(_LEVELS)} - bit_count(grouping_id())) AS depth"), *summed_measures())
+    )
+    shown = rolled_up.where("depth = 0 OR shipments > 0")
+    return shown.select("hierarchy", "depth", *_LEVELS, *MEASURES)
+
+
+def _empty_hierarchies(mart: DataFrame) -> DataFrame:
+    names = F.explode(F.lit(list(HIERARCHIES))).alias("hierarchy")
+    return mart.sparkSession.range(1).select(names, F.lit(0).alias("shipments"))

@@ -9,12 +9,15 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from humpyard.functions.calendar import utc_now
+from humpyard.functions.calendar import GRAINS, utc_now
 from humpyard.model import FACT, STAGING, WAREHOUSE_TABLES
 from humpyard.operators.combine import union_all
 from humpyard.plans import dashboards, ingest, repair, snapshot
 from humpyard.plans.backfill import backfill
+from humpyard.plans.compact import compact
+from humpyard.plans.export import export_deliveries
 from humpyard.plans.load import load_new_staging, load_warehouse
+from humpyard.plans.withdraw import withdraw_files
 from humpyard.quality import integrity
 from humpyard.session import start_session
 from humpyard.sources.catalog import register_views
@@ -64,9 +67,9 @@ def _load(spark: SparkSession, given: Arguments) -> None:
 
 
 def _backfill(spark: SparkSession, given: Arguments) -> None:
-    """Replay a staging table as one load per quarter."""
+    """Load a staging table one period of load times after the other."""
     history = spark.read.schema(STAGING.schema).parquet(given.staging)
-    backfill(history, Warehouse(spark, given.warehouse))
+    backfill(history, Warehouse(spark, given.warehouse), given.by)
 
 
 def _watch(spark: SparkSession, given: Arguments) -> None:
@@ -76,7 +79,7 @@ def _watch(spark: SparkSession, given: Arguments) -> None:
 
 
 def _publish(spark: SparkSession, given: Arguments) -> None:
-    """Rebuild the dashboard tables and point the catalog's views at the current tables."""
+    """Rebuild the dashboard tables, and register catalog views that follow every later job."""
     warehouse = Warehouse.existing(spark, given.warehouse)
     dashboards.publish_dashboards(warehouse)
     dashboards.publish_filter_cube(warehouse)
@@ -106,10 +109,21 @@ def _snapshot(spark: SparkSession, given: Arguments) -> None:
 
 
 def _export(spark: SparkSession, given: Arguments) -> None:
-    """Append the staging table to a table of a relational database."""
+    """Send a table of a relational database the staged deliveries that it lacks."""
     properties = json.loads(given.properties.read_text()) if given.properties else {}
     staged = Warehouse.existing(spark, given.warehouse).read(STAGING)
-    Database(spark, given.url, properties).append(staged, given.table)
+    export_deliveries(staged, Database(spark, given.url, properties), given.table)
+
+
+def _withdraw(spark: SparkSession, given: Arguments) -> None:
+    """Undo the named files, as if they had never been delivered."""
+    files = spark.createDataFrame(zip(given.files), "source_file_name string")
+    withdraw_files(Warehouse.existing(spark, given.warehouse), files)
+
+
+def _compact(spark: SparkSession, given: Arguments) -> None:
+    """Merge the small files that frequent loads leave behind."""
+    compact(Warehouse.existing(spark, given.warehouse))
 
 
 def _unused(spark: SparkSession, given: Arguments) -> None:
@@ -149,11 +163,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument(
         "--skip-misfits", action="store_true", help="leave out deliveries with too long a region"
     )
-    command(_backfill, "staging")
+    command(_backfill, "staging").add_argument("--by", choices=GRAINS, default="quarter")
     command(_watch, "inbox", "progress").add_argument("--every", help='such as "5 minutes"')
     command(_publish).add_argument("--prefix", default="", help="put before each database name")
     command(_check)
     command(_repair)
+    command(_withdraw).add_argument("files", nargs="+")
+    command(_compact)
     command(_snapshot, "folder")
     command(_export, "url", "table").add_argument(
         "--properties", type=Path, help="a JSON file of JDBC connection properties"

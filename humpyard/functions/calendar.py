@@ -1,6 +1,6 @@
 """Calendar periods and load times. Nothing here depends on the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,13 @@ def period_start(column: str, grain: str) -> Column:
     return F.expr(day if grain == "day" else f"trunc({day}, '{grain}')")
 
 
+def first_day_of(day: date, grain: str) -> date:
+    """``period_start`` for one known day."""
+    if months := {"month": 1, "quarter": 3, "year": 12}.get(grain):
+        return date(day.year, day.month - (day.month - 1) % months, 1)
+    return day - timedelta(day.weekday() if grain == "week" else 0)
+
+
 def shipment_month() -> Column:
     """The first day of the month of dispatch."""
     return period_start("shipment_date", "month").alias("shipment_month")

@@ -32,3 +32,13 @@ def ascending(columns: Iterable[str]) -> list[str]:
 def newest_first(*ties: str) -> list[str]:
     """The order of versions: the latest load first, then the smallest by ``ties``."""
     return ["load_dttm DESC", *ascending(ties)]
+
+
+def refers_to(foreign_key: str, target: str, spread_by: Iterable[str]) -> str:
+    """The condition ``foreign_key = target`` for an outer join that scatters null foreign keys.
+
+    They match nothing, so a shuffle may place them by the columns ``spread_by`` and need not send
+    them all to one task.
+    """
+    scattered = f"coalesce({foreign_key}, xxhash64({', '.join(spread_by)}))"
+    return f"{scattered} = {target} AND {foreign_key} IS NOT NULL"

@@ -84,6 +84,7 @@ SHIPMENT_KEY = (
     "volume",
     "tariff",
 )
+SHIPMENT_VERSION = (*SHIPMENT_KEY, "load_dttm")
 SHIPMENT_DETAILS = (
     "shipment_date",
     "wagon_number",
@@ -135,13 +136,17 @@ def without(columns: Iterable[str], *excluded: str) -> tuple[str, ...]:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A warehouse table. A ``partitioned`` one is stored by calendar period of shipment_date."""
+    """A warehouse table, optionally stored by calendar period of its column ``split_by``.
+
+    Without a ``grain`` of its own, it is split by that of the warehouse.
+    """
 
     layer: str
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
-    partitioned: bool = False
+    split_by: str | None = None
+    grain: str | None = None
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -267,7 +272,11 @@ BAD_CELLS = Table(
 )
 STAGING = Table("staging", "staged_shipments", schema_of(*BUSINESS_COLUMNS, *LINEAGE))
 LOAD_BATCH = Table("staging", "deduplicated_batch", STAGING.schema)
-DISTINCT_REPORTS = Table("staging", "distinct_reports", STAGING.schema)
+DAILY_BATCHES = Table("staging", "daily_batches", STAGING.schema)
+WITHDRAWN_REPORTS = Table("staging", "withdrawn_reports", STAGING.schema)
+DISTINCT_REPORTS = Table(
+    "staging", "distinct_reports", STAGING.schema, split_by="load_dttm", grain="day"
+)
 NUMBERED_REPORTS = Table("staging", "numbered_reports", schema_of("stg_id", *STAGING.columns))
 
 FACT = Table(
@@ -275,14 +284,15 @@ FACT = Table(
     "fact_shipments",
     schema_of("id", *SHIPMENT_DETAILS, *FOREIGN_KEYS, *SHIPMENT_AMOUNTS, *LINEAGE),
     SHIPMENT_KEY,
-    partitioned=True,
+    split_by="shipment_date",
 )
+FACT_CHANGES = Table("staging", "latest_fact_changes", schema_of(*without(FACT.columns, "id")))
 MART = Table(
     "mart",
     "shipment_mart",
     schema_of("id", *SHIPMENT_COLUMNS, "load_dttm", *BLOCK_COLUMNS),
     SHIPMENT_KEY,
-    partitioned=True,
+    split_by="shipment_date",
 )
 
 LOAD_LOG = Table(
@@ -314,8 +324,12 @@ FILE_OUTCOMES = Table(
         load_dttm=TIMESTAMP,
         staged_rows=BIGINT,
         error=TEXT,
+        message_id=TEXT,
     ),
 )
+EXCLUDED_DELIVERIES = Table(
+    "audit", "excluded_deliveries", schema_of(*LINEAGE, reports=BIGINT, reason=TEXT)
+)
 
 DIMENSION_TABLES = tuple(dimension.table for dimension in DIMENSIONS)
 WAREHOUSE_TABLES = (*DIMENSION_TABLES, FACT, MART)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from humpyard.operators.combine import attach
+from humpyard.operators.combine import SALTS, attach
 from humpyard.scratch import Scratch, checkpoint
 
 _STEPS_PER_CHECKPOINT = 5
@@ -16,10 +16,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so a chain of n nodes
     takes about log n passes. A node's neighbours are only ever aggregated, never gathered.
     """
-    scratch = Scratch(links.sparkSession)
-    edges = scratch.keep(_downward(links.toDF("node", "root"), "node", "root"))
+    current = Scratch(links.sparkSession)
+    edges = current.keep(_downward(links.toDF("node", "root"), "node", "root"))
     while not _only_stars(edges):
-        edges = scratch.keep(_small_star(scratch.keep(_large_star(edges))))
+        with current as spent:
+            current = Scratch(links.sparkSession)
+            edges = current.keep(_small_star(spent.keep(_large_star(edges))))
     return edges
 
 
@@ -71,10 +73,14 @@ def page_rank(flows: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
 
     The score that a step spreads evenly, by damping or from nodes without an exit, is held by one
     extra node, the pool (null), which passes it on as the average node would. That makes a step
-    one join and one sum, with no total to fetch in between.
+    one join and one sum, with no total to fetch in between. The pool reaches every node, so its
+    edges are salted.
     """
-    scratch = Scratch(flows.sparkSession)
-    flows = scratch.keep(flows)
+    with Scratch(flows.sparkSession) as scratch:
+        return checkpoint(_ranks(scratch.keep(flows), steps, damping, scratch))
+
+
+def _ranks(flows: DataFrame, steps: int, damping: float, scratch: Scratch) -> DataFrame:
     nodes = scratch.keep(
         flows.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, got)")
         .groupBy("node")
@@ -87,13 +93,16 @@ def page_rank(flows: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     into_pool = nodes.selectExpr("node", "NULL", f"if(weight_out = 0, 1D, 1 - {damping}D)")
     from_nodes = along_flows.union(into_pool)
     from_pool = from_nodes.groupBy("target").agg((F.sum("share") / count).alias("share"))
-    moves = scratch.keep(from_nodes.unionByName(from_pool, allowMissingColumns=True))
+    moves = from_nodes.unionByName(from_pool, allowMissingColumns=True)
+    salt = f"if(source IS NULL, pmod(hash(target), {SALTS}), 0) AS salt"
+    moves = scratch.keep(moves.selectExpr("*", salt))
 
     pool = moves.where("source IS NULL AND target IS NULL")
     held = pool.selectExpr("source AS node", "1D AS held")
     for step in range(1, steps + 1):
         held = (
-            held.join(moves, F.expr("node <=> source"))
+            held.selectExpr("*", f"explode(sequence(0, if(node IS NULL, {SALTS - 1}, 0))) AS copy")
+            .join(moves, F.expr("node <=> source AND copy = salt"))
             .groupBy(F.expr("target AS node"))
             .agg(F.expr("sum(held * share) AS held"))
         )

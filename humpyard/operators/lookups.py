@@ -1,7 +1,8 @@
 """Finding the dimension rows of staged reports.
 
 Dimensions grow with the data, so no join here is forced to broadcast. Spark broadcasts those that
-it measures as small, and adaptive execution splits the partitions of dominant senders otherwise.
+it measures as small. Otherwise the wide reports are shuffled once per dimension: those that cannot
+match are scattered, and adaptive execution splits the partitions of dominant senders.
 """
 
 from collections.abc import Mapping
@@ -10,36 +11,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from humpyard.functions.keys import all_filled, ascending
-from humpyard.model import Dimension, without
+from humpyard.model import SHIPMENT_VERSION, Dimension, without
 from humpyard.operators.combine import attach
 from humpyard.operators.dedup import first_per_key
 
 DimensionRows = Mapping[Dimension, DataFrame]
 
 
-def look_up_keys(reports: DataFrame, dimensions: DimensionRows) -> DataFrame:
-    """Add the foreign key of each given dimension, null on a miss. No row is lost or multiplied."""
+def look_up_keys(
+    reports: DataFrame, dimensions: DimensionRows, origin: DataFrame | None = None
+) -> DataFrame:
+    """Add the foreign key of each given dimension, null on a miss. No row is lost or multiplied.
+
+    If ``reports`` are dear to compute, give the stored reports that they were chosen from as
+    ``origin``; the values to look up are then listed from there.
+    """
+    origin = reports if origin is None else origin
     for dimension, rows in dimensions.items():
-        reports = look_up_key(reports, dimension, rows)
+        findable, foreign_key = all_filled(dimension.required), dimension.foreign_key
+        answers = _answers(origin.where(findable), dimension, rows.where(findable))
+        question = (*without(answers.columns, foreign_key), "lane")
+        scattered = f"if({findable}, 0, hash({', '.join(SHIPMENT_VERSION)})) AS lane"
+        answers = answers.selectExpr("*", f"if({findable}, 0, NULL) AS lane")
+        reports = attach(reports.selectExpr("*", scattered), answers, question, foreign_key)
+        reports = reports.drop("lane")
     return reports
 
 
-def look_up_key(reports: DataFrame, dimension: Dimension, rows: DataFrame) -> DataFrame:
-    """Add one foreign key.
+def _answers(reports: DataFrame, dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """The foreign key for each combination of lookup and key columns, on narrow, distinct rows.
 
     The lookup columns can match several dimension rows, for instance after a station was renamed.
     The row with the report's own business key is preferred, then the smallest business key, then
-    the lowest id. That choice is made within the dimension, so the join never fans out.
+    the lowest id.
     """
-    findable = rows.where(all_filled(dimension.required))
     rest_of_key = without(dimension.key, *dimension.lookup)
-    exact = findable.groupBy(*dimension.lookup, *rest_of_key).agg(F.min("id").alias("exact_id"))
-    found = attach(reports, exact, dimension.lookup + rest_of_key, "exact_id")
+    question = dimension.lookup + rest_of_key
     if not rest_of_key:
-        return found.withColumnRenamed("exact_id", dimension.foreign_key)
-
-    nearest = first_per_key(findable, dimension.lookup, ascending([*rest_of_key, "id"]))
-    found = attach(found, nearest.selectExpr("*", "id AS near_id"), dimension.lookup, "near_id")
-    return found.selectExpr(
-        "* EXCEPT (exact_id, near_id)", f"coalesce(exact_id, near_id) AS {dimension.foreign_key}"
+        return rows.groupBy(*question).agg(F.min("id").alias(dimension.foreign_key))
+    nearest = first_per_key(rows, dimension.lookup, ascending([*rest_of_key, "id"]))
+    asked = reports.selectExpr(*question, "NULL AS id").union(rows.selectExpr(*question, "id"))
+    asked = asked.groupBy(*question).agg(F.min("id").alias("exact_id"))
+    return attach(asked, nearest, dimension.lookup, "id").selectExpr(
+        *question, f"coalesce(exact_id, id) AS {dimension.foreign_key}"
     )

@@ -4,8 +4,8 @@ The source has one row per key. The stored table may hold a key many times; ever
 judged by itself and keeps its id. Nothing is ever deleted.
 
 A full outer join would send all stored copies of a key to one task and shuffle every stored
-column. Here the stored side is first reduced to one narrow row per key, and the remaining joins
-are of kinds that adaptive execution can split, or turn into a broadcast when few rows change.
+column. Here the stored side is first reduced to one narrow row per key and file. Updates then meet
+stored rows by key and file, so no task gets more copies of a key than one file holds.
 """
 
 from collections.abc import Sequence
@@ -46,17 +46,25 @@ NEWER_WINS_KEEPING_SENDER = MergeRule(
 
 
 def classify_changes(
-    stored: DataFrame, source: DataFrame, key: Sequence[str], rule: MergeRule = NEWER_WINS
+    stored: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    rule: MergeRule = NEWER_WINS,
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``stored_rows``, ``stored_load`` and ``change_type``: insert, update or skip."""
+    """Add ``stored_rows``, ``stored_load`` and ``change_type``: insert, update or skip.
+
+    With ``per``, columns of ``stored``, a source row is judged once for each of their values.
+    """
     summary = ("count(*) AS stored_rows", "min(load_dttm) AS stored_load", *rule.summary)
-    known = stored.groupBy(*key).agg(*map(F.expr, summary))
+    known = stored.groupBy(*key, *per).agg(*map(F.expr, summary))
     same_key = F.expr(same_values("new", "old", key, rule.nulls_equal))
     return (
         source.alias("new")
         .join(known.alias("old"), same_key, "left")
         .selectExpr(
             "new.*",
+            *(f"old.{name}" for name in per),
             "coalesce(old.stored_rows, 0) AS stored_rows",
             "old.stored_load",
             f"""CASE
@@ -68,23 +76,17 @@ def classify_changes(
     )
 
 
-def unchanged_rows(
-    stored: DataFrame, updates: DataFrame, key: Sequence[str], rule: MergeRule = NEWER_WINS
-) -> DataFrame:
-    """The stored rows that no update replaces."""
-    return _join_replaced(stored, updates, key, rule, "left_anti")
-
-
-def updated_rows(
+def apply_updates(
     stored: DataFrame, updates: DataFrame, key: Sequence[str], rule: MergeRule = NEWER_WINS
 ) -> DataFrame:
-    """For each stored row that an update replaces, its id with the columns of that update."""
-    columns = (f"new.{name}" for name in without(updates.columns, "id"))
-    return _join_replaced(stored, updates, key, rule, "inner").selectExpr("old.id", *columns)
-
-
-def _join_replaced(
-    stored: DataFrame, updates: DataFrame, key: Sequence[str], rule: MergeRule, how: str
-) -> DataFrame:
+    """All stored rows with their ids. Those that an update replaces take its other columns."""
     condition = f"{same_values('old', 'new', key, rule.nulls_equal)} AND ({rule.replaces})"
-    return stored.alias("old").join(updates.alias("new"), F.expr(condition), how)
+    chosen = (
+        f"if(new.load_dttm IS NULL, old.{name}, new.{name}) AS {name}"
+        for name in without(stored.columns, "id", *key)
+    )
+    return (
+        stored.alias("old")
+        .join(updates.alias("new"), F.expr(condition), "left")
+        .selectExpr(*(f"old.{name}" for name in ("id", *key)), *chosen)
+    )

@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from humpyard.functions.keys import newest_first
-from humpyard.model import LINEAGE, SENDER, SHIPMENT_KEY, STAGING, Dimension, without
+from humpyard.functions.keys import newest_first, refers_to
+from humpyard.model import (
+    LINEAGE,
+    SENDER,
+    SHIPMENT_KEY,
+    SHIPMENT_VERSION,
+    STAGING,
+    Dimension,
+    without,
+)
 from humpyard.operators.dedup import first_per_key
-from humpyard.operators.lookups import DimensionRows, look_up_key, look_up_keys
+from humpyard.operators.lookups import DimensionRows, look_up_keys
 
 REPORT_TIES = without(STAGING.columns, *SHIPMENT_KEY, "load_dttm")
 
@@ -31,10 +39,10 @@ def best_reports(reports: DataFrame, dimensions: DimensionRows) -> DataFrame:
     A report whose sender cannot be found would lose its whole origin in the mart, so an older,
     complete report is worth more. The other dimensions are looked up for the winners only.
     """
-    with_sender = look_up_key(reports, SENDER, dimensions[SENDER])
+    with_sender = look_up_keys(reports, {SENDER: dimensions[SENDER]})
     order = ["sender_id IS NULL", *newest_first(*REPORT_TIES)]
     others = {dimension: rows for dimension, rows in dimensions.items() if dimension is not SENDER}
-    return look_up_keys(first_per_key(with_sender, SHIPMENT_KEY, order), others)
+    return look_up_keys(first_per_key(with_sender, SHIPMENT_KEY, order), others, origin=reports)
 
 
 def newest_facts(fact: DataFrame) -> DataFrame:
@@ -47,5 +55,6 @@ def denormalize(fact: DataFrame, dimensions: DimensionRows) -> DataFrame:
     for dimension, rows in dimensions.items():
         member_id = f"{dimension.name}_member"
         block = rows.selectExpr(f"id AS {member_id}", *dimension.block)
-        fact = fact.join(block, F.expr(f"{dimension.foreign_key} = {member_id}"), "left")
+        same_member = refers_to(dimension.foreign_key, member_id, SHIPMENT_VERSION)
+        fact = fact.join(block, F.expr(same_member), "left")
     return fact.drop(*(f"{dimension.name}_member" for dimension in dimensions))

@@ -1,11 +1,14 @@
-"""Rebuilding a warehouse from staging history, one quarter of loads at a time."""
+"""Loading staging history as a series of loads, one calendar period of load times each."""
 
 import logging
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from humpyard.functions.calendar import period_start
+from humpyard.model import STAGING
 from humpyard.plans.load import load_warehouse
 from humpyard.quality.integrity import LoadRefused
 from humpyard.sources.warehouse import Warehouse
@@ -14,30 +17,41 @@ log = logging.getLogger(__name__)
 
 
 def backfill(history: DataFrame, warehouse: Warehouse, grain: str = "quarter") -> dict[date, bool]:
-    """Replay ``history`` as a series of loads by period of ``load_dttm``, oldest first.
+    """Run all of ``load_periods``, and tell whether each period that it handled was accepted."""
+    return dict(load_periods(history, warehouse, grain))
 
-    Mart rows then show the dimensions as they stood at the time, which one combined load would
-    not. A refused period is skipped and the later ones still load. Progress is kept in the
-    warehouse, so a restart goes on with the first unfinished period.
 
-    Returns whether each period handled by this run was accepted.
+def load_periods(
+    history: DataFrame, warehouse: Warehouse, grain: str
+) -> Iterator[tuple[date, bool]]:
+    """Load ``history`` by period of ``load_dttm``, oldest first, and yield after each period.
+
+    Mart rows then show the dimensions as they stood at the time, which one combined load would
+    not. A refused period is reported and the later ones still load. The warehouse remembers each
+    period's outcome and a checksum of its rows, so another run takes up exactly the periods that
+    are unfinished, new or changed.
     """
-    done_until = warehouse.current().marks.get(f"backfilled_{grain}", "")
-    periods = history.select(period_start("load_dttm", grain)).distinct().collect()
-    starts = sorted(start for (start,) in periods)
-    accepted = {}
-    for start, following in zip(starts, [*starts[1:], None]):
-        if start.isoformat() <= done_until:
+    mark = f"loaded_by_{grain}"
+    handled = warehouse.current().marks.get(mark, {})
+    content = f"xxhash64(to_json(struct({', '.join(STAGING.columns)})))"
+    checksum = F.expr(f"concat(count(*), ':', sum(CAST({content} AS DECIMAL(20))))")
+    periods = sorted(history.groupBy(period_start("load_dttm", grain)).agg(checksum).collect())
+    ends = [*(start for start, _ in periods[1:]), None]
+    for (start, rows), end in zip(periods, ends):
+        earlier = handled.get(str(start), {})
+        if earlier.get("rows") == rows:
+            if not earlier["accepted"]:
+                log.warning("the %s from %s was refused before and has not changed", grain, start)
             continue
         reports = history.where(f"load_dttm >= TIMESTAMP_NTZ '{start}'")
-        if following:
-            reports = reports.where(f"load_dttm < TIMESTAMP_NTZ '{following}'")
+        if end:
+            reports = reports.where(f"load_dttm < TIMESTAMP_NTZ '{end}'")
         try:
             load_warehouse(reports, warehouse)
-            accepted[start] = True
+            accepted = True
         except LoadRefused as refusal:
-            log.error("skipped the %s from %s: %s", grain, start, refusal)
-            accepted[start] = False
+            log.error("refused the %s from %s: %s", grain, start, refusal)
+            accepted = False
         with warehouse.draft() as draft:
-            draft.marks[f"backfilled_{grain}"] = start.isoformat()
-    return accepted
+            draft.marks.setdefault(mark, {})[str(start)] = {"rows": rows, "accepted": accepted}
+        yield start, accepted

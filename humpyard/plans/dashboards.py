@@ -1,14 +1,18 @@
-"""Publishing the summary tables that dashboards read instead of the whole mart."""
+"""Serving dashboards from a warehouse: selections of the mart, and summary tables."""
 
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from humpyard.analytics.panels import filter_cube, panel_figures, panel_rows
+from humpyard.analytics.panels import filter_cube, panel_figures, panel_rows, select_shipments
+from humpyard.functions.calendar import first_day_of
 from humpyard.model import BIGINT, DATE, MART, SMALLINT, TEXT, TOTAL_TONNES, Table, schema_of
 from humpyard.scratch import checkpoint
 from humpyard.session import side_by_side
-from humpyard.sources.warehouse import Warehouse
+from humpyard.sources.warehouse import UNDATED, Edition, Warehouse
 
 _MEASURES = dict(shipments=BIGINT, volume=TOTAL_TONNES, tariff=BIGINT, wagon_km=BIGINT)
 _PANEL_SCHEMA = schema_of(panel=TEXT, label=TEXT, **_MEASURES)
@@ -33,6 +37,21 @@ FILTER_CUBE = Table(
 )
 
 
+def select_from_mart(
+    edition: Edition,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    **filters: Collection | None,
+) -> DataFrame:
+    """``select_shipments`` on a warehouse. Periods outside the days are not even listed."""
+    periods = None
+    if first_day or last_day:
+        low, high = first_day_of(first_day or date.min, edition.grain), last_day or date.max
+        stored = {folder.period for folder in edition.folders(MART)} - {None, UNDATED}
+        periods = {period for period in stored if str(low) <= period <= str(high)}
+    return select_shipments(edition.read(MART, periods), first_day, last_day, **filters)
+
+
 def publish_dashboards(warehouse: Warehouse) -> None:
     """Replace the traffic, cargo and geography tables, from one scan of the mart."""
     with warehouse.draft() as draft:

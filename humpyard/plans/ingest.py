@@ -2,6 +2,7 @@
 
 A run publishes the staged rows, the outcome of each file and its load log entries in one step.
 An accepted file is thereby marked as consumed, and a failed one is tried again by the next run.
+Which files wait is decided on names and times, so the content of a consumed file is not read again.
 The inbox itself is never changed.
 """
 
@@ -15,30 +16,68 @@ from humpyard.functions.calendar import microseconds_after
 from humpyard.model import FILE_OUTCOMES, LOAD_LOG, PROCESSED_FILES, STAGING, STAGING_LIMITS
 from humpyard.operators.casting import cast_cells
 from humpyard.operators.combine import attach
+from humpyard.operators.dedup import first_per_key
 from humpyard.operators.numbering import number_rows
 from humpyard.plans.load import LoadReport, load_new_staging
-from humpyard.scratch import Scratch
+from humpyard.scratch import Scratch, checkpoint
 from humpyard.session import side_by_side
 from humpyard.sources.deliveries import read_deliveries, warn_of_failures
-from humpyard.sources.inbox import FILE_IDENTITY, fingerprints, open_inbox
+from humpyard.sources.inbox import FILE_IDENTITY, choose, fingerprints, listing, open_inbox
 from humpyard.sources.warehouse import Draft, Warehouse
 
 
-def deliver_to_mart(folder: str, warehouse: Warehouse, run_time: datetime) -> LoadReport:
+def deliver_to_mart(
+    folder: str, warehouse: Warehouse, run_time: datetime, before: datetime | None = None
+) -> LoadReport:
     """The whole run: stage the folder's new files, then load all that is staged but not loaded."""
-    ingest_folder(folder, warehouse, run_time)
+    ingest_folder(folder, warehouse, run_time, before)
     return load_new_staging(warehouse)
 
 
-def ingest_folder(folder: str, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+def ingest_folder(
+    folder: str, warehouse: Warehouse, run_time: datetime, before: datetime | None = None
+) -> DataFrame:
     """Stage the files that no earlier run has consumed, and return their outcomes.
 
-    A file that is delivered again under the same name, with another size or time, counts as new.
+    Other content under a consumed name counts as new, and so does a copy under a new name. With
+    ``before``, files that were modified from then on are not looked at.
     """
+    files = open_inbox(warehouse.spark, folder)
+    if before is not None:
+        files = files.where(f"modified_at < TIMESTAMP_NTZ '{before.isoformat()}'")
     with warehouse.draft() as draft:
         consumed = draft.read(FILE_OUTCOMES).where("error IS NULL")
-        waiting = open_inbox(draft.spark, folder).join(consumed, list(FILE_IDENTITY), "left_anti")
-        return stage_files(draft, waiting, folder, run_time)
+        return stage_unknown_files(draft, files, consumed, folder, run_time)
+
+
+def stage_unknown_files(
+    draft: Draft,
+    files: DataFrame,
+    known: DataFrame,
+    source: str,
+    run_time: datetime,
+    limits: Mapping[str, int] = STAGING_LIMITS,
+) -> DataFrame:
+    """Stage the files for which ``known``, rows of ``FILE_OUTCOMES``, has no such name and content.
+
+    A known file that was only touched is hashed once. Its new time is then recorded, as an outcome
+    without a load time.
+    """
+    with Scratch(draft.spark) as scratch:
+        waiting = _numbered(files)
+        if has_history := bool(draft.folders(FILE_OUTCOMES)):
+            untouched = F.expr(
+                "now.file_path = known.file_path AND now.modified_at = known.modified_at"
+                " AND coalesce(now.file_size = known.file_size, true)"
+            )
+            waiting = waiting.alias("now").join(known.alias("known"), untouched, "left_anti")
+        waiting = scratch.keep(fingerprints(choose(files, scratch.keep(waiting))))
+        if has_history:
+            touched = waiting.join(known, ["file_path", "message_id"], "left_semi")
+            if not touched.isEmpty():
+                draft.append(FILE_OUTCOMES, _as_before(touched, known))
+                waiting = scratch.keep(waiting.join(touched, list(FILE_IDENTITY), "left_anti"))
+        return _stage(draft, files, waiting, source, run_time, limits)
 
 
 def ingest_new_content(folder: str, warehouse: Warehouse, run_time: datetime) -> DataFrame:
@@ -48,18 +87,11 @@ def ingest_new_content(folder: str, warehouse: Warehouse, run_time: datetime) ->
     earlier name in this run), whether it was ``recorded`` in the ledger, and its ``staged_rows``.
     """
     files = open_inbox(warehouse.spark, folder)
-    scratch = Scratch(warehouse.spark)
-    with warehouse.draft() as draft:
-        prints = scratch.keep(fingerprints(files))
-        decisions = scratch.keep(_decide(prints, draft.read(PROCESSED_FILES)))
-        new = decisions.where("decision = 'new'").select("file_path", "message_id")
-        outcomes = stage_files(draft, files.join(new, "file_path", "left_semi"), folder, run_time)
-        accepted = outcomes.where("error IS NULL")
-        if not accepted.isEmpty():
-            entries = accepted.join(new, "file_path").selectExpr(
-                "message_id", "file_path AS filename", "file_size", "load_dttm AS processed_at"
-            )
-            draft.append(PROCESSED_FILES, entries)
+    with warehouse.draft() as draft, Scratch(draft.spark) as scratch:
+        prints = scratch.keep(fingerprints(choose(files, scratch.keep(_numbered(files)))))
+        decisions = checkpoint(_decide(prints, draft.read(PROCESSED_FILES)))
+        new = prints.join(decisions.where("decision = 'new'"), "file_path", "left_semi")
+        accepted = _stage(draft, files, scratch.keep(new), folder, run_time).where("error IS NULL")
     return decisions.join(
         accepted.select("file_path", "staged_rows"), "file_path", "left"
     ).selectExpr(
@@ -75,8 +107,9 @@ def retry_failed(folder: str, warehouse: Warehouse, run_time: datetime) -> DataF
     Returns each such file's earlier ``failed_attempts``, its ``outcome`` (success, failed, or
     missing from the folder) and its ``staged_rows``.
     """
-    with warehouse.draft() as draft:
-        due = Scratch(draft.spark).keep(
+    files = open_inbox(warehouse.spark, folder)
+    with warehouse.draft() as draft, Scratch(draft.spark) as scratch:
+        due = checkpoint(
             draft.read(LOAD_LOG)
             .where("file_name IS NOT NULL")
             .groupBy(F.expr("file_name AS file_path"))
@@ -86,8 +119,9 @@ def retry_failed(folder: str, warehouse: Warehouse, run_time: datetime) -> DataF
             )
             .where("latest_status = 'failed'")
         )
-        files = open_inbox(draft.spark, folder).join(due, "file_path", "left_semi")
-        outcomes = stage_files(draft, files, folder, run_time)
+        present = scratch.keep(_numbered(files).join(due, "file_path", "left_semi"))
+        present = scratch.keep(fingerprints(choose(files, present)))
+        outcomes = _stage(draft, files, present, folder, run_time)
     return due.join(outcomes, "file_path", "left").selectExpr(
         "file_path AS file_name",
         "failed_attempts",
@@ -98,31 +132,51 @@ def retry_failed(folder: str, warehouse: Warehouse, run_time: datetime) -> DataF
     )
 
 
-def stage_files(
+def _numbered(files: DataFrame) -> DataFrame:
+    """The listing with each file's ``ordinal``, its position by name. Repeats count once."""
+    listed, version = listing(files), ["file_path", "modified_at"]
+    if "pack" in listed.columns:
+        listed = first_per_key(listed, version, ["pack", "pack_row"])
+    return number_rows(listed, version, "ordinal")
+
+
+def _as_before(touched: DataFrame, known: DataFrame) -> DataFrame:
+    """Outcomes that stage nothing, and repeat the error of content that was never accepted."""
+    errors = known.groupBy("file_path", "message_id").agg(
+        F.expr("if(count(error) = count(*), min(error), NULL) AS error")
+    )
+    return touched.join(errors, ["file_path", "message_id"]).withColumn("staged_rows", F.lit(0))
+
+
+def _stage(
     draft: Draft,
     files: DataFrame,
+    chosen: DataFrame,
     source: str,
     run_time: datetime,
     limits: Mapping[str, int] = STAGING_LIMITS,
 ) -> DataFrame:
-    """Decode and type ``files``, append the sound ones to staging and log them all.
+    """Decode and type the ``chosen`` fingerprints' files, stage the sound ones and log them all.
 
-    A file's load time is ``run_time`` plus its position by name in microseconds, so when two files
-    report one shipment the later name wins. Returns the new ``FILE_OUTCOMES`` rows.
+    A file's load time is ``run_time`` plus its ordinal in microseconds, so when two files report
+    one shipment the later name wins. Returns their ``FILE_OUTCOMES`` rows.
     """
+    if chosen.isEmpty():
+        return _new_outcomes(draft)
     with Scratch(draft.spark) as scratch:
-        typed = scratch.keep(_typed_rows(files, limits))
-        verdicts = number_rows(_verdicts(typed), FILE_IDENTITY, "ordinal")
+        typed = scratch.keep(_typed_rows(choose(files, chosen), limits))
+        verdicts = _verdicts(typed).join(chosen, list(FILE_IDENTITY))
+        verdicts = number_rows(verdicts, ["ordinal"], "entry")
         verdicts = verdicts.withColumn("load_dttm", microseconds_after(run_time, "ordinal"))
-        if not verdicts.isEmpty():
-            side_by_side(
-                draft.spark,
-                [
-                    lambda: _append_accepted(draft, typed, verdicts),
-                    lambda: _append_log(draft, verdicts, source),
-                    lambda: warn_of_failures(verdicts),
-                ],
-            )
+        side_by_side(
+            draft.spark,
+            [
+                lambda: _append_accepted(draft, typed, verdicts),
+                lambda: _append_log(draft, verdicts, source),
+                lambda: _append_ledger(draft, verdicts),
+                lambda: warn_of_failures(verdicts),
+            ],
+        )
     return _new_outcomes(draft)
 
 
@@ -144,7 +198,7 @@ def _verdicts(typed: DataFrame) -> DataFrame:
 
 
 def _new_outcomes(draft: Draft) -> DataFrame:
-    return draft.read(FILE_OUTCOMES, since=draft.number - 1)
+    return draft.read(FILE_OUTCOMES, since=draft.number - 1).where("load_dttm IS NOT NULL")
 
 
 def _append_accepted(draft: Draft, typed: DataFrame, verdicts: DataFrame) -> None:
@@ -157,7 +211,7 @@ def _append_accepted(draft: Draft, typed: DataFrame, verdicts: DataFrame) -> Non
 def _append_log(draft: Draft, verdicts: DataFrame, source: str) -> None:
     (last_id,) = draft.read(LOAD_LOG).selectExpr("greatest(max(log_id), 0)").first()
     entries = verdicts.selectExpr(
-        f"{last_id} + ordinal AS log_id",
+        f"{last_id} + entry AS log_id",
         "load_dttm AS load_ts",
         f"'{STAGING.layer}.{STAGING.name}' AS target_table",
         "file_path AS file_name",
@@ -168,6 +222,15 @@ def _append_log(draft: Draft, verdicts: DataFrame, source: str) -> None:
     draft.append(LOAD_LOG, entries.withColumn("source_table", F.lit(source)))
 
 
+def _append_ledger(draft: Draft, verdicts: DataFrame) -> None:
+    contents = first_per_key(verdicts.where("error IS NULL"), ["message_id"], ["ordinal"])
+    entries = contents.where("message_id IS NOT NULL").selectExpr(
+        "message_id", "file_path AS filename", "file_size", "load_dttm AS processed_at"
+    )
+    known = draft.read(PROCESSED_FILES)
+    draft.append(PROCESSED_FILES, entries.join(known, "message_id", "left_anti"))
+
+
 def _decide(prints: DataFrame, ledger: DataFrame) -> DataFrame:
     contents = (
         prints.selectExpr("message_id", "file_path", "false AS seen")

@@ -11,16 +11,30 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from humpyard.model import DIMENSIONS, FACT, LINEAGE, LOAD_BATCH, MART, STAGING, Dimension, without
+from humpyard.model import (
+    DIMENSIONS,
+    EXCLUDED_DELIVERIES,
+    FACT,
+    FACT_CHANGES,
+    LINEAGE,
+    LOAD_BATCH,
+    MART,
+    STAGING,
+    Dimension,
+    without,
+)
 from humpyard.operators.merge import NEWER_WINS_KEEPING_SENDER, MergeRule
 from humpyard.operators.star import best_reports, denormalize, newest_facts, newest_members
 from humpyard.plans.upsert import Merged, upsert
 from humpyard.quality.integrity import HAS_OVERLONG_REGION, overlong_regions, refuse_any
 from humpyard.session import side_by_side
-from humpyard.sources.warehouse import Draft, Warehouse
+from humpyard.sources.warehouse import Draft, Edition, Warehouse
 
 LoadReport = dict[str, Merged]
 
+# The mark that names the last edition whose staged rows have all been loaded.
+STAGING_LOADED = "staging_loaded"
+
 log = logging.getLogger(__name__)
 
 
@@ -39,25 +53,43 @@ def load_new_staging(warehouse: Warehouse, skip_misfits: bool = False) -> LoadRe
     """Load the rows that were added to the warehouse's own staging table since the last time.
 
     Refused rows stay pending and so refuse the next load too. To get past them, ``skip_misfits``
-    leaves out the whole deliveries that hold them; those remain in staging only.
+    lists the whole deliveries that hold them in ``EXCLUDED_DELIVERIES``, which no load takes. Even
+    without new rows, a mart that lags behind the fact catches up.
     """
     edition = warehouse.current()
-    loaded = edition.marks.get("staging_loaded", 0)
+    loaded = edition.marks.get(STAGING_LOADED, 0)
     if not edition.folders(STAGING, since=loaded):
-        return {}
+        caught_up = merge_mart(warehouse)
+        return {MART.name: caught_up} if any(caught_up) else {}
     reports = edition.read(STAGING, since=loaded)
     if skip_misfits:
-        misfits = reports.where(HAS_OVERLONG_REGION).select(*LINEAGE).distinct()
-        reports = reports.join(misfits, list(LINEAGE), "left_anti")
+        misfits = without_excluded(reports, edition).where(HAS_OVERLONG_REGION)
+        deliveries = reports.join(misfits.select(*LINEAGE).distinct(), list(LINEAGE), "left_semi")
+        with warehouse.draft() as draft:
+            exclude(draft, deliveries, "a region is too long for the warehouse")
     report = load_warehouse(reports, warehouse)
     with warehouse.draft() as draft:
-        draft.marks["staging_loaded"] = edition.number
+        draft.marks[STAGING_LOADED] = edition.number
     return report
 
 
+def exclude(draft: Draft, reports: DataFrame, reason: str) -> None:
+    """Record that no load is to take the deliveries of these reports, and why."""
+    deliveries = reports.groupBy(*LINEAGE).agg(F.count("*").alias("reports"))
+    draft.append(EXCLUDED_DELIVERIES, deliveries.withColumn("reason", F.lit(reason)))
+
+
+def without_excluded(reports: DataFrame, edition: Edition) -> DataFrame:
+    if not edition.folders(EXCLUDED_DELIVERIES):
+        return reports
+    kept = reports.join(edition.read(EXCLUDED_DELIVERIES), list(LINEAGE), "left_anti")
+    return kept.selectExpr(*reports.columns)
+
+
 def load_star(reports: DataFrame, warehouse: Warehouse) -> LoadReport:
     """The first step of a load: drop exact repeats, then merge the dimensions and the fact."""
     with warehouse.draft() as draft:
+        reports = without_excluded(reports, draft)
         periods = _admit(draft, reports)
         # Repeats cannot change a dimension, so those merges need not wait for their removal.
         _, *merged = side_by_side(
@@ -82,15 +114,24 @@ def merge_fact(
     rule: MergeRule = NEWER_WINS_KEEPING_SENDER,
     periods: Collection[str] | None = None,
 ) -> Merged:
-    """Merge the best report of each shipment, resolved against the draft's dimensions."""
+    """Merge the best report of each shipment, resolved against the draft's dimensions.
+
+    If the mart was in step with the fact, the rows that change are kept for it in ``FACT_CHANGES``.
+    """
     source = best_reports(reports, draft.dimensions()).selectExpr(*without(FACT.columns, "id"))
-    return upsert(draft, FACT, source, rule, periods)
+    merged_until = draft.notes(MART).get("fact_edition")
+    in_step = merged_until and not draft.folders(FACT, since=merged_until)
+    merged = upsert(draft, FACT, source, rule, periods, journal=FACT_CHANGES if in_step else None)
+    if in_step and any(merged):
+        draft.notes(FACT)["changes_since"] = merged_until
+    return merged
 
 
 def merge_mart(warehouse: Warehouse) -> Merged:
     """The second step of a load: carry new and newer fact rows into the mart.
 
-    Only the periods of the fact that were rewritten since the last merge are compared. A mart row
+    After a routine load these are just the rows that it changed. A mart that lags further is
+    compared with all files of the fact that were written since it was last in step. A mart row
     shows the dimensions as they were when it was written; ``repair.refresh_mart`` updates those.
     """
     with warehouse.draft() as draft:
@@ -98,10 +139,14 @@ def merge_mart(warehouse: Warehouse) -> Merged:
         periods = {folder.period for folder in draft.folders(FACT, since=merged_until)}
         if not periods:
             return Merged()
+        if draft.notes(FACT).get("changes_since") == merged_until:
+            facts = draft.read(FACT_CHANGES)
+        else:
+            facts = newest_facts(draft.read(FACT, since=merged_until))
         merged = upsert(
             draft,
             MART,
-            newest_facts(draft.read(FACT, since=merged_until)).drop("id", "source_file_name"),
+            facts.drop("id", "source_file_name"),
             periods=None if None in periods else periods,
             complete=partial(denormalize, dimensions=draft.dimensions()),
         )
@@ -112,7 +157,7 @@ def merge_mart(warehouse: Warehouse) -> Merged:
 def _admit(draft: Draft, reports: DataFrame) -> list[str]:
     """Refuse reports that do not fit the warehouse; otherwise name the periods that they cover."""
     periods, overlong = reports.agg(
-        F.collect_set(draft.period()), F.expr(f"count_if({HAS_OVERLONG_REGION})")
+        F.collect_set(draft.period(FACT)), F.expr(f"count_if({HAS_OVERLONG_REGION})")
     ).first()
     if overlong:
         refuse_any(overlong_regions(reports, *LINEAGE), f"{overlong} reports have a long region")

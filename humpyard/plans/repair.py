@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from humpyard.functions.keys import newest_first, same_values
+from humpyard.functions.keys import newest_first, refers_to, same_values
 from humpyard.model import (
     BLOCK_COLUMNS,
     DIMENSIONS,
@@ -13,12 +13,14 @@ from humpyard.model import (
     FOREIGN_KEYS,
     MART,
     SHIPMENT_KEY,
+    SHIPMENT_VERSION,
     Dimension,
     without,
 )
 from humpyard.operators.combine import attach
 from humpyard.operators.dedup import first_per_key
 from humpyard.operators.lookups import DimensionRows
+from humpyard.plans.upsert import files_of, with_file
 from humpyard.scratch import Scratch
 from humpyard.session import side_by_side
 from humpyard.sources.warehouse import Warehouse
@@ -27,15 +29,15 @@ from humpyard.sources.warehouse import Warehouse
 def refresh_mart(warehouse: Warehouse) -> DataFrame:
     """Carry dimension changes into older mart rows, and return those rows as they are now.
 
-    Only the periods that hold a stale row are rewritten.
+    Only the files that hold a stale row are rewritten.
     """
     with warehouse.draft() as draft:
-        stale = stale_mart_rows(draft.read(MART), draft.read(FACT), draft.dimensions())
+        stale = stale_mart_rows(with_file(draft.read(MART)), draft.read(FACT), draft.dimensions())
         refreshed = Scratch(draft.spark).keep(stale)
-        if periods := draft.periods_of(refreshed):
-            others = draft.read(MART, periods).join(refreshed, "id", "left_anti")
-            draft.replace(MART, refreshed, periods, carried=others)
-    return refreshed
+        if files := files_of(refreshed):
+            others = draft.read_files(MART, files).join(refreshed, "id", "left_anti")
+            draft.revise(MART, files, others.unionByName(refreshed.to(MART.schema)))
+    return refreshed.drop("file")
 
 
 def stale_mart_rows(mart: DataFrame, fact: DataFrame, dimensions: DimensionRows) -> DataFrame:
@@ -44,12 +46,12 @@ def stale_mart_rows(mart: DataFrame, fact: DataFrame, dimensions: DimensionRows)
     A mart row stands for the fact row with its shipment key and load time. A block whose foreign
     key is null or dangling has nothing to be compared with, and stays.
     """
-    version = (*SHIPMENT_KEY, "load_dttm")
-    rows = attach(mart, first_per_key(fact, version, ["id"]), version, *FOREIGN_KEYS).alias("mart")
+    origins = first_per_key(fact, SHIPMENT_VERSION, ["id"])
+    rows = attach(mart, origins, SHIPMENT_VERSION, *FOREIGN_KEYS).alias("mart")
     blocks, stale = [], []
     for dimension in DIMENSIONS:
         alias = dimension.table.name
-        same_id = F.expr(f"mart.{dimension.foreign_key} = {alias}.id")
+        same_id = F.expr(refers_to(f"mart.{dimension.foreign_key}", f"{alias}.id", ["mart.id"]))
         rows = rows.join(dimensions[dimension].alias(alias), same_id, "left")
         up_to_date = f"{alias}.id IS NULL OR {same_values('mart', alias, dimension.block)}"
         stale.append(f"if({up_to_date}, 0, 1)")
@@ -57,7 +59,7 @@ def stale_mart_rows(mart: DataFrame, fact: DataFrame, dimensions: DimensionRows)
             f"if({alias}.id IS NULL, mart.{name}, {alias}.{name}) AS {name}"
             for name in dimension.block
         ]
-    own = (f"mart.{name}" for name in without(MART.columns, *BLOCK_COLUMNS))
+    own = (f"mart.{name}" for name in without(mart.columns, *BLOCK_COLUMNS))
     counted = rows.selectExpr(*own, *blocks, f"{' + '.join(stale)} AS stale_blocks")
     return counted.where("stale_blocks > 0")
 
@@ -87,8 +89,9 @@ def _repoint(
     moves = (
         attach(rows, survivors.withColumnRenamed("id", "survivor"), dimension.key, "survivor")
         .where("id <> survivor")
-        .selectExpr(f"id AS {foreign_key}", "survivor")
+        .selectExpr("id AS loser", "survivor")
     )
-    return fact.join(moves, foreign_key, "left").selectExpr(
-        f"* EXCEPT ({foreign_key}, survivor)", f"coalesce(survivor, {foreign_key}) AS {foreign_key}"
+    return fact.join(moves, F.expr(refers_to(foreign_key, "loser", ["id"])), "left").selectExpr(
+        f"* EXCEPT ({foreign_key}, loser, survivor)",
+        f"coalesce(survivor, {foreign_key}) AS {foreign_key}",
     )

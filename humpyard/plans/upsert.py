@@ -9,24 +9,13 @@ from pyspark.sql import functions as F
 
 from humpyard.model import DIMENSIONS, FACT, Table
 from humpyard.operators.combine import union_all
-from humpyard.operators.merge import (
-    NEWER_WINS,
-    MergeRule,
-    classify_changes,
-    unchanged_rows,
-    updated_rows,
-)
+from humpyard.operators.merge import NEWER_WINS, MergeRule, apply_updates, classify_changes
 from humpyard.operators.numbering import NEXT_SLOT, SLOT_PARTITION, slot_number
 from humpyard.quality.integrity import LoadRefused, dangling_keys, refuse_any
 from humpyard.scratch import Scratch
 from humpyard.session import side_by_side
 from humpyard.sources.warehouse import Draft
 
-# The update of a key that is stored more often than this is completed once and then broadcast to
-# its copies. In a shuffle they compress so well that adaptive execution may not see the skew.
-MASS_UPDATE_ROWS = 100_000
-_MOST_KEYS_TO_BROADCAST = 1_000
-
 
 class Merged(NamedTuple):
     """How many keys a merge inserted and updated."""
@@ -38,7 +27,17 @@ class Merged(NamedTuple):
 class _Summary(NamedTuple):
     counts: Merged
     inserts_by_partition: dict[int, int]
-    periods: set[str]
+    files: set[str]
+
+
+def with_file(stored: DataFrame) -> DataFrame:
+    """Add the ``file`` that holds each row of a table."""
+    return stored.selectExpr("*", "_metadata.file_path AS file")
+
+
+def files_of(rows: DataFrame) -> list[str]:
+    """The different values of ``file``: at most as many as a scan of the table lists anyway."""
+    return rows.agg(F.collect_set("file")).first()[0]
 
 
 def upsert(
@@ -48,116 +47,95 @@ def upsert(
     rule: MergeRule = NEWER_WINS,
     periods: Collection[str] | None = None,
     complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    journal: Table | None = None,
 ) -> Merged:
     """Merge ``source``, which has one row per key and no ids, into a table of the draft.
 
-    Stored rows keep their ids and new rows get the next ones. Only the periods in which a row
-    changes are rewritten, so merging the same source again writes nothing. Keys are checked in the
-    changing rows alone, so faults that are already stored stop no load.
+    Stored rows keep their ids and new rows get the next ones. New rows are appended, and only the
+    files that hold a replaced row are rewritten, so merging the same source again writes nothing.
+    Keys are checked in the changing rows alone, so faults that are already stored stop no load.
 
     ``periods`` are those that the source covers, if known; no others are read. ``complete`` adds
-    any columns that the source lacks, and is applied only to the rows that change.
+    any columns that the source lacks, and is applied only to the rows that change. If there are
+    such rows, they also become the content of the table ``journal``.
     """
     with Scratch(draft.spark) as scratch:
-        changing = _label(classify_changes(draft.read(table, periods), source, table.key, rule))
+        stored = with_file(draft.read(table, periods))
+        changing = _label(classify_changes(stored, source, table.key, rule, per=["file"]))
         # Stored apart, each kind has a size of its own, by which Spark can broadcast it.
-        changes, last_id = side_by_side(
+        changes, highest = side_by_side(
             draft.spark,
-            [partial(scratch.keep_apart, changing, "kind"), partial(_last_id, draft, table)],
+            [partial(scratch.keep_apart, changing, "change_type"), partial(last_id, draft, table)],
         )
         if not changes:
             return Merged()
         changed = union_all(changes.values())
-        summary = _summarise(draft, table, changed)
+        summary, written = _summarise(table, changed), []
         if "insert" in changes:
-            new_id = f"{last_id}L + {slot_number(summary.inserts_by_partition)} AS id"
-            changes["insert"] = changes["insert"].selectExpr(new_id, "*")
-        if "mass_update" in changes:
-            completed = scratch.keep(complete(changes["mass_update"]))
-            few = completed.count() <= _MOST_KEYS_TO_BROADCAST
-            changes["mass_update"] = F.broadcast(completed) if few else completed
-        rows, carried = _apply(draft.read(table, summary.periods), changes, table, rule, complete)
-        side_by_side(
-            draft.spark,
-            [
-                partial(draft.replace, table, rows, summary.periods, carried),
-                partial(_check_foreign_keys, draft, table, changed),
-            ],
-        )
-    draft.notes(table)["last_id"] = last_id + summary.counts.inserted
+            new_id = f"{highest}L + {slot_number(summary.inserts_by_partition)} AS id"
+            written.append(complete(changes["insert"].selectExpr(new_id, "*")))
+        if "update" in changes:
+            touched, updates = draft.read_files(table, summary.files), complete(changes["update"])
+            written.append(apply_updates(with_file(touched), updates, (*table.key, "file"), rule))
+        rows = union_all(part.selectExpr(*table.columns) for part in written)
+        steps = [partial(draft.revise, table, summary.files, rows)]
+        if table.name == FACT.name:
+            steps.append(partial(_check_foreign_keys, draft, changed))
+        if journal:
+            steps.append(partial(draft.replace, journal, changed.to(journal.schema).distinct()))
+        side_by_side(draft.spark, steps)
+    draft.notes(table)["last_id"] = highest + summary.counts.inserted
     return summary.counts
 
 
+def last_id(draft: Draft, table: Table) -> int:
+    """The highest id in use. A dangling foreign key counts, or a new row would adopt its facts."""
+    if "last_id" in draft.notes(table):
+        return draft.notes(table)["last_id"]
+    holders = [(table, "id")]
+    holders += [(FACT, each.foreign_key) for each in DIMENSIONS if each.table.name == table.name]
+    highest = (
+        draft.read(holder).selectExpr(f"greatest(max({column}), 0)").first()[0]
+        for holder, column in holders
+        if draft.folders(holder)
+    )
+    return max(highest, default=0)
+
+
 def _label(classified: DataFrame) -> DataFrame:
-    """The rows that change something, with their ``kind`` and, for inserts, a slot for the id."""
+    """The rows that change something, and for inserts a slot for the id."""
     return classified.where("change_type <> 'skip'").selectExpr(
-        "* EXCEPT (change_type, stored_rows, stored_load)",
-        f"if(stored_rows > {MASS_UPDATE_ROWS}, 'mass_update', change_type) AS kind",
+        "* EXCEPT (stored_rows, stored_load)",
         f"if(change_type = 'insert', {NEXT_SLOT}, NULL) AS slot",
     )
 
 
-def _summarise(draft: Draft, table: Table, changes: DataFrame) -> _Summary:
-    """Count the changes, and refuse them if they hold a key twice."""
+def _summarise(table: Table, changes: DataFrame) -> _Summary:
+    """Count the changes and find their files, and refuse them if they hold a key twice."""
+    per_key = ("count(*) AS copies", "min(slot) AS slot", "collect_set(file) AS files")
     partitions = (
         changes.groupBy(*table.key)
-        .agg(F.count("*").alias("copies"), F.min("slot").alias("slot"))
+        .agg(*map(F.expr, per_key))
+        .selectExpr("*", "posexplode_outer(files) AS (place, file)")
         .groupBy(F.expr(SLOT_PARTITION).alias("partition"))
         .agg(
-            F.count("*").alias("rows"),
-            F.expr("count_if(copies > 1) AS repeated"),
-            F.collect_set(draft.period() if table.partitioned else F.lit("")).alias("periods"),
+            F.expr("count_if(coalesce(place, 0) = 0) AS keys"),
+            F.expr("count_if(copies > greatest(size(files), 1)) AS repeated"),
+            F.expr("collect_set(file) AS files"),
         )
         .collect()
     )
-    if repeated := sum(each.repeated for each in partitions):
-        raise LoadRefused(f"{repeated} repeated keys among the rows for {table.name}")
-    inserts = {each.partition: each.rows for each in partitions}
+    if any(each.repeated for each in partitions):
+        raise LoadRefused(f"there are repeated keys among the rows for {table.name}")
+    inserts = {each.partition: each["keys"] for each in partitions}
     updated = inserts.pop(None, 0)  # updates have no slot
     return _Summary(
         counts=Merged(sum(inserts.values()), updated),
         inserts_by_partition=inserts,
-        periods={period for each in partitions for period in each.periods},
+        files={file for each in partitions for file in each.files},
     )
 
 
-def _apply(
-    stored: DataFrame,
-    changes: dict[str, DataFrame],
-    table: Table,
-    rule: MergeRule,
-    complete: Callable[[DataFrame], DataFrame],
-) -> tuple[DataFrame, DataFrame]:
-    """The complete rows that the changes write, and the stored rows that they leave alone."""
-    written, incomplete = [], []
-    if "mass_update" in changes:
-        written.append(updated_rows(stored, changes["mass_update"], table.key, rule))
-        stored = unchanged_rows(stored, changes["mass_update"], table.key, rule)
-    if "update" in changes:
-        incomplete.append(updated_rows(stored, changes["update"], table.key, rule))
-        stored = unchanged_rows(stored, changes["update"], table.key, rule)
-    if "insert" in changes:
-        incomplete.append(changes["insert"])
-    if incomplete:
-        written.append(complete(union_all(incomplete)))
-    return union_all(written), stored
-
-
-def _last_id(draft: Draft, table: Table) -> int:
-    """The highest id in use. A dangling foreign key counts, or a new row would adopt its facts."""
-    if "last_id" in draft.notes(table):
-        return draft.notes(table)["last_id"]
-    holders = [(table, "id")]
-    holders += [(FACT, each.foreign_key) for each in DIMENSIONS if each.table.name == table.name]
-    highest = (
-        draft.read(holder).selectExpr(f"greatest(max({column}), 0)").first()[0]
-        for holder, column in holders
-        if draft.folders(holder)
-    )
-    return max(highest, default=0)
-
-
-def _check_foreign_keys(draft: Draft, table: Table, changes: DataFrame) -> None:
-    if table.name == FACT.name:
-        dangling = dangling_keys(changes.withColumnRenamed("slot", "id"), draft.dimensions())
-        refuse_any(dangling.drop("first_fact_id"), "dangling foreign keys")
+def _check_foreign_keys(draft: Draft, changes: DataFrame) -> None:
+    dangling = dangling_keys(changes.withColumnRenamed("slot", "id"), draft.dimensions())
+    refuse_any(dangling.drop("first_fact_id"), "dangling foreign keys")

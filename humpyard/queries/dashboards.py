@@ -1,12 +1,17 @@
 """Queries behind the traffic, cargo and geography dashboards."""
 
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from humpyard.analytics import cargo, geography, panels, traffic
 from humpyard.model import CARGO, FACT, MART, SENDER
-from humpyard.plans.dashboards import FILTER_CUBE, publish_filter_cube
+from humpyard.operators.combine import union_all
+from humpyard.plans.dashboards import FILTER_CUBE, publish_filter_cube, select_from_mart
+from humpyard.session import side_by_side
 from humpyard.sources.dataset import Dataset
 
 # The saved selection that ``filter_shipments`` applies unless it is given another.
@@ -17,6 +22,11 @@ SAVED_SELECTION = {
     "departure_countries": ("Велмория", "Тарсения"),
     "destination_countries": ("Велмория", "Ольдания", "Кердастан"),
 }
+SAVED_SELECTIONS = {
+    "dates": {"first_day": date(2024, 10, 1), "last_day": date(2024, 10, 31)},
+    "class": {"cargo_classes": (3,)},
+    "corridor": SAVED_SELECTION,
+}
 
 
 def traffic_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +92,26 @@ def country_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_shipments(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """The mart rows behind a selection; see ``panels.select_shipments`` for the filters."""
-    mart = Dataset(spark, data_dir).read(MART)
-    return panels.select_shipments(mart, **(selection or SAVED_SELECTION))
+    edition = Dataset(spark, data_dir).edition(MART)
+    return select_from_mart(edition, **(selection or SAVED_SELECTION))
+
+
+def dashboards_under_selection(
+    spark: SparkSession, data_dir: str, selections: Mapping[str, Mapping] = SAVED_SELECTIONS
+) -> DataFrame:
+    """The figures of all three dashboards, and their total, under each named selection."""
+    edition = Dataset(spark, data_dir).edition(MART)
+
+    def figures(name: str) -> DataFrame:
+        shown = panels.dashboards_with_total(select_from_mart(edition, **selections[name]))
+        return shown.select(F.lit(name).alias("selection"), "*")
+
+    return union_all(side_by_side(spark, [partial(figures, name) for name in selections]))
+
+
+def drill_down_dashboards(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
+    """The measures from the total down into time, cargo and destinations, under any selection."""
+    return panels.drill_downs(select_from_mart(Dataset(spark, data_dir).edition(MART), **selection))
 
 
 def dashboard_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:

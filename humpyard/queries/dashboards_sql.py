@@ -138,6 +138,51 @@ WHERE shipment_date BETWEEN DATE '2024-02-15' AND DATE '2024-11-14'
   AND destination_country IN ('Велмория', 'Ольдания', 'Кердастан')
 """
 
+
+def panels_of(mart: str, more: str = "") -> str:
+    """The five dashboard panels over the rows of the statement ``mart``."""
+    figures = f"{MEASURES}{more} FROM mart"
+    return f"""
+    WITH mart AS MATERIALIZED ({mart})
+    SELECT 'month' AS panel, strftime(shipment_date, '%Y-%m') AS label, {figures} GROUP BY ALL
+    UNION ALL SELECT 'wagon_type', wagon_type, {figures} GROUP BY ALL
+    UNION ALL SELECT 'cargo_class', cargo_class::VARCHAR, {figures} GROUP BY ALL
+    UNION ALL (
+        SELECT 'sending_country', departure_country, {figures}
+        WHERE departure_country IS NOT NULL GROUP BY ALL ORDER BY 4 DESC NULLS LAST, 2 LIMIT 10
+    )
+    UNION ALL (
+        SELECT 'receiving_country', destination_country, {figures}
+        WHERE destination_country IS NOT NULL GROUP BY ALL ORDER BY 4 DESC NULLS LAST, 2 LIMIT 10
+    )
+    """
+
+
+_SELECTED = {
+    "dates": "FROM shipment_mart WHERE shipment_date BETWEEN '2024-10-01' AND '2024-10-31'",
+    "class": "FROM shipment_mart WHERE cargo_class = 3",
+    "corridor": FILTER_SHIPMENTS,
+}
+DASHBOARDS_UNDER_SELECTION = " UNION ALL ".join(
+    f"""SELECT '{name}' AS selection, * FROM ({panels_of(rows)})
+    UNION ALL SELECT '{name}', 'total', NULL, {MEASURES} FROM ({rows})"""
+    for name, rows in _SELECTED.items()
+)
+
+_HIERARCHY_LEVELS = {
+    "time": ", ".join(f"strftime(shipment_date, '{form}')" for form in ("%Y", "%Y-%m", "%Y-%m-%d")),
+    "cargo": "cargo_class::VARCHAR, cargo_code::VARCHAR, wagon_type",
+    "destination": "destination_country, destination_region, destination_station_sng",
+}
+DRILL_DOWN_DASHBOARDS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS hierarchy,
+        (3 - grouping(level_1) - grouping(level_2) - grouping(level_3))::INT AS depth,
+        level_1, level_2, level_3, {MEASURES}
+    FROM (SELECT {levels}, volume, tariff, wagon_km FROM shipment_mart) m(level_1, level_2, level_3)
+    GROUP BY ROLLUP (level_1, level_2, level_3)"""
+    for name, levels in _HIERARCHY_LEVELS.items()
+)
+
 DASHBOARD_FILTER_CUBE = f"""
 SELECT grouping(shipment_month, cargo_class, wagon_type_group, departure_country)::INT AS rolled_up,
        shipment_month, cargo_class, wagon_type_group, departure_country, {MEASURES}

@@ -1,5 +1,10 @@
-"""Queries over the dataset's delivered files."""
+"""Queries over the dataset's delivered files.
 
+The ``read_*`` queries log every file that fails. Given a new ``target`` folder, they keep the
+decoded rows and the table of failures there, and not in scratch space.
+"""
+
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +22,8 @@ from humpyard.sources.inbox import open_inbox
 # Dry runs use a fixed time, so that their results can be repeated.
 RUN_TIME = datetime(2026, 2, 1)
 
+log = logging.getLogger(__name__)
+
 
 def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that wait in the inbox, in the order in which a run loads them."""
@@ -24,24 +31,24 @@ def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(checkpoint(files), ["file_path"], "ordinal")
 
 
-def read_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_csv_deliveries(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """The rows of all CSV deliveries as 40 text columns, matched by each file's own header."""
-    return _read(spark, data_dir, "csv")
+    return _read(spark, data_dir, target, "csv")
 
 
-def read_xlsx_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_xlsx_deliveries(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """The rows of the first sheet of all XLSX deliveries as 40 text columns."""
-    return _read(spark, data_dir, "xlsx")
+    return _read(spark, data_dir, target, "xlsx")
 
 
-def read_xlsb_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_xlsb_deliveries(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """The rows of the first sheet of all binary XLSB deliveries as 40 text columns."""
-    return _read(spark, data_dir, "xlsb")
+    return _read(spark, data_dir, target, "xlsb")
 
 
-def read_all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_all_deliveries(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """The rows of all deliveries as 40 text columns, each file read according to its suffix."""
-    return _read(spark, data_dir, *FORMATS)
+    return _read(spark, data_dir, target, *FORMATS)
 
 
 def delivery_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +98,9 @@ def _inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_inbox(spark, Dataset(spark, data_dir).inbox)
 
 
-def _read(spark: SparkSession, data_dir: str, *formats: str) -> DataFrame:
-    rows, failures = decode_files(_inbox(spark, data_dir), Scratch(spark).path("decoded"), formats)
+def _read(spark: SparkSession, data_dir: str, target: str, *formats: str) -> DataFrame:
+    target = target or Scratch(spark).path("decoded")
+    rows, failures = decode_files(_inbox(spark, data_dir), target, formats)
     warn_of_failures(failures)
+    log.info("the failed files and their reasons are also in the table %s/failures", target)
     return rows

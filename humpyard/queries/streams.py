@@ -67,8 +67,8 @@ def stream_upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live monthly figures after staging has arrived as a stream."""
-    data = Dataset(spark, data_dir)
-    return _after_reports(data, reports.update_monthly_traffic).read(reports.MONTHLY_TRAFFIC)
+    warehouse = _after_reports(Dataset(spark, data_dir), reports.update_monthly_traffic)
+    return warehouse.read(reports.MONTHLY_TRAFFIC).drop("with_distance")
 
 
 def _after_files(data: Dataset, start: Callable[..., StreamingQuery]) -> Warehouse:

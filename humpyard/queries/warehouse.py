@@ -1,5 +1,7 @@
 """Queries that load, merge, repair, restore and export a working copy of the dataset."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +33,14 @@ from humpyard.operators.star import best_reports, denormalize
 from humpyard.plans import load, repair
 from humpyard.plans.backfill import backfill
 from humpyard.plans.dashboards import DASHBOARDS, publish_dashboards
+from humpyard.plans.export import export_deliveries
 from humpyard.plans.snapshot import set_up_warehouse
 from humpyard.plans.staging import stage_sheets
 from humpyard.quality.integrity import overlong_regions, refusal_logged
 from humpyard.quality.profiles import change_summary, delivery_summary, table_summary
 from humpyard.queries.deliveries import RUN_TIME
 from humpyard.scratch import checkpoint
-from humpyard.sources.database import embedded_database
+from humpyard.sources.database import Database, embedded_database
 from humpyard.sources.dataset import Dataset
 from humpyard.sources.warehouse import Warehouse
 
@@ -76,14 +79,18 @@ def backfill_warehouse_by_quarter(spark: SparkSession, data_dir: str) -> DataFra
     return warehouse.read(MART).drop("id")
 
 
-def validate_load_before_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells for which the warehouse refuses the decoded sheets; none if they were published."""
+def validate_load_before_publish(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The cells for which a warehouse refuses the decoded sheets; none if they were published."""
     data = Dataset(spark, data_dir)
-    warehouse = data.working_copy()
+    warehouse = warehouse or data.working_copy()
     staged = stage_sheets(data.read(SHEET_ROWS), warehouse, RUN_TIME)
+    refused = staged.accepted
     with refusal_logged():
         load.load_new_staging(warehouse)
-    cells = overlong_regions(staged.accepted, "row_id", "source_file_name")
+        refused = refused.limit(0)
+    cells = overlong_regions(refused, "row_id", "source_file_name")
     return cells.select("row_id", "column_name", "source_file_name", "value_length")
 
 
@@ -111,10 +118,12 @@ def restore_warehouse_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(table_summary(table, restored.read(table)) for table in WAREHOUSE_TABLES)
 
 
-def export_staging_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals of each delivery, read back after a bulk load into an embedded database."""
-    with embedded_database(spark) as database:
-        database.append(Dataset(spark, data_dir).read(STAGING), STAGING.name)
+def export_staging_to_database(
+    spark: SparkSession, data_dir: str, target: Database | None = None
+) -> DataFrame:
+    """Control totals of each delivery, read back from ``target`` or else an embedded database."""
+    with nullcontext(target) if target else embedded_database(spark) as database:
+        export_deliveries(Dataset(spark, data_dir).read(STAGING), database, STAGING.name)
         exported = database.read(STAGING.name, STAGING.schema, split_by="wagon_number")
         return checkpoint(delivery_summary(exported))
 

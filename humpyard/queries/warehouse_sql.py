@@ -23,7 +23,7 @@ from humpyard.model import (
     Dimension,
     Table,
 )
-from humpyard.queries.dashboards_sql import MEASURES
+from humpyard.queries.dashboards_sql import MEASURES, panels_of
 
 _NULL_SAFE = "IS NOT DISTINCT FROM"
 
@@ -179,21 +179,7 @@ WITH {_FIRST_DIMENSIONS},
 SELECT * EXCLUDE (fact_id) FROM ({_wide("first_")})
 """
 
-STAGING_TO_DASHBOARDS = f"""
-WITH mart AS MATERIALIZED ({LOAD_WAREHOUSE_INITIAL})
-SELECT 'month' AS panel, strftime(shipment_date, '%Y-%m') AS label, {MEASURES}
-FROM mart GROUP BY ALL
-UNION ALL SELECT 'wagon_type', wagon_type, {MEASURES} FROM mart GROUP BY ALL
-UNION ALL SELECT 'cargo_class', cargo_class::VARCHAR, {MEASURES} FROM mart GROUP BY ALL
-UNION ALL (
-    SELECT 'sending_country', departure_country, {MEASURES} FROM mart
-    WHERE departure_country IS NOT NULL GROUP BY ALL ORDER BY 4 DESC NULLS LAST, 2 LIMIT 10
-)
-UNION ALL (
-    SELECT 'receiving_country', destination_country, {MEASURES} FROM mart
-    WHERE destination_country IS NOT NULL GROUP BY ALL ORDER BY 4 DESC NULLS LAST, 2 LIMIT 10
-)
-"""
+STAGING_TO_DASHBOARDS = panels_of(LOAD_WAREHOUSE_INITIAL)
 
 RESTORE_WAREHOUSE_SNAPSHOT = " UNION ALL ".join(
     f"""

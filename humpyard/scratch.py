@@ -62,5 +62,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="humpyard-"))
+    own = tempfile.mkdtemp(prefix="humpyard-")
+    FileSystem(spark, own).remove_on_exit(own)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()

@@ -1,26 +1,51 @@
 """Offering the warehouse to SQL users and dashboard tools through Spark's catalog."""
 
+from __future__ import annotations
+
+from typing import TYPE_CHECKING
+
 from pyspark.sql import types as T
 
 from humpyard.model import Table
-from humpyard.sources.warehouse import Edition, Warehouse
 
+if TYPE_CHECKING:
+    from humpyard.sources.warehouse import Edition, Warehouse
+
+# A filter on this expression is applied to file names, so other periods' files are never opened.
+_PERIOD_OF_FILE = "try_cast(regexp_extract(_metadata.file_path, '/period=([^/]+)/[^/]+$') AS DATE)"
 
-def register_views(warehouse: Warehouse, prefix: str = "") -> list[str]:
-    """Point one view per table, ``<prefix><layer>.<table>``, at the current edition.
 
-    Columns carry their file headers as comments. Call this again after a load; replacing a view
-    touches no data. Returns the names of the views.
+def register_views(warehouse: Warehouse, prefix: str = "", temporary: bool = False) -> list[str]:
+    """Give each table a view, ``<prefix><layer>.<table>``, that every later job keeps current.
+
+    Columns carry their file headers as comments. A table that is stored by period also has the
+    column ``period``, its first day, to filter on. ``temporary`` views last for the session and are
+    called ``<prefix><table>``. Returns the names of the views.
     """
-    edition = warehouse.current()
-    names = []
+    with warehouse.draft() as draft:
+        draft.record["views"] = {"prefix": prefix, "temporary": temporary, "since": draft.number}
+    return [view_name(draft, table) for table in draft.tables()]
+
+
+def view_name(edition: Edition, table: Table) -> str:
+    views = edition.record["views"]
+    return views["prefix"] + (table.name if views["temporary"] else f"{table.layer}.{table.name}")
+
+
+def point_views(edition: Edition, earlier: Edition) -> None:
+    """Replace the registered views of the tables that have changed. This touches no data."""
+    if (views := edition.record.get("views")) is None:
+        return
+    registered = earlier.record["tables"] if views == earlier.record.get("views") else ()
     for table in edition.tables():
-        names.append(f"{prefix}{table.layer}.{table.name}")
-        columns = ", ".join(map(_commented, table.schema))
-        rows = _select(edition, table)
-        edition.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{table.layer}")
-        edition.spark.sql(f"CREATE OR REPLACE VIEW {names[-1]} ({columns}) AS {rows}")
-    return names
+        if table.name in registered and edition.folders(table) == earlier.folders(table):
+            continue
+        if not views["temporary"]:
+            edition.spark.sql(f"CREATE DATABASE IF NOT EXISTS {views['prefix']}{table.layer}")
+        kind = "TEMPORARY VIEW" if views["temporary"] else "VIEW"
+        columns = ", ".join([*map(_commented, table.schema), *["period"] * bool(table.split_by)])
+        name, rows = view_name(edition, table), _select(edition, table)
+        edition.spark.sql(f"CREATE OR REPLACE {kind} {name} ({columns}) AS {rows}")
 
 
 def _commented(field: T.StructField) -> str:
@@ -29,12 +54,18 @@ def _commented(field: T.StructField) -> str:
 
 
 def _select(edition: Edition, table: Table) -> str:
-    scans = [folder.path for folder in edition.folders(table) if folder.linked]
-    if own := [folder.path for folder in edition.folders(table) if not folder.linked]:
-        scans.append(f"{edition.location}/{{{','.join(own)}}}")
-    typed = ", ".join(
+    folders = edition.folders(table)
+    period_of_row = f"CAST(date_trunc('{table.grain or edition.grain}', {table.split_by}) AS DATE)"
+    scans = {folder.path: period_of_row for folder in folders if folder.linked}
+    if own := [folder.path for folder in folders if not folder.linked]:
+        scans[f"{edition.location}/{{{','.join(own)}}}"] = _PERIOD_OF_FILE
+    typed = [
         f"CAST({each.name if scans else 'NULL'} AS {each.dataType.simpleString()}) AS {each.name}"
         for each in table.schema
-    )
-    selects = (f"SELECT {typed} FROM parquet.`{scan}`" for scan in scans)
-    return " UNION ALL ".join(selects) or f"SELECT {typed} WHERE false"
+    ]
+
+    def columns(period: str) -> str:
+        return ", ".join([*typed, f"{period} AS period"] if table.split_by else typed)
+
+    selects = (f"SELECT {columns(period)} FROM parquet.`{scan}`" for scan, period in scans.items())
+    return " UNION ALL ".join(selects) or f"SELECT {columns('CAST(NULL AS DATE)')} WHERE false"

@@ -1,4 +1,4 @@
-"""Cutting very large CSV files of a plain folder into pieces that many tasks read side by side.
+"""Cutting CSV files, in a folder or in a pack, into pieces that many tasks read side by side.
 
 A line break inside quotes does not end a record, so a task cannot tell from its own byte range
 where records start. Each range is therefore sized up for both cases, starting outside and inside
@@ -6,10 +6,11 @@ quotes. A window over these one-row summaries then tells which case holds, and w
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from humpyard.scratch import checkpoint
+from humpyard.scratch import Scratch
 from humpyard.sources.csv_sheets import CELLS, LINE_END
-from humpyard.sources.inbox import FILE_IDENTITY, with_content, with_lines
+from humpyard.sources.inbox import FILE_IDENTITY, with_lines
 
 # A task holds about a dozen copies of a piece while it decodes and matches it.
 PIECE_BYTES = 4 * 2**20
@@ -17,28 +18,37 @@ PIECE_BYTES = 4 * 2**20
 # One character per byte keeps lengths in bytes; quotes, commas and line ends are the same in UTF-8.
 _AS_TEXT = "decode(file_bytes, 'ISO-8859-1')"
 _BYTE_ORDER_MARK = r"\xEF\xBB\xBF"
-_IN_FILE_ORDER = "OVER (PARTITION BY file_path ORDER BY start)"
+_IN_FILE_ORDER = f"OVER (PARTITION BY {', '.join(FILE_IDENTITY)} ORDER BY start)"
 
 
 def csv_pieces(files: DataFrame) -> DataFrame:
     """The files as ``file_bytes`` of whole records under the header, after ``rows_before`` rows.
 
-    A small file is one piece, and so is a file in a pack, which is stored as a single value.
+    Every file is read as byte ranges; one that needs no cut is a single range. A piece that cannot
+    be read is null.
     """
-    columns = (*FILE_IDENTITY, "file_bytes", "0L AS rows_before")
-    large = files.where(f"file_size > {PIECE_BYTES}")
-    if "file_bytes" in files.columns or large.isEmpty():
-        return with_content(files).selectExpr(*columns)
-    small = with_content(files.where(f"file_size <= {PIECE_BYTES}")).selectExpr(*columns)
+    cuts = _plan_cuts(files.where(f"file_size > {PIECE_BYTES}"))
+    uncut = "array(struct(0L AS start, file_size AS stop, 0L AS rows_before, false AS unread))"
+    ranges = files.join(cuts, list(FILE_IDENTITY), "left").selectExpr(
+        "* EXCEPT (pieces)", f"inline(coalesce(pieces, {uncut}))"
+    )
+    content = "if(unread, NULL, if(start = 0, file_bytes, header || file_bytes))"
+    return with_lines(ranges).selectExpr(*FILE_IDENTITY, f"{content} AS file_bytes", "rows_before")
+
 
-    cuts = checkpoint(_cut(_size_up(large)))
+def _plan_cuts(files: DataFrame) -> DataFrame:
+    """Each file's ``header`` and ``pieces``. They are stored, so that Spark knows their size."""
+    if files.isEmpty():
+        nothing = ("binary(NULL) AS header", "NULL AS pieces")
+        return files.limit(0).selectExpr(*FILE_IDENTITY, *nothing)
+    scratch = Scratch(files.sparkSession)
+    pieces = F.expr("sort_array(collect_list(struct(start, stop, rows_before, unread))) AS pieces")
+    cuts = scratch.keep(_cut(_size_up(files)).groupBy(*FILE_IDENTITY).agg(pieces))
+    firsts = files.join(cuts, list(FILE_IDENTITY)).selectExpr("*", "inline(slice(pieces, 1, 1))")
     first_record = rf"^(?:{_BYTE_ORDER_MARK})?+(?:\r?\n)*+{CELLS}"
     header = rf"encode(regexp_extract({_AS_TEXT}, r'{first_record}', 0) || '\r\n', 'ISO-8859-1')"
-    headers = with_lines(cuts.where("start = 0")).selectExpr("file_path", f"{header} AS header")
-    pieces = with_lines(cuts.join(headers, "file_path")).selectExpr(
-        *FILE_IDENTITY, "if(start = 0, file_bytes, header || file_bytes)", "rows_before"
-    )
-    return small.union(pieces)
+    planned = with_lines(firsts).selectExpr(*FILE_IDENTITY, f"{header} AS header", "pieces")
+    return scratch.keep(planned)
 
 
 def _size_up(files: DataFrame) -> DataFrame:
@@ -60,7 +70,7 @@ def _size_up(files: DataFrame) -> DataFrame:
             """'"' || text AS inside""",
         )
         .selectExpr(
-            *files.columns,
+            *FILE_IDENTITY,
             "start",
             "length(file_bytes) AS size",
             f"regexp_count(outside, r'{record}') AS records_outside",
@@ -89,11 +99,11 @@ def _cut(ranges: DataFrame) -> DataFrame:
             f"sum(records) {_IN_FILE_ORDER} - records AS records_before",
             f"sum(size) {_IN_FILE_ORDER} - size + if(starts_open, carried, 0) AS cut",
         )
-        .where("start = 0 OR records > 0 AND records_before > 0")
+        .where("start = 0 OR size IS NULL OR records > 0 AND records_before > 0")
         .selectExpr(
             *FILE_IDENTITY,
-            "folder",
-            "cut AS start",
+            "size IS NULL AS unread",
+            "coalesce(cut, start) AS start",
             f"coalesce(lead(cut) {_IN_FILE_ORDER}, file_size) AS stop",
             "greatest(records_before - 1, 0) AS rows_before",
         )

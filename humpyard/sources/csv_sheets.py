@@ -9,7 +9,7 @@ only at the start of a cell, where it encloses commas, line breaks and doubled q
 
 from pyspark.sql import DataFrame
 
-from humpyard.sources.inbox import FILE_IDENTITY, NO_CONTENT
+from humpyard.sources.inbox import FILE_IDENTITY
 
 # All repetitions are possessive, so matching never backtracks and long cells need no stack.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -31,7 +31,7 @@ def csv_blocks(pieces: DataFrame, block_rows: int) -> DataFrame:
     # The first record that does not fit the header takes the rest of the text, and so comes last.
     records = f"regexp_extract_all(text, concat(r'(?s)(?!{LINE_END})(?:', fitting, '|.++)'), 0)"
     error = f"""CASE
-        WHEN unread THEN '{NO_CONTENT}'
+        WHEN unread THEN 'cannot be read'
         WHEN records IS NULL THEN 'not readable as UTF-8 text'
         WHEN size(records) = 0 THEN 'empty file'
         WHEN element_at(records, -1) RLIKE concat('^', fitting) THEN NULL

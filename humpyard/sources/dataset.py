@@ -6,11 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from humpyard.model import DIMENSIONS, Dimension, Table
 from humpyard.scratch import Scratch
-from humpyard.sources.filesystem import FileSystem
-from humpyard.sources.warehouse import Warehouse
-
-# Below this size, monthly folders would hold files too small to be worth their overhead.
-MONTHLY_FOLDERS_FROM_BYTES = 16 * 2**30
+from humpyard.sources.warehouse import Draft, Edition, Warehouse
 
 
 @dataclass(frozen=True)
@@ -32,11 +28,16 @@ class Dataset:
     def dimensions(self) -> dict[Dimension, DataFrame]:
         return {dimension: self.read(dimension.table) for dimension in DIMENSIONS}
 
+    def edition(self, *tables: Table) -> Edition:
+        """The given tables as an edition that is never published, for readers of warehouses."""
+        draft = Draft(Edition.empty(self.spark, self.folder))
+        for table in tables:
+            draft.link(table, self.path(table))
+        return draft
+
     def working_copy(self, *tables: Table) -> Warehouse:
         """A scratch warehouse that starts with copies of ``tables`` and is otherwise empty."""
-        large = FileSystem(self.spark, self.folder).size(self.folder) >= MONTHLY_FOLDERS_FROM_BYTES
-        location = Scratch(self.spark).path("warehouse")
-        warehouse = Warehouse(self.spark, location, grain="month" if large else None)
+        warehouse = Warehouse(self.spark, Scratch(self.spark).path("warehouse"))
         with warehouse.draft() as draft:
             for table in tables:
                 draft.link(table, self.path(table))

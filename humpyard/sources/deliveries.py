@@ -15,14 +15,12 @@ from humpyard.model import BUSINESS_COLUMNS, FIELDS
 from humpyard.operators.combine import union_all
 from humpyard.sources.csv_pieces import csv_pieces
 from humpyard.sources.csv_sheets import csv_blocks
-from humpyard.sources.inbox import FILE_IDENTITY, with_content
+from humpyard.sources.inbox import FILE_IDENTITY
 from humpyard.sources.workbook_sheets import workbook_blocks
 
 FORMATS = ("csv", "xlsx", "xlsb", "xls")
 BLOCK_ROWS = 2000
 
-_LOGGED_FAILURES = 100
-
 # For each header of a file, the business column that it names, or null.
 _COLUMN_BY_HEADER = ", ".join(f"'{f.header}', '{f.name}', '{f.name}', '{f.name}'" for f in FIELDS)
 NAMED_COLUMNS = f"transform(header, title -> try_element_at(map({_COLUMN_BY_HEADER}), title))"
@@ -36,13 +34,16 @@ def read_blocks(files: DataFrame, formats: Collection[str] = FORMATS) -> DataFra
         raise ValueError(f"formats must be some of {FORMATS}, not {formats!r}")
     decoded = []
     if "csv" in formats:
-        decoded.append(csv_blocks(csv_pieces(files.where("file_format = 'csv'")), BLOCK_ROWS))
+        decoded.append(csv_blocks(csv_pieces(_with_suffix(files, ["csv"])), BLOCK_ROWS))
     if suffixes := [suffix for suffix in formats if suffix != "csv"]:
-        workbooks = with_content(files.where(files.file_format.isin(suffixes)))
-        decoded.append(workbook_blocks(workbooks, BLOCK_ROWS))
+        decoded.append(workbook_blocks(_with_suffix(files, suffixes), BLOCK_ROWS))
     return union_all(decoded)
 
 
+def _with_suffix(files: DataFrame, suffixes: Collection[str]) -> DataFrame:
+    return files.where(" OR ".join(f"endswith(file_path, '.{suffix}')" for suffix in suffixes))
+
+
 def decode_files(
     files: DataFrame, target: str, formats: Collection[str] = FORMATS
 ) -> tuple[DataFrame, DataFrame]:
@@ -63,13 +64,10 @@ def decode_files(
 
 
 def warn_of_failures(outcomes: DataFrame) -> None:
-    """Log the files that have an ``error``. Beyond a screenful, only the stored outcomes do."""
+    """Log every file that has an ``error``, fetching one partition of them at a time."""
     failures = outcomes.where("error IS NOT NULL").select("file_path", "error")
-    first = failures.orderBy("file_path").take(_LOGGED_FAILURES + 1)
-    for file_path, error in first[:_LOGGED_FAILURES]:
+    for file_path, error in failures.hint("rebalance").toLocalIterator():
         log.warning("%s failed: %s", file_path, error)
-    if len(first) > _LOGGED_FAILURES:
-        log.warning("more files failed; the stored outcomes list them all")
 
 
 def read_deliveries(files: DataFrame, formats: Collection[str] = FORMATS) -> DataFrame:
@@ -79,7 +77,7 @@ def read_deliveries(files: DataFrame, formats: Collection[str] = FORMATS) -> Dat
     leftmost of repeated headers wins, unknown ones are dropped and absent columns are null.
 
     A file without data rows gives one row with a null ``row_no``. So does a failure, and then
-    ``error`` says why. Other pieces of a large file still give rows, which the caller must drop.
+    ``error`` says why. Other blocks of that file may still give rows, which the caller must drop.
     """
     positions = ", ".join(f"array_position(named, '{field.name}')" for field in FIELDS)
     error = "coalesce(error, if(array_max(positions) = 0, 'no known header', NULL)) AS error"

@@ -17,13 +17,17 @@ class FileSystem:
         """The absolute form of a path, with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
+    def normalize(self, path: str) -> str:
+        """An absolute path of any file system, spelt as ``qualify`` would spell it."""
+        return self._path(path).toString()
+
+    def uri(self, path: str) -> str:
+        """The absolute form of a path, escaped for other libraries."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
-
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 

@@ -2,7 +2,8 @@
 
 An inbox is either a plain folder or a *pack*, a Parquet table of ``PACK_SCHEMA`` that holds the
 content of a folder; packs keep millions of small files cheap to list and to scan. Both give
-``file_path``, ``file_size`` and ``modified_at``, and ``with_content`` adds the bytes.
+``file_path``, ``file_size`` and ``modified_at``. A pack's rows hold the ``file_bytes``, while those
+of a plain folder name the ``folder`` in which tasks open the file.
 
 Plain folders are read through Arrow's file systems, because Spark's own file sources silently
 skip empty files and names that start with an underscore or a dot, and such deliveries count.
@@ -12,26 +13,24 @@ import hashlib
 import re
 import sys
 from collections.abc import Callable, Iterator
-from contextlib import suppress
-from functools import cache, partial
-from io import BufferedReader
-from pathlib import Path
+from io import BufferedReader, BytesIO
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from humpyard.sources.filesystem import FileSystem
+
 PACK_SCHEMA = "file_path string, modified_at timestamp_ntz, file_bytes binary"
 FILE_IDENTITY = ("file_path", "modified_at", "file_size")
 
-# A file that is read whole becomes one value in Spark, which must stay well below 2 GiB.
-MAX_FILE_BYTES = 2**30
-NO_CONTENT = "cannot be opened, or is too large to be read whole"
-
-_Opener = Callable[[], pa.NativeFile]
 _DELIVERY_NAME = r"^[^/]*\.(xlsb|xlsx|xls|csv)\z"
+_PLACE_IN_PACK = ["pack", "pack_row"]
+_USUAL_LINE_BYTES = 2**16
 _LISTING_SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
@@ -49,7 +48,7 @@ def open_inbox(spark: SparkSession, location: str) -> DataFrame:
     """The deliveries in a folder, or in a pack if ``location`` ends in ``.parquet``."""
     if is_pack(location):
         return packed_deliveries(spark.read.schema(PACK_SCHEMA).parquet(location))
-    return _deliveries(_list_folder(spark, location))
+    return _deliveries(_list_folder(spark, FileSystem(spark, location).uri(location)))
 
 
 def is_pack(location: str) -> bool:
@@ -57,27 +56,60 @@ def is_pack(location: str) -> bool:
 
 
 def packed_deliveries(pack: DataFrame) -> DataFrame:
-    """The deliveries among the rows of a pack."""
-    return _deliveries(pack.selectExpr("*", "CAST(length(file_bytes) AS BIGINT) AS file_size"))
+    """The deliveries among the rows of a pack, each with its place there."""
+    size = "CAST(length(file_bytes) AS BIGINT) AS file_size"
+    place = ("_metadata.file_path AS pack", "_metadata.row_index AS pack_row")
+    return _deliveries(pack.selectExpr("*", size, *place))
 
 
-def with_content(files: DataFrame) -> DataFrame:
-    """Add ``file_bytes``, which is null if ``NO_CONTENT`` applies. Only these files are read."""
-    return files if "file_bytes" in files.columns else _read_each(files, _whole)
+def listing(files: DataFrame) -> DataFrame:
+    """What is known of files without reading any content. In a pack, ``file_size`` is not."""
+    if "pack" not in files.columns:
+        return files
+    return files.drop("file_bytes").withColumn("file_size", F.lit(None).cast("long"))
 
 
-def with_lines(ranges: DataFrame) -> DataFrame:
-    """Add as ``file_bytes`` the lines of a plain file that begin from ``start`` up to ``stop``."""
-    return _read_each(ranges, _lines)
+def choose(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """Make some rows of ``listing(files)`` readable again, with any columns that they have gained.
+
+    Only those of a pack's Parquet files that hold a chosen row are opened.
+    """
+    if "pack" not in files.columns:
+        return listed
+    (holders,) = listed.agg(F.collect_set("pack")).first()
+    contents = files.where(F.col("pack").isin(holders)).select(*_PLACE_IN_PACK, "file_bytes")
+    return contents.join(listed, _PLACE_IN_PACK)
 
 
 def fingerprints(files: DataFrame) -> DataFrame:
-    """Each file's name and size, and the SHA-256 of its content as ``message_id``."""
-    packed = "file_bytes" in files.columns
-    digest = "sha2(file_bytes, 256)" if packed else "lower(hex(file_bytes))"
-    return (files if packed else _read_each(files, _digest)).selectExpr(
-        "file_path", f"{digest} AS message_id", "file_size"
-    )
+    """The files' listing with sizes, and the SHA-256 of each readable one as ``message_id``."""
+    if "file_bytes" in files.columns:
+        sized = files.withColumn("file_size", F.length("file_bytes").cast("long"))
+        return sized.withColumn("message_id", F.sha2("file_bytes", 256)).drop("file_bytes")
+    digests = _read_each(files, lambda stream, _: hashlib.file_digest(stream, "sha256").digest())
+    return digests.withColumn("message_id", F.lower(F.hex("file_bytes"))).drop("file_bytes")
+
+
+def with_lines(ranges: DataFrame) -> DataFrame:
+    """Give as ``file_bytes`` the lines of a file that begin from byte ``start`` up to ``stop``.
+
+    They are null if the file cannot be read.
+    """
+    if "file_bytes" not in ranges.columns:
+        return _read_each(ranges, _lines)
+    aligned = ranges.withColumns({"first": _line_start("start"), "last": _line_start("stop")})
+    lines = F.expr("substring(file_bytes, first + 1, last - first)")
+    return aligned.withColumn("file_bytes", lines).drop("first", "last")
+
+
+def open_file(file: dict, systems: dict) -> BinaryIO:
+    """Within a task, open the file of a row. ``systems`` keeps connections from file to file."""
+    if "file_bytes" in file:
+        return BytesIO(file["file_bytes"])
+    if file["folder"] not in systems:
+        systems[file["folder"]] = _file_system(file["folder"])
+    system, folder = systems[file["folder"]]
+    return BufferedReader(system.open_input_file(f"{folder}/{file['file_path']}"))
 
 
 def _deliveries(files: DataFrame) -> DataFrame:
@@ -87,17 +119,16 @@ def _deliveries(files: DataFrame) -> DataFrame:
 
 
 def _list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    folder = folder if re.match(r"\w+:/", folder) else Path(folder).resolve().as_uri()
     system, path = _file_system(folder)
     entries = [entry for entry in system.get_file_info(fs.FileSelector(path)) if entry.is_file]
-    listing = {
+    columns = {
         "file_path": [entry.base_name for entry in entries],
         "modified_at": [entry.mtime_ns // 1000 for entry in entries],
         "file_size": [entry.size for entry in entries],
         "folder": [folder] * len(entries),
     }
     return spark.createDataFrame(
-        pa.table(listing, _LISTING_SCHEMA),
+        pa.table(columns, _LISTING_SCHEMA),
         "file_path string, modified_at timestamp_ntz, file_size bigint, folder string",
     )
 
@@ -106,15 +137,18 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", folder))
 
 
-def _read_each(files: DataFrame, read: Callable[[_Opener, dict], bytes | None]) -> DataFrame:
+def _read_each(files: DataFrame, read: Callable[[BinaryIO, dict], bytes]) -> DataFrame:
     """Add what ``read`` takes from each file of a plain folder. A task holds one file at a time."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_folder = cache(_file_system)
+        systems = {}
         for batch in batches:
             for index, file in enumerate(batch.to_pylist()):
-                system, folder = open_folder(file["folder"])
-                data = read(partial(system.open_input_file, f"{folder}/{file['file_path']}"), file)
+                try:
+                    with open_file(file, systems) as stream:
+                        data = read(stream, file)
+                except OSError:
+                    data = None
                 yield batch.slice(index, 1).append_column("file_bytes", pa.array([data], "binary"))
 
     schema = T.StructType([*files.schema, T.StructField("file_bytes", T.BinaryType())])
@@ -122,22 +156,19 @@ def _read_each(files: DataFrame, read: Callable[[_Opener, dict], bytes | None])
     return files.repartition(tasks).mapInArrow(fetch, schema)
 
 
-def _whole(open_file: _Opener, file: dict) -> bytes | None:
-    with suppress(OSError), open_file() as stream:
-        return stream.read() if file["file_size"] <= MAX_FILE_BYTES else None
-    return None
+def _lines(stream: BinaryIO, file: dict) -> bytes:
+    if file["start"]:
+        stream.seek(file["start"] - 1)
+        stream.readline()
+    wanted = file["stop"] - stream.tell()
+    return stream.read(wanted - 1) + stream.readline() if wanted > 0 else b""
 
 
-def _lines(open_file: _Opener, file: dict) -> bytes:
-    with BufferedReader(open_file()) as stream:
-        if file["start"]:
-            stream.seek(file["start"] - 1)
-            stream.readline()
-        wanted = file["stop"] - stream.tell()
-        return stream.read(wanted - 1) + stream.readline() if wanted > 0 else b""
-
-
-def _digest(open_file: _Opener, file: dict) -> bytes | None:
-    with suppress(OSError), open_file() as stream:
-        return hashlib.file_digest(stream, "sha256").digest()
-    return None
+def _line_start(offset: str) -> Column:
+    """Where the first line from an offset on begins. Only a very long line needs the far search."""
+    searches = (
+        rf"nullif(instr(decode(substring(file_bytes, {offset}, {reach}), 'ISO-8859-1'), '\n'), 0)"
+        for reach in (_USUAL_LINE_BYTES, "file_size")
+    )
+    found = f"coalesce({offset} - 1 + coalesce({', '.join(searches)}), file_size)"
+    return F.expr(f"CAST(if({offset} = 0, 0, {found}) AS INT)")

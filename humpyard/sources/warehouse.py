@@ -7,8 +7,8 @@ publishing adds one small JSON file, the next *edition*, that names the folders
     <location>/editions/0000000007.json
     <location>/data/<draft>/fact_shipments-<write>/period=2024-03-01/part-*.parquet
 
-Readers see all of a job's changes or none. Folders that a job does not change are named again,
-not copied, and no published folder is ever modified or removed.
+Readers see all of a job's changes or none. Files that a job does not change are named again, not
+copied, and no published file is ever modified or removed.
 """
 
 import json
@@ -16,6 +16,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,10 +25,10 @@ from pyspark.sql.types import StructType
 
 from humpyard.functions.calendar import period_start
 from humpyard.model import CORE_TABLES, DIMENSIONS, Dimension, Table
+from humpyard.sources.catalog import point_views
 from humpyard.sources.filesystem import FileSystem
 
 UNDATED = "undated"
-ALL_TIME = "all"
 
 
 class ConcurrentChange(RuntimeError):
@@ -37,7 +38,8 @@ class ConcurrentChange(RuntimeError):
 class Folder(NamedTuple):
     """Some rows of a table: those of one period, or of any period if ``period`` is None.
 
-    The ``path`` is relative to the warehouse, so that it can be moved, unless it is ``linked``.
+    The ``path`` is relative to the warehouse, so that it can be moved, unless it is ``linked``. It
+    names a single file if other files of its folder have been replaced.
     """
 
     path: str
@@ -57,14 +59,18 @@ class Edition:
         self.location = location
         self.number = number
         self.record = record
-        self.grain: str | None = record["grain"]
+        self.grain: str = record["grain"]
         self.marks: dict[str, Any] = record["marks"]
 
+    @classmethod
+    def empty(cls, spark: SparkSession, location: str, grain: str = "month") -> "Edition":
+        return cls(spark, location, 0, {"grain": grain, "tables": {}, "marks": {}})
+
     def tables(self) -> list[Table]:
         """Every table that was created or written, with the schema that it was declared with."""
         return [
-            Table(entry["layer"], name, StructType.fromJson(entry["schema"]))
-            for name, entry in self.record["tables"].items()
+            Table(own["layer"], name, StructType.fromJson(own["schema"]), (), *own.get("split", ()))
+            for name, own in self.record["tables"].items()
         ]
 
     def folders(self, table: Table, since: int = 0) -> list[Folder]:
@@ -80,28 +86,30 @@ class Edition:
         self, table: Table, periods: Collection[str] | None = None, since: int = 0
     ) -> DataFrame:
         """A table's rows; optionally only the folders that hold ``periods`` or are recent."""
-        paths = [
-            folder.path if folder.linked else f"{self.location}/{folder.path}"
-            for folder in self.folders(table, since)
-            if folder.may_hold(periods)
-        ]
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        return self.scan(table, [f for f in self.folders(table, since) if f.may_hold(periods)])
+
+    def scan(self, table: Table, folders: Collection[Folder]) -> DataFrame:
+        rows = self.spark.read.schema(table.schema).parquet(*map(self.path, folders))
+        return rows if folders else rows.where("false")
+
+    def read_files(self, table: Table, files: Collection[str]) -> DataFrame:
+        """The rows of some of a table's files, which are named as by ``_metadata.file_path``."""
+        return self.spark.read.schema(table.schema).parquet(*map(unquote, files))
+
+    def path(self, folder: Folder) -> str:
+        return folder.path if folder.linked else f"{self.location}/{folder.path}"
 
     def dimensions(self) -> dict[Dimension, DataFrame]:
         return {dimension: self.read(dimension.table) for dimension in DIMENSIONS}
 
-    def period(self, day: str = "shipment_date") -> Column:
-        """The name of a shipment's period. The date is part of the key, so rows never move."""
-        if self.grain is None:
-            return F.lit(ALL_TIME)
-        return F.coalesce(period_start(day, self.grain).cast("string"), F.lit(UNDATED))
+    def period(self, table: Table) -> Column:
+        """The name of the period in which a table stores a row. No merge moves a row to another."""
+        start = period_start(table.split_by, table.grain or self.grain)
+        return F.coalesce(start.cast("string"), F.lit(UNDATED))
 
-    def periods_of(self, shipments: DataFrame) -> list[str]:
-        """The periods in which ``shipments`` has rows."""
-        if self.grain is None:
-            return [] if shipments.isEmpty() else [ALL_TIME]
-        return shipments.agg(F.collect_set(self.period())).first()[0]
+    def periods_of(self, table: Table, rows: DataFrame) -> list[str]:
+        """The periods in which a table would store ``rows``."""
+        return rows.agg(F.collect_set(self.period(table))).first()[0]
 
 
 class Draft(Edition):
@@ -113,31 +121,36 @@ class Draft(Edition):
 
     def declare(self, table: Table) -> None:
         """Create a table, typed and empty, unless it exists."""
-        self.record["tables"].setdefault(
-            table.name,
-            {"layer": table.layer, "schema": table.schema.jsonValue(), "folders": [], "notes": {}},
-        )
+        empty = {"split": [table.split_by, table.grain], "folders": [], "notes": {}}
+        entry = {"layer": table.layer, "schema": table.schema.jsonValue()} | empty
+        self.record["tables"].setdefault(table.name, entry)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows by column name. Columns that they lack become null; others are dropped."""
         self._point(table, self.folders(table) + self._write(table, rows))
 
-    def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        periods: Collection[str] | None = None,
-        carried: DataFrame | None = None,
-    ) -> None:
-        """Put ``rows`` in the place of what ``read(table, periods)`` returns.
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of a table."""
+        self._point(table, self._write(table, rows))
 
-        ``carried`` are stored rows that stay. If they lie by period already, they are not shuffled.
+    def revise(self, table: Table, files: Collection[str], rows: DataFrame, age: int = 0) -> None:
+        """Put ``rows`` in the place of ``read_files(table, files)``.
+
+        With an ``age`` they count as written by that edition, and so are not taken for new.
         """
-        folders = self.folders(table)
-        if carried is not None and any(folder.period is None for folder in folders):
-            rows, carried = rows.to(table.schema).unionByName(carried), None
-        others = [folder for folder in folders if not folder.may_hold(periods)]
-        self._point(table, others + self._write(table, rows, carried))
+        system = FileSystem(self.spark, self.location)
+        retired = {system.normalize(unquote(file)) for file in files}
+        opened, kept = {file.rpartition("/")[0] for file in retired}, []
+        for folder in self.folders(table):
+            if (path := self.path(folder)) in opened:
+                names = FileSystem(self.spark, path).names(f"{path}/[^_.]*")
+                kept += [folder._replace(path=f"{folder.path}/{name}") for name in names]
+            else:
+                kept.append(folder)
+        if strangers := retired.difference(map(self.path, kept)):
+            raise ValueError(f"{min(strangers)} is not directly in a folder of {table.name}")
+        written = [new._replace(edition=age or self.number) for new in self._write(table, rows)]
+        self._point(table, [each for each in kept if self.path(each) not in retired] + written)
 
     def link(self, table: Table, path: str) -> None:
         """Make a table a copy-on-write copy of the Parquet data at ``path``, which is only read."""
@@ -148,18 +161,14 @@ class Draft(Edition):
         self.declare(table)
         self.record["tables"][table.name].update(folders=list(map(list, folders)), notes={})
 
-    def _write(
-        self, table: Table, rows: DataFrame, carried: DataFrame | None = None
-    ) -> list[Folder]:
+    def _write(self, table: Table, rows: DataFrame) -> list[Folder]:
         path = f"{self.folder}/{table.name}-{uuid4().hex[:8]}"
         target, rows = f"{self.location}/{path}", rows.to(table.schema)
-        if not (table.partitioned and self.grain):
+        if not table.split_by:
             rows.write.parquet(target)
             return [Folder(path, self.number)]
         # Rebalancing gives small periods one file each and splits large ones over many tasks.
-        rows = rows.withColumn("period", self.period()).hint("rebalance", "period")
-        if carried is not None:
-            rows = rows.unionByName(carried.withColumn("period", self.period()))
+        rows = rows.withColumn("period", self.period(table)).hint("rebalance", "period")
         rows.write.partitionBy("period").parquet(target)
         return [
             Folder(f"{path}/{name}", self.number, name.removeprefix("period="))
@@ -170,11 +179,10 @@ class Draft(Edition):
 class Warehouse:
     """The warehouse at a location. Opening a new location creates its empty, typed tables.
 
-    ``grain`` is the calendar period by which a new warehouse splits its fact and mart. None keeps
-    them whole, which suits a warehouse so small that rewriting it costs less than splitting it.
+    ``grain`` is the calendar period by which a new warehouse splits its fact and mart.
     """
 
-    def __init__(self, spark: SparkSession, location: str, grain: str | None = "month"):
+    def __init__(self, spark: SparkSession, location: str, grain: str = "month"):
         self.spark = spark
         self._files = FileSystem(spark, location)
         self.location = self._files.qualify(location)
@@ -196,8 +204,7 @@ class Warehouse:
         """The latest published edition."""
         name = self._files.last_name(f"{self._editions}/*.json")
         if name is None:
-            nothing = {"grain": self._grain, "tables": {}, "marks": {}}
-            return Edition(self.spark, self.location, 0, nothing)
+            return Edition.empty(self.spark, self.location, self._grain)
         return self.edition(int(name.removesuffix(".json")))
 
     def edition(self, number: int) -> Edition:
@@ -219,14 +226,18 @@ class Warehouse:
         except Exception:
             self._files.remove(f"{self.location}/{draft.folder}")
             raise
-        if draft.record != base.record:
+        if draft.record == base.record:
+            self._files.remove(f"{self.location}/{draft.folder}")
+        else:
             self._publish(draft)
+            point_views(draft, base)
 
     def unused_folders(self, keep: int) -> list[str]:
         """The data folders that none of the last ``keep`` editions and no running job needs."""
         newest = self.current().number
         kept = [self.edition(number) for number in range(newest, 0, -1)[: max(keep, 1)]]
         used = {folder.path for each in kept for t in each.tables() for folder in each.folders(t)}
+        used |= {path.rpartition("/")[0] for path in used if path.endswith(".parquet")}
         writes = [
             path
             for path in self._files.paths(f"{self.location}/data/*/*-*")

@@ -9,12 +9,11 @@ import posixpath
 import re
 import struct
 import sys
-import zlib
 from collections.abc import Iterator
 from functools import cache, partial
-from io import BytesIO
+from io import BufferedReader
 from xml.etree import ElementTree
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from humpyard.sources.inbox import FILE_IDENTITY, NO_CONTENT
+from humpyard.sources.inbox import FILE_IDENTITY, open_file
 
 Cell = tuple[int, int, str | None]
 
@@ -37,32 +36,22 @@ _BLOCK_SCHEMA = pa.schema(
         "rows": pa.list_(pa.list_(pa.string())),
     }
 )
-_DAMAGE = (
-    BadZipFile,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-    struct.error,
-    zlib.error,
-)
 _SHEET_ROWS, _SHEET_COLUMNS = 1_048_576, 16_384
 
 # Record types of the binary format, from the public [MS-XLSB] specification.
 _ROW, _PACKED_NUMBER, _SHARED_TEXT, _SHARED_ITEM, _RICH_TEXT = 0, 2, 7, 19, 62
 _BOOLEANS, _NUMBERS, _TEXTS = (4, 10), (5, 9), (6, 8)
 _END_OF_CELLS, _SHEET = 146, 156
+_LARGEST_RECORD = 2**28 - 1
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def workbook_blocks(files: DataFrame, block_rows: int) -> DataFrame:
-    """Decode the workbooks in parallel. Moving their compressed bytes first evens out the tasks."""
+    """Decode the workbooks in parallel. A task holds a file's shared texts and one block."""
     return (
-        files.selectExpr(*FILE_IDENTITY, "file_bytes")
+        files.select(*FILE_IDENTITY, "folder" if "folder" in files.columns else "file_bytes")
         .repartition("file_path")
         .mapInArrow(
             partial(_decode, block_rows=block_rows),
@@ -72,23 +61,26 @@ def workbook_blocks(files: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _decode(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+    systems = {}
     for batch in batches:
         for index in range(batch.num_rows):
             (file,) = batch.slice(index, 1).to_pylist()
             try:
-                cells = _cells(file["file_path"], file.pop("file_bytes"))
-                decoded = [_batch(file | block) for block in _blocks(cells, block_rows)]
-            except _DAMAGE as damage:
-                decoded = [_batch(file | {"first_row": 1, "error": f"bad workbook: {damage}"})]
-            yield from decoded
+                for block in _blocks(_cells(file, systems), block_rows):
+                    yield _batch(file | block)
+            except MemoryError:
+                raise
+            except Exception as damage:
+                # Damaged archives raise errors of many libraries, and none may stop other files.
+                yield _batch(file | {"first_row": 1, "error": f"bad workbook: {damage!r}"})
 
 
-def _cells(name: str, content: bytes | None) -> Iterator[Cell]:
-    if name.endswith(".xls"):
+def _cells(file: dict, systems: dict) -> Iterator[Cell]:
+    if file["file_path"].endswith(".xls"):
         raise ValueError("the legacy .xls format is not supported")
-    if content is None:
-        raise OSError(NO_CONTENT)
-    return (_xlsb_cells if name.endswith(".xlsb") else _xlsx_cells)(ZipFile(BytesIO(content)))
+    read = _xlsb_cells if file["file_path"].endswith(".xlsb") else _xlsx_cells
+    with open_file(file, systems) as stream:
+        yield from read(ZipFile(stream))
 
 
 def _batch(block: dict) -> pa.RecordBatch:
@@ -180,10 +172,11 @@ def _runs(item: ElementTree.Element) -> str:
 
 
 def _unescape(text: str) -> str:
-    """Restore the control characters that XML cannot hold and workbooks write as _x000D_."""
-    if "_x00" not in text:
+    """Restore the UTF-16 units that workbooks write as _x000D_."""
+    if "_x" not in text:
         return text
-    return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
+    units = re.sub(r"_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 def _xlsb_cells(archive: ZipFile) -> Iterator[Cell]:
@@ -213,19 +206,14 @@ def _xlsb_cells(archive: ZipFile) -> Iterator[Cell]:
 
 
 def _records(archive: ZipFile, member: str) -> Iterator[tuple[int, bytes]]:
-    data, position = archive.read(member), 0
-    while position < len(data):
-        kind, position = _varint(data, position)
-        size, position = _varint(data, position)
-        yield kind, data[position : position + size]
-        position += size
-
-
-def _varint(data: bytes, position: int) -> tuple[int, int]:
-    if data[position] < 0x80:
-        return data[position], position + 1
-    higher, end = _varint(data, position + 1)
-    return higher << 7 | data[position] & 0x7F, end
+    with BufferedReader(archive.open(member)) as stream:
+        while first := stream.read(1):
+            kind = _varint(first[0], stream)
+            yield kind, stream.read(_varint(stream.read(1)[0], stream) & _LARGEST_RECORD)
+
+
+def _varint(byte: int, stream: BufferedReader) -> int:
+    return byte if byte < 0x80 else _varint(stream.read(1)[0], stream) << 7 | byte & 0x7F
 
 
 def _text(body: bytes, position: int) -> str:

@@ -1,4 +1,4 @@
-"""Streams of what arrives in a folder: staged reports, packs of files, or plain files."""
+"""Streams of what arrives in a folder: staged reports or packs of files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -8,8 +8,6 @@ from humpyard.sources.inbox import PACK_SCHEMA, packed_deliveries
 
 BATCH_BYTES = 64 * 2**30
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def arriving_reports(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Staged reports, from Parquet files that are added anywhere below ``folder``."""
@@ -21,10 +19,9 @@ def arriving_packs(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BY
     return packed_deliveries(_reader(spark, batch_bytes).schema(PACK_SCHEMA).parquet(folder))
 
 
-def arriving_names(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The ``path`` of each plain file that is added below ``folder``; its content is not read."""
-    reader = _reader(spark, batch_bytes).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return reader.load(folder).select("path")
+def clock_ticks(spark: SparkSession) -> DataFrame:
+    """A stream that has something new at every trigger, for jobs that look for their own input."""
+    return spark.readStream.format("rate").option("numPartitions", 1).load()
 
 
 def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:

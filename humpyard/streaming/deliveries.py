@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from humpyard.functions.calendar import utc_now
 from humpyard.model import FILE_OUTCOMES, STAGING_LIMITS, WAREHOUSE_LIMITS
-from humpyard.plans.ingest import stage_files
+from humpyard.plans.ingest import stage_unknown_files
 from humpyard.plans.load import load_new_staging
-from humpyard.sources.inbox import FILE_IDENTITY, is_pack, open_inbox
+from humpyard.sources.inbox import is_pack, open_inbox
 from humpyard.sources.warehouse import Warehouse
-from humpyard.streaming.arrivals import arriving_names, arriving_packs
+from humpyard.streaming.arrivals import arriving_packs, clock_ticks
 from humpyard.streaming.runner import on_each_batch
 
 
@@ -42,8 +42,7 @@ def stage_batch(
         tried = draft.read(FILE_OUTCOMES)
         (last_time,) = tried.select(F.max("load_dttm")).first()
         run_time = max(utc_now(), last_time or datetime.min)
-        untried = files.join(tried, list(FILE_IDENTITY), "left_anti")
-        stage_files(draft, untried, inbox, run_time, limits)
+        stage_unknown_files(draft, files, tried, inbox, run_time, limits)
 
 
 def load_batch(files: DataFrame, inbox: str, warehouse: Warehouse) -> None:
@@ -62,14 +61,14 @@ def _watch(
     spark = warehouse.spark
 
     def unpack(files: DataFrame) -> None:
-        job(files.dropDuplicates(list(FILE_IDENTITY)), inbox, warehouse)
+        job(files, inbox, warehouse)
 
     def sweep(_: DataFrame | None = None) -> None:
         job(open_inbox(spark, inbox), inbox, warehouse)
 
     if is_pack(inbox):
         return on_each_batch(arriving_packs(spark, inbox), unpack, progress, every)
-    # Spark's file source never reports some deliveries (see ``sources.inbox``). So an arrival is
-    # only the signal to look at the folder, and the start of the stream is one too.
+    # Spark's file source never reports some deliveries (see ``sources.inbox``). So the folder is
+    # looked at when the stream starts, and then by the clock.
     sweep()
-    return on_each_batch(arriving_names(spark, inbox), sweep, progress, every)
+    return on_each_batch(clock_ticks(spark), sweep, progress, every)

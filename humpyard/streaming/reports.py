@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from humpyard.functions.calendar import shipment_month
-from humpyard.functions.keys import sorts_before
-from humpyard.functions.measures import measures
+from humpyard.functions.keys import same_values, sorts_before
+from humpyard.functions.measures import summed_measures
 from humpyard.model import (
     BIGINT,
     DATE,
@@ -30,10 +30,12 @@ from humpyard.model import (
     schema_of,
     without,
 )
+from humpyard.operators.combine import attach
 from humpyard.operators.dedup import unseen_rows
-from humpyard.operators.merge import NEWER_WINS_KEEPING_SENDER, MergeRule
+from humpyard.operators.merge import NEWER_WINS, NEWER_WINS_KEEPING_SENDER, MergeRule
 from humpyard.operators.star import REPORT_TIES, best_reports, newest_members
-from humpyard.plans.upsert import upsert
+from humpyard.plans.upsert import files_of, upsert, with_file
+from humpyard.scratch import Scratch
 from humpyard.sources.warehouse import Warehouse
 
 CURRENT_SHIPMENTS = Table(
@@ -41,7 +43,7 @@ CURRENT_SHIPMENTS = Table(
     "current_shipments",
     schema_of(*SHIPMENT_KEY, "load_dttm", "wagon_km", arrived=T.BooleanType()),
     SHIPMENT_KEY,
-    partitioned=True,
+    split_by="shipment_date",
 )
 MONTHLY_TRAFFIC = Table(
     "mart",
@@ -53,6 +55,7 @@ MONTHLY_TRAFFIC = Table(
         volume=TOTAL_TONNES,
         tariff=BIGINT,
         wagon_km=BIGINT,
+        with_distance=BIGINT,
     ),
 )
 
@@ -60,24 +63,17 @@ MONTHLY_TRAFFIC = Table(
 def append_first_seen(batch: DataFrame, warehouse: Warehouse) -> None:
     """Add the batch's rows to ``DISTINCT_REPORTS`` unless they are there, from however long ago.
 
-    A repeat has the same load time, so only the batch's range of load times is read back.
+    A repeat has the same load time, so only the batch's own days of loading are read back.
     """
-    first, last = batch.agg(F.min("load_dttm"), F.max("load_dttm")).first()
-    if first is None:
-        return
     with warehouse.draft() as draft:
-        in_range = f"load_dttm BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
-        kept = draft.read(DISTINCT_REPORTS).where(in_range)
-        draft.append(DISTINCT_REPORTS, unseen_rows(batch, kept))
+        if days := draft.periods_of(DISTINCT_REPORTS, batch):
+            draft.append(DISTINCT_REPORTS, unseen_rows(batch, draft.read(DISTINCT_REPORTS, days)))
 
 
 def update_dimension(batch: DataFrame, warehouse: Warehouse, dimension: Dimension) -> None:
     """Merge a batch into a dimension. A tie replaces only a row that the stream itself wrote."""
-    wins_tie = sorts_before("new", "old", [*dimension.attributes, "source_file_name"])
-    rule = MergeRule(
-        replaces=_newer_or(f"old.streamed AND {wins_tie}"),
-        replaces_any="old.stored_load <= new.load_dttm",
-    )
+    ties = (*dimension.attributes, "source_file_name")
+    rule = _stream_rule(NEWER_WINS, _newer_or(sorts_before("new", "old", ties)), *ties)
     source = newest_members(batch, dimension).selectExpr("*", "true AS streamed")
     with warehouse.draft() as draft:
         upsert(draft, _with_tie_state(dimension.table), source, rule)
@@ -90,46 +86,88 @@ def update_fact(batch: DataFrame, warehouse: Warehouse) -> None:
         {_newer_or(sorts_before("new", "old", REPORT_TIES))},
         isnull(old.sender_id)
     )"""
-    rule = MergeRule(
-        replaces=f"if(old.streamed, {outranks}, {NEWER_WINS_KEEPING_SENDER.replaces})",
-        replaces_any="old.stored_load <= new.load_dttm OR old.unresolved",
-        summary=("bool_or(sender_id IS NULL) AS unresolved",),
-    )
+    rule = _stream_rule(NEWER_WINS_KEEPING_SENDER, outranks, "sender_id", *REPORT_TIES)
     table = _with_tie_state(FACT, *without(REPORT_TIES, *FACT.columns))
     with warehouse.draft() as draft:
         source = best_reports(batch, draft.dimensions()).selectExpr("*", "true AS streamed")
-        upsert(draft, table, source, rule, draft.periods_of(batch))
+        upsert(draft, table, source, rule, draft.periods_of(FACT, batch))
 
 
 def update_monthly_traffic(batch: DataFrame, warehouse: Warehouse) -> None:
-    """Revise ``MONTHLY_TRAFFIC`` for the periods that the batch reports on.
+    """Add to ``MONTHLY_TRAFFIC`` the difference that the batch makes.
 
     ``CURRENT_SHIPMENTS`` remembers each shipment's latest state, so it counts once however often
     it is reported. Both tables are published together.
     """
-    with warehouse.draft() as draft:
-        periods = draft.periods_of(batch)
-        if not periods:
+    with warehouse.draft() as draft, Scratch(draft.spark) as scratch:
+        stored = draft.read(CURRENT_SHIPMENTS, draft.periods_of(CURRENT_SHIPMENTS, batch))
+        changes = scratch.keep(_changed_shipments(batch, with_file(stored)))
+        if changes.isEmpty():
             return
-        reported = batch.selectExpr("*", "arrival_date IS NOT NULL AS arrived")
-        shipments = (
-            reported.to(CURRENT_SHIPMENTS.schema)
-            .union(draft.read(CURRENT_SHIPMENTS, periods))
-            .groupBy(*SHIPMENT_KEY)
-            .agg(
-                F.max("load_dttm").alias("load_dttm"),
-                F.expr("max(struct(load_dttm, wagon_km)).wagon_km AS wagon_km"),
-                F.expr("max(struct(load_dttm, arrived)).arrived AS arrived"),
-            )
+        rows = changes.to(CURRENT_SHIPMENTS.schema)
+        if files := files_of(changes):
+            same = F.expr(same_values("old", "new", SHIPMENT_KEY))
+            touched = draft.read_files(CURRENT_SHIPMENTS, files).alias("old")
+            rows = rows.union(touched.join(rows.alias("new"), same, "left_anti"))
+        draft.revise(CURRENT_SHIPMENTS, files, rows)
+        months = (
+            _differences(changes)
+            .unionByName(draft.read(MONTHLY_TRAFFIC))
+            .groupBy("shipment_month")
+            .agg(*summed_measures(), *(F.sum(n).alias(n) for n in ("arrived", "with_distance")))
+            .withColumn("wagon_km", F.expr("if(with_distance > 0, wagon_km, NULL)"))
         )
-        draft.replace(CURRENT_SHIPMENTS, shipments, periods)
-        revised = (
-            draft.read(CURRENT_SHIPMENTS, periods)
-            .groupBy(shipment_month())
-            .agg(*measures(), F.count_if("arrived").alias("arrived"))
+        draft.replace(MONTHLY_TRAFFIC, months)
+
+
+def _changed_shipments(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each shipment whose state the batch changes, what that ``was``, and the ``file`` with it."""
+    reported = batch.groupBy(*SHIPMENT_KEY).agg(
+        F.expr("max(struct(load_dttm, wagon_km)) AS distance"),
+        F.expr("max(struct(load_dttm, arrival_date IS NOT NULL AS arrived)) AS arrival"),
+    )
+    state = "struct(load_dttm, wagon_km, arrived)"
+    stored = stored.selectExpr("*", f"{state} AS was")
+    return (
+        attach(reported, stored, SHIPMENT_KEY, "was", "file")
+        .selectExpr(
+            "* EXCEPT (distance, arrival)",
+            "greatest(distance.load_dttm, was.load_dttm) AS load_dttm",
+            "greatest(distance, struct(was.load_dttm, was.wagon_km)).wagon_km AS wagon_km",
+            "greatest(arrival, struct(was.load_dttm, was.arrived)).arrived AS arrived",
         )
-        others = draft.read(MONTHLY_TRAFFIC).where(~draft.period("shipment_month").isin(periods))
-        draft.replace(MONTHLY_TRAFFIC, others.unionByName(revised).hint("rebalance"))
+        .where(f"NOT was <=> {state}")
+    )
+
+
+def _differences(changes: DataFrame) -> DataFrame:
+    return changes.withColumn("shipment_month", shipment_month()).selectExpr(
+        "shipment_month",
+        "bigint(was IS NULL) AS shipments",
+        "int(arrived) - coalesce(int(was.arrived), 0) AS arrived",
+        "if(was IS NULL, volume, NULL) AS volume",
+        "if(was IS NULL, tariff, NULL) AS tariff",
+        "coalesce(wagon_km, 0) - coalesce(was.wagon_km, 0) AS wagon_km",
+        "int(wagon_km IS NOT NULL) - int(was.wagon_km IS NOT NULL) AS with_distance",
+    )
+
+
+def _stream_rule(batch_rule: MergeRule, outranks: str, *compared: str) -> MergeRule:
+    """Judge the rows that the stream wrote by ``outranks``, and all others by ``batch_rule``.
+
+    The stream gives the copies of a key the same report, so there are few versions to remember.
+    """
+    versions = f"collect_set(struct(load_dttm, {', '.join(compared)})) FILTER (WHERE streamed)"
+    return MergeRule(
+        replaces=f"if(old.streamed, {outranks}, {batch_rule.replaces})",
+        replaces_any=f"exists(old.versions, old -> {outranks})"
+        f" OR (old.from_batch AND {batch_rule.replaces_any})",
+        summary=(
+            *batch_rule.summary,
+            f"{versions} AS versions",
+            "bool_or(streamed IS NULL) AS from_batch",
+        ),
+    )
 
 
 def _newer_or(wins_tie: str) -> str:

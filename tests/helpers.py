@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from humpyard.model import STAGING
+from humpyard.model import STAGING, WAREHOUSE_TABLES
+from humpyard.queries.warehouse_sql import LOADED_TABLES
 
 
 def at(day):
@@ -72,6 +73,15 @@ def query(duck, sql):
     return pa.table(duck.sql(sql).arrow())
 
 
+def load_by_sql(duck, staged):
+    """Load the rows of a statement into DuckDB's six warehouse tables, which take the result."""
+    duck.register("staged_shipments", query(duck, staged))
+    for table in WAREHOUSE_TABLES:
+        new_id = f"coalesce(stored_id, id + (SELECT coalesce(max(id), 0) FROM {table.name})) AS id"
+        rows = query(duck, f"{LOADED_TABLES} SELECT * REPLACE ({new_id}) FROM loaded_{table.name}")
+        duck.register(table.name, rows.select(table.columns))
+
+
 def assert_same_rows(actual, expected):
     """The same columns in the same order and types, and the same rows in any order."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -9,6 +9,8 @@ from humpyard.queries import (
     insights_sql,
     quality,
     quality_sql,
+    routine,
+    routine_sql,
     staging,
     staging_sql,
     streams,
@@ -62,6 +64,10 @@ EXACT = {
     dashboards.drill_down_geography: dashboards_sql.DRILL_DOWN_GEOGRAPHY,
     dashboards.country_flow_matrix: dashboards_sql.COUNTRY_FLOW_MATRIX,
     dashboards.filter_shipments: dashboards_sql.FILTER_SHIPMENTS,
+    dashboards.dashboards_under_selection: dashboards_sql.DASHBOARDS_UNDER_SELECTION,
+    dashboards.drill_down_dashboards: dashboards_sql.DRILL_DOWN_DASHBOARDS,
+    routine.dashboards_follow_loads: routine_sql.DASHBOARDS_FOLLOW_LOADS,
+    routine.withdraw_deliveries: routine_sql.WITHDRAW_DELIVERIES,
     dashboards.dashboard_filter_cube: dashboards_sql.DASHBOARD_FILTER_CUBE,
     insights.route_transit_performance: insights_sql.ROUTE_TRANSIT_PERFORMANCE,
     insights.operator_market_share: insights_sql.OPERATOR_MARKET_SHARE,

@@ -19,6 +19,12 @@ def test_files_reach_the_dashboards(spark, warehouse, tmp_path):
     assert main(["check", warehouse.location]) == 0
     assert values(spark.table("cli_mart.traffic_dashboard"), "label", "tariff") == [("2024-03", 3)]
 
+    deliver(tmp_path / "inbox", {"b.csv": csv_file(report(tariff=3))})
+    assert main(["run", warehouse.location, inbox]) == 0
+    assert values(spark.table("cli_mart.shipment_mart"), "tariff") == [1, 2, 3]
+    assert main(["withdraw", warehouse.location, "a.csv"]) == 0
+    assert values(spark.table("cli_mart.shipment_mart"), "id", "tariff") == [(3, 3)]
+
 
 def test_a_watched_inbox_can_be_repaired_copied_and_exported(spark, warehouse, tmp_path):
     inbox = deliver(tmp_path / "inbox", {"a.csv": csv_file(report())})
@@ -29,7 +35,8 @@ def test_a_watched_inbox_can_be_repaired_copied_and_exported(spark, warehouse, t
     assert main(["setup", restored, "--snapshot", saved, "--grain", "year"]) == 0
     assert_same_rows(Warehouse(spark, restored).read(MART), warehouse.read(MART))
     with embedded_database(spark) as database:
-        assert main(["export", warehouse.location, database.url, "staged"]) == 0
+        for _ in range(2):
+            assert main(["export", warehouse.location, database.url, "staged"]) == 0
         assert_same_rows(database.read("staged", STAGING.schema, "tariff"), warehouse.read(STAGING))
 
 

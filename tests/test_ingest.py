@@ -1,24 +1,34 @@
 """From the inbox to staging and on to the mart. All files, also the faulty ones, are made up."""
 
 import hashlib
+import os
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from humpyard.model import FIELDS, FILE_OUTCOMES, LOAD_LOG, MART, PROCESSED_FILES, STAGING
+from humpyard.model import (
+    EXCLUDED_DELIVERIES,
+    FIELDS,
+    FILE_OUTCOMES,
+    LOAD_LOG,
+    MART,
+    PROCESSED_FILES,
+    STAGING,
+)
 from humpyard.plans import ingest
 from humpyard.plans.load import load_new_staging
 from humpyard.quality.integrity import LoadRefused
-from humpyard.queries import deliveries, deliveries_sql, streams, warehouse_sql
+from humpyard.queries import deliveries, deliveries_sql, routine, streams, warehouse_sql
 from humpyard.sources.deliveries import decode_files
 from humpyard.sources.inbox import open_inbox
 from tests import brute_force
 from tests.files import csv_file, deliver, xlsb_file
-from tests.helpers import assert_same_rows, at, query, report, store, values
+from tests.helpers import assert_same_rows, at, load_by_sql, query, report, store, values
 
 MICROSECOND = timedelta(microseconds=1)
 
@@ -69,6 +79,24 @@ def test_the_datasets_inbox_reaches_the_mart(spark, data_dir, duck, expected):
     assert_same_rows(mart, query(duck, warehouse_sql.LOAD_WAREHOUSE_INITIAL))
 
 
+def test_two_runs_over_the_growing_inbox_equal_two_sql_loads(spark, data_dir, duck, expected):
+    duck.register("accepted", expected[0])
+    early, marts = f"modified_at < '{routine.EARLIER_RUN_TIME}'", ["given", "halfway"]
+    runs = ((routine.EARLIER_RUN_TIME, early, early), (deliveries.RUN_TIME, "true", f"NOT {early}"))
+    for name, (time, seen, new) in zip(marts, runs):
+        duck.register(name, query(duck, "FROM shipment_mart"))
+        files = f"""SELECT file_path, modified_at, row_number() OVER (ORDER BY file_path) AS place
+            FROM ({deliveries_sql.DISCOVER_FILES}) NATURAL JOIN inbox_files WHERE {seen}"""
+        staged = f"""SELECT a.* REPLACE (TIMESTAMP '{time}' + to_microseconds(place) AS load_dttm)
+            FROM accepted a JOIN ({files}) ON file_path = source_file_name WHERE {new}"""
+        load_by_sql(duck, staged)
+    written = """SELECT if(m.load_dttm = halfway.load_dttm, 1, 2) AS run_no, given.id AS stored_id,
+        m.* EXCLUDE (id) FROM shipment_mart m LEFT JOIN given ON given.id = m.id
+        LEFT JOIN halfway ON halfway.id = m.id WHERE m.load_dttm IS DISTINCT FROM given.load_dttm"""
+    found = routine.run_new_files_into_standing_warehouse(spark, data_dir)
+    assert_same_rows(found.drop("id"), query(duck, written))
+
+
 def test_only_unknown_content_of_the_dataset_is_staged(spark, data_dir, duck, expected):
     contents = dict(duck.sql("SELECT file_path, file_bytes FROM inbox_files").fetchall())
     known = dict(duck.sql("SELECT message_id, 'seen' FROM processed_files").fetchall())
@@ -135,6 +163,33 @@ def test_accepted_files_are_consumed_and_failed_ones_tried_again(warehouse, tmp_
     assert values(warehouse.read(LOAD_LOG), "log_id") == [1, 2, 3, 4, 5]
 
 
+def test_a_touched_file_is_not_staged_again_and_keeps_its_ordinal(warehouse, tmp_path):
+    inbox = deliver(tmp_path / "inbox", {"a.csv": csv_file(report())})
+    ingest.ingest_folder(inbox, warehouse, at(1))
+    os.utime(f"{inbox}/a.csv", (0, 0))
+    deliver(Path(inbox), {"b.csv": csv_file(report())})
+    assert values(ingest.ingest_folder(inbox, warehouse, at(2)), "file_path") == ["b.csv"]
+    before = warehouse.current().number
+    ingest.ingest_folder(inbox, warehouse, at(3))
+    ingest.ingest_new_content(inbox, warehouse, at(4))
+    assert warehouse.current().number == before
+    times = values(warehouse.read(STAGING), "load_dttm")
+    assert times == [at(1) + MICROSECOND, at(2) + 2 * MICROSECOND]
+
+
+def test_the_content_of_consumed_packed_files_is_never_read_again(warehouse, tmp_path):
+    def pack(name, content):
+        row = {"file_path": f"{name}.csv", "modified_at": at(0), "file_bytes": content}
+        pq.write_table(pa.Table.from_pylist([row]), f"{inbox}/{name}.parquet")
+
+    inbox = deliver(tmp_path / "packs.parquet", {})
+    pack("a", csv_file(report()).encode())
+    ingest.ingest_folder(inbox, warehouse, at(1))
+    pack("a", 0.5)  # reading this as bytes would raise
+    pack("b", csv_file(report()).encode())
+    assert values(ingest.ingest_folder(inbox, warehouse, at(2)), "file_path") == ["b.csv"]
+
+
 def test_an_empty_folder_changes_nothing(warehouse, tmp_path):
     before = warehouse.current().number
     assert ingest.deliver_to_mart(deliver(tmp_path / "inbox", {}), warehouse, at(1)) == {}
@@ -171,6 +226,8 @@ def test_a_misfit_blocks_loads_until_it_is_skipped(warehouse, tmp_path):
     load_new_staging(warehouse, skip_misfits=True)
     assert values(warehouse.read(MART), "tariff") == [3]
     assert values(warehouse.read(STAGING), "tariff") == [1, 2, 3]
+    excluded = warehouse.read(EXCLUDED_DELIVERIES)
+    assert values(excluded, "source_file_name", "reports") == [("a.csv", 2)]
     assert load_new_staging(warehouse) == {}
 
 
@@ -197,12 +254,13 @@ def test_only_files_whose_latest_entry_failed_are_retried(warehouse, tmp_path):
     ]
     columns = ("log_id", "file_name", "load_ts", "status")
     store(warehouse, LOAD_LOG, (dict(zip(columns, (n, *e))) for n, e in enumerate(entries)))
-    names = ("due.csv", "fine.csv", "unclear.csv", "unlogged.csv")
+    names = ("absent from log.csv", "due.csv", "fine.csv", "unclear.csv", "unlogged.csv")
     inbox = deliver(tmp_path / "inbox", dict.fromkeys(names, csv_file(report())))
     retried = ingest.retry_failed(inbox, warehouse, at(3))
     assert values(retried, *retried.columns) == [
         ("due.csv", 1, "success", 1),
         ("gone.csv", 1, "missing", 0),
     ]
-    assert values(warehouse.read(STAGING), "source_file_name") == ["due.csv"]
+    staged = values(warehouse.read(STAGING), "source_file_name", "load_dttm")
+    assert staged == [("due.csv", at(3) + 2 * MICROSECOND)]
     assert warehouse.read(LOAD_LOG).count() == len(entries) + 1

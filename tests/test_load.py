@@ -4,13 +4,22 @@ from datetime import date
 
 import pytest
 
-from humpyard.model import CARGO, CONSIGNEE, FACT, LOAD_BATCH, MART, SENDER, WAREHOUSE_TABLES
-from humpyard.operators.lookups import look_up_key
+from humpyard.model import (
+    CARGO,
+    CONSIGNEE,
+    FACT,
+    FACT_CHANGES,
+    LOAD_BATCH,
+    MART,
+    SENDER,
+    WAREHOUSE_TABLES,
+)
+from humpyard.operators.lookups import look_up_keys
 from humpyard.operators.merge import NEWER_WINS_KEEPING_SENDER, NEWER_WINS_NULL_KEYS_DISTINCT
 from humpyard.plans import load
 from humpyard.plans.backfill import backfill
 from humpyard.plans.repair import collapse_star, refresh_mart
-from humpyard.plans.upsert import MASS_UPDATE_ROWS, Merged, upsert
+from humpyard.plans.upsert import Merged, upsert
 from humpyard.quality.integrity import LoadRefused
 from humpyard.sources.warehouse import Warehouse
 from tests.helpers import at, frame, report, store, values
@@ -106,6 +115,19 @@ def test_only_months_that_change_are_rewritten(loaded):
         assert [each.period for each in second.folders(table, since=first.number)] == ["2024-03-01"]
 
 
+def test_the_mart_is_fed_with_the_changed_fact_rows_alone(loaded):
+    assert values(loaded[2].read(FACT_CHANGES), "document_number") == ["corrected", "repriced"]
+
+
+@pytest.mark.parametrize("table", [FACT, CARGO.table], ids=["fact", "dimension"])
+def test_inserts_rewrite_no_stored_row_and_updates_only_their_files(warehouse, table):
+    files = []
+    for day, number in ((1, 1), (1, 2), (2, 2)):
+        merge(warehouse, table, [report(day, tariff=number, cargo_code=number)])
+        files.append(values(warehouse.read(table), "id", "_metadata.file_path"))
+    assert files[0][0] == files[1][0] == files[2][0] and files[1][1] != files[2][1]
+
+
 def test_loading_everything_again_writes_no_table(spark, loaded):
     warehouse = loaded[0]
     before = warehouse.current().number
@@ -131,7 +153,7 @@ def test_a_long_region_refuses_the_load_even_in_a_losing_report(spark, warehouse
     assert warehouse.current().number == before
 
 
-def test_a_stopped_backfill_resumes_and_skips_a_refused_quarter(spark, warehouse, monkeypatch):
+def test_a_backfill_takes_up_stopped_new_and_changed_quarters(spark, warehouse, monkeypatch):
     history = frame(
         spark,
         [report(1, tariff=1, departure_region="x" * 61), report(100, departure_region="x" * 60)],
@@ -148,29 +170,33 @@ def test_a_stopped_backfill_resumes_and_skips_a_refused_quarter(spark, warehouse
     assert restarted.current().folders(FACT) == stopped.folders(FACT)
     assert backfill(history, restarted) == {}
 
+    more = frame(spark, [report(-1, tariff=2), report(101, tariff=3)])
+    assert list(backfill(history.union(more), restarted)) == [date(2024, 10, 1), date(2025, 4, 1)]
+    assert values(restarted.read(MART), "tariff") == [2, 3, 1000]
+
 
 def test_a_lookup_prefers_the_own_key_then_the_smallest_key_then_the_lowest_id(spark):
     names = {1: None, 2: "b", 3: "a", 4: "a", 5: "c"}
     members = [report(id=n, receiver=name) for n, name in names.items()]
     members.append(report(id=6, receiver="no code", receiver_okpo=None))
     asked = [*members, report(receiver="unknown")]
-    found = look_up_key(frame(spark, asked), CONSIGNEE, frame(spark, members, CONSIGNEE.table))
+    found = look_up_keys(frame(spark, asked), {CONSIGNEE: frame(spark, members, CONSIGNEE.table)})
     assert values(found, "receiver", "consignee_id") == [
         *[("a", 3), ("a", 3), ("b", 2), ("c", 5)],
         *[("no code", None), ("unknown", 3), (None, 1)],
     ]
 
 
-@pytest.mark.parametrize("many", [MASS_UPDATE_ROWS, 2], ids=["as usual", "as a mass update"])
-def test_each_stored_copy_of_a_key_is_judged_by_itself(warehouse, monkeypatch, many):
-    monkeypatch.setattr("humpyard.plans.upsert.MASS_UPDATE_ROWS", many)
+def test_each_stored_copy_of_a_key_is_judged_by_itself_in_any_file(spark, warehouse):
     copies = [report(1, id=1, sender_id=7), report(1, id=2), report(5, id=3)]
     store(warehouse, FACT, [*copies, report(1, id=4, tariff=0)])
+    with warehouse.draft() as draft:
+        draft.append(FACT, frame(spark, [report(2, id=5)], FACT))
     source = [report(3), report(4, tariff=0)]
     for changed in (Merged(updated=2), Merged()):
         assert merge(warehouse, FACT, source, rule=NEWER_WINS_KEEPING_SENDER) == changed
     versions = values(warehouse.read(FACT), "id", "load_dttm")
-    assert versions == [(1, at(1)), (2, at(3)), (3, at(5)), (4, at(4))]
+    assert versions == [(1, at(1)), (2, at(3)), (3, at(5)), (4, at(4)), (5, at(3))]
 
 
 def test_under_relational_rules_a_key_with_a_null_is_inserted_every_time(warehouse):

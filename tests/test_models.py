@@ -142,6 +142,25 @@ def test_the_forecast_follows_a_season(spark):
         assert row.forecast_volume == pytest.approx(float(row.actual_volume), rel=0.04)
 
 
+def test_a_long_noisy_seasonal_history_is_forecast_far_better_than_by_its_mean(spark):
+    # Made up: five years of growing traffic with a yearly wave, and a family that left early.
+    mart = spark.range(160_000, numPartitions=2).selectExpr(
+        "int(rand(1) * 64) AS month", "string(id % 5) AS family", "randn(2) AS noise"
+    )
+    mart = mart.selectExpr(
+        "add_months(DATE '2019-07-09', month) AS shipment_date",
+        "if(month < 3, 'retired', family) AS wagon_type_group",
+        "decimal(40 * exp(0.004 * month + 0.2 * sin(month * pi() / 6) + 0.5 * noise)) AS volume",
+    )
+    last_year = mart.where(f"{PAST} AND shipment_date >= DATE '2023-07-01'")
+    yearly = dict(last_year.groupBy("wagon_type_group").sum("volume").collect())
+    rows = models.forecast_volume(mart, insights.CUTOFF).collect()
+    model = sum(abs(row.forecast_volume - float(row.actual_volume)) for row in rows)
+    mean = sum(abs(yearly.get(row.wagon_type_group, 0) - 12 * row.actual_volume) for row in rows)
+    assert model <= 0.8 * float(mean) / 12
+    assert all(row.forecast_volume > 0 for row in rows)
+
+
 def test_the_datasets_forecast_is_no_worse_than_last_years_mean(found, duck):
     found(insights.forecast_monthly_volume)
     model, baseline = one_row(

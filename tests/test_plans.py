@@ -1,18 +1,20 @@
 """Properties of the physical plans that decide how the jobs behave on a large cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from humpyard.model import CONSIGNEE, FACT, SENDER, SHIPMENT_KEY, STAGING
-from humpyard.operators.lookups import look_up_key
-from humpyard.operators.merge import classify_changes, unchanged_rows, updated_rows
-from humpyard.operators.star import best_reports, newest_members
+from humpyard.model import CONSIGNEE, FACT, FOREIGN_KEYS, SENDER, SHIPMENT_KEY, STAGING
+from humpyard.operators.lookups import look_up_keys
+from humpyard.operators.merge import apply_updates, classify_changes
+from humpyard.operators.star import best_reports, denormalize, newest_members
 from humpyard.queries import dashboards, insights, quality, staging, warehouse
 from humpyard.scratch import checkpoint
 from humpyard.sources.dataset import Dataset
 from humpyard.sources.deliveries import read_deliveries
 from humpyard.sources.inbox import open_inbox
+from tests.helpers import assert_same_rows
 
 # Scaled down so that the test dataset counts as too large to broadcast, and as skewed.
 AS_IF_HUGE = {
@@ -21,6 +23,7 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
 
@@ -90,15 +93,37 @@ def test_versions_are_reduced_before_they_are_shuffled(data):
 
 def test_a_lookup_splits_the_partition_of_a_dominant_key(data, configure):
     configure(AS_IF_HUGE)
-    reports = with_hot_key(data.read(STAGING), CONSIGNEE.block)
-    found = look_up_key(reports, CONSIGNEE, data.read(CONSIGNEE.table))
-    assert re.findall(r"SortMergeJoin\S*", final_plan(found)) == ["SortMergeJoin(skew=true)"] * 2
+    reports = with_hot_key(data.read(STAGING), CONSIGNEE.block).fillna("hot").fillna(1)
+    found = look_up_keys(reports, {CONSIGNEE: data.read(CONSIGNEE.table)})
+    assert re.findall(r"SortMergeJoin\S*", final_plan(found))[0] == "SortMergeJoin(skew=true)"
 
 
-@pytest.mark.parametrize("part", [unchanged_rows, updated_rows])
-def test_a_merge_splits_the_partition_of_a_key_that_is_stored_many_times(data, configure, part):
+def test_lookups_join_the_wide_rows_once_per_dimension(data, configure):
+    expected = look_up_keys(data.read(STAGING), data.dimensions()).toArrow()
+    configure(AS_IF_HUGE)
+    found = look_up_keys(data.read(STAGING), data.dimensions())
+    node, joins = found._jdf.queryExecution().optimizedPlan(), 0
+    while node.children().nonEmpty():
+        node, joins = node.children().head(), joins + (node.nodeName() == "Join")
+    assert joins == 4
+    assert_same_rows(found, expected)
+
+
+def test_rows_with_null_keys_are_spread_without_any_skew_handling(data, configure):
+    configure(AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"})
+    senders = {SENDER: data.read(SENDER.table)}
+    for rows in (
+        denormalize(with_hot_key(data.read(FACT), FOREIGN_KEYS), senders),
+        look_up_keys(with_hot_key(data.read(STAGING), SENDER.block), senders),
+    ):
+        places = rows.selectExpr("sender_id", "spark_partition_id() AS task").collect()
+        missed = Counter(place.task for place in places if place.sender_id is None)
+        assert max(missed.values()) < missed.total() / 4
+
+
+def test_a_merge_splits_the_partition_of_a_key_that_is_stored_many_times(data, configure):
     configure(AS_IF_HUGE)
     stored = with_hot_key(data.read(FACT), SHIPMENT_KEY)
-    source = data.read(STAGING).dropDuplicates(list(SHIPMENT_KEY))
-    assert "SortMergeJoin(skew=true)" in final_plan(part(stored, source, SHIPMENT_KEY))
+    source = data.read(FACT).dropDuplicates(list(SHIPMENT_KEY))
+    assert "SortMergeJoin(skew=true)" in final_plan(apply_updates(stored, source, SHIPMENT_KEY))
     assert "partial_min(load_dttm" in plan(classify_changes(stored, source, SHIPMENT_KEY))

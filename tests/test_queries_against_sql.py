@@ -1,10 +1,11 @@
 """Whole-dataset results of the queries against their statements in DuckDB SQL."""
 
+import pyarrow as pa
 import pytest
 
-from humpyard.model import MART, WAREHOUSE_TABLES
-from humpyard.queries import deliveries, staging_sql, streams, warehouse, warehouse_sql
-from tests.helpers import assert_ids_kept, assert_same_rows, query
+from humpyard.model import FACT, MART, WAREHOUSE_TABLES
+from humpyard.queries import deliveries, routine, staging_sql, streams, warehouse, warehouse_sql
+from tests.helpers import assert_ids_kept, assert_same_rows, load_by_sql, query
 from tests.statements import EXACT, MERGES
 
 
@@ -40,14 +41,31 @@ def test_skipping_misfits_equals_a_first_load_of_the_other_files(spark, data_dir
 
 def test_backfill_equals_one_sql_load_per_quarter(spark, data_dir, duck):
     duck.register("history", query(duck, "FROM staged_shipments"))
-    state = {table: query(duck, f"FROM {table.name} LIMIT 0") for table in WAREHOUSE_TABLES}
+    for table in WAREHOUSE_TABLES:
+        duck.register(table.name, query(duck, f"FROM {table.name} LIMIT 0"))
     quarter = "date_trunc('quarter', load_dttm)"
     for (start,) in duck.sql(f"SELECT DISTINCT {quarter} FROM history ORDER BY 1").fetchall():
-        duck.register("staged_shipments", query(duck, f"FROM history WHERE {quarter} = '{start}'"))
-        for table, rows in state.items():
-            duck.register(table.name, rows)
-        for table in state:
-            loaded = query(duck, f"{warehouse_sql.LOADED_TABLES} FROM loaded_{table.name}")
-            state[table] = loaded.select(table.columns)
+        load_by_sql(duck, f"FROM history WHERE {quarter} = '{start}'")
     mart = warehouse.backfill_warehouse_by_quarter(spark, data_dir)
-    assert_same_rows(mart, state[MART].drop_columns("id"))
+    assert_same_rows(mart, query(duck, "SELECT * EXCLUDE (id) FROM shipment_mart"))
+
+
+def test_daily_loads_change_the_months_that_sql_loads_do(spark, data_dir, duck):
+    fitting = """SELECT load_dttm::DATE FROM daily_batches GROUP BY 1
+        HAVING max(greatest(length(departure_region), length(destination_region))) <= 60"""
+    changes = []
+    for (day,) in sorted(duck.sql(fitting).fetchall()):
+        for table in (FACT, MART):
+            duck.register(f"old_{table.name}", query(duck, f"FROM {table.name}"))
+        load_by_sql(duck, f"FROM daily_batches WHERE load_dttm::DATE = '{day}'")
+        for table in (FACT, MART):
+            months = f"""SELECT DATE '{day}' AS load_day, '{table.name}' AS table_name,
+                date_trunc('month', n.shipment_date)::DATE AS shipment_month,
+                count(*) - count(o.id) AS inserted_rows,
+                count(*) FILTER (n.load_dttm <> o.load_dttm) AS updated_rows,
+                count(*) AS total_rows, count(n.arrival_date) AS arrived_rows
+            FROM {table.name} n LEFT JOIN old_{table.name} o ON n.id = o.id
+            GROUP BY ALL HAVING inserted_rows + updated_rows > 0"""
+            changes.append(query(duck, months))
+    found = routine.load_one_day_into_standing_warehouse(spark, data_dir)
+    assert_same_rows(found, pa.concat_tables(changes))

@@ -1,33 +1,49 @@
 """Listing and decoding delivered files. All file content, also the corrupted, is made up."""
 
+import io
 import random
 import struct
+import subprocess
+import sys
 from contextlib import suppress
+from pathlib import Path
+from zipfile import ZIP_DEFLATED, ZIP_LZMA, ZipFile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from humpyard.model import BUSINESS_COLUMNS, FIELDS
 from humpyard.quality.profiles import header_drift
 from humpyard.queries import deliveries
 from humpyard.sources import csv_pieces
-from humpyard.sources.deliveries import BLOCK_ROWS, decode_files, read_deliveries
+from humpyard.sources.deliveries import BLOCK_ROWS, decode_files, read_deliveries, warn_of_failures
 from humpyard.sources.inbox import open_inbox
 from tests import brute_force, files
 from tests.files import cell_record, deliver, row_record, wide_text
-from tests.helpers import values
+from tests.helpers import at, values
+
+ROOT = Path(__file__).parents[1]
 
 
 @pytest.fixture
 def decode(spark, tmp_path):
-    def run(delivered):
-        inbox = open_inbox(spark, deliver(tmp_path / "inbox", delivered))
+    def run(delivered, into=deliver):
+        inbox = open_inbox(spark, into(tmp_path / "inbox", delivered))
         rows, failures = decode_files(inbox, str(tmp_path / "decoded"))
         return rows, dict(values(failures, "file_path", "error"))
 
     return run
 
 
+def pack(folder, delivered):
+    columns = {"file_path": [*delivered], "file_bytes": [*delivered.values()]}
+    columns["modified_at"] = [at(0)] * len(delivered)
+    pq.write_table(pa.table(columns), f"{folder}.parquet")
+    return f"{folder}.parquet"
+
+
 def brute_force_csv_rows(delivered):
     rows = []
     for name, content in sorted(delivered.items()):
@@ -106,7 +122,8 @@ def test_unreadable_files_fail_whole_and_alone(decode):
 
 
 @pytest.mark.parametrize("piece_bytes", [csv_pieces.PIECE_BYTES, 5], ids=["whole", "in pieces"])
-def test_random_csv_text_is_read_like_the_brute_force_version(decode, monkeypatch, piece_bytes):
+@pytest.mark.parametrize("into", [deliver, pack])
+def test_random_csv_is_read_like_the_brute_force_version(decode, monkeypatch, piece_bytes, into):
     monkeypatch.setattr(csv_pieces, "PIECE_BYTES", piece_bytes)
     chance = random.Random(2)
     pieces = ['"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "я", " ", "\\", "\0", "\u2028"]
@@ -115,10 +132,52 @@ def test_random_csv_text_is_read_like_the_brute_force_version(decode, monkeypatc
         f"{n}.csv": (chance.choice(headers) + "".join(chance.choices(pieces, k=n % 30))).encode()
         for n in range(1500)
     }
-    rows, _ = decode(delivered)
+    rows, _ = decode(delivered, into)
     assert in_file_order(rows) == brute_force_csv_rows(delivered)
 
 
+def test_workbooks_with_flipped_bytes_fail_alone_and_are_all_logged(decode, caplog):
+    chance, delivered = random.Random(4), {"good.xlsx": files.xlsx_file([["sender"], ["A"]])}
+    for n in range(400):
+        write, method = (files.xlsx_file, files.xlsb_file)[n % 2], (ZIP_LZMA, ZIP_DEFLATED)[n > 200]
+        sound, packed = ZipFile(io.BytesIO(write([["sender"], ["A"]]))), io.BytesIO()
+        with ZipFile(packed, "w", method) as archive:
+            for member in sound.namelist():
+                archive.writestr(member, sound.read(member))
+        damaged = bytearray(packed.getvalue())
+        for place in chance.sample(range(len(damaged)), 3):
+            damaged[place] ^= chance.randrange(1, 256)
+        delivered[f"{n}.{write.__name__[:4]}"] = bytes(damaged)
+    rows, failures = decode(delivered)
+    assert sorted([*values(rows, "file_path"), *failures]) == sorted(delivered)
+    assert "good.xlsx" not in failures and len(failures) > 150
+    warn_of_failures(rows.sparkSession.createDataFrame(failures.items(), ["file_path", "error"]))
+    assert len(caplog.records) == len(failures)
+
+
+def test_files_that_vanish_after_the_listing_fail_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 20)
+    delivered = {"good.csv": "sender\nA\n", "small.csv": "sender", "large.csv": "sender\n" * 9}
+    inbox = open_inbox(spark, deliver(tmp_path / "inbox", delivered | {"a.xlsx": "x"}))
+    vanished = inbox.withColumn("file_path", F.expr("regexp_replace(file_path, '^[^g]', '-$0')"))
+    rows, failures = decode_files(vanished, str(tmp_path / "decoded"))
+    assert values(rows, "file_path") == ["good.csv"] and failures.count() == 3
+
+
+def test_a_very_large_csv_file_in_a_pack_is_read_with_the_default_heap(tmp_path):
+    rows = 120 * 2**10
+    location = pack(tmp_path / "large", {"a.csv": b"sender\n" + (b"x" * 1023 + b"\n") * rows})
+    script = f"""
+from humpyard.session import start_session
+from humpyard.sources.deliveries import read_deliveries
+from humpyard.sources.inbox import open_inbox
+inbox = open_inbox(start_session("local[2]", {{"spark.sql.shuffle.partitions": "8"}}), {location!r})
+print(read_deliveries(inbox, ["csv"]).selectExpr("count(DISTINCT row_no)").first()[0])
+"""
+    run = subprocess.run([sys.executable, "-c", script], capture_output=True, cwd=ROOT, text=True)
+    assert run.stdout.split()[-1:] == [str(rows)], run.stderr[:3000]
+
+
 def test_long_files_and_cells_come_through_whole(decode):
     cells = [f"row {n}" for n in range(1, 2 * BLOCK_ROWS + 2)] + ['a "long" one,\n' * 50_000]
     sheet = [["sender"], *([cell] for cell in cells)]
@@ -137,6 +196,7 @@ def test_xlsx_cell_kinds(decode):
     cells = {
         ' t="s"><v>1</v>': " ab ",
         ' t="inlineStr"><is><t>x_x000D_y_x005F_x000D_</t></is>': "x\ry_x000D_",
+        ' t="inlineStr"><is><t>_x2028__xD83D__xDE82_</t></is>': "\u2028🚂",
         ' s="1"><v>45292</v>': "45292",
         "><v>68.400000000000006</v>": "68.4",
         "><v>1E-7</v>": "0.0000001",
@@ -204,6 +264,17 @@ def test_a_plain_folder_gives_the_same_rows_as_its_pack(spark, data_dir, duck, d
         ]
 
 
+def test_the_datasets_binary_workbooks_agree_with_its_typed_staging_table(spark, data_dir, duck):
+    duck.register("decoded", deliveries.read_xlsb_deliveries(spark, data_dir).toArrow())
+    for name, code in (("cargo_name", "cargo_code"), ("sender", "sender_okpo")):
+        pairs = f"SELECT DISTINCT {name} AS name, try_cast({code} AS BIGINT) AS code FROM"
+        [(names, agreeing)] = duck.sql(f"""
+            SELECT count(DISTINCT name), count(DISTINCT name) FILTER (read.code = known.code)
+            FROM ({pairs} decoded) read JOIN ({pairs} staged_shipments) known USING (name)
+            WHERE read.code > 0 AND known.code > 0""").fetchall()
+        assert agreeing >= 0.9 * names > 0
+
+
 def test_header_drift_names_dropped_headers_and_empty_columns(spark, tmp_path):
     known = [name for name in BUSINESS_COLUMNS if name != "payer"]
     delivered = {

@@ -1,7 +1,11 @@
 """Micro-batch jobs give the same tables for any order of batches, and for replayed ones."""
 
 import os
+import time
 from datetime import date
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -22,6 +26,32 @@ def test_a_repeat_is_dropped_however_late_it_arrives(spark, warehouse):
     assert values(warehouse.read(DISTINCT_REPORTS), "load_dttm") == [at(-5000), at(1), at(2)]
 
 
+def test_a_late_row_reads_only_its_own_day_of_history(spark, warehouse):
+    reports.append_first_seen(frame(spark, map(report, (1, 2, 3))), warehouse)
+    [other_day] = warehouse.current().read(DISTINCT_REPORTS, [str(at(2).date())]).inputFiles()
+    Path(urlparse(other_day).path).write_text("made-up damage that no reader would get past")
+    before = warehouse.current().number
+    reports.append_first_seen(frame(spark, [report(1), report(3), report(1, tariff=1)]), warehouse)
+    assert values(warehouse.current().read(DISTINCT_REPORTS, since=before), "tariff") == [1]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.append_first_seen,
+        partial(reports.update_dimension, dimension=CARGO),
+        reports.update_fact,
+        reports.update_monthly_traffic,
+    ],
+)
+def test_a_replayed_batch_writes_nothing(spark, warehouse, tmp_path, job):
+    written = []
+    for _ in range(2):
+        job(frame(spark, [report(), report(tariff=1, wagon_km=None)]), warehouse)
+        written.append(set(tmp_path.rglob("*")))
+    assert written[0] == written[1]
+
+
 @both_orders
 def test_a_tie_across_batches_replaces_only_streamed_dimension_rows(spark, warehouse, step):
     store(warehouse, CARGO.table, [report(id=5, cargo_code=1, cargo_name="stored")])
@@ -85,16 +115,17 @@ def test_packs_that_repeat_a_name_stage_each_version_once(spark, warehouse, tmp_
 
 def test_a_watched_folder_is_staged_once_across_restarts(warehouse, tmp_path):
     inbox, progress = tmp_path / "inbox", str(tmp_path / "progress")
-    deliver(inbox, {"_hidden.csv": csv_file(report()), "empty.csv": ""})
+    deliver(inbox, {"a.csv": csv_file(report()), "empty.csv": ""})
     stream = stream_to_staging(str(inbox), warehouse, progress, every="1 second")
-    stream.processAllAvailable()
-    deliver(tmp_path, {"old.csv": csv_file(report())})
-    os.utime(tmp_path / "old.csv", (0, 0))
-    (tmp_path / "old.csv").rename(inbox / "old.csv")
-    stream.processAllAvailable()
+    started, deadline = warehouse.current().number, time.monotonic() + 120
+    deliver(tmp_path, {"_late.csv": csv_file(report())})
+    os.utime(tmp_path / "_late.csv", (0, 0))
+    (tmp_path / "_late.csv").rename(inbox / "_late.csv")
+    while warehouse.current().number == started and time.monotonic() < deadline:
+        stream.awaitTermination(0.2)
     stream.stop()
     staged = warehouse.current()
-    assert values(staged.read(STAGING), "source_file_name") == ["_hidden.csv", "old.csv"]
+    assert values(staged.read(STAGING), "source_file_name") == ["_late.csv", "a.csv"]
     assert values(staged.read(LOAD_LOG), "status") == ["failed", "success", "success"]
 
     stream_to_staging(str(inbox), warehouse, progress).awaitTermination()

@@ -5,13 +5,15 @@ from datetime import date
 import pytest
 
 from humpyard.model import CARGO, CORE_TABLES, FACT, MART, STAGING, WAREHOUSE_TABLES
+from humpyard.plans.compact import compact
+from humpyard.plans.dashboards import select_from_mart
 from humpyard.plans.snapshot import set_up_warehouse, take_snapshot
 from humpyard.plans.upsert import upsert
 from humpyard.scratch import Scratch
 from humpyard.sources.catalog import register_views
 from humpyard.sources.dataset import Dataset
 from humpyard.sources.warehouse import ConcurrentChange, Warehouse
-from tests.helpers import assert_same_rows, frame, report, store, values
+from tests.helpers import assert_same_rows, at, frame, report, store, values
 
 SHIPMENTS = [
     report(id=1, shipment_date=date(2024, 3, 31)),
@@ -57,7 +59,8 @@ def test_replacing_one_period_leaves_others_and_earlier_readers_alone(spark, war
     before = warehouse.current()
     assert values(before.read(FACT, ["2024-04-01", "undated"]), "id") == [2, 3]
     with warehouse.draft() as draft:
-        draft.replace(FACT, frame(spark, [report(id=4)], FACT), ["2024-03-01"])
+        march = draft.read(FACT, ["2024-03-01"]).inputFiles()
+        draft.revise(FACT, march, frame(spark, [report(id=4)], FACT))
     assert values(warehouse.read(FACT), "id") == [2, 3, 4]
     assert values(warehouse.edition(before.number).read(FACT), "id") == [1, 2, 3]
 
@@ -71,14 +74,18 @@ def test_a_warehouse_can_be_moved(spark, warehouse, tmp_path):
     moved = Warehouse(spark, str((tmp_path / "warehouse").rename(tmp_path / "new place")))
     assert values(moved.read(FACT), "id") == [1, 2, 3]
     assert moved.unused_folders(keep=1) == []
+    with moved.draft() as draft:
+        upsert(draft, FACT, frame(spark, [report(2, shipment_date=None)], FACT).drop("id"))
+    assert values(moved.read(FACT), "load_dttm") == [at(1), at(1), at(2)]
 
 
-def test_a_linked_table_is_split_by_a_merge_and_its_source_stays(spark, warehouse, tmp_path):
+def test_a_linked_table_is_split_by_an_update_and_its_source_stays(spark, warehouse, tmp_path):
     source = str(tmp_path / "source")
-    frame(spark, SHIPMENTS, FACT).write.parquet(source)
+    frame(spark, SHIPMENTS, FACT).coalesce(1).write.parquet(source)
     with warehouse.draft() as draft:
         draft.link(FACT, source)
-        upsert(draft, FACT, frame(spark, [report()], FACT).drop("id"))
+        changes = [report(), report(2, shipment_date=None)]
+        upsert(draft, FACT, frame(spark, changes, FACT).drop("id"))
     assert values(warehouse.current().read(FACT, ["2024-03-01"]), "id") == [1, 4]
     assert values(warehouse.read(FACT), "id") == [1, 2, 3, 4]
     assert values(spark.read.parquet(source), "id") == [1, 2, 3]
@@ -93,14 +100,45 @@ def test_a_restored_snapshot_replaces_all_and_is_exact(spark, warehouse, data_di
         assert_same_rows(copy, Dataset(spark, data_dir).read(table))
 
 
-def test_catalog_views_follow_the_edition_they_were_registered_for(spark, warehouse):
-    store(warehouse, FACT, SHIPMENTS)
-    assert "demo_star.fact_shipments" in register_views(warehouse, prefix="demo_")
+def test_replacing_one_file_of_a_folder_keeps_the_others_in_use(spark, warehouse):
+    store(warehouse, CARGO.table, [report(id=n, cargo_code=n) for n in range(4)])
+    with warehouse.draft() as draft:
+        draft.replace(CARGO.table, draft.read(CARGO.table).repartitionByRange(4, "id"))
+    with warehouse.draft() as draft:
+        upsert(draft, CARGO.table, frame(spark, [report(2, cargo_code=1)], CARGO.table).drop("id"))
+    assert values(warehouse.read(CARGO.table), "load_dttm") == [at(1)] * 3 + [at(2)]
+    assert len(warehouse.unused_folders(keep=1)) == 1
+
+
+def test_compacting_merges_small_files_and_makes_no_row_look_new(spark, warehouse):
+    for _ in range(3):
+        with warehouse.draft() as draft:
+            draft.append(FACT, frame(spark, SHIPMENTS, FACT))
+    before = warehouse.current()
+    compact(warehouse, least_files=3)
+    assert_same_rows(warehouse.read(FACT), before.read(FACT))
+    assert len(warehouse.read(FACT).inputFiles()) == len(SHIPMENTS)
+    assert warehouse.current().folders(FACT, since=before.number) == []
+
+
+def test_a_selection_of_days_lists_only_their_month(warehouse):
+    store(warehouse, MART, SHIPMENTS)
+    march = select_from_mart(warehouse.current(), date(2024, 3, 15), date(2024, 3, 31))
+    assert [path.split("/")[-2] for path in march.inputFiles()] == ["period=2024-03-01"]
+    assert values(march, "id") == [1]
+    assert values(select_from_mart(warehouse.current(), last_day=date.max), "id") == [1, 2]
+
+
+def test_catalog_views_follow_every_later_job_and_prune_by_period(spark, warehouse):
     store(warehouse, FACT, SHIPMENTS[:1])
+    assert "demo_star.fact_shipments" in register_views(warehouse, prefix="demo_")
+    store(Warehouse(spark, warehouse.location), FACT, SHIPMENTS)
     assert values(spark.table("demo_star.fact_shipments"), "id") == [1, 2, 3]
-    register_views(warehouse, prefix="demo_")
-    assert values(spark.table("demo_star.fact_shipments"), "id") == [1]
-    assert spark.table("demo_mart.shipment_mart").dtypes == warehouse.read(MART).dtypes
+    april = spark.sql("SELECT id FROM demo_star.fact_shipments WHERE period = '2024-04-01'")
+    assert [row.id for row in april.collect()] == [2]
+    scan = april._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
+    assert spark.table("demo_mart.shipment_mart").dtypes[:-1] == warehouse.read(MART).dtypes
     described = spark.sql("DESCRIBE demo_mart.shipment_mart")
     assert ("tariff", "Тариф") in values(described, "col_name", "comment")
 
