@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from humpyard.functions.measures import ratio, tonnes_or_zero
-from humpyard.operators.combine import attach
+from humpyard.operators.combine import attach, attach_spread
+from humpyard.operators.numbering import number_rows
 from humpyard.scratch import checkpoint
 
 
@@ -50,7 +51,7 @@ def route_performance(mart: DataFrame) -> DataFrame:
 def operator_shares(mart: DataFrame) -> DataFrame:
     """Each operator's wagons in use, volume, share and rank within a year and wagon family.
 
-    Ranks come from a histogram of the market's distinct volumes, not from a list of its operators.
+    Ranks come from a running count over all markets' distinct volumes, which no task holds whole.
     """
     market = ("shipment_year", "wagon_type_group")
     operators = checkpoint(
@@ -62,18 +63,21 @@ def operator_shares(mart: DataFrame) -> DataFrame:
             tonnes_or_zero().alias("volume"),
         )
     )
-    whole_market = Window.partitionBy(*market)
-    with_more = whole_market.orderBy(F.desc("volume")).rowsBetween(Window.unboundedPreceding, -1)
-    volumes = (
-        operators.groupBy(*market, "volume")
-        .agg(F.count("*").alias("operators"), F.sum("volume").alias("tonnes"))
-        .withColumn("ahead", F.sum("operators").over(with_more))
-        .withColumn("market_volume", F.sum("tonnes").over(whole_market))
+    volumes = operators.groupBy(*market, "volume").agg(
+        F.count("*").alias("operators"), F.sum("volume").alias("tonnes")
     )
+    volumes = number_rows(volumes, [*market, F.desc("volume")], "step", running_total="operators")
+    volumes = volumes.selectExpr("*", "cumulative_operators - operators AS earlier")
+    markets = volumes.groupBy(*market).agg(
+        F.min("earlier").alias("in_other_markets"), F.sum("tonnes").alias("market_volume")
+    )
+    volumes = attach_spread(
+        volumes, markets, market, "in_other_markets", "market_volume", spread_by="step"
+    ).selectExpr("*", "earlier - in_other_markets AS ahead")
     return attach(operators, volumes, [*market, "volume"], "ahead", "market_volume").select(
         *operators.columns,
         ratio("volume", "market_volume").alias("volume_share"),
-        F.expr("CAST(coalesce(ahead, 0) + 1 AS INT) AS place"),
+        F.expr("CAST(ahead + 1 AS INT) AS place"),
     )
 
 

@@ -21,6 +21,7 @@ from humpyard.model import (
     Field,
     without,
 )
+from humpyard.operators.combine import LOT_ROWS, SALTS
 from humpyard.scratch import Scratch
 
 
@@ -68,10 +69,15 @@ def judge_files(typed: DataFrame) -> DataFrame:
     """Replace ``faults`` by the count ``bad_cells`` and the whole file's ``file_accepted``.
 
     The rejected names are stored first. While they are few, the rows then need no shuffle.
+    Otherwise a huge file is joined in lots.
     """
-    files = typed.groupBy("source_file_name").agg(F.expr("bool_or(size(faults) > 0) AS rejected"))
-    rejected = Scratch(typed.sparkSession).keep(files.where("rejected"))
-    return typed.join(rejected, "source_file_name", "left").selectExpr(
+    rows = typed.selectExpr("*", f"pmod(row_id DIV {LOT_ROWS}, {SALTS}) AS lot")
+    files = rows.groupBy("source_file_name").agg(
+        F.expr("bool_or(size(faults) > 0) AS rejected"), F.collect_set("lot").alias("lot")
+    )
+    rejected = files.where("rejected").withColumn("lot", F.explode("lot"))
+    rejected = Scratch(typed.sparkSession).keep(rejected)
+    return rows.join(rejected, ["source_file_name", "lot"], "left").selectExpr(
         *without(typed.columns, "faults"),
         "size(faults) AS bad_cells",
         "rejected IS NULL AS file_accepted",

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from humpyard.functions.keys import same_values
 
 SALTS = 256
+# How many consecutive rows of one file a join puts together.
+LOT_ROWS = 500_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from humpyard.functions.calendar import microseconds_after
 from humpyard.model import FILE_OUTCOMES, LOAD_LOG, PROCESSED_FILES, STAGING, STAGING_LIMITS
 from humpyard.operators.casting import cast_cells
-from humpyard.operators.combine import attach
+from humpyard.operators.combine import LOT_ROWS, attach
 from humpyard.operators.dedup import first_per_key
 from humpyard.operators.numbering import number_rows
 from humpyard.plans.load import LoadReport, load_new_staging
@@ -203,9 +203,13 @@ def _new_outcomes(draft: Draft) -> DataFrame:
 
 def _append_accepted(draft: Draft, typed: DataFrame, verdicts: DataFrame) -> None:
     # Read back from Parquet, the outcomes have a known size and are broadcast when they are few.
+    # Otherwise a huge file is joined in lots.
     draft.append(FILE_OUTCOMES, verdicts)
-    accepted = _new_outcomes(draft).where("error IS NULL").select(*FILE_IDENTITY, "load_dttm")
-    draft.append(STAGING, typed.where("row_no IS NOT NULL").join(accepted, list(FILE_IDENTITY)))
+    lots = f"explode(sequence(0, staged_rows DIV {LOT_ROWS})) AS lot"
+    accepted = _new_outcomes(draft).where("error IS NULL")
+    accepted = accepted.selectExpr(*FILE_IDENTITY, "load_dttm", lots)
+    rows = typed.where("row_no IS NOT NULL").selectExpr("*", f"row_no DIV {LOT_ROWS} AS lot")
+    draft.append(STAGING, rows.join(accepted, [*FILE_IDENTITY, "lot"]))
 
 
 def _append_log(draft: Draft, verdicts: DataFrame, source: str) -> None:

@@ -21,7 +21,7 @@ from humpyard.operators.combine import attach
 from humpyard.operators.dedup import first_per_key
 from humpyard.operators.lookups import DimensionRows
 from humpyard.plans.upsert import files_of, with_file
-from humpyard.scratch import Scratch
+from humpyard.scratch import Scratch, checkpoint
 from humpyard.session import side_by_side
 from humpyard.sources.warehouse import Warehouse
 
@@ -31,13 +31,13 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
 
     Only the files that hold a stale row are rewritten.
     """
-    with warehouse.draft() as draft:
+    with warehouse.draft() as draft, Scratch(draft.spark) as scratch:
         stale = stale_mart_rows(with_file(draft.read(MART)), draft.read(FACT), draft.dimensions())
-        refreshed = Scratch(draft.spark).keep(stale)
+        refreshed = scratch.keep(stale)
         if files := files_of(refreshed):
             others = draft.read_files(MART, files).join(refreshed, "id", "left_anti")
             draft.revise(MART, files, others.unionByName(refreshed.to(MART.schema)))
-    return refreshed.drop("file")
+        return checkpoint(refreshed.drop("file"))
 
 
 def stale_mart_rows(mart: DataFrame, fact: DataFrame, dimensions: DimensionRows) -> DataFrame:
