@@ -16,13 +16,13 @@ _COUNTS = ("uses", "toxic_uses", "documents", "toxic_documents")
 _STEM_LENGTHS = range(4, 8)
 _LONGEST_WORD = 40
 
-_LEAST_TOXIC_DOCUMENTS = 3
+_LEAST_TOXIC_DOCUMENTS = 2
 _LEAST_PRECISION = 0.7
 _CERTAIN_PRECISION = 0.97
 # Log-likelihood ratios. Chance reaches the first for about one term in a hundred thousand. The
 # second keeps a few long documents from speaking for a whole language or topic.
 _LEAST_EVIDENCE = 11.5
-_LEAST_DOCUMENT_EVIDENCE = 3.0
+_LEAST_DOCUMENT_EVIDENCE = 1.5
 
 
 def telling_terms(sample: DataFrame, most: int) -> dict[str, float]:
