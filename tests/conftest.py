@@ -1,4 +1,6 @@
 import os
+import threading
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -69,3 +71,29 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def losing_shuffles(spark, configure):
+    """Within the block, Spark keeps forgetting all shuffle output and has to compute it again."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    process = spark.sparkContext._jsc.sc().env()
+    done = threading.Event()
+
+    def lose():
+        pause = 0.5
+        while not done.wait(pause):
+            process.mapOutputTracker().removeOutputsOnExecutor(process.executorId())
+            pause *= 1.5
+
+    @contextmanager
+    def block():
+        saboteur = threading.Thread(target=lose)
+        saboteur.start()
+        try:
+            yield
+        finally:
+            done.set()
+            saboteur.join()
+
+    return block

@@ -1,8 +1,5 @@
 """Jobs give the same rows when shuffle output is lost midway, as it is with an executor."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from humpyard.queries import insights, staging, warehouse
@@ -10,32 +7,6 @@ from tests.helpers import assert_ids_kept, assert_same_rows, query
 from tests.statements import EXACT, MERGES
 
 
-@pytest.fixture
-def losing_shuffles(spark, configure):
-    """Within the block, Spark keeps forgetting all shuffle output and has to compute it again."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    process = spark.sparkContext._jsc.sc().env()
-    done = threading.Event()
-
-    def lose():
-        pause = 0.5
-        while not done.wait(pause):
-            process.mapOutputTracker().removeOutputsOnExecutor(process.executorId())
-            pause *= 1.5
-
-    @contextmanager
-    def block():
-        saboteur = threading.Thread(target=lose)
-        saboteur.start()
-        try:
-            yield
-        finally:
-            done.set()
-            saboteur.join()
-
-    return block
-
-
 @pytest.mark.parametrize(
     "run", [staging.dedup_and_number_staging, insights.sender_volume_concentration]
 )
