@@ -20,6 +20,9 @@ from humpyard.operators.combine import attach, union_all
 from humpyard.scratch import Scratch
 
 _CALL = ["conv_id", "call_id"]
+_WIDEST_GAPS = "filter(needs, a -> NOT exists(needs, b -> b.need = a.need AND b.gap > a.gap))"
+# Longer than any chain. Around a cycle, gaps would otherwise double until they overflow.
+_ENDLESS = 2**40
 _KEEP_NULLS = "map('ignoreNullFields', 'false')"
 _PLAIN_MESSAGE = f"to_json(struct(coalesce(text, '') AS content, role), {_KEEP_NULLS})"
 _TOOL_MESSAGE = f"""CASE
@@ -144,35 +147,50 @@ def _argument_faults(tools: Mapping[str, Mapping[str, Any]]) -> Column:
 
 
 def _in_dependency_order(calls: DataFrame, scratch: Scratch) -> DataFrame:
-    """Kahn's algorithm on all conversations at once, one layer of calls per pass.
+    """Kahn's algorithm on all conversations at once: each pass places the calls that are ready.
 
-    A call's ``depth`` is its layer, and its ``slot`` the latest turn among itself and all that it
-    needs, so sorting by both respects every dependency. Calls on or behind a cycle get no depth.
+    A call's ``depth`` is its longest chain of needs, and its ``slot`` the latest turn among itself
+    and all that it needs, so sorting by both respects every dependency. Calls on or behind a cycle
+    get neither.
     """
-    calls = calls.selectExpr(*_CALL, "version AS first_call", "version.turn AS slot", "needs")
-    known = calls.selectExpr("conv_id", "call_id AS need", "true AS known")
-    needs = attach(_each_need(calls), known, ["conv_id", "need"], "known").withColumns(
-        {"need": F.expr("if(known, need, NULL)"), "dangling": F.isnull("known")}
+    calls = calls.selectExpr(
+        *_CALL, "version AS first_call", "version.turn AS slot", "0L AS depth", "needs"
     )
-    waiting = needs.unionByName(calls.drop("needs"), allowMissingColumns=True)
-    layers = []
+    known = calls.selectExpr("conv_id", "call_id AS need", "1L AS gap")
+    needs = attach(calls.withColumn("need", F.explode("needs")), known, ["conv_id", "need"], "gap")
+    needs = needs.withColumn("dangling", F.isnull("gap"))
+    waiting, placed = needs.unionByName(calls, allowMissingColumns=True), []
     while True:
         state = scratch.keep(
-            waiting.groupBy(*_CALL, "first_call").agg(
-                F.max("slot").alias("slot"),
-                F.collect_set("need").alias("needs"),
-                F.max("dangling").alias("dangling"),
+            waiting.groupBy(*_CALL, "first_call")
+            .agg(
+                *(F.max(name).alias(name) for name in ("slot", "depth", "dangling")),
+                F.expr("collect_set(struct(need, gap)) FILTER (WHERE gap IS NOT NULL) AS needs"),
             )
+            .withColumn("needs", F.expr(_WIDEST_GAPS))
         )
         ready, blocked = state.where("size(needs) = 0"), state.where("size(needs) > 0")
-        layers.append(ready.withColumn("depth", F.lit(len(layers))))
+        placed.append(ready)
         if ready.isEmpty() or blocked.isEmpty():
-            return union_all([*layers, blocked.withColumn("depth", F.lit(None))])
-        done = ready.selectExpr("conv_id", "call_id AS need", "slot AS done_at")
-        waiting = attach(_each_need(blocked), done, ["conv_id", "need"], "done_at").withColumns(
-            {"slot": F.greatest("slot", "done_at"), "need": F.expr("nvl2(done_at, NULL, need)")}
-        )
+            circular = blocked.drop("slot", "depth")
+            return union_all(placed).unionByName(circular, allowMissingColumns=True)
+        waiting = _skip_ahead(blocked, union_all([*placed, state.where("size(needs) = 1")]))
+
 
+def _skip_ahead(blocked: DataFrame, simple: DataFrame) -> DataFrame:
+    """Replace each need of a placed call by nothing, and of a call with one need by that need.
 
-def _each_need(calls: DataFrame) -> DataFrame:
-    return calls.withColumn("need", F.explode("needs")).drop("needs")
+    ``gap`` counts the steps skipped. Chains thus halve with every pass, and no need is ever added.
+    """
+    via = "struct(slot, depth, get(needs, 0) AS onward) AS via"
+    simple = simple.selectExpr("conv_id", "call_id AS need", via)
+    needs = attach(blocked.selectExpr("*", "inline(needs)"), simple, ["conv_id", "need"], "via")
+    return needs.selectExpr(
+        *_CALL,
+        "first_call",
+        "dangling",
+        "greatest(slot, via.slot) AS slot",
+        "greatest(depth, via.depth + gap) AS depth",
+        "if(via IS NULL, need, via.onward.need) AS need",
+        f"if(via IS NULL, gap, (gap + via.onward.gap) % {_ENDLESS}) AS gap",
+    )
