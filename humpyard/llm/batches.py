@@ -40,6 +40,8 @@ def slices(values: pa.Array, size: int = 2**21) -> Iterator[pa.Array]:
     starts = np.flatnonzero(np.diff(filled, prepend=-1))
     for start, end in pairwise([*starts, len(values)]):
         yield values[start:end]
+    # Workers outlive their tasks, and Arrow would keep each one's peak memory for good.
+    pa.default_memory_pool().release_unused()
 
 
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

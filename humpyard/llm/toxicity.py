@@ -42,15 +42,13 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """The chance that a whole text is toxic. A null text scores like an empty one."""
-        found = signs(text, self.voters, (term for term in self.weights if term[0] != "#"))
         weights, intercept = self.weights, self.intercept
 
-        @F.arrow_udf("double")
-        def chance(found: pa.Array) -> pa.Array:
-            sums = [sum(weights.get(sign, 0.0) for sign in own) for own in found.to_pylist()]
-            return pa.array(0.5 + 0.5 * np.tanh((np.array(sums, float) + intercept) / 2))
+        def chances(found: list[list[str]]) -> np.ndarray:
+            sums = [sum(weights.get(sign, 0.0) for sign in own) for own in found]
+            return 0.5 + 0.5 * np.tanh((np.array(sums, float) + intercept) / 2)
 
-        return chance(found)
+        return signs(text, self.voters, (term for term in weights if term[0] != "#"), chances)
 
 
 def fit_toxicity(
@@ -86,7 +84,7 @@ def fit_toxicity(
         label_model = _weigh_voters(docs, labels, voters)
 
         chosen = scratch.keep(sample_rows(docs.select("doc_id").distinct(), sample_size, "doc_id"))
-        posterior = _posterior(signs(F.col("text"), voters), voters, label_model)
+        posterior = _posterior(F.col("text"), voters, label_model)
         sample = scratch.keep(_distinct_texts(docs, chosen).withColumn("toxic", posterior))
         terms = {*telling_terms(sample, most_terms)}.union(*(v.terms for v in voters))
         examples = sample.select("toxic", signs(F.col("text"), voters, terms).alias("signs"))
@@ -141,12 +139,8 @@ def _weigh_voters(docs: DataFrame, labels: DataFrame, voters: Sequence[Voter]) -
     )
 
 
-def _posterior(votes: Column, voters: Sequence[Voter], model: LabelModel) -> Column:
-    @F.arrow_udf("double")
-    def posterior(found: pa.Array) -> pa.Array:
-        return pa.array(model.posterior(_vote_matrix(found.to_pylist(), voters)))
-
-    return posterior(votes)
+def _posterior(text: Column, voters: Sequence[Voter], model: LabelModel) -> Column:
+    return signs(text, voters, weigh=lambda found: model.posterior(_vote_matrix(found, voters)))
 
 
 def _regress(examples: DataFrame, features: list[str]) -> tuple[dict[str, float], float]:

@@ -4,7 +4,7 @@ A *term* is a lower-case word or phrase, or the start of a word followed by ``*`
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from humpyard.llm.batches import plain_words, slices
 
@@ -64,16 +65,25 @@ def spaced_words(texts: pa.Array) -> list[str]:
     return pc.binary_join(plain_words(texts), " ").to_pylist()
 
 
-def signs(text: Column, voters: Sequence[Voter], terms: Iterable[str] = ()) -> Column:
-    """The signs of the ``voters`` that fire on a text and the ``terms`` that it holds, sorted."""
+def signs(
+    text: Column,
+    voters: Sequence[Voter],
+    terms: Iterable[str] = (),
+    weigh: Callable[[list[list[str]]], np.ndarray] | None = None,
+) -> Column:
+    """The signs of the ``voters`` that fire on a text and the ``terms`` that it holds, sorted.
+
+    ``weigh`` turns those lists into numbers at once, which spares each task a second worker.
+    """
     voters, terms = tuple(voters), frozenset(terms)
+    result = pa.float64() if weigh else pa.list_(pa.string())
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf(from_arrow_type(result))
     def find_signs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ballot = _Ballot(voters, terms)
         for batch in batches:
             found = [sorted(own) for texts in slices(batch) for own in ballot.signs(texts)]
-            yield pa.array(found, pa.list_(pa.string()))
+            yield pa.array(weigh(found) if weigh else found, result)
 
     return find_signs(text)
 
