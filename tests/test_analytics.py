@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from humpyard.analytics.panels import select_shipments
 from humpyard.model import DATE, MART, STAGING, TEXT, TIMESTAMP, TONNES, WAREHOUSE_TABLES
-from humpyard.plans.upsert import MASS_UPDATE_ROWS
+from humpyard.plans.load import load_warehouse
+from humpyard.plans.snapshot import set_up_warehouse
 from humpyard.queries import dashboards, insights, quality, staging, warehouse
 from humpyard.sources.dataset import Dataset
 from tests.helpers import assert_ids_kept, assert_same_rows, at, query
@@ -67,10 +68,12 @@ def test_report_on_crowded_values(spark, data_dir, duck, run):
     assert_same_rows(run(spark, data_dir), query(duck, EXACT[run]))
 
 
-@pytest.mark.parametrize("many", [MASS_UPDATE_ROWS, 1], ids=["as usual", "with mass updates"])
-def test_load_on_crowded_values(spark, data_dir, duck, monkeypatch, many):
-    monkeypatch.setattr("humpyard.plans.upsert.MASS_UPDATE_ROWS", many)
-    mart = warehouse.load_warehouse_incremental(spark, data_dir)
+@pytest.mark.parametrize("file_rows", ["0", "40"], ids=["in few files", "in many files"])
+def test_load_on_crowded_values(spark, data_dir, duck, configure, tmp_path, file_rows):
+    configure({"spark.sql.files.maxRecordsPerFile": file_rows})
+    data, standing = Dataset(spark, data_dir), set_up_warehouse(spark, str(tmp_path), data_dir)
+    load_warehouse(data.read(STAGING), standing)
+    mart = warehouse.with_stored_id(data, standing, MART)
     assert_same_rows(mart.drop("id"), query(duck, MERGES[warehouse.load_warehouse_incremental]))
     assert_ids_kept(mart)
 
