@@ -2,11 +2,15 @@
 
 import json
 import re
+import struct
+from string import ascii_lowercase
 
-import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-_REMEMBERED_WORDS = 700_000
+from humpyard.llm.batches import make_room
+
+_REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 48
 
 # The text preparation of word-level BPE vocabularies, as tokenizer files state it.
@@ -24,8 +28,9 @@ _WORD_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# A word that ends in a small Latin-1 letter, and the punctuation after it.
-_WORD_AND_STOP = re.compile(rb"(.*(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf]))([.,;:!?]+)")
+# Letters that this preparation leaves alone, and a word of them with the punctuation after it.
+_PLAIN_LETTERS = ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = re.compile(f"([{_PLAIN_LETTERS}]+)([.,;:!?]*)")
 
 
 class TextEncoder:
@@ -56,24 +61,26 @@ class TextEncoder:
 
 
 class _WordIds(dict):
-    """The ids of lower-cased words, filled on demand and emptied when it grows too large."""
+    """The ids of lower-cased words, filled on demand. Plain words go straight to the model."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._model = tokenizer.model
+        self._tokenizer, self._segment = tokenizer, tokenizer.model.tokenize
+        spell = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self._spelling = {ord(letter): spell(letter)[0][0] for letter in _PLAIN_LETTERS}
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(word) > _LONGEST_REMEMBERED:
-            return _encode(self._tokenizer, word)
         if word.isalpha():
-            ids = _pack([token.id for token in self._model.tokenize(word.decode())])
-        elif parts := _WORD_AND_STOP.fullmatch(word):
-            ids = self[parts[1]] + self[parts[2]]
-        else:
+            ids = _pack([token.id for token in self._segment(word.decode())])
+        elif not (plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace"))):
             ids = _encode(self._tokenizer, word)
+        elif stop := len(plain[2]):
+            ids = self[word[:-stop]] + self[word[-stop:]]
+        else:
+            ids = _pack([token.id for token in self._segment(plain[1].translate(self._spelling))])
         if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids
+            make_room(self, _REMEMBERED_WORDS)
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
 
@@ -83,4 +90,4 @@ def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
 
 
 def _pack(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
