@@ -20,11 +20,7 @@ LINE_END = r"\r?\n|\z"
 
 
 def csv_blocks(pieces: DataFrame, block_rows: int) -> DataFrame:
-    """Cut the result of ``csv_pieces`` into blocks of records and split those into cells.
-
-    Finding the record ends is the only step that sees a whole piece. The blocks are then spread
-    over the cluster, so cells are split and typed by evenly loaded tasks.
-    """
+    """Cut the result of ``csv_pieces`` into blocks of records and split those into cells."""
     text = r"regexp_replace(try_validate_utf8(CAST(file_bytes AS STRING)), r'^\x{FEFF}', '')"
     first_record = rf"regexp_extract(text, r'^(?:\r?\n)*+({CELLS})', 1)"
     fitting = f"concat(r'{_CELL}(?:,{_CELL}){{0,', size(header) - 1, r'}}+(?={LINE_END})')"
@@ -50,7 +46,6 @@ def csv_blocks(pieces: DataFrame, block_rows: int) -> DataFrame:
         .selectExpr("*", f"{records} AS records")
         .selectExpr("*", f"{error} AS error")
         .selectExpr(*FILE_IDENTITY, "header", "error", f"inline({blocks}) AS (first_row, block)")
-        .repartition("file_path", "first_row")
         .selectExpr("* EXCEPT (block)", f"transform(block, record -> {_cells('record')}) AS rows")
     )
 

@@ -93,13 +93,14 @@ def fingerprints(files: DataFrame) -> DataFrame:
 def with_lines(ranges: DataFrame) -> DataFrame:
     """Give as ``file_bytes`` the lines of a file that begin from byte ``start`` up to ``stop``.
 
-    They are null if the file cannot be read.
+    They are null if the file cannot be read. The ranges of one file end up in different tasks.
     """
     if "file_bytes" not in ranges.columns:
         return _read_each(ranges, _lines)
     aligned = ranges.withColumns({"first": _line_start("start"), "last": _line_start("stop")})
     lines = F.expr("substring(file_bytes, first + 1, last - first)")
-    return aligned.withColumn("file_bytes", lines).drop("first", "last")
+    cut = aligned.withColumn("file_bytes", lines).drop("first", "last")
+    return cut.repartition("file_path", "start")
 
 
 def open_file(file: dict, systems: dict) -> BinaryIO:
