@@ -14,7 +14,7 @@ from humpyard.model import FACT, STAGING, WAREHOUSE_TABLES
 from humpyard.operators.combine import union_all
 from humpyard.plans import dashboards, ingest, repair, snapshot
 from humpyard.plans.backfill import backfill
-from humpyard.plans.compact import compact
+from humpyard.plans.compact import compact, unused_folders
 from humpyard.plans.export import export_deliveries
 from humpyard.plans.load import load_new_staging, load_warehouse
 from humpyard.plans.withdraw import withdraw_files
@@ -128,7 +128,7 @@ def _compact(spark: SparkSession, given: Arguments) -> None:
 
 def _unused(spark: SparkSession, given: Arguments) -> None:
     """Print the data folders that none of the latest editions needs. Nothing is removed."""
-    for folder in Warehouse.existing(spark, given.warehouse).unused_folders(given.keep):
+    for folder in unused_folders(Warehouse.existing(spark, given.warehouse), given.keep):
         print(folder)
 
 

@@ -1,4 +1,4 @@
-"""Merging the small files that frequent loads and streams leave behind."""
+"""Housekeeping: merging the small files that loads leave, and finding superseded ones."""
 
 from collections import defaultdict
 
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from humpyard.model import STAGING, Table
 from humpyard.plans.load import STAGING_LOADED
+from humpyard.sources.filesystem import FileSystem
 from humpyard.sources.warehouse import Draft, Warehouse
 
 
@@ -19,6 +20,21 @@ def compact(warehouse: Warehouse, small_bytes: int = 2**25, least_files: int = 8
             _compact(draft, table, small_bytes, least_files)
 
 
+def unused_folders(warehouse: Warehouse, keep: int) -> list[str]:
+    """The data folders that none of the last ``keep`` editions and no running job needs."""
+    files, newest = FileSystem(warehouse.spark, warehouse.location), warehouse.current().number
+    kept = [warehouse.edition(number) for number in range(newest, 0, -1)[: max(keep, 1)]]
+    used = {each.path(folder) for each in kept for t in each.tables() for folder in each.folders(t)}
+    used |= {path.rpartition("/")[0] for path in used if path.endswith(".parquet")}
+    writes = [
+        path
+        for path in files.paths(f"{warehouse.location}/data/*/*-*")
+        if int(path.split("/")[-2].partition("-")[0]) <= newest
+    ]
+    folders = (part for path in writes for part in files.paths(f"{path}/*=*") or [path])
+    return [path for path in folders if path not in used]
+
+
 def _compact(draft: Draft, table: Table, small_bytes: int, least_files: int) -> None:
     settled = draft.marks.get(STAGING_LOADED, 0) if table.name == STAGING.name else draft.number
     folders = [each for each in draft.folders(table) if each.edition <= settled and not each.linked]

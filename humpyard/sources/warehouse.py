@@ -232,20 +232,6 @@ class Warehouse:
             self._publish(draft)
             point_views(draft, base)
 
-    def unused_folders(self, keep: int) -> list[str]:
-        """The data folders that none of the last ``keep`` editions and no running job needs."""
-        newest = self.current().number
-        kept = [self.edition(number) for number in range(newest, 0, -1)[: max(keep, 1)]]
-        used = {folder.path for each in kept for t in each.tables() for folder in each.folders(t)}
-        used |= {path.rpartition("/")[0] for path in used if path.endswith(".parquet")}
-        writes = [
-            path
-            for path in self._files.paths(f"{self.location}/data/*/*-*")
-            if int(path.split("/")[-2].partition("-")[0]) <= newest
-        ]
-        folders = (part for path in writes for part in self._files.paths(f"{path}/*=*") or [path])
-        return [path for path in folders if path.removeprefix(f"{self.location}/") not in used]
-
     def _record(self, number: int) -> str:
         return f"{self._editions}/{number:010d}.json"
 

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from humpyard.model import CARGO, CORE_TABLES, FACT, MART, STAGING, WAREHOUSE_TABLES
-from humpyard.plans.compact import compact
+from humpyard.plans.compact import compact, unused_folders
 from humpyard.plans.dashboards import select_from_mart
 from humpyard.plans.snapshot import set_up_warehouse, take_snapshot
 from humpyard.plans.upsert import upsert
@@ -64,8 +64,8 @@ def test_replacing_one_period_leaves_others_and_earlier_readers_alone(spark, war
     assert values(warehouse.read(FACT), "id") == [2, 3, 4]
     assert values(warehouse.edition(before.number).read(FACT), "id") == [1, 2, 3]
 
-    assert warehouse.unused_folders(keep=2) == []
-    [unused] = warehouse.unused_folders(keep=1)
+    assert unused_folders(warehouse, keep=2) == []
+    [unused] = unused_folders(warehouse, keep=1)
     assert unused == f"{warehouse.location}/{before.folders(FACT)[0].path}"
 
 
@@ -73,7 +73,7 @@ def test_a_warehouse_can_be_moved(spark, warehouse, tmp_path):
     store(warehouse, FACT, SHIPMENTS)
     moved = Warehouse(spark, str((tmp_path / "warehouse").rename(tmp_path / "new place")))
     assert values(moved.read(FACT), "id") == [1, 2, 3]
-    assert moved.unused_folders(keep=1) == []
+    assert unused_folders(moved, keep=1) == []
     with moved.draft() as draft:
         upsert(draft, FACT, frame(spark, [report(2, shipment_date=None)], FACT).drop("id"))
     assert values(moved.read(FACT), "load_dttm") == [at(1), at(1), at(2)]
@@ -107,7 +107,7 @@ def test_replacing_one_file_of_a_folder_keeps_the_others_in_use(spark, warehouse
     with warehouse.draft() as draft:
         upsert(draft, CARGO.table, frame(spark, [report(2, cargo_code=1)], CARGO.table).drop("id"))
     assert values(warehouse.read(CARGO.table), "load_dttm") == [at(1)] * 3 + [at(2)]
-    assert len(warehouse.unused_folders(keep=1)) == 1
+    assert len(unused_folders(warehouse, keep=1)) == 1
 
 
 def test_compacting_merges_small_files_and_makes_no_row_look_new(spark, warehouse):
