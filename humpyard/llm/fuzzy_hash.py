@@ -52,6 +52,18 @@ def likeness(one: Column, other: Column) -> Column:
     return compare(one, other)
 
 
+def match_text(known: Column, text: Column) -> Column:
+    """A text's ``fingerprint`` and its ``likeness`` to a known one, from one Python worker."""
+
+    @F.arrow_udf("fingerprint string, likeness double")
+    def match(knowns: pa.Array, texts: pa.Array) -> pa.Array:
+        found = [_fingerprint(text.as_py() or b"") for text in texts]
+        scored = zip(found, map(_likeness, knowns.to_pylist(), found))
+        return pa.array(scored, pa.struct({"fingerprint": pa.string(), "likeness": pa.float64()}))
+
+    return match(known, text.cast("binary"))
+
+
 def _fingerprint(text: bytes) -> str:
     # Overlapping eight-byte reads, less their oldest byte, give the window that ends at each byte.
     windows = np.ndarray(len(text), "<u8", bytes(7) + text + bytes(1), strides=1) >> np.uint64(8)

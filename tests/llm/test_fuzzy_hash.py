@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from humpyard.llm.fuzzy_hash import edit_distance, fuzzy_hash, likeness
+from humpyard.llm.fuzzy_hash import edit_distance, fuzzy_hash, likeness, match_text
 from tests.helpers import values
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -26,8 +26,10 @@ def signature_byte_by_byte(text, block, length):
 
 def compare(spark, pairs):
     rows = spark.createDataFrame(pairs, "one string, other string")
-    scores = rows.select(likeness(fuzzy_hash(F.col("one")), fuzzy_hash(F.col("other"))))
-    return [score for (score,) in scores.collect()]
+    one, other = fuzzy_hash(rows.one), fuzzy_hash(rows.other)
+    found = rows.select(other, likeness(one, other), match_text(one, rows.other)).collect()
+    assert all(row[:2] == row[2] for row in found)
+    return [score for _, score, _ in found]
 
 
 def test_fingerprints_of_odd_rows_match_a_byte_by_byte_version(spark):
