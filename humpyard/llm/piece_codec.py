@@ -7,6 +7,7 @@ Each of those is also encoded by the ``sentencepiece`` library, so all ids have
 
 import os
 from array import array
+from collections.abc import Iterator
 from functools import partial
 from operator import eq
 from pathlib import Path
@@ -52,8 +53,9 @@ class PieceCodec:
         encoder = self._encoder
 
         @F.arrow_udf(from_arrow_type(_ENCODED))
-        def encode_pieces(texts: pa.Array) -> pa.Array:
-            return pa.chunked_array(map(encoder().encode, slices(texts)), _ENCODED).combine_chunks()
+        def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                yield from map(encoder().encode, slices(texts))
 
         return encode_pieces(text)
 
