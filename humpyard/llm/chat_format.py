@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from humpyard.llm.json_schema import violations
-from humpyard.operators.combine import attach, union_all
+from humpyard.operators.combine import attach, attach_spread, union_all
+from humpyard.operators.numbering import number_rows
 from humpyard.scratch import Scratch
 
 _CALL = ["conv_id", "call_id"]
+_ORDER = ("due", "depth", "call_id", "is_result", "turn", "message", "problems")
 _WIDEST_GAPS = "filter(needs, a -> NOT exists(needs, b -> b.need = a.need AND b.gap > a.gap))"
 # Longer than any chain. Around a cycle, gaps would otherwise double until they overflow.
 _ENDLESS = 2**40
@@ -47,14 +49,15 @@ END"""
 
 
 def format_chats(
-    log: DataFrame, tools: Mapping[str, Mapping[str, Any]], turns_per_part: int = 4096
+    log: DataFrame, tools: Mapping[str, Mapping[str, Any]], messages_per_part: int = 4096
 ) -> DataFrame:
     """One row per conversation and ``part``: ``chat``, ``n_messages``, ``n_calls``, ``problems``.
 
     ``chat`` is ``{"messages":[...]}`` with sorted keys and no optional white space, so equal chats
     are equal strings. ``tools`` maps names to the JSON Schemas of their arguments, which may be
-    given as an object or as a string of JSON. A part covers ``turns_per_part`` turn numbers, so an
-    endless conversation is spread over many rows and tasks.
+    given as an object or as a string of JSON. A conversation is cut, whatever its turn numbers,
+    after every ``messages_per_part`` messages, so an endless one is spread over many rows and
+    tasks. Parts count from 0, and a cut that would part a call from its result comes after both.
 
     No message is dropped for a fault; ``problems`` names it, and ``valid`` means there is none. Of
     calls or results with the same id the earliest is linked. Identical rows count once, and ties in
@@ -65,17 +68,17 @@ def format_chats(
     is_tool = F.expr("coalesce(role IN ('tool_call', 'tool_result'), false)")
     plain = rows.where(~is_tool).selectExpr(
         "conv_id",
-        "turn AS slot",
+        "turn AS due",
         "-1 AS depth",
         "turn",
         f"{_PLAIN_MESSAGE} AS message",
         "array() AS problems",
     )
     entries = plain.unionByName(_linked(rows.where(is_tool), tools), allowMissingColumns=True)
-    order = ("slot", "depth", "call_id", "is_result", "turn", "message", "problems")
     return (
-        entries.groupBy("conv_id", F.expr(f"slot DIV {turns_per_part} AS part"))
-        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("entries"))
+        _in_parts(entries, rows, messages_per_part)
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("entries"))
         .selectExpr(
             "conv_id",
             "part",
@@ -88,6 +91,22 @@ def format_chats(
     )
 
 
+def _in_parts(entries: DataFrame, log: DataFrame, size: int) -> DataFrame:
+    """Add each entry's ``part``. Long conversations are numbered by a sort over many tasks."""
+    lengths = log.groupBy("conv_id").agg(F.count("*").alias("messages"))
+    long = Scratch(log.sparkSession).keep(lengths.where(F.col("messages") > size))
+    if long.isEmpty():
+        return entries.selectExpr("*", "0L AS part")
+    marked = attach(entries, long, ["conv_id"], "messages")
+    cut = marked.where("messages IS NOT NULL").distinct()
+    cut = number_rows(cut, ["conv_id", *_ORDER], "number")
+    starts = cut.groupBy("conv_id").agg(F.min("number").alias("start"))
+    place = "greatest(number - start - int(is_result <=> true), 0)"
+    cut = attach_spread(cut, starts, ["conv_id"], "start", spread_by="number")
+    whole = marked.where("messages IS NULL").selectExpr(*entries.columns, "0L AS part")
+    return whole.unionByName(cut.selectExpr(*entries.columns, f"{place} DIV {size} AS part"))
+
+
 def _linked(rows: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
     """Tool messages with their place in the chat and their problems."""
     scratch = Scratch(rows.sparkSession)
@@ -100,13 +119,13 @@ def _linked(rows: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFram
     firsts = scratch.keep(firsts.select(*_CALL, "is_result", "first.*"))
     calls = _in_dependency_order(firsts.where("NOT is_result"), scratch)
     results = firsts.where("is_result").selectExpr(*_CALL, "version AS first_result")
-    places = ("first_call", "slot", "depth", "dangling")
+    places = ("first_call", "due", "depth", "dangling")
     linked = attach(parsed, calls.hint("shuffle_hash"), _CALL, *places)
     linked = attach(linked, results.hint("shuffle_hash"), _CALL, "first_result")
     problems = f"array_compact(faults || {_LINK_PROBLEMS})"
     return linked.selectExpr(
         *_CALL,
-        "coalesce(slot, turn) AS slot",
+        "coalesce(due, turn) AS due",
         "coalesce(depth, 0) AS depth",
         "is_result",
         "turn",
@@ -149,12 +168,12 @@ def _argument_faults(tools: Mapping[str, Mapping[str, Any]]) -> Column:
 def _in_dependency_order(calls: DataFrame, scratch: Scratch) -> DataFrame:
     """Kahn's algorithm on all conversations at once: each pass places the calls that are ready.
 
-    A call's ``depth`` is its longest chain of needs, and its ``slot`` the latest turn among itself
+    A call's ``depth`` is its longest chain of needs, and it is ``due`` at the last turn among itself
     and all that it needs, so sorting by both respects every dependency. Calls on or behind a cycle
     get neither.
     """
     calls = calls.selectExpr(
-        *_CALL, "version AS first_call", "version.turn AS slot", "0L AS depth", "needs"
+        *_CALL, "version AS first_call", "version.turn AS due", "0L AS depth", "needs"
     )
     known = calls.selectExpr("conv_id", "call_id AS need", "1L AS gap")
     needs = attach(calls.withColumn("need", F.explode("needs")), known, ["conv_id", "need"], "gap")
@@ -164,7 +183,7 @@ def _in_dependency_order(calls: DataFrame, scratch: Scratch) -> DataFrame:
         state = scratch.keep(
             waiting.groupBy(*_CALL, "first_call")
             .agg(
-                *(F.max(name).alias(name) for name in ("slot", "depth", "dangling")),
+                *(F.max(name).alias(name) for name in ("due", "depth", "dangling")),
                 F.expr("collect_set(struct(need, gap)) FILTER (WHERE gap IS NOT NULL) AS needs"),
             )
             .withColumn("needs", F.expr(_WIDEST_GAPS))
@@ -172,7 +191,7 @@ def _in_dependency_order(calls: DataFrame, scratch: Scratch) -> DataFrame:
         ready, blocked = state.where("size(needs) = 0"), state.where("size(needs) > 0")
         placed.append(ready)
         if ready.isEmpty() or blocked.isEmpty():
-            circular = blocked.drop("slot", "depth")
+            circular = blocked.drop("due", "depth")
             return union_all(placed).unionByName(circular, allowMissingColumns=True)
         waiting = _skip_ahead(blocked, union_all([*placed, state.where("size(needs) = 1")]))
 
@@ -182,14 +201,14 @@ def _skip_ahead(blocked: DataFrame, simple: DataFrame) -> DataFrame:
 
     ``gap`` counts the steps skipped. Chains thus halve with every pass, and no need is ever added.
     """
-    via = "struct(slot, depth, get(needs, 0) AS onward) AS via"
+    via = "struct(due, depth, get(needs, 0) AS onward) AS via"
     simple = simple.selectExpr("conv_id", "call_id AS need", via)
     needs = attach(blocked.selectExpr("*", "inline(needs)"), simple, ["conv_id", "need"], "via")
     return needs.selectExpr(
         *_CALL,
         "first_call",
         "dangling",
-        "greatest(slot, via.slot) AS slot",
+        "greatest(due, via.due) AS due",
         "greatest(depth, via.depth + gap) AS depth",
         "if(via IS NULL, need, via.onward.need) AS need",
         f"if(via IS NULL, gap, (gap + via.onward.gap) % {_ENDLESS}) AS gap",
