@@ -2,7 +2,8 @@
 
 Segmenting is slow and text repeats itself. So a batch is cut wherever no piece of the vocabulary
 could span the cut, and only fragments that the worker has not met go to the library's threads.
-Each of those is also encoded by the ``sentencepiece`` library, so all ids have been compared.
+The ``sentencepiece`` library encodes each of those too, and normalises every whole text, so both
+steps that lead to the ids have been compared.
 """
 
 import os
@@ -81,14 +82,18 @@ class _Encoder:
         model = PieceModel.parse(content)
         self._normalizer, self._segmenter = model.normalizer(), model.segmenter()
         self._original = SentencePieceProcessor(model_proto=content + _WITHOUT_NORMALIZER)
+        self._normalize_as_original = SentencePieceProcessor(model_proto=content).normalize
         self._separable = _separable_byte_pairs(model)
         self._decoder = _Decoder(model)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         given = texts.fill_null("").to_pylist()
-        normal = pa.array(map(self._normalizer.normalize_str, given), pa.string())
-        data, text_starts = joined_bytes(pc.replace_substring(normal, MARKER, " "))
+        normal, expected = (
+            pc.replace_substring(pa.array(map(normalize, given), pa.string()), MARKER, " ")
+            for normalize in (self._normalizer.normalize_str, self._normalize_as_original)
+        )
+        data, text_starts = joined_bytes(normal)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._separable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[text_starts] = True
@@ -101,7 +106,8 @@ class _Encoder:
         faults = np.searchsorted(np.flatnonzero(differs[fragments.indices.to_numpy()]), firsts)
         lists = pa.ListArray.from_arrays(id_starts[firsts] // 4, packed.view(np.int32))
         restored = pa.array(map(eq, self._decoder.decode(lists), given), pa.bool_())
-        return pa.StructArray.from_arrays([lists, np.diff(faults) == 0, restored], fields=_ENCODED)
+        parity = pc.and_(pc.equal(normal, expected), np.diff(faults) == 0)
+        return pa.StructArray.from_arrays([lists, parity, restored], fields=_ENCODED)
 
     def _segment(self, fragments: list[bytes]) -> tuple[pa.Array, np.ndarray]:
         """Each fragment's packed ids, and whether the two libraries differ on it."""
@@ -155,6 +161,6 @@ def _separable_byte_pairs(model: PieceModel) -> np.ndarray:
     separable = np.zeros((256, 256), bool)
     separable[:, np.r_[0:0x80, 0xC0:0x100] if model.byte_fallback else ord(" ")] = True
     for piece, surface in zip(model.pieces, model.surfaces()):
-        if piece.kind == Kind.NORMAL:
+        if piece.kind in (Kind.NORMAL, Kind.USER_DEFINED):
             separable[list(surface[:-1]), list(surface[1:])] = False
     return separable

@@ -31,6 +31,17 @@ class Piece(NamedTuple):
     score: float
     kind: Kind
 
+    @property
+    def name(self) -> str:
+        """Its entry in the rebuilt vocabulary.
+
+        User-defined pieces are found before spaces become markers. No text may yield a control
+        piece, so a space, which the marker replaces, hides its name.
+        """
+        if self.kind == Kind.USER_DEFINED:
+            return self.text.replace(MARKER, " ")
+        return self.text if self.kind in (Kind.NORMAL, Kind.BYTE) else f" {self.text}"
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -51,10 +62,10 @@ class PieceModel:
             Piece(own[1].decode(), *struct.unpack("<f", own.get(2, bytes(4))), Kind(own.get(3, 1)))
             for own in map(_last_values, model[1])
         ]
-        rare_kinds = {piece.kind for piece in pieces} & {Kind.USER_DEFINED, Kind.UNUSED}
+        has_unused = any(piece.kind == Kind.UNUSED for piece in pieces)
         marks_word_ends, escapes_spaces = trainer.get(24, 0), normalizer.get(5, 1)
-        if not pieces or rare_kinds or marks_word_ends or not escapes_spaces:
-            raise ValueError("expected a model that marks word starts and has only standard pieces")
+        if not pieces or has_unused or marks_word_ends or not escapes_spaces:
+            raise ValueError("expected a model that marks word starts and has no disabled pieces")
         return cls(
             pieces=pieces,
             algorithm=Algorithm(trainer.get(3, 1)),
@@ -77,11 +88,7 @@ class PieceModel:
     def segmenter(self) -> Tokenizer:
         """A tokenizer for normalised text, with the model's own ids."""
         unknown = [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
-        # No text may yield a control piece. A space, which the marker replaces, hides its name.
-        names = [
-            piece.text if piece.kind in (Kind.NORMAL, Kind.BYTE) else f" {piece.text}"
-            for piece in self.pieces
-        ]
+        names = [piece.name for piece in self.pieces]
         if self.algorithm == Algorithm.UNIGRAM:
             scored = [(name, piece.score) for name, piece in zip(names, self.pieces)]
             model = models.Unigram(scored, unknown, self.byte_fallback)
@@ -95,6 +102,7 @@ class PieceModel:
             )
         tokenizer = Tokenizer(model)
         tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, "never", split=False)
+        tokenizer.add_tokens([each.name for each in self.pieces if each.kind == Kind.USER_DEFINED])
         return tokenizer
 
     def surfaces(self) -> list[bytes]:

@@ -1,11 +1,12 @@
 """SentencePiece encoding and decoding against the original library."""
 
 import struct
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from humpyard.llm import queries
 from humpyard.llm.piece_codec import PieceCodec
@@ -35,11 +36,34 @@ def unigram_model(byte_fallback, extra=()):
     return b"".join(field(1, entry) for entry in entries) + trainer
 
 
-@pytest.fixture(params=["bpe", "unigram", "unigram with byte fallback"])
+def character_map():
+    """The standard NFKC normaliser. Appended to a model file, it replaces the model's own."""
+    return SentencePieceNormalizer(
+        rule_name="nmt_nfkc",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
+    ).serialized_model_proto()
+
+
+@pytest.fixture(
+    params=[
+        "bpe",
+        "bpe with user pieces",
+        "unigram",
+        "unigram with byte fallback",
+        "unigram with byte fallback and user pieces",
+        "unigram with byte fallback and a character map",
+    ]
+)
 def model_path(request, tmp_path):
-    if request.param == "bpe":
-        return queries.vocabulary_path(queries.PIECE_MODEL)
-    (tmp_path / "model").write_bytes(unigram_model("fallback" in request.param))
+    if "bpe" in request.param:
+        content = Path(queries.vocabulary_path(queries.PIECE_MODEL)).read_bytes()
+    else:
+        content = unigram_model("fallback" in request.param)
+    for text in ("12", "日本", "▁🚂") if "user pieces" in request.param else ():
+        content += field(1, field(1, text.encode()) + bytes([24, Kind.USER_DEFINED]))
+    (tmp_path / "model").write_bytes(content + (character_map() if "map" in request.param else b""))
     return str(tmp_path / "model")
 
 
@@ -73,8 +97,21 @@ def test_a_wrongly_rebuilt_model_shows_in_the_parity(spark, monkeypatch):
     assert [parity for (parity,) in found] == [True, False, True]
 
 
+def test_parity_covers_the_normaliser(spark, tmp_path):
+    (path := tmp_path / "model").write_bytes(unigram_model(True) + character_map())
+    plain = ["ｔｈｅ ﬁ ①", "a\N{NO-BREAK SPACE}\tb", "e\u0301", "\u1ec7 \ud55c", "\x01"]
+    # The libraries part ways where a mapped character carries a combining mark.
+    marked = ["ａ\u0334", "e\u0323\u0302"]
+    docs = documents(spark, enumerate(plain + marked))
+    rows = docs.select(PieceCodec(spark, str(path)).encode(F.col("text"))).collect()
+    expected = SentencePieceProcessor(str(path)).encode(plain + marked)
+    agree = [own.ids == ids for (own,), ids in zip(rows, expected, strict=True)]
+    assert [own.parity for (own,) in rows] == agree
+    assert agree == [text in plain for text in plain + marked]
+
+
 def test_unsupported_and_damaged_models_are_refused():
-    for content in (unigram_model(False, [("<x>", Kind.USER_DEFINED)]), b"\x0a\xff", b""):
+    for content in (unigram_model(False, [("<x>", Kind.UNUSED)]), b"\x0a\xff", b""):
         with pytest.raises(ValueError):
             PieceModel.parse(content)
 
