@@ -22,6 +22,7 @@ _STEPS = 150
 _TEMPERATURES = np.geomspace(0.5, 4, 22)
 # The share of right held-out answers that the confidence limit may turn into ``UNKNOWN``.
 _DOUBTED_SHARE = 0.005
+_SECOND_LIKENESS = 0.9
 
 
 class WordGrams:
@@ -63,10 +64,10 @@ class LicenceClassifier:
         templates = {name: [*own.names, *own.passages] for name, own in families.items()}
         wording = [part for frame in FRAMES for part in frame.split("{}") if part]
         self._grams = WordGrams([*sum(templates.values(), []), *wording, *filter(None, VERSIONS)])
-        self._templates = {
-            name: self._grams.dense(own)[:, self._grams.first_pair :]
-            for name, own in templates.items()
-        }
+        grams = {name: self._grams.dense(own) for name, own in templates.items()}
+        self._templates = {name: own[:, self._grams.first_pair :] for name, own in grams.items()}
+        common = self._grams.dense(wording).any(axis=0)
+        self._wording = {name: own.any(axis=0) & ~common for name, own in grams.items()}
         prose = [text for text in prose if not self._may_be_notice(text)]
         texts, names = zip(*_examples(families, prose, Random(seed)))
         features, labels = self._grams.dense(texts), np.array([*map(self.classes.index, names)])
@@ -80,14 +81,34 @@ class LicenceClassifier:
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
         chances = _softmax(np.add.reduceat(self._weights[features], starts) + self._bias)
         ranges = list(pairwise([*starts, len(rows)]))
-        notices = []
-        for place in np.flatnonzero(chances[:, 0] < 0.5):
-            best = chances[place, 1:].argmax() + 1
-            name = self.classes[best] if chances[place, best] >= self._least_chance else UNKNOWN
-            likeness = self._likeness(name, features[slice(*ranges[place])])
-            chance = chances[place, self.classes.index(name)]
-            notices.append((int(rows[starts[place]]), name, float(chance), likeness))
-        return notices
+        return [
+            (int(rows[starts[place]]), *self._judge(notice))
+            for place in np.flatnonzero(chances[:, 0] < 0.5)
+            for notice in self._separate(features[slice(*ranges[place])])
+        ]
+
+    def _chances(self, features: np.ndarray) -> dict[str, float]:
+        logits = self._weights[features].sum(axis=0, keepdims=True) + self._bias
+        return dict(zip(self.classes, _softmax(logits)[0].tolist()))
+
+    def _likeliest_family(self, features: np.ndarray) -> str:
+        return max(self._templates, key=self._chances(features).get)
+
+    def _separate(self, features: np.ndarray) -> list[np.ndarray]:
+        """Two licences in a paragraph would halve each other's chance, so each is judged alone."""
+        first = self._wording[self._likeliest_family(features)][features]
+        other = self._likeliest_family(features[~first])
+        has_own_words = self._likeness(other, features[~first]) > 0
+        if not has_own_words or self._likeness(other, features) < _SECOND_LIKENESS:
+            return [features]
+        second = self._wording[other][features]
+        return [features[first | ~second], features[second | ~first]]
+
+    def _judge(self, features: np.ndarray) -> tuple[str, float, float]:
+        chances, name = self._chances(features), self._likeliest_family(features)
+        if chances[name] < max(self._least_chance, chances[UNKNOWN]):
+            name = UNKNOWN
+        return name, chances[name], self._likeness(name, features)
 
     def _likeness(self, family: str, features: np.ndarray) -> float:
         """The largest share of the word pairs of one of the family's templates that is present."""

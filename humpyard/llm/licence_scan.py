@@ -15,6 +15,8 @@ from humpyard.llm.licence_templates import FAMILIES, Family
 from humpyard.llm.rows import sample_rows
 
 _LONGEST_EXAMPLE = 2000
+# The lengths of lines in text that was wrapped by hand or by an editor.
+_NARROWEST_WRAP, _WIDEST_WRAP = 40, 120
 _NOTICES = pa.list_(
     pa.struct(
         {
@@ -47,13 +49,14 @@ def train_licence_classifier(
 def scan_licences(
     docs: DataFrame,
     classifier: LicenceClassifier,
-    separator: str = "\n",
+    separator: str | None = None,
     least_likeness: float = 0.7,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, its ``licences``, ``has_unknown`` and all ``notices``.
 
-    Every paragraph between two ``separator`` strings is classified, and gives at most one notice,
-    with its place in code points. A family is listed in ``licences`` only if the paragraph also has
+    A paragraph ends at ``separator``, or by default at each line break that does not merely wrap a
+    sentence. Each is classified and gives at most one notice, or two for a dual licence, with its
+    place in code points. A family is listed in ``licences`` only if the paragraph also has
     ``least_likeness`` to one of its templates; any other notice counts as unknown.
 
     Null and empty texts have no notice. Repeated rows and null ids are kept, and other columns are
@@ -69,12 +72,30 @@ def scan_licences(
     )
 
 
-def _notices(text: Column, classifier: LicenceClassifier, separator: str) -> Column:
+def _unwrapped(texts: pa.Array) -> pa.Array:
+    """Each text's lines, but those of wrapping width are joined where a sentence runs on."""
+    split = pc.split_pattern(texts, "\n")
+    lines, text_starts = split.flatten(), split.offsets.to_numpy()
+    lengths = pc.utf8_length(lines).to_numpy()
+    full = np.flatnonzero((lengths >= _NARROWEST_WRAP) & (lengths <= _WIDEST_WRAP))
+    is_start = np.ones(len(lines) + 1, bool)
+    is_start[full + 1] = pc.match_substring_regex(lines.take(full), r"[.!?]\W*$")
+    is_start[np.flatnonzero((lengths == 0) | (lengths > _WIDEST_WRAP))] = True
+    is_start[text_starts] = True
+    starts = np.flatnonzero(is_start)
+    paragraphs = pc.binary_join(pa.ListArray.from_arrays(starts, lines), "\n")
+    return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), paragraphs)
+
+
+def _notices(text: Column, classifier: LicenceClassifier, separator: str | None) -> Column:
+    gap = len(separator or "\n")
+
     def of_slice(texts: pa.Array) -> list[list[tuple]]:
-        split = pc.split_pattern(texts.fill_null(""), separator)
+        texts = texts.fill_null("")
+        split = pc.split_pattern(texts, separator) if separator else _unwrapped(texts)
         paragraphs, owners = split.flatten(), split.value_parent_indices().to_numpy()
         lengths = pc.utf8_length(paragraphs).to_numpy()
-        starts = np.cumsum(lengths + len(separator)) - lengths - len(separator)
+        starts = np.cumsum(lengths + gap) - lengths - gap
         starts -= starts[split.offsets.to_numpy()[owners]]
         found = [[] for _ in range(len(texts))]
         for place, family, chance, likeness in classifier.classify(paragraphs):

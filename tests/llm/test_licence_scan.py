@@ -59,6 +59,26 @@ def test_wrapped_paragraphs_and_the_end_of_a_long_text(spark, classifier):
     assert scan(spark, classifier, [text], separator="\n\n")[0].licences == ["MIT", "proprietary"]
 
 
+def test_a_header_that_is_wrapped_inside_the_name_is_one_notice(spark, classifier):
+    header = (
+        " * This made-up library may be used under the terms of the GNU Lesser\n"
+        " * General Public License as published by the Free Software Foundation."
+    )
+    text = f"{prose(1)}\n{header}\n{prose(2, 9)}"
+    for row in scan(spark, classifier, [text, text]):
+        assert (row.licences, row.has_unknown) == (["LGPL"], False)
+        assert [text[notice.start : notice.end] for notice in row.notices] == [header]
+
+
+def test_a_dual_licence_gives_both_families(spark, classifier):
+    offers = {
+        "Licensed under the MIT License or the Apache License, Version 2.0.": ["Apache", "MIT"],
+        "Use it under the Mozilla Public License or the GNU General Public License": ["GPL", "MPL"],
+        "The code is under the MIT License and the text under CC BY-SA 4.0.": ["CC-BY-SA", "MIT"],
+    }
+    assert [row.licences for row in scan(spark, classifier, offers)] == list(offers.values())
+
+
 def test_odd_rows_and_an_empty_table(spark, classifier):
     found = scan_licences(documents(spark, odd_rows()), classifier)
     assert values(found, "licences", "has_unknown") == [([], False)] * len(odd_rows())
