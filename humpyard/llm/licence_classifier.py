@@ -161,6 +161,9 @@ def _examples(
         return f"{random.choice(before)} {text}"
 
     examples = [(text, NONE) for text in prose]
+    # A heading has nothing but the name to go by, and random frames seldom leave it that bare.
+    for name, family in families.items():
+        examples += [(title + version, name) for title in family.names for version in VERSIONS]
     for _ in range(_EXAMPLES_PER_CLASS):
         examples += [(in_context(notice(family)), name) for name, family in families.items()]
         kind = random.choice(["License", "Public License", "Software License"])

@@ -70,6 +70,12 @@ def test_a_header_that_is_wrapped_inside_the_name_is_one_notice(spark, classifie
         assert [text[notice.start : notice.end] for notice in row.notices] == [header]
 
 
+def test_a_name_alone_on_its_line_is_a_notice(spark, classifier):
+    headings = {"MIT License": "MIT", "# Apache License": "Apache", "BSD 3-Clause": "BSD"}
+    rows = scan(spark, classifier, [f"{heading}\n\n{prose(1)}" for heading in headings])
+    assert [row.licences for row in rows] == [[family] for family in headings.values()]
+
+
 def test_a_dual_licence_gives_both_families(spark, classifier):
     offers = {
         "Licensed under the MIT License or the Apache License, Version 2.0.": ["Apache", "MIT"],
