@@ -4,9 +4,14 @@ A rolling hash over the last seven bytes decides where a text is cut, so an edit
 next to it. Each chunk gives one character of a signature, and similar texts get signatures with a
 small edit distance. A fingerprint reads ``block size:signature:signature at twice the size``. The
 hash functions are this module's own, so fingerprints compare only with each other.
+
+Signatures span the whole text and so have no fixed length. Where repeated lines or words repeat a
+pattern of characters, the run is shortened to its share of the text, lest it outweigh the rest.
 """
 
+import re
 from itertools import pairwise
+from math import ceil
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -19,6 +24,7 @@ _ALPHABET = ascii_uppercase + ascii_lowercase + digits + "+/"
 _SMALLEST_BLOCK = 3
 _SIGNATURE_LENGTH = 64
 _SHARED_RUN = 5
+_REPETITION = re.compile(rf"(.{{1,{_SIGNATURE_LENGTH}}}?)\1{{{_SHARED_RUN},}}+")
 # An odd number near 2**64 divided by the golden ratio, which spreads windows evenly.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -83,10 +89,18 @@ def _cuts(rolling: np.ndarray, block: int) -> np.ndarray:
 
 
 def _signature(text: bytes, rolling: np.ndarray, block: int, length: int) -> str:
-    """At most ``length`` characters; the last one stands for all the remaining text."""
-    chunks = pairwise([0, *_cuts(rolling, block)[: length - 1].tolist(), len(text)])
+    """A character for every chunk. A repetition keeps its share of ``length`` and its count."""
+    bounds = [0, *_cuts(rolling, block).tolist(), len(text)]
+
+    def shortened(run: re.Match) -> str:
+        pattern, repeats = run[1], len(run[0]) // len(run[1])
+        covered = bounds[run.end()] - bounds[run.start()]
+        kept = max(_SHARED_RUN, ceil(length * covered / (len(text) * len(pattern))))
+        return pattern * kept + _ALPHABET[repeats & 63] if kept < repeats else run[0]
+
+    chunks = pairwise(bounds)
     hashes = [xxh3_64_intdigest(text[start:end], block) for start, end in chunks if start < end]
-    return "".join([_ALPHABET[value & 63] for value in hashes])
+    return _REPETITION.sub(shortened, "".join([_ALPHABET[value & 63] for value in hashes]))
 
 
 def _likeness(one: str | None, other: str | None) -> float | None:

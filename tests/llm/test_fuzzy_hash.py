@@ -1,6 +1,7 @@
 """Piecewise hashes and their comparison."""
 
 from itertools import pairwise
+from math import ceil
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -20,8 +21,18 @@ def signature_byte_by_byte(text, block, length):
         window = window >> 8 | byte << 48
         if window * 0x9E3779B97F4A7C15 % 2**64 >= 2**64 - 2**64 // block:
             cuts.append(end)
-    chunks = (text[start:end] for start, end in pairwise([0, *cuts[: length - 1], len(text)]))
-    return "".join(ALPHABET[xxh3_64_intdigest(chunk, block) % 64] for chunk in chunks if chunk)
+    chunks = [text[start:end] for start, end in pairwise([0, *cuts, len(text)]) if start < end]
+    whole = "".join(ALPHABET[xxh3_64_intdigest(chunk, block) % 64] for chunk in chunks)
+    signature, at = "", 0
+    while at < len(whole):
+        patterns = (whole[at : at + size] for size in range(1, 65))
+        pattern = next((each for each in patterns if whole.startswith(each * 6, at)), whole[at])
+        start, repeats = at, 0
+        while whole.startswith(pattern, at):
+            at, repeats = at + len(pattern), repeats + 1
+        kept = max(5, ceil(length * sum(map(len, chunks[start:at])) / (len(text) * len(pattern))))
+        signature += pattern * kept + ALPHABET[repeats % 64] if kept < repeats else whole[start:at]
+    return signature
 
 
 def compare(spark, pairs):
@@ -63,6 +74,21 @@ def test_the_end_of_a_long_text_counts_and_null_is_empty(spark):
     assert changed < empty == 1
 
 
+def test_the_second_half_counts_after_many_repeated_lines(spark):
+    # Made-up junk: each line is long enough to hold a cut, which then recurs with every repeat.
+    texts = [f"{prose(seed, 100)}\n" * 80 for seed in range(20)]
+    halves = [text[: len(text) // 2] for text in texts]
+    one, other = ([half + prose(n, 6000)[: len(half)] for half in halves] for n in (21, 22))
+    for scores in compare(spark, [*zip(texts, one)]), compare(spark, [*zip(one, other)]):
+        assert max(scores) < 0.85 and 0.4 < sorted(scores)[len(scores) // 2] < 0.7
+
+
+def test_a_long_repetition_has_a_short_fingerprint_that_tells_its_length(spark):
+    docs = documents(spark, [(n, "a made-up line\n" * n) for n in (100_000, 100_001)])
+    (one,), (other,) = docs.select(fuzzy_hash(F.col("text"))).collect()
+    assert one != other and max(len(one), len(other)) < 128
+
+
 def test_an_empty_table_and_a_missing_fingerprint(spark):
     assert documents(spark, []).select(fuzzy_hash(F.col("text"))).collect() == []
     missing = likeness(F.lit("3::"), F.lit(None).cast("string"))
