@@ -4,7 +4,8 @@ It is trained on notices composed from the templates, alone and inside prose. Be
 knows ``NONE`` for ordinary text and ``UNKNOWN`` for a notice that names some other licence.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
 from itertools import pairwise
 from random import Random
 
@@ -23,6 +24,7 @@ _TEMPERATURES = np.geomspace(0.5, 4, 22)
 # The share of right held-out answers that the confidence limit may turn into ``UNKNOWN``.
 _DOUBTED_SHARE = 0.005
 _SECOND_LIKENESS = 0.9
+_REWORDED_LIKENESS = 0.7
 
 
 class WordGrams:
@@ -64,10 +66,11 @@ class LicenceClassifier:
         templates = {name: [*own.names, *own.passages] for name, own in families.items()}
         wording = [part for frame in FRAMES for part in frame.split("{}") if part]
         self._grams = WordGrams([*sum(templates.values(), []), *wording, *filter(None, VERSIONS)])
-        grams = {name: self._grams.dense(own) for name, own in templates.items()}
-        self._templates = {name: own[:, self._grams.first_pair :] for name, own in grams.items()}
-        common = self._grams.dense(wording).any(axis=0)
-        self._wording = {name: own.any(axis=0) & ~common for name, own in grams.items()}
+        self._templates = {name: self._grams.dense(own) for name, own in templates.items()}
+        self._frames = np.array([self._grams.dense(f.split("{}")).any(axis=0) for f in FRAMES])
+        common = self._frames.any(axis=0)
+        self._wording = {name: own.any(axis=0) & ~common for name, own in self._templates.items()}
+        self._names = _whole_names(families)
         prose = [text for text in prose if not self._may_be_notice(text)]
         texts, names = zip(*_examples(families, prose, Random(seed)))
         features, labels = self._grams.dense(texts), np.array([*map(self.classes.index, names)])
@@ -81,10 +84,11 @@ class LicenceClassifier:
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
         chances = _softmax(np.add.reduceat(self._weights[features], starts) + self._bias)
         ranges = list(pairwise([*starts, len(rows)]))
+        places = np.flatnonzero(chances[:, 0] < 0.5)
         return [
-            (int(rows[starts[place]]), *self._judge(notice))
-            for place in np.flatnonzero(chances[:, 0] < 0.5)
-            for notice in self._separate(features[slice(*ranges[place])])
+            (row, *self._judge(notice))
+            for place, row in zip(places, rows[starts[places]].tolist())
+            for notice in self._separate(features[slice(*ranges[place])], paragraphs[row].as_py())
         ]
 
     def _chances(self, features: np.ndarray) -> dict[str, float]:
@@ -94,15 +98,51 @@ class LicenceClassifier:
     def _likeliest_family(self, features: np.ndarray) -> str:
         return max(self._templates, key=self._chances(features).get)
 
-    def _separate(self, features: np.ndarray) -> list[np.ndarray]:
-        """Two licences in a paragraph would halve each other's chance, so each is judged alone."""
-        first = self._wording[self._likeliest_family(features)][features]
-        other = self._likeliest_family(features[~first])
-        has_own_words = self._likeness(other, features[~first]) > 0
-        if not has_own_words or self._likeness(other, features) < _SECOND_LIKENESS:
-            return [features]
-        second = self._wording[other][features]
-        return [features[first | ~second], features[second | ~first]]
+    def _separate(self, features: np.ndarray, text: str) -> list[np.ndarray]:
+        """Licences in one paragraph would lower each other's chance, so each is judged alone."""
+        found = self._quoted_families(features, text)
+        while further := self._reworded_family(features, found):
+            found.append(further)
+        likeliest = self._likeliest_family(features)
+        if self._has_own_pair(likeliest, found, features):
+            found.append(likeliest)
+        return [self._alone(name, features) for name in found] if len(found) > 1 else [features]
+
+    def _quoted_families(self, features: np.ndarray, text: str) -> list[str]:
+        """Those with a template in the paragraph that is not just a part of another's wording."""
+        alike = [n for n in self._templates if self._likeness(n, features) >= _SECOND_LIKENESS]
+        found = sorted(alike, key=self._chances(features).get, reverse=True)
+        for name in found[::-1]:
+            has_own_pair = self._has_own_pair(name, set(found) - {name}, features)
+            if not has_own_pair and not any(own.search(text) for own in self._names[name]):
+                found.remove(name)
+        return found
+
+    def _reworded_family(self, features: np.ndarray, found: Collection[str]) -> str | None:
+        """A further family that is recognised by wording which the found ones do not explain."""
+        for name in sorted(self._templates, key=self._chances(features).get, reverse=True):
+            alike = self._likeness(name, features) >= _REWORDED_LIKENESS
+            if alike and self._has_own_pair(name, found, features):
+                judged, _, _ = self._judge(self._alone(name, features))
+                if judged == name:
+                    return name
+        return None
+
+    def _has_own_pair(self, family: str, others: Collection[str], features: np.ndarray) -> bool:
+        own = self._closest(family, features) & self._wording[family][features]
+        for other in others:
+            own &= ~self._wording[other][features]
+        return bool(own[features >= self._grams.first_pair].any())
+
+    def _alone(self, family: str, features: np.ndarray) -> np.ndarray:
+        """A family's words and those of the frame that suits them best, as far as present."""
+        framed = self._closest(family, features) | self._frames[:, features]
+        return max((features[own] for own in framed), key=lambda own: self._chances(own)[family])
+
+    def _closest(self, family: str, features: np.ndarray) -> np.ndarray:
+        """Which of the features belong to the family's templates of the largest likeness."""
+        shares = self._shares(family, features)
+        return self._templates[family][shares == shares.max()].any(axis=0)[features]
 
     def _judge(self, features: np.ndarray) -> tuple[str, float, float]:
         chances, name = self._chances(features), self._likeliest_family(features)
@@ -112,11 +152,12 @@ class LicenceClassifier:
 
     def _likeness(self, family: str, features: np.ndarray) -> float:
         """The largest share of the word pairs of one of the family's templates that is present."""
-        if family not in self._templates:
-            return 0.0
+        return float(self._shares(family, features).max()) if family in self._templates else 0.0
+
+    def _shares(self, family: str, features: np.ndarray) -> np.ndarray:
         pairs = features[features >= self._grams.first_pair] - self._grams.first_pair
-        templates = self._templates[family]
-        return float((templates[:, pairs].sum(axis=1) / templates.sum(axis=1)).max())
+        templates = self._templates[family][:, self._grams.first_pair :]
+        return templates[:, pairs].sum(axis=1) / templates.sum(axis=1)
 
     def _may_be_notice(self, text: str) -> bool:
         _, features = self._grams.of(pa.array([text]))
@@ -138,6 +179,20 @@ def _words(texts: pa.Array) -> pa.Array:
     return plain_words(pc.replace_substring_regex(texts, "(?i)licence", "license"))
 
 
+def _whole_names(families: Mapping[str, Family]) -> dict[str, list[re.Pattern]]:
+    """Patterns for each family's names, unless they start a longer one as CC BY does CC BY-SA."""
+    names = {n: _words(pa.array(own.names, pa.string())).to_pylist() for n, own in families.items()}
+    everything = sum(names.values(), [])
+
+    def pattern(words: list[str]) -> re.Pattern:
+        longer = [each for each in everything if each[: len(words)] == words != each]
+        # Two letters also match other spellings, such as "Share Alike" and "NoDerivs".
+        ending = "".join(rf"(?!\W+{each[len(words)][:2]})" for each in longer)
+        return re.compile(r"\b" + r"\W+".join(words) + r"\b" + ending, re.IGNORECASE)
+
+    return {family: [*map(pattern, own)] for family, own in names.items()}
+
+
 def _examples(
     families: Mapping[str, Family], prose: Sequence[str], random: Random
 ) -> list[tuple[str, str]]:

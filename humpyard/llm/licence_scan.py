@@ -55,7 +55,7 @@ def scan_licences(
     """One row per input row: ``doc_id``, its ``licences``, ``has_unknown`` and all ``notices``.
 
     A paragraph ends at ``separator``, or by default at each line break that does not merely wrap a
-    sentence. Each is classified and gives at most one notice, or two for a dual licence, with its
+    sentence. Each is classified and gives one notice for every family that it names, with its
     place in code points. A family is listed in ``licences`` only if the paragraph also has
     ``least_likeness`` to one of its templates; any other notice counts as unknown.
 

@@ -85,6 +85,29 @@ def test_a_dual_licence_gives_both_families(spark, classifier):
     assert [row.licences for row in scan(spark, classifier, offers)] == list(offers.values())
 
 
+def test_three_licences_in_a_line_give_three_notices(spark, classifier):
+    offers = {
+        "Use it under the Mozilla Public License, the GNU General Public License or the "
+        "GNU Lesser General Public License.": ["GPL", "LGPL", "MPL"],
+        "SPDX-License-Identifier: MPL-2.0 OR GPL-2.0 OR LGPL-2.1": ["GPL", "LGPL", "MPL"],
+        "Licensed under CC BY 4.0, CC BY-SA 4.0 or CC BY-NC 4.0": ["CC-BY", "CC-BY-NC", "CC-BY-SA"],
+        "Licensed under CC BY-SA, CC BY-ND or the MIT License": ["CC-BY-ND", "CC-BY-SA", "MIT"],
+    }
+    rows = scan(spark, classifier, offers)
+    assert [row.licences for row in rows] == list(offers.values())
+    assert [len(row.notices) for row in rows] == [3] * len(offers)
+
+
+def test_a_list_of_components_and_an_unbroken_text_give_every_family(spark, classifier):
+    names = ["Apache License 2.0", "BSD 3-Clause", "GNU GPL", "ISC License", "MIT License"]
+    listing = "\n".join(f"- a made-up component that comes under the {name}" for name in names)
+    unbroken = " ".join(f"{prose(n)} {notice}" for n, notice in enumerate(NOTICES))
+    listed, long = scan(spark, classifier, [listing, unbroken])
+    assert listed.licences == ["Apache", "BSD", "GPL", "ISC", "MIT"]
+    assert long.licences == sorted(NOTICES.values())
+    assert (len(listed.notices), len(long.notices)) == (len(names), len(NOTICES))
+
+
 def test_odd_rows_and_an_empty_table(spark, classifier):
     found = scan_licences(documents(spark, odd_rows()), classifier)
     assert values(found, "licences", "has_unknown") == [([], False)] * len(odd_rows())
