@@ -1,7 +1,5 @@
 """Housekeeping: merging the small files that loads leave, and finding superseded ones."""
 
-from collections import defaultdict
-
 from pyspark.sql import functions as F
 
 from humpyard.model import STAGING, Table
@@ -42,10 +40,12 @@ def _compact(draft: Draft, table: Table, small_bytes: int, least_files: int) ->
         return
     small = draft.scan(table, folders).where(F.col("_metadata.file_size") < small_bytes)
     period = draft.period(table) if table.split_by else F.lit(None)
-    by_period = defaultdict(list)
-    for name, file in small.select(period, "_metadata.file_path").distinct().collect():
-        by_period[name].append(file)
-    if files := [file for own in by_period.values() if len(own) >= least_files for file in own]:
+    crowded = (
+        small.groupBy(period.alias("period"))
+        .agg(F.collect_set("_metadata.file_path").alias("files"))
+        .where(F.size("files") >= least_files)
+    )
+    if files := [file for row in crowded.collect() for file in row.files]:
         notes, rows = draft.notes(table), draft.read_files(table, files).hint("rebalance")
         draft.revise(table, files, rows, age=max(each.edition for each in folders))
         draft.notes(table).update(notes)

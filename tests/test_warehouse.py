@@ -121,6 +121,35 @@ def test_compacting_merges_small_files_and_makes_no_row_look_new(spark, warehous
     assert warehouse.current().folders(FACT, since=before.number) == []
 
 
+def test_compacting_fetches_only_the_names_of_files_that_it_merges(spark, warehouse, monkeypatch):
+    for rows in (SHIPMENTS, SHIPMENTS[:1], SHIPMENTS[:1]):
+        with warehouse.draft() as draft:
+            draft.append(FACT, frame(spark, rows, FACT))
+    before, fetched = warehouse.read(FACT), []
+    collect = type(before).collect
+
+    def recording(rows):
+        fetched.append(collect(rows))
+        return fetched[-1]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(before), "collect", recording)
+        compact(warehouse, least_files=3)
+    assert str(fetched).count("/period=") == str(fetched).count("/period=2024-03-01/") == 3
+    assert len(warehouse.read(FACT).inputFiles()) == len(SHIPMENTS)
+    assert_same_rows(warehouse.read(FACT), before)
+
+
+def test_a_table_without_periods_is_compacted_once_it_has_enough_files(spark, warehouse):
+    for number, files in enumerate([1, 2, 1]):
+        with warehouse.draft() as draft:
+            rows = frame(spark, [report(id=number, cargo_code=number)], CARGO.table)
+            draft.append(CARGO.table, rows.coalesce(1))
+        compact(warehouse, least_files=3)
+        assert len(warehouse.read(CARGO.table).inputFiles()) == files
+    assert warehouse.read(CARGO.table).count() == 3
+
+
 def test_a_selection_of_days_lists_only_their_month(warehouse):
     store(warehouse, MART, SHIPMENTS)
     march = select_from_mart(warehouse.current(), date(2024, 3, 15), date(2024, 3, 31))
