@@ -5,6 +5,7 @@ Vocabulary files are taken from the folder that the environment variable ``TOKEN
 """
 
 import os
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,8 @@ from humpyard.llm.embedding_dedup import embedding_groups
 from humpyard.llm.licence_scan import scan_licences, train_licence_classifier
 from humpyard.llm.packing import pack_documents, sequence_pieces
 from humpyard.llm.piece_codec import PieceCodec
-from humpyard.llm.secret_scan import GENERIC_RULES, RULES, find_secrets
+from humpyard.llm.rows import row_key
+from humpyard.llm.secret_scan import FORMAT_RULES, GENERIC_RULES, find_secrets
 from humpyard.llm.simhash import simhash_groups
 from humpyard.llm.toxicity import THRESHOLD, fit_toxicity
 from humpyard.llm.url_filter import judge_urls
@@ -54,12 +56,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, and counts and a digest of generic ones."""
-    docs = read_table(spark, data_dir, "documents")
-    rank = F.array_position(F.lit([rule.kind for rule in RULES]), F.col("kind")).alias("rank")
-    found = find_secrets(docs).groupBy("doc_id")
+    """Each document's secrets as ``kind:start:end``, and counts and a digest of generic ones.
+
+    A generic span is the whole match, so that of an assignment starts at its name. Documents that
+    share an id are each judged by their own text.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", row_key().alias("key"))
+    rules = [*(replace(rule, whole_match=True) for rule in GENERIC_RULES), *FORMAT_RULES]
+    rank = F.array_position(F.lit([rule.kind for rule in rules]), F.col("kind")).alias("rank")
+    found = find_secrets(docs.selectExpr("key AS doc_id", "text"), rules).groupBy("doc_id")
     found = found.agg(F.sort_array(F.collect_list(F.struct("start", rank, "end", "kind"))))
-    rows = attach(docs.select("doc_id"), found.toDF("doc_id", "found"), ["doc_id"], "found")
+    rows = attach(docs.drop("text"), found.toDF("key", "found"), ["key"], "found")
     spans = F.coalesce("found", F.array())
 
     def of_kinds(*kinds: str) -> Column:

@@ -21,13 +21,15 @@ class SecretRule:
 
     ``pattern`` must mean the same to Java and Python and never match the empty string. The secret
     is its ``group``, which must end where the match ends. Matches are taken from the left without
-    overlap, and then those whose secret is shorter than ``min_length`` are dropped.
+    overlap, and then those whose secret is shorter than ``min_length`` are dropped. The span
+    that is reported is the secret's, or with ``whole_match`` that of the entire match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 GENERIC_RULES = (
@@ -138,7 +140,7 @@ def _with_candidate_kinds(docs: DataFrame, rules: Sequence[SecretRule]) -> DataF
 
 
 def _matches(rule: SecretRule) -> Column:
-    """A rule's matches: each secret's size, and the step from the end of the match before."""
+    """A rule's matches: each span's size, and the step from the end of the match before."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
@@ -147,13 +149,14 @@ def _matches(rule: SecretRule) -> Column:
     )
 
     def measure(part: Column, number: Column) -> Column:
+        span = part.whole if rule.whole_match else part.secret
         return F.struct(
             F.lit(rule.kind).alias("kind"),
             number.alias("number"),
             (F.length(part.gap) + F.length(part.whole)).alias("step"),
             (F.octet_length(part.gap) + F.octet_length(part.whole)).alias("step_bytes"),
-            F.length(part.secret).alias("size"),
-            F.octet_length(part.secret).alias("size_bytes"),
+            F.length(span).alias("size"),
+            F.octet_length(span).alias("size_bytes"),
             (F.length(part.secret) >= rule.min_length).alias("long_enough"),
         )
 

@@ -28,9 +28,9 @@ PLAIN_RULES = [
 ]
 
 
-def brute_force(text, rules):
+def brute_force(text, rules, whole_match=False):
     spans = [
-        (rule.kind, *match.span(rule.group))
+        (rule.kind, *match.span(0 if whole_match else rule.group))
         for rule in rules
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -101,9 +101,23 @@ def test_the_datasets_secrets_match_the_brute_force_version(spark, data_dir):
     texts, found = stored_texts(data_dir), queries.secrets_per_document(spark, data_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(texts)
     for row in found:
-        spans = brute_force(texts[row.doc_id], PLAIN_RULES)
+        spans = brute_force(texts[row.doc_id], PLAIN_RULES, whole_match=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
         for rule in PLAIN_RULES:
             assert row[f"n_{rule.kind}"] == sum(kind == rule.kind for kind, *_ in spans)
+
+
+def test_each_text_reports_its_own_whole_matches(spark, tmp_path):
+    rows = [(1, f'🚂 Token = "{HEX}"'), (1, "AKIA" + "X" * 14), (2, None), (3, "token=short")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secrets_per_document(spark, str(tmp_path))
+    assert values(found, "doc_id", "n_assign", "n_access", "n_hex", "spans") == [
+        (1, 0, 1, 0, "access:0:18"),
+        (1, 1, 0, 1, "assign:2:27,hex:11:27"),
+        (2, 0, 0, 0, ""),
+        (3, 0, 0, 0, ""),
+    ]
+    for spans, digest in values(found, "spans", "base_sha256"):
+        assert digest == sha256(spans.encode()).hexdigest()
