@@ -2,6 +2,9 @@
 
 from collections.abc import Iterable
 
+# Neither byte occurs in UTF-8 text.
+_SEPARATOR, _NULL_CELL = "string(X'FF')", "string(X'FE')"
+
 
 def same_values(left: str, right: str, columns: Iterable[str], nulls_equal: bool = True) -> str:
     """The condition under which two aliased frames agree in all ``columns``."""
@@ -42,3 +45,10 @@ def refers_to(foreign_key: str, target: str, spread_by: Iterable[str]) -> str:
     """
     scattered = f"coalesce({foreign_key}, xxhash64({', '.join(spread_by)}))"
     return f"{scattered} = {target} AND {foreign_key} IS NOT NULL"
+
+
+def digest(columns: Iterable[str]) -> str:
+    """Sixteen bytes of SHA-256 that stand in for the values of wide ``columns``, nulls included."""
+    cells = ", ".join(f"coalesce(string({name}), {_NULL_CELL})" for name in columns)
+    # Unless Spark can see that it is never null, a join computes it a second time to check that.
+    return f"coalesce(substring(unhex(sha2(concat_ws({_SEPARATOR}, {cells}), 256)), 1, 16), X'')"

@@ -1,17 +1,18 @@
 """Finding the dimension rows of staged reports.
 
 Dimensions grow with the data, so no join here is forced to broadcast. Spark broadcasts those that
-it measures as small. Otherwise the wide reports are shuffled once per dimension: those that cannot
-match are scattered, and adaptive execution splits the partitions of dominant senders.
+it measures as small. Otherwise the reports are shuffled once per dimension: those that cannot
+match are scattered, and adaptive execution splits the partitions of dominant senders. The joins are
+on digests, so the names in a report are shuffled only if the caller goes on to use them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from humpyard.functions.keys import all_filled, ascending
-from humpyard.model import SHIPMENT_VERSION, Dimension, without
+from humpyard.functions.keys import all_filled, ascending, digest
+from humpyard.model import SHIPMENT_KEY, SHIPMENT_VERSION, Dimension, without
 from humpyard.operators.combine import attach
 from humpyard.operators.dedup import first_per_key
 
@@ -19,25 +20,50 @@ DimensionRows = Mapping[Dimension, DataFrame]
 
 
 def look_up_keys(
-    reports: DataFrame, dimensions: DimensionRows, origin: DataFrame | None = None
+    reports: DataFrame, dimensions: DimensionRows, origin: DataFrame | None = None, lanes: int = 1
 ) -> DataFrame:
     """Add the foreign key of each given dimension, null on a miss. No row is lost or multiplied.
 
     If ``reports`` are dear to compute, give the stored reports that they were chosen from as
-    ``origin``; the values to look up are then listed from there.
+    ``origin``; the values to look up are then listed from there. The shipments of one dimension
+    row are dealt over ``lanes`` tasks, at the price of as many copies of each answer.
     """
     origin = reports if origin is None else origin
+    reports = with_questions(reports, dimensions)
+    own_lane = f"pmod(xxhash64({', '.join(SHIPMENT_KEY)}), {lanes}) AS lane"
     for dimension, rows in dimensions.items():
         findable, foreign_key = all_filled(dimension.required), dimension.foreign_key
-        answers = _answers(origin.where(findable), dimension, rows.where(findable))
-        question = (*without(answers.columns, foreign_key), "lane")
-        scattered = f"if({findable}, 0, hash({', '.join(SHIPMENT_VERSION)})) AS lane"
-        answers = answers.selectExpr("*", f"if({findable}, 0, NULL) AS lane")
-        reports = attach(reports.selectExpr("*", scattered), answers, question, foreign_key)
-        reports = reports.drop("lane")
+        question = _question(dimension)
+        answers = (
+            _answers(origin.where(findable), dimension, rows.where(findable))
+            .selectExpr(f"{digest(_asked_columns(dimension))} AS {question}", foreign_key)
+            .selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS lane")
+        )
+        asking = reports.selectExpr("*", own_lane)
+        reports = attach(asking, answers, [question, "lane"], foreign_key).drop(question, "lane")
     return reports
 
 
+def with_questions(reports: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
+    """Add what ``look_up_keys`` joins by, so that a shuffle before it need not carry the names."""
+    scattered = f"unhex(hex(hash({', '.join(SHIPMENT_VERSION)})))"
+    questions = (
+        f"if({all_filled(each.required)}, {digest(_asked_columns(each))}, {scattered})"
+        f" AS {_question(each)}"
+        for each in dimensions
+        if _question(each) not in reports.columns
+    )
+    return reports.selectExpr("*", *questions)
+
+
+def _question(dimension: Dimension) -> str:
+    return f"{dimension.name}_question"
+
+
+def _asked_columns(dimension: Dimension) -> tuple[str, ...]:
+    return dimension.lookup + without(dimension.key, *dimension.lookup)
+
+
 def _answers(reports: DataFrame, dimension: Dimension, rows: DataFrame) -> DataFrame:
     """The foreign key for each combination of lookup and key columns, on narrow, distinct rows.
 
@@ -46,7 +72,7 @@ def _answers(reports: DataFrame, dimension: Dimension, rows: DataFrame) -> DataF
     the lowest id.
     """
     rest_of_key = without(dimension.key, *dimension.lookup)
-    question = dimension.lookup + rest_of_key
+    question = _asked_columns(dimension)
     if not rest_of_key:
         return rows.groupBy(*question).agg(F.min("id").alias(dimension.foreign_key))
     nearest = first_per_key(rows, dimension.lookup, ascending([*rest_of_key, "id"]))

@@ -14,9 +14,12 @@ from humpyard.model import (
     without,
 )
 from humpyard.operators.dedup import first_per_key
-from humpyard.operators.lookups import DimensionRows, look_up_keys
+from humpyard.operators.lookups import DimensionRows, look_up_keys, with_questions
+from humpyard.operators.sieve import flag_repeats
 
 REPORT_TIES = without(STAGING.columns, *SHIPMENT_KEY, "load_dttm")
+# A few senders have most of the traffic, so the reports of each are dealt over this many tasks.
+_SENDER_LANES = 16
 
 
 def dimension_candidates(reports: DataFrame, dimension: Dimension) -> DataFrame:
@@ -38,11 +41,21 @@ def best_reports(reports: DataFrame, dimensions: DimensionRows) -> DataFrame:
 
     A report whose sender cannot be found would lose its whole origin in the mart, so an older,
     complete report is worth more. The other dimensions are looked up for the winners only.
+
+    Only reports that share shipment and load time carry the columns that break a tie, so the
+    shuffles hold little more than the columns that the caller selects.
     """
-    with_sender = look_up_keys(reports, {SENDER: dimensions[SENDER]})
-    order = ["sender_id IS NULL", *newest_first(*REPORT_TIES)]
+    nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in REPORT_TIES)
+    ranked = flag_repeats(reports, SHIPMENT_VERSION, "tied").selectExpr(
+        "* EXCEPT (tied)", f"if(tied, struct({nulls_last}), NULL) AS tie_break"
+    )
+    # A key of one column is no wider than its digest.
+    ranked = with_questions(ranked, (each for each in dimensions if len(each.key) > 1))
+    with_sender = look_up_keys(ranked, {SENDER: dimensions[SENDER]}, reports, _SENDER_LANES)
+    order = ["sender_id IS NULL", *newest_first("tie_break")]
+    winners = first_per_key(with_sender, SHIPMENT_KEY, order).drop("tie_break")
     others = {dimension: rows for dimension, rows in dimensions.items() if dimension is not SENDER}
-    return look_up_keys(first_per_key(with_sender, SHIPMENT_KEY, order), others, origin=reports)
+    return look_up_keys(winners, others, origin=reports)
 
 
 def newest_facts(fact: DataFrame) -> DataFrame:

@@ -19,11 +19,15 @@ from humpyard.model import (
     LINEAGE,
     LOAD_BATCH,
     MART,
+    SHIPMENT_KEY,
+    SHIPMENT_VERSION,
     STAGING,
     Dimension,
+    Table,
     without,
 )
 from humpyard.operators.merge import NEWER_WINS_KEEPING_SENDER, MergeRule
+from humpyard.operators.sieve import distinct_rows, sift
 from humpyard.operators.star import best_reports, denormalize, newest_facts, newest_members
 from humpyard.plans.upsert import Merged, upsert
 from humpyard.quality.integrity import HAS_OVERLONG_REGION, overlong_regions, refuse_any
@@ -91,16 +95,18 @@ def load_star(reports: DataFrame, warehouse: Warehouse) -> LoadReport:
     with warehouse.draft() as draft:
         reports = without_excluded(reports, draft)
         periods = _admit(draft, reports)
+        batch = distinct_rows(reports.to(STAGING.schema), SHIPMENT_VERSION)
         # Repeats cannot change a dimension, so those merges need not wait for their removal.
         _, *merged = side_by_side(
             draft.spark,
             [
-                partial(draft.replace, LOAD_BATCH, reports.to(STAGING.schema).distinct()),
+                partial(draft.replace, LOAD_BATCH, batch),
                 *(partial(merge_dimension, draft, each, reports) for each in DIMENSIONS),
             ],
         )
         report = {each.table.name: counts for each, counts in zip(DIMENSIONS, merged)}
-        return report | {FACT.name: merge_fact(draft, draft.read(LOAD_BATCH), periods=periods)}
+        news, keys = _unsettled(draft, FACT, draft.read(LOAD_BATCH), periods)
+        return report | {FACT.name: merge_fact(draft, news, periods=periods, keys=keys)}
 
 
 def merge_dimension(draft: Draft, dimension: Dimension, reports: DataFrame) -> Merged:
@@ -113,15 +119,18 @@ def merge_fact(
     reports: DataFrame,
     rule: MergeRule = NEWER_WINS_KEEPING_SENDER,
     periods: Collection[str] | None = None,
+    keys: DataFrame | None = None,
 ) -> Merged:
     """Merge the best report of each shipment, resolved against the draft's dimensions.
 
     If the mart was in step with the fact, the rows that change are kept for it in ``FACT_CHANGES``.
+    ``periods`` and ``keys`` are as for ``upsert``.
     """
     source = best_reports(reports, draft.dimensions()).selectExpr(*without(FACT.columns, "id"))
     merged_until = draft.notes(MART).get("fact_edition")
     in_step = merged_until and not draft.folders(FACT, since=merged_until)
-    merged = upsert(draft, FACT, source, rule, periods, journal=FACT_CHANGES if in_step else None)
+    journal = FACT_CHANGES if in_step else None
+    merged = upsert(draft, FACT, source, rule, periods, journal=journal, keys=keys)
     if in_step and any(merged):
         draft.notes(FACT)["changes_since"] = merged_until
     return merged
@@ -139,21 +148,45 @@ def merge_mart(warehouse: Warehouse) -> Merged:
         periods = {folder.period for folder in draft.folders(FACT, since=merged_until)}
         if not periods:
             return Merged()
+        periods = None if None in periods else periods
         if draft.notes(FACT).get("changes_since") == merged_until:
-            facts = draft.read(FACT_CHANGES)
+            facts = keys = draft.read(FACT_CHANGES)
         else:
-            facts = newest_facts(draft.read(FACT, since=merged_until))
+            facts, keys = _unsettled(draft, MART, draft.read(FACT, since=merged_until), periods)
+            facts = newest_facts(facts)
         merged = upsert(
             draft,
             MART,
             facts.drop("id", "source_file_name"),
-            periods=None if None in periods else periods,
+            periods=periods,
+            keys=keys,
             complete=partial(denormalize, dimensions=draft.dimensions()),
         )
         draft.notes(MART)["fact_edition"] = draft.number
         return merged
 
 
+def _unsettled(
+    draft: Draft, table: Table, rows: DataFrame, periods: Collection[str] | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that may change a table, and the keys that can; None if it holds none of them.
+
+    A shipment is settled if it is stored and none of ``rows`` is newer than any stored copy. The
+    rows of one shipment are all kept or all left out.
+    """
+    if not any(folder.may_hold(periods) for folder in draft.folders(table)):
+        return rows, None
+    stored, _ = sift(draft.read(table, periods), rows, SHIPMENT_KEY)
+    keys = (
+        rows.selectExpr(*SHIPMENT_KEY, "load_dttm AS offered", "NULL AS stored")
+        .union(stored.selectExpr(*SHIPMENT_KEY, "NULL", "load_dttm"))
+        .groupBy(*SHIPMENT_KEY)
+        .agg(F.max("offered").alias("offered"), F.min("stored").alias("stored"))
+        .where("stored IS NULL OR stored < offered")
+    )
+    return sift(rows, keys, SHIPMENT_KEY)[0], keys
+
+
 def _admit(draft: Draft, reports: DataFrame) -> list[str]:
     """Refuse reports that do not fit the warehouse; otherwise name the periods that they cover."""
     periods, overlong = reports.agg(

@@ -11,6 +11,7 @@ from humpyard.model import DIMENSIONS, FACT, Table
 from humpyard.operators.combine import union_all
 from humpyard.operators.merge import NEWER_WINS, MergeRule, apply_updates, classify_changes
 from humpyard.operators.numbering import NEXT_SLOT, SLOT_PARTITION, slot_number
+from humpyard.operators.sieve import sift
 from humpyard.quality.integrity import LoadRefused, dangling_keys, refuse_any
 from humpyard.scratch import Scratch
 from humpyard.session import side_by_side
@@ -48,19 +49,24 @@ def upsert(
     periods: Collection[str] | None = None,
     complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     journal: Table | None = None,
+    keys: DataFrame | None = None,
 ) -> Merged:
     """Merge ``source``, which has one row per key and no ids, into a table of the draft.
 
     Stored rows keep their ids and new rows get the next ones. New rows are appended, and only the
     files that hold a replaced row are rewritten, so merging the same source again writes nothing.
+    In a table that is split by period, the other rows of those files are copied without a shuffle.
     Keys are checked in the changing rows alone, so faults that are already stored stop no load.
 
     ``periods`` are those that the source covers, if known; no others are read. ``complete`` adds
     any columns that the source lacks, and is applied only to the rows that change. If there are
-    such rows, they also become the content of the table ``journal``.
+    such rows, they also become the content of the table ``journal``. ``keys``, if given, hold every
+    key that can change; stored rows of other keys are then mostly left out before the shuffle.
     """
     with Scratch(draft.spark) as scratch:
         stored = with_file(draft.read(table, periods))
+        if keys is not None and draft.folders(table):
+            stored, source = (sift(rows, keys, table.key)[0] for rows in (stored, source))
         changing = _label(classify_changes(stored, source, table.key, rule, per=["file"]))
         # Stored apart, each kind has a size of its own, by which Spark can broadcast it.
         changes, highest = side_by_side(
@@ -70,15 +76,17 @@ def upsert(
         if not changes:
             return Merged()
         changed = union_all(changes.values())
-        summary, written = _summarise(table, changed), []
+        summary, written, carried = _summarise(table, changed), [], None
         if "insert" in changes:
             new_id = f"{highest}L + {slot_number(summary.inserts_by_partition)} AS id"
             written.append(complete(changes["insert"].selectExpr(new_id, "*")))
         if "update" in changes:
-            touched, updates = draft.read_files(table, summary.files), complete(changes["update"])
-            written.append(apply_updates(with_file(touched), updates, (*table.key, "file"), rule))
+            touched, updates = with_file(draft.read_files(table, summary.files)), changes["update"]
+            if table.split_by:
+                touched, carried = sift(touched, updates.to(table.schema), table.key)
+            written.append(apply_updates(touched, complete(updates), (*table.key, "file"), rule))
         rows = union_all(part.selectExpr(*table.columns) for part in written)
-        steps = [partial(draft.revise, table, summary.files, rows)]
+        steps = [partial(draft.revise, table, summary.files, rows, carried=carried)]
         if table.name == FACT.name:
             steps.append(partial(_check_foreign_keys, draft, changed))
         if journal:

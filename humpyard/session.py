@@ -1,11 +1,13 @@
-"""Starting a Spark session and submitting independent jobs to it side by side."""
+"""Starting a Spark session and submitting jobs to it: side by side, or writing many folders."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -21,6 +23,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 32
+_writes_under_way: Counter[SparkSession] = Counter()
+_writes_lock = Lock()
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,3 +44,25 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def write_apart(rows: DataFrame, label: str, path: str) -> None:
+    """Write one Parquet folder for each value of ``label``, without first sorting the rows by it.
+
+    A task keeps a file open for each value, and sorts only if it meets too many. Spark offers this
+    as a session setting alone, so unless the user has chosen one, it is set while such writes run.
+    """
+    spark = rows.sparkSession
+    with _writes_lock:
+        if own := spark in _writes_under_way or spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+            _writes_under_way[spark] += 1
+    try:
+        rows.write.partitionBy(label).parquet(path)
+    finally:
+        if own:
+            with _writes_lock:
+                _writes_under_way[spark] -= 1
+                if not _writes_under_way[spark]:
+                    del _writes_under_way[spark]
+                    spark.conf.unset(_OPEN_FILES_SETTING)

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from humpyard.functions.calendar import period_start
 from humpyard.model import CORE_TABLES, DIMENSIONS, Dimension, Table
+from humpyard.session import write_apart
 from humpyard.sources.catalog import point_views
 from humpyard.sources.filesystem import FileSystem
 
@@ -133,9 +134,21 @@ class Draft(Edition):
         """Make ``rows`` the whole content of a table."""
         self._point(table, self._write(table, rows))
 
-    def revise(self, table: Table, files: Collection[str], rows: DataFrame, age: int = 0) -> None:
+    def copy_in(self, table: Table, rows: DataFrame) -> None:
+        """Like ``replace``, for rows that come straight from files and are not to be shuffled."""
+        self._point(table, self._write(table, rows.where("false"), carried=rows))
+
+    def revise(
+        self,
+        table: Table,
+        files: Collection[str],
+        rows: DataFrame,
+        age: int = 0,
+        carried: DataFrame | None = None,
+    ) -> None:
         """Put ``rows`` in the place of ``read_files(table, files)``.
 
+        ``carried`` are further rows, straight from those files; they are copied without a shuffle.
         With an ``age`` they count as written by that edition, and so are not taken for new.
         """
         system = FileSystem(self.spark, self.location)
@@ -149,7 +162,8 @@ class Draft(Edition):
                 kept.append(folder)
         if strangers := retired.difference(map(self.path, kept)):
             raise ValueError(f"{min(strangers)} is not directly in a folder of {table.name}")
-        written = [new._replace(edition=age or self.number) for new in self._write(table, rows)]
+        edition = age or self.number
+        written = [new._replace(edition=edition) for new in self._write(table, rows, carried)]
         self._point(table, [each for each in kept if self.path(each) not in retired] + written)
 
     def link(self, table: Table, path: str) -> None:
@@ -161,15 +175,22 @@ class Draft(Edition):
         self.declare(table)
         self.record["tables"][table.name].update(folders=list(map(list, folders)), notes={})
 
-    def _write(self, table: Table, rows: DataFrame) -> list[Folder]:
+    def _write(
+        self, table: Table, rows: DataFrame, carried: DataFrame | None = None
+    ) -> list[Folder]:
         path = f"{self.folder}/{table.name}-{uuid4().hex[:8]}"
         target, rows = f"{self.location}/{path}", rows.to(table.schema)
         if not table.split_by:
+            rows = rows if carried is None else rows.union(carried.to(table.schema))
             rows.write.parquet(target)
             return [Folder(path, self.number)]
         # Rebalancing gives small periods one file each and splits large ones over many tasks.
         rows = rows.withColumn("period", self.period(table)).hint("rebalance", "period")
-        rows.write.partitionBy("period").parquet(target)
+        if carried is None:
+            rows.write.partitionBy("period").parquet(target)
+        else:
+            carried = carried.to(table.schema).withColumn("period", self.period(table))
+            write_apart(rows.union(carried), "period", target)
         return [
             Folder(f"{path}/{name}", self.number, name.removeprefix("period="))
             for name in FileSystem(self.spark, target).names(f"{target}/period=*")
