@@ -1,5 +1,6 @@
 """Undoing deliveries that should never have been loaded."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -59,7 +60,8 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame) -> None:
         members = {each.table: newest_members(reports, each) for each in DIMENSIONS}
         side_by_side(draft.spark, [partial(_restate, draft, *each) for each in members.items()])
         _restate(draft, FACT, best_reports(reports, draft.dimensions()))
-        _restate(draft, MART, denormalize(draft.read(FACT).drop("id"), draft.dimensions()))
+        widen = partial(denormalize, dimensions=draft.dimensions())
+        _restate(draft, MART, draft.read(FACT).drop("id"), widen)
         draft.notes(MART)["fact_edition"] = draft.number
 
 
@@ -67,9 +69,17 @@ def _loaded_reports(draft: Draft, loaded: int) -> DataFrame:
     return draft.scan(STAGING, [each for each in draft.folders(STAGING) if each.edition <= loaded])
 
 
-def _restate(draft: Draft, table: Table, rows: DataFrame) -> None:
-    """Replace a table by rows whose keys it holds. The ids of the others are not used again."""
+def _restate(
+    draft: Draft,
+    table: Table,
+    rows: DataFrame,
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Replace a table by rows whose keys it holds. The ids of the others are not used again.
+
+    ``complete`` adds any further columns, once the rows have found their ids.
+    """
     highest = last_id(draft, table)
     ids = draft.read(table).groupBy(*table.key).agg(F.min("id").alias("id"))
-    draft.replace(table, attach(rows, ids, table.key, "id"))
+    draft.replace(table, complete(attach(rows, ids, table.key, "id")))
     draft.notes(table)["last_id"] = highest

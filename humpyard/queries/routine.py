@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from humpyard.analytics.panels import panel_figures, panel_rows
-from humpyard.functions.keys import same_values
+from humpyard.functions.keys import digest, same_values
 from humpyard.model import DAILY_BATCHES, FACT, LOAD_LOG, MART, STAGING, WAREHOUSE_TABLES, without
 from humpyard.operators.combine import union_all
+from humpyard.operators.sieve import sift
 from humpyard.plans.backfill import load_periods
 from humpyard.plans.ingest import deliver_to_mart
 from humpyard.plans.load import load_new_staging, load_warehouse
@@ -19,7 +20,7 @@ from humpyard.quality.profiles import monthly_changes, with_change
 from humpyard.quality.reconciliation import staging_against_log
 from humpyard.queries.deliveries import RUN_TIME
 from humpyard.queries.warehouse import with_stored_id
-from humpyard.scratch import checkpoint
+from humpyard.scratch import Scratch, checkpoint
 from humpyard.sources.catalog import register_views, view_name
 from humpyard.sources.dataset import Dataset
 from humpyard.sources.warehouse import Warehouse
@@ -87,14 +88,19 @@ def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.working_copy(STAGING)
     with refusal_logged():
         load_new_staging(warehouse)
-    before = warehouse.read(MART).alias("old")
+    before = warehouse.read(MART)
     verdicts = staging_against_log(data.read(STAGING), data.read(LOAD_LOG))
     withdraw_files(warehouse, verdicts.where("verdict IN ('unlogged', 'count_differs')"))
     with refusal_logged():
         load_new_staging(warehouse)
     columns = without(MART.columns, "id")
+    marts = before, warehouse.read(MART)
+    was, now = (mart.selectExpr("id", f"{digest(columns)} AS content") for mart in marts)
+    changed = Scratch(spark).keep(was.join(now, ["id", "content"], "left_anti").select("id"))
+    old, new = (sift(mart, changed, ["id"])[0] for mart in marts)
     return (
-        before.join(warehouse.read(MART).alias("new"), F.expr("old.id = new.id"), "left")
+        old.alias("old")
+        .join(new.alias("new"), F.expr("old.id = new.id"), "left")
         .where(f"NOT ({same_values('old', 'new', MART.columns)})")
         .selectExpr(
             "if(new.id IS NULL, 'removed', 'revised') AS change_type",
