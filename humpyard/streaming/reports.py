@@ -6,7 +6,8 @@ neither on how the stream is cut into batches nor on their order, apart from the
 That asks for more than a batch load does: two reports that tie on ``load_dttm`` may arrive in
 different batches. The merges therefore store what they need to break such a tie in extra Parquet
 columns, which readers of the declared schema never see. Rows that a batch job has written or
-rewritten lack them, and are judged by the batch rules.
+rewritten lack them, and are judged by the batch rules. A fact row holds just the digest of its
+report, which is fetched from ``STREAMED_REPORTS`` when a tie calls for it.
 """
 
 from dataclasses import replace
@@ -16,28 +17,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from humpyard.functions.calendar import shipment_month
-from humpyard.functions.keys import same_values, sorts_before
+from humpyard.functions.keys import digest, same_values, sorts_before
 from humpyard.functions.measures import summed_measures
 from humpyard.model import (
     BIGINT,
     DATE,
     DISTINCT_REPORTS,
     FACT,
+    FACT_CHANGES,
     SHIPMENT_KEY,
+    SHIPMENT_VERSION,
+    STAGING,
+    TIMESTAMP,
     TOTAL_TONNES,
     Dimension,
     Table,
     schema_of,
-    without,
 )
 from humpyard.operators.combine import attach
 from humpyard.operators.dedup import unseen_rows
 from humpyard.operators.merge import NEWER_WINS, NEWER_WINS_KEEPING_SENDER, MergeRule
+from humpyard.operators.sieve import key_hash, sift
 from humpyard.operators.star import REPORT_TIES, best_reports, newest_members
 from humpyard.plans.upsert import files_of, upsert, with_file
 from humpyard.scratch import Scratch
 from humpyard.sources.warehouse import Warehouse
 
+STREAMED_REPORTS = Table(
+    "staging", "streamed_reports", schema_of(*STAGING.columns, report=T.BinaryType())
+)
 CURRENT_SHIPMENTS = Table(
     "staging",
     "current_shipments",
@@ -67,7 +75,8 @@ def append_first_seen(batch: DataFrame, warehouse: Warehouse) -> None:
     """
     with warehouse.draft() as draft:
         if days := draft.periods_of(DISTINCT_REPORTS, batch):
-            draft.append(DISTINCT_REPORTS, unseen_rows(batch, draft.read(DISTINCT_REPORTS, days)))
+            seen = draft.read(DISTINCT_REPORTS, days)
+            draft.append(DISTINCT_REPORTS, unseen_rows(batch.to(STAGING.schema), seen))
 
 
 def update_dimension(batch: DataFrame, warehouse: Warehouse, dimension: Dimension) -> None:
@@ -83,14 +92,20 @@ def update_fact(batch: DataFrame, warehouse: Warehouse) -> None:
     """Merge a batch into the fact, so that each row holds the best report of the whole stream."""
     outranks = f"""if(
         isnull(new.sender_id) = isnull(old.sender_id),
-        {_newer_or(sorts_before("new", "old", REPORT_TIES))},
+        {_newer_or("array_contains(new.beats, old.report) IS TRUE")},
         isnull(old.sender_id)
     )"""
-    rule = _stream_rule(NEWER_WINS_KEEPING_SENDER, outranks, "sender_id", *REPORT_TIES)
-    table = _with_tie_state(FACT, *without(REPORT_TIES, *FACT.columns))
-    with warehouse.draft() as draft:
-        source = best_reports(batch, draft.dimensions()).selectExpr("*", "true AS streamed")
-        upsert(draft, table, source, rule, draft.periods_of(FACT, batch))
+    rule = _stream_rule(NEWER_WINS_KEEPING_SENDER, outranks, "sender_id", "report")
+    table = _with_tie_state(FACT, report=T.BinaryType())
+    batch = batch.to(STAGING.schema).selectExpr("*", f"{digest(STAGING.columns)} AS report")
+    with warehouse.draft() as draft, Scratch(draft.spark) as scratch:
+        periods = draft.periods_of(FACT, batch)
+        ties = scratch.keep(_ties(batch, draft.read(table, periods)))
+        wins = scratch.keep(_wins(ties, batch, draft.read(STREAMED_REPORTS)))
+        source = attach(best_reports(batch, draft.dimensions()), wins, ["report"], "beats")
+        source = source.selectExpr(*FACT_CHANGES.columns, "report", "beats", "true AS streamed")
+        if any(upsert(draft, table, source, rule, periods, keys=batch)):
+            draft.append(STREAMED_REPORTS, batch)
 
 
 def update_monthly_traffic(batch: DataFrame, warehouse: Warehouse) -> None:
@@ -120,6 +135,31 @@ def update_monthly_traffic(batch: DataFrame, warehouse: Warehouse) -> None:
         draft.replace(MONTHLY_TRAFFIC, months)
 
 
+def _ties(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each ``report`` of the batch, with every stored ``rival`` of its shipment and load time."""
+    version = key_hash(SHIPMENT_VERSION)
+    contested, _ = sift(stored, batch, SHIPMENT_VERSION)
+    rivals = contested.selectExpr(version, "load_dttm", "report AS rival").distinct()
+    pairs = batch.selectExpr(version, "report").join(rivals.hint("merge"), "key_hash")
+    return pairs.where("report <> rival").drop("key_hash").distinct()
+
+
+def _wins(ties: DataFrame, batch: DataFrame, history: DataFrame) -> DataFrame:
+    """For each tied ``report``, the rivals that it ``beats`` by having the smaller values."""
+    times = ties.selectExpr("string(min(load_dttm))", "string(max(load_dttm))").first()
+    history = history.where(F.col("load_dttm").between(*(F.lit(t).cast(TIMESTAMP) for t in times)))
+    new, _ = sift(batch, ties, ["report"])
+    old, _ = sift(history, ties.selectExpr("rival AS report"), ["report"])
+    return (
+        ties.alias("tie")
+        .join(new.distinct().alias("new"), F.expr("tie.report = new.report"))
+        .join(old.distinct().alias("old"), F.expr("tie.rival = old.report"))
+        .where(sorts_before("new", "old", REPORT_TIES))
+        .groupBy("tie.report")
+        .agg(F.collect_set("rival").alias("beats"))
+    )
+
+
 def _changed_shipments(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Each shipment whose state the batch changes, what that ``was``, and the ``file`` with it."""
     reported = batch.groupBy(*SHIPMENT_KEY).agg(
@@ -174,6 +214,6 @@ def _newer_or(wins_tie: str) -> str:
     return f"if(old.load_dttm = new.load_dttm, {wins_tie}, old.load_dttm < new.load_dttm)"
 
 
-def _with_tie_state(table: Table, *report_columns: str) -> Table:
-    schema = schema_of(*table.columns, *report_columns, streamed=T.BooleanType())
+def _with_tie_state(table: Table, **more: T.DataType) -> Table:
+    schema = schema_of(*table.columns, **more, streamed=T.BooleanType())
     return replace(table, schema=schema)
