@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from humpyard.session import write_apart
 from humpyard.sources.filesystem import FileSystem
 
 
@@ -40,7 +41,7 @@ class Scratch:
     def keep_apart(self, rows: DataFrame, label: str) -> dict[str, DataFrame]:
         """Like ``keep``, but one frame for each plain word that occurs in the column ``label``."""
         path, schema = self.path("rows"), rows.drop(label).schema
-        rows.write.partitionBy(label).parquet(path)
+        write_apart(rows, label, path)
         return {
             name.partition("=")[2]: rows.sparkSession.read.schema(schema).parquet(f"{path}/{name}")
             for name in self._files.names(f"{path}/{label}=*")
