@@ -60,7 +60,9 @@ def run_new_files_into_standing_warehouse(spark: SparkSession, data_dir: str) ->
         marts.append(warehouse.read(MART))
         with refusal_logged():
             deliver_to_mart(data.inbox, warehouse, run_time, before)
-    written = with_change(marts[0], with_stored_id(data, warehouse, MART))
+    changed = with_change(marts[0], warehouse.read(MART)).where("change IS NOT NULL")
+    written, _ = sift(with_stored_id(data, warehouse, MART), changed, ["id"])
+    written = with_change(marts[0], written)
     written = with_change(marts[1], written.where("change IS NOT NULL").drop("change"))
     return written.selectExpr("if(change IS NULL, 1, 2) AS run_no", "* EXCEPT (change)")
 
