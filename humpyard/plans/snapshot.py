@@ -23,7 +23,7 @@ def set_up_warehouse(
     if snapshot is not None:
         saved = Dataset(spark, snapshot)
         with warehouse.draft() as draft:
-            copies = [partial(draft.replace, each, saved.read(each)) for each in WAREHOUSE_TABLES]
+            copies = [partial(draft.copy_in, each, saved.read(each)) for each in WAREHOUSE_TABLES]
             side_by_side(spark, copies)
             # What was loaded into the replaced tables says nothing about the restored ones.
             draft.marks.clear()
