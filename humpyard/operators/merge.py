@@ -57,7 +57,8 @@ def classify_changes(
     With ``per``, columns of ``stored``, a source row is judged once for each of their values.
     """
     summary = ("count(*) AS stored_rows", "min(load_dttm) AS stored_load", *rule.summary)
-    known = stored.groupBy(*key, *per).agg(*map(F.expr, summary))
+    # Judging by a few compressed columns, Spark would broadcast the keys of millions of rows.
+    known = stored.groupBy(*key, *per).agg(*map(F.expr, summary)).hint("merge")
     same_key = F.expr(same_values("new", "old", key, rule.nulls_equal))
     return (
         source.alias("new")

@@ -40,6 +40,7 @@ def stream_files_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         edition.read(STAGING)
         .groupBy(*SHIPMENT_KEY)
         .agg(F.count("*").alias("reports"), F.count_distinct("source_file_name").alias("files"))
+        .hint("merge")  # one row per shipment: far more than the size of its files suggests
     )
     return attach(edition.read(MART), counts, SHIPMENT_KEY, "reports", "files").selectExpr(
         *SHIPMENT_KEY, "reports", "files AS report_files", "arrival_date", "wagon_km", "load_dttm"
