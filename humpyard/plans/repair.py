@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from humpyard.functions.keys import newest_first, refers_to, same_values
+from humpyard.functions.keys import digest, newest_first, refers_to
 from humpyard.model import (
     BLOCK_COLUMNS,
     DIMENSIONS,
@@ -20,8 +20,9 @@ from humpyard.model import (
 from humpyard.operators.combine import attach
 from humpyard.operators.dedup import first_per_key
 from humpyard.operators.lookups import DimensionRows
-from humpyard.plans.upsert import files_of, with_file
-from humpyard.scratch import Scratch, checkpoint
+from humpyard.operators.sieve import sift
+from humpyard.plans.upsert import files_of
+from humpyard.scratch import Scratch
 from humpyard.session import side_by_side
 from humpyard.sources.warehouse import Warehouse
 
@@ -29,39 +30,53 @@ from humpyard.sources.warehouse import Warehouse
 def refresh_mart(warehouse: Warehouse) -> DataFrame:
     """Carry dimension changes into older mart rows, and return those rows as they are now.
 
-    Only the files that hold a stale row are rewritten.
+    Only the files that hold a stale row are rewritten, and their other rows are not shuffled.
     """
     with warehouse.draft() as draft, Scratch(draft.spark) as scratch:
-        stale = stale_mart_rows(with_file(draft.read(MART)), draft.read(FACT), draft.dimensions())
-        refreshed = scratch.keep(stale)
+        place = "xxhash64(_metadata.file_path, _metadata.row_index) AS place"
+        mart = draft.read(MART).selectExpr("*", "_metadata.file_path AS file", place)
+        patches = scratch.keep(stale_mart_rows(mart, draft.read(FACT), draft.dimensions()))
+        suspects, _ = sift(mart, patches, ["id"])
+        patched = Scratch(draft.spark).keep(_patched(suspects, patches))
+        refreshed = patched.where("stale_blocks > 0")
         if files := files_of(refreshed):
-            others = draft.read_files(MART, files).join(refreshed, "id", "left_anti")
-            draft.revise(MART, files, others.unionByName(refreshed.to(MART.schema)))
-        return checkpoint(refreshed.drop("file"))
+            _, others = sift(draft.read_files(MART, files), patches, ["id"])
+            draft.revise(MART, files, patched.where(F.col("file").isin(files)), carried=others)
+        return refreshed.drop("file", "place")
 
 
 def stale_mart_rows(mart: DataFrame, fact: DataFrame, dimensions: DimensionRows) -> DataFrame:
-    """The mart rows with an outdated block, brought up to date; ``stale_blocks`` counts them.
+    """The ``id`` and ``place`` of each mart row with outdated blocks, and their present values.
 
-    A mart row stands for the fact row with its shipment key and load time. A block whose foreign
-    key is null or dangling has nothing to be compared with, and stays.
+    These are in ``new_<dimension>``, which is null for a block that stays. A mart row stands for
+    the fact row with its shipment key and load time. A block whose foreign key is null or dangling
+    has nothing to be compared with, and stays. ``place`` tells rows with the same id apart.
     """
-    origins = first_per_key(fact, SHIPMENT_VERSION, ["id"])
-    rows = attach(mart, origins, SHIPMENT_VERSION, *FOREIGN_KEYS).alias("mart")
-    blocks, stale = [], []
-    for dimension in DIMENSIONS:
-        alias = dimension.table.name
-        same_id = F.expr(refers_to(f"mart.{dimension.foreign_key}", f"{alias}.id", ["mart.id"]))
-        rows = rows.join(dimensions[dimension].alias(alias), same_id, "left")
-        up_to_date = f"{alias}.id IS NULL OR {same_values('mart', alias, dimension.block)}"
-        stale.append(f"if({up_to_date}, 0, 1)")
-        blocks += [
-            f"if({alias}.id IS NULL, mart.{name}, {alias}.{name}) AS {name}"
-            for name in dimension.block
-        ]
-    own = (f"mart.{name}" for name in without(mart.columns, *BLOCK_COLUMNS))
-    counted = rows.selectExpr(*own, *blocks, f"{' + '.join(stale)} AS stale_blocks")
-    return counted.where("stale_blocks > 0")
+    origins = first_per_key(fact, SHIPMENT_VERSION, ["id"]).hint("merge")
+    shown = (f"{digest(each.block)} AS shown_{each.name}" for each in DIMENSIONS)
+    rows = mart.selectExpr("id", "place", *SHIPMENT_VERSION, *shown)
+    rows = attach(rows, origins, SHIPMENT_VERSION, *FOREIGN_KEYS)
+    for each in DIMENSIONS:
+        block = f"struct({', '.join(each.block)}) AS block", f"{digest(each.block)} AS present"
+        members = dimensions[each].selectExpr("id AS member", *block)
+        rows = rows.join(members, F.expr(refers_to(each.foreign_key, "member", ["id"])), "left")
+        new = f"if(present <> shown_{each.name}, block, NULL) AS new_{each.name}"
+        rows = rows.selectExpr("* EXCEPT (member, block, present)", new)
+    blocks = [f"new_{each.name}" for each in DIMENSIONS]
+    return rows.select("id", "place", *blocks).dropna(how="all", subset=blocks)
+
+
+def _patched(mart: DataFrame, patches: DataFrame) -> DataFrame:
+    """All given mart rows, brought up to date; ``stale_blocks`` counts the blocks that changed."""
+    blocks = (
+        f"if(new_{each.name} IS NULL, {name}, new_{each.name}.{name}) AS {name}"
+        for each in DIMENSIONS
+        for name in each.block
+    )
+    stale = " + ".join(f"if(new_{each.name} IS NULL, 0, 1)" for each in DIMENSIONS)
+    return mart.join(patches.hint("merge"), ["id", "place"], "left").selectExpr(
+        *without(mart.columns, *BLOCK_COLUMNS), *blocks, f"{stale} AS stale_blocks"
+    )
 
 
 def collapse_star(warehouse: Warehouse) -> None:
