@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from humpyard.functions.keys import digest
+from humpyard.operators.sieve import flag_hashes, key_hash, split
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the one whole row of each key that comes first by the SQL sort terms in ``order``."""
@@ -22,8 +25,21 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def unseen_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """The distinct ``rows`` that are not in ``kept``, comparing all columns.
 
-    Unlike ``subtract``, which joins first, this combines copies before the only shuffle.
+    Both sides, which must have the same types, are compared by digests of their rows. Whole rows
+    are shuffled only where copies of a new one may have to be combined. ``rows`` is read thrice.
     """
-    both = rows.selectExpr("*", "false AS seen").unionByName(kept.selectExpr("*", "true AS seen"))
-    distinct = both.groupBy(*rows.columns).agg(F.max("seen").alias("seen"))
-    return distinct.where("NOT seen").drop("seen")
+    columns = rows.columns
+    identity = key_hash(columns), f"{digest(columns)} AS content"
+    counts = (
+        rows.selectExpr(*identity, "1 AS copies")
+        .union(kept.selectExpr(*identity, "0"))
+        .groupBy("key_hash", "content")
+        .agg(F.sum("copies").alias("copies"), F.expr("min(copies) = 0 AS seen"))
+    )
+    repeats = counts.where("copies + int(seen) > 1")
+    doubtful, single = split(flag_hashes(rows, repeats, columns, "is_repeat"), "is_repeat")
+    # A single new row that was flagged in vain is doubtful too, so all new rows are looked for.
+    new = counts.where("copies > 0 AND NOT seen")
+    doubtful, _ = split(flag_hashes(doubtful, new, columns, "is_new"), "is_new")
+    combined = doubtful.distinct().selectExpr("*", *identity)
+    return single.union(combined.join(new, ["key_hash", "content"], "left_semi").select(*columns))

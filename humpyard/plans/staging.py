@@ -12,7 +12,7 @@ from humpyard.operators.casting import cast_cells
 from humpyard.operators.dedup import unseen_rows
 from humpyard.operators.numbering import number_rows
 from humpyard.operators.star import dimension_candidates
-from humpyard.scratch import checkpoint
+from humpyard.scratch import Scratch
 from humpyard.session import side_by_side
 from humpyard.sources.warehouse import Draft, Warehouse
 
@@ -53,9 +53,9 @@ def keep_numbered(reports: DataFrame, warehouse: Warehouse) -> None:
     Lineage counts, so the same report from two files stays twice. If no report is new, the table
     is neither sorted nor written again.
     """
-    with warehouse.draft() as draft:
+    with warehouse.draft() as draft, Scratch(draft.spark) as scratch:
         kept = draft.read(NUMBERED_REPORTS).drop("stg_id")
-        new = checkpoint(unseen_rows(reports.to(STAGING.schema), kept))
+        new = scratch.keep(unseen_rows(reports.to(STAGING.schema), kept))
         if not new.isEmpty():
             order = [F.asc_nulls_last(name) for name in STAGING.columns]
             draft.replace(NUMBERED_REPORTS, number_rows(kept.union(new), order, "stg_id"))
