@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from humpyard.scratch import Scratch
+from humpyard.session import write_apart
 from humpyard.sources.filesystem import FileSystem
 
 
@@ -23,7 +24,7 @@ def replay(rows: DataFrame, start: Callable[[str, str], StreamingQuery], batches
         files = FileSystem(spark, folder)
         files.make_folder(folder)
         dealt = rows.selectExpr("*", f"CAST(rand(0) * {batches} AS INT) AS arrival")
-        dealt.write.partitionBy("arrival").parquet(waiting)
+        write_apart(dealt, "arrival", waiting)
         for name in files.names(f"{waiting}/arrival=*"):
             if not files.rename(f"{waiting}/{name}", f"{folder}/{name.replace('=', '-')}"):
                 raise OSError(f"could not move {name} from {waiting} to {folder}")
