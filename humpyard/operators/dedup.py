@@ -13,11 +13,16 @@ from humpyard.functions.keys import digest
 from humpyard.operators.sieve import flag_hashes, key_hash, split
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the one whole row of each key that comes first by the SQL sort terms in ``order``."""
-    columns = ", ".join(key)
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], together: Sequence[str] = ()
+) -> DataFrame:
+    """Keep the one whole row of each key that comes first by the SQL sort terms in ``order``.
+
+    Within a task, rows that agree in the key columns ``together`` come out next to each other.
+    """
+    columns, hashed = ", ".join(key), ", ".join(together or key)
     # With the hash in front, the sort decides almost every comparison on eight bytes.
-    window = f"PARTITION BY xxhash64({columns}), {columns} ORDER BY {', '.join(order)}"
+    window = f"PARTITION BY xxhash64({hashed}), {columns} ORDER BY {', '.join(order)}"
     ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS place_in_key")
     return ranked.where("place_in_key = 1").drop("place_in_key")
 

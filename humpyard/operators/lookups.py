@@ -3,7 +3,8 @@
 Dimensions grow with the data, so no join here is forced to broadcast. Spark broadcasts those that
 it measures as small. Otherwise the reports are shuffled once per dimension: those that cannot
 match are scattered, and adaptive execution splits the partitions of dominant senders. The joins are
-on digests, so the names in a report are shuffled only if the caller goes on to use them.
+on digests, so the names in a report are shuffled only if the caller goes on to use them. Reports
+that are dealt into lots are shuffled only once for all dimensions.
 """
 
 from collections.abc import Iterable, Mapping
@@ -12,50 +13,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from humpyard.functions.keys import all_filled, ascending, digest
-from humpyard.model import SHIPMENT_KEY, SHIPMENT_VERSION, Dimension, without
+from humpyard.model import SHIPMENT_VERSION, Dimension, without
 from humpyard.operators.combine import attach
 from humpyard.operators.dedup import first_per_key
+from humpyard.operators.lots import attach_by_lot
 
 DimensionRows = Mapping[Dimension, DataFrame]
 
 
 def look_up_keys(
-    reports: DataFrame, dimensions: DimensionRows, origin: DataFrame | None = None, lanes: int = 1
+    reports: DataFrame,
+    dimensions: DimensionRows,
+    origin: DataFrame | None = None,
+    lots: int | None = None,
 ) -> DataFrame:
     """Add the foreign key of each given dimension, null on a miss. No row is lost or multiplied.
 
     If ``reports`` are dear to compute, give the stored reports that they were chosen from as
-    ``origin``; the values to look up are then listed from there. The shipments of one dimension
-    row are dealt over ``lanes`` tasks, at the price of as many copies of each answer.
+    ``origin``; the values to look up are then listed from there. With ``lots``, both must have a
+    column ``lot`` as for ``attach_by_lot``, and the answers travel to the reports.
     """
     origin = reports if origin is None else origin
-    reports = with_questions(reports, dimensions)
-    own_lane = f"pmod(xxhash64({', '.join(SHIPMENT_KEY)}), {lanes}) AS lane"
+    if lots:
+        return _look_up_by_lot(reports, dimensions, origin, lots)
+    found = _with_questions(reports, dimensions)
     for dimension, rows in dimensions.items():
-        findable, foreign_key = all_filled(dimension.required), dimension.foreign_key
-        question = _question(dimension)
-        answers = (
-            _answers(origin.where(findable), dimension, rows.where(findable))
-            .selectExpr(f"{digest(_asked_columns(dimension))} AS {question}", foreign_key)
-            .selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS lane")
+        question, foreign_key = _question(dimension), dimension.foreign_key
+        answers = _answers(origin, dimension, rows).selectExpr(
+            f"{digest(_asked_columns(dimension))} AS {question}", foreign_key
         )
-        asking = reports.selectExpr("*", own_lane)
-        reports = attach(asking, answers, [question, "lane"], foreign_key).drop(question, "lane")
-    return reports
+        found = attach(found, answers, [question], foreign_key).drop(question)
+    return found
 
 
-def with_questions(reports: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
-    """Add what ``look_up_keys`` joins by, so that a shuffle before it need not carry the names."""
+def _with_questions(reports: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
+    """Add what the joins go by, so that no shuffle before the last one need carry the names."""
     scattered = f"unhex(hex(hash({', '.join(SHIPMENT_VERSION)})))"
     questions = (
         f"if({all_filled(each.required)}, {digest(_asked_columns(each))}, {scattered})"
         f" AS {_question(each)}"
         for each in dimensions
-        if _question(each) not in reports.columns
     )
     return reports.selectExpr("*", *questions)
 
 
+def _look_up_by_lot(
+    reports: DataFrame, dimensions: DimensionRows, origin: DataFrame, lots: int
+) -> DataFrame:
+    questions, answers = [], {}
+    for dimension, rows in dimensions.items():
+        columns = _asked_columns(dimension)
+        # A single column is no wider than its digest, but a null in it would match nothing.
+        plain = len(columns) == 1 and dimension.required
+        question = f"{columns[0] if plain else digest(columns)} AS {_question(dimension)}"
+        questions.append(question)
+        answers[_question(dimension)] = _answers(origin, dimension, rows, by_lot=True).selectExpr(
+            question, dimension.foreign_key, "explode(lots) AS lot"
+        )
+    return attach_by_lot(reports.selectExpr("*", *questions), answers, lots).drop(*answers)
+
+
 def _question(dimension: Dimension) -> str:
     return f"{dimension.name}_question"
 
@@ -64,20 +81,30 @@ def _asked_columns(dimension: Dimension) -> tuple[str, ...]:
     return dimension.lookup + without(dimension.key, *dimension.lookup)
 
 
-def _answers(reports: DataFrame, dimension: Dimension, rows: DataFrame) -> DataFrame:
+def _answers(
+    reports: DataFrame, dimension: Dimension, rows: DataFrame, by_lot: bool = False
+) -> DataFrame:
     """The foreign key for each combination of lookup and key columns, on narrow, distinct rows.
 
     The lookup columns can match several dimension rows, for instance after a station was renamed.
     The row with the report's own business key is preferred, then the smallest business key, then
-    the lowest id.
+    the lowest id. ``by_lot`` adds the ``lots`` in which a combination occurs.
     """
+    reports, rows = (each.where(all_filled(dimension.required)) for each in (reports, rows))
     rest_of_key = without(dimension.key, *dimension.lookup)
-    question = _asked_columns(dimension)
+    question, foreign_key = _asked_columns(dimension), dimension.foreign_key
+    asked = rows.selectExpr(*question, "id", "NULL AS lot")
+    if rest_of_key or by_lot:
+        asked = asked.union(reports.selectExpr(*question, "NULL", "lot" if by_lot else "NULL"))
+    exact = F.min("id").alias(foreign_key)
+    if by_lot:
+        # Sets are collected by sorting, which is far quicker with the hash in front.
+        asked = asked.groupBy(F.xxhash64(*question).alias("question_hash"), *question)
+        asked = asked.agg(exact, F.collect_set("lot").alias("lots"))
+    else:
+        asked = asked.groupBy(*question).agg(exact)
     if not rest_of_key:
-        return rows.groupBy(*question).agg(F.min("id").alias(dimension.foreign_key))
+        return asked
     nearest = first_per_key(rows, dimension.lookup, ascending([*rest_of_key, "id"]))
-    asked = reports.selectExpr(*question, "NULL AS id").union(rows.selectExpr(*question, "id"))
-    asked = asked.groupBy(*question).agg(F.min("id").alias("exact_id"))
-    return attach(asked, nearest, dimension.lookup, "id").selectExpr(
-        *question, f"coalesce(exact_id, id) AS {dimension.foreign_key}"
-    )
+    asked = attach(asked, nearest, dimension.lookup, "id")
+    return asked.withColumn(foreign_key, F.coalesce(foreign_key, "id"))

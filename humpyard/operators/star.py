@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from humpyard.functions.keys import newest_first, refers_to
+from humpyard.functions.keys import all_filled, newest_first, refers_to
 from humpyard.model import (
     LINEAGE,
     SENDER,
@@ -14,12 +14,16 @@ from humpyard.model import (
     without,
 )
 from humpyard.operators.dedup import first_per_key
-from humpyard.operators.lookups import DimensionRows, look_up_keys, with_questions
-from humpyard.operators.sieve import flag_repeats
+from humpyard.operators.lookups import DimensionRows, look_up_keys
+from humpyard.operators.lots import lot_count
+from humpyard.operators.sieve import flag_repeats, split
 
 REPORT_TIES = without(STAGING.columns, *SHIPMENT_KEY, "load_dttm")
-# A few senders have most of the traffic, so the reports of each are dealt over this many tasks.
-_SENDER_LANES = 16
+# The wagons of a waybill tend to share their dimension rows, so they are kept in one lot.
+_WAYBILL = ("shipment_date", "document_number")
+_WAYBILL_HASH = f"""if(
+    {all_filled(_WAYBILL)}, xxhash64({", ".join(_WAYBILL)}), xxhash64({", ".join(SHIPMENT_KEY)})
+)"""
 
 
 def dimension_candidates(reports: DataFrame, dimension: Dimension) -> DataFrame:
@@ -36,26 +40,34 @@ def newest_members(reports: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def best_reports(reports: DataFrame, dimensions: DimensionRows) -> DataFrame:
+def best_reports(
+    reports: DataFrame, dimensions: DimensionRows, expected: int | None = None
+) -> DataFrame:
     """One report per shipment, with its foreign keys: a resolved sender first, then the newest.
 
     A report whose sender cannot be found would lose its whole origin in the mart, so an older,
-    complete report is worth more. The other dimensions are looked up for the winners only.
+    complete report is worth more. The keys are looked up lot by lot, so a dominant sender weighs
+    on no task. The reports are counted for that, unless it is given how many are ``expected``.
 
     Only reports that share shipment and load time carry the columns that break a tie, so the
     shuffles hold little more than the columns that the caller selects.
     """
     nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in REPORT_TIES)
-    ranked = flag_repeats(reports, SHIPMENT_VERSION, "tied").selectExpr(
-        "* EXCEPT (tied)", f"if(tied, struct({nulls_last}), NULL) AS tie_break"
+    tied, single = split(flag_repeats(reports, SHIPMENT_VERSION, "tied"), "tied")
+    # Reports that ask for the same sender can be ranked at once, so that copies flood no lot.
+    tied = first_per_key(
+        tied.selectExpr("*", f"struct({nulls_last}) AS tie_break"),
+        (*SHIPMENT_KEY, *SENDER.lookup),
+        newest_first("tie_break"),
     )
-    # A key of one column is no wider than its digest.
-    ranked = with_questions(ranked, (each for each in dimensions if len(each.key) > 1))
-    with_sender = look_up_keys(ranked, {SENDER: dimensions[SENDER]}, reports, _SENDER_LANES)
+    lots = lot_count(reports.sparkSession, reports.count() if expected is None else expected)
+    lot = F.expr(f"int(pmod({_WAYBILL_HASH}, {lots}))")
+    rivals = single.unionByName(tied, allowMissingColumns=True).withColumn("lot", lot)
+    resolved = look_up_keys(rivals, dimensions, reports.withColumn("lot", lot), lots)
+    # A lot holds whole shipments, so this takes no shuffle. Waybills stay together to compress.
     order = ["sender_id IS NULL", *newest_first("tie_break")]
-    winners = first_per_key(with_sender, SHIPMENT_KEY, order).drop("tie_break")
-    others = {dimension: rows for dimension, rows in dimensions.items() if dimension is not SENDER}
-    return look_up_keys(winners, others, origin=reports)
+    winners = first_per_key(resolved, (*SHIPMENT_KEY, "lot"), order, together=_WAYBILL)
+    return winners.drop("tie_break", "lot")
 
 
 def newest_facts(fact: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def load_star(reports: DataFrame, warehouse: Warehouse) -> LoadReport:
     """The first step of a load: drop exact repeats, then merge the dimensions and the fact."""
     with warehouse.draft() as draft:
         reports = without_excluded(reports, draft)
-        periods = _admit(draft, reports)
+        periods, count = _admit(draft, reports)
         batch = distinct_rows(reports.to(STAGING.schema), SHIPMENT_VERSION)
         # Repeats cannot change a dimension, so those merges need not wait for their removal.
         _, *merged = side_by_side(
@@ -106,7 +106,8 @@ def load_star(reports: DataFrame, warehouse: Warehouse) -> LoadReport:
         )
         report = {each.table.name: counts for each, counts in zip(DIMENSIONS, merged)}
         news, keys = _unsettled(draft, FACT, draft.read(LOAD_BATCH), periods)
-        return report | {FACT.name: merge_fact(draft, news, periods=periods, keys=keys)}
+        facts = merge_fact(draft, news, periods=periods, keys=keys, expected=count)
+        return report | {FACT.name: facts}
 
 
 def merge_dimension(draft: Draft, dimension: Dimension, reports: DataFrame) -> Merged:
@@ -120,13 +121,15 @@ def merge_fact(
     rule: MergeRule = NEWER_WINS_KEEPING_SENDER,
     periods: Collection[str] | None = None,
     keys: DataFrame | None = None,
+    expected: int | None = None,
 ) -> Merged:
     """Merge the best report of each shipment, resolved against the draft's dimensions.
 
     If the mart was in step with the fact, the rows that change are kept for it in ``FACT_CHANGES``.
-    ``periods`` and ``keys`` are as for ``upsert``.
+    ``periods`` and ``keys`` are as for ``upsert``, and ``expected`` as for ``best_reports``.
     """
-    source = best_reports(reports, draft.dimensions()).selectExpr(*without(FACT.columns, "id"))
+    best = best_reports(reports, draft.dimensions(), expected)
+    source = best.selectExpr(*without(FACT.columns, "id"))
     merged_until = draft.notes(MART).get("fact_edition")
     in_step = merged_until and not draft.folders(FACT, since=merged_until)
     journal = FACT_CHANGES if in_step else None
@@ -187,11 +190,11 @@ def _unsettled(
     return sift(rows, keys, SHIPMENT_KEY)[0], keys
 
 
-def _admit(draft: Draft, reports: DataFrame) -> list[str]:
-    """Refuse reports that do not fit the warehouse; otherwise name the periods that they cover."""
-    periods, overlong = reports.agg(
-        F.collect_set(draft.period(FACT)), F.expr(f"count_if({HAS_OVERLONG_REGION})")
+def _admit(draft: Draft, reports: DataFrame) -> tuple[list[str], int]:
+    """Refuse reports that do not fit the warehouse; otherwise name their periods and count them."""
+    periods, count, overlong = reports.agg(
+        F.collect_set(draft.period(FACT)), F.count("*"), F.expr(f"count_if({HAS_OVERLONG_REGION})")
     ).first()
     if overlong:
         refuse_any(overlong_regions(reports, *LINEAGE), f"{overlong} reports have a long region")
-    return periods
+    return periods, count
