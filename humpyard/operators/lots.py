@@ -6,10 +6,12 @@ they refer to. Each lot is sent a copy of just those entries of each table that
 of lots grows with the rows, so the memory of a task does not.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MOST_ROWS, LEAST_ROWS = 100_000, 5_000
 
@@ -20,6 +22,29 @@ def lot_count(spark: SparkSession, rows: int) -> int:
     return max(ceil(rows / MOST_ROWS), min(rows // LEAST_ROWS, cores), 2)
 
 
+def deal_by_period(rows: DataFrame, period: Column, spread_by: str) -> tuple[DataFrame, int]:
+    """Add a ``lot`` such that small periods share one and large ones fill many; count the lots.
+
+    ``period`` is never null. ``spread_by`` is SQL for a hash that places a row within its period.
+    """
+    counted = sorted(rows.groupBy(period).count().collect())
+    if not counted:
+        return rows.withColumn("lot", F.lit(0)), 1
+    names, sizes = zip(*counted)
+
+    def of_period(figures: Iterable[int]) -> Column:
+        return F.get(F.expr(f"array({', '.join(map(str, figures))})"), "period_number")
+
+    lot_rows = max(ceil(sum(sizes) / lot_count(rows.sparkSession, sum(sizes))), LEAST_ROWS)
+    place = of_period(accumulate(sizes, initial=0)) + F.pmod(F.expr(spread_by), of_period(sizes))
+    dealt = (
+        rows.withColumn("period_number", F.array_position(F.lit(list(names)), period) - 1)
+        .withColumn("lot", F.floor(place / lot_rows).cast("int"))
+        .drop("period_number")
+    )
+    return dealt, ceil(sum(sizes) / lot_rows)
+
+
 def attach_by_lot(rows: DataFrame, tables: Mapping[str, DataFrame], lots: int) -> DataFrame:
     """Add the other columns of each table's entry with the same key and ``lot``, null on a miss.
 

@@ -1,6 +1,6 @@
 """Between flat reports and the star schema: what each table would take from its input."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from humpyard.functions.keys import all_filled, newest_first, refers_to
@@ -15,7 +15,7 @@ from humpyard.model import (
 )
 from humpyard.operators.dedup import first_per_key
 from humpyard.operators.lookups import DimensionRows, look_up_keys
-from humpyard.operators.lots import lot_count
+from humpyard.operators.lots import attach_by_lot, deal_by_period, lot_count
 from humpyard.operators.sieve import flag_repeats, split
 
 REPORT_TIES = without(STAGING.columns, *SHIPMENT_KEY, "load_dttm")
@@ -75,11 +75,31 @@ def newest_facts(fact: DataFrame) -> DataFrame:
     return first_per_key(fact, SHIPMENT_KEY, newest_first("id"))
 
 
-def denormalize(fact: DataFrame, dimensions: DimensionRows) -> DataFrame:
-    """Add the block of each dimension. A null or dangling foreign key gives an all-null block."""
+def denormalize(
+    fact: DataFrame, dimensions: DimensionRows, period: Column | None = None
+) -> DataFrame:
+    """Add the block of each dimension. A null or dangling foreign key gives an all-null block.
+
+    If the result is to be stored by ``period``, the rows are dealt by it while they are still
+    narrow, and the blocks travel to them. ``fact`` is then read several times.
+    """
+    if period is not None:
+        fact, lots = deal_by_period(fact, period, _WAYBILL_HASH)
+        # Narrow blocks come first, as each is carried through the sorts for the later ones.
+        by_width = sorted(dimensions, key=lambda dimension: len(dimension.block))
+        blocks = {each.foreign_key: _blocks(fact, each, dimensions[each]) for each in by_width}
+        return attach_by_lot(fact, blocks, lots).drop("lot")
     for dimension, rows in dimensions.items():
         member_id = f"{dimension.name}_member"
         block = rows.selectExpr(f"id AS {member_id}", *dimension.block)
         same_member = refers_to(dimension.foreign_key, member_id, SHIPMENT_VERSION)
         fact = fact.join(block, F.expr(same_member), "left")
     return fact.drop(*(f"{dimension.name}_member" for dimension in dimensions))
+
+
+def _blocks(fact: DataFrame, dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """The block of a dimension row, once for each lot of ``fact`` that refers to it."""
+    foreign_key = dimension.foreign_key
+    wanted = fact.where(f"{foreign_key} IS NOT NULL").select(foreign_key, "lot").distinct()
+    blocks = rows.selectExpr(f"id AS {foreign_key}", *dimension.block)
+    return wanted.join(blocks, foreign_key, "left")

@@ -163,7 +163,7 @@ def merge_mart(warehouse: Warehouse) -> Merged:
             facts.drop("id", "source_file_name"),
             periods=periods,
             keys=keys,
-            complete=partial(denormalize, dimensions=draft.dimensions()),
+            complete=partial(denormalize, dimensions=draft.dimensions(), period=draft.period(MART)),
         )
         draft.notes(MART)["fact_edition"] = draft.number
         return merged

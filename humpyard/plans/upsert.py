@@ -1,17 +1,18 @@
 """Merging rows into a stored table: find the changes, check them, rewrite what they touch."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from humpyard.model import DIMENSIONS, FACT, Table
+from humpyard.functions.keys import same_values
+from humpyard.model import DIMENSIONS, FACT, Table, without
 from humpyard.operators.combine import union_all
 from humpyard.operators.merge import NEWER_WINS, MergeRule, apply_updates, classify_changes
 from humpyard.operators.numbering import NEXT_SLOT, SLOT_PARTITION, slot_number
-from humpyard.operators.sieve import sift
+from humpyard.operators.sieve import sift, split
 from humpyard.quality.integrity import LoadRefused, dangling_keys, refuse_any
 from humpyard.scratch import Scratch
 from humpyard.session import side_by_side
@@ -47,7 +48,7 @@ def upsert(
     source: DataFrame,
     rule: MergeRule = NEWER_WINS,
     periods: Collection[str] | None = None,
-    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    complete: Callable[[DataFrame], DataFrame] | None = None,
     journal: Table | None = None,
     keys: DataFrame | None = None,
 ) -> Merged:
@@ -59,9 +60,11 @@ def upsert(
     Keys are checked in the changing rows alone, so faults that are already stored stop no load.
 
     ``periods`` are those that the source covers, if known; no others are read. ``complete`` adds
-    any columns that the source lacks, and is applied only to the rows that change. If there are
-    such rows, they also become the content of the table ``journal``. ``keys``, if given, hold every
-    key that can change; stored rows of other keys are then mostly left out before the shuffle.
+    any columns that the source lacks, which ``rule`` cannot use. It is applied only to the rows
+    that change, and should deal them by period, for they are written without another shuffle. If
+    there are such rows, they also become the content of the table ``journal``. ``keys``, if given,
+    hold every key that can change; stored rows of other keys are then mostly left out before the
+    shuffle.
     """
     with Scratch(draft.spark) as scratch:
         stored = with_file(draft.read(table, periods))
@@ -76,17 +79,25 @@ def upsert(
         if not changes:
             return Merged()
         changed = union_all(changes.values())
-        summary, written, carried = _summarise(table, changed), [], None
+        summary, written, carried = _summarise(table, changed), [], []
+        spared = stored.where("false")
         if "insert" in changes:
             new_id = f"{highest}L + {slot_number(summary.inserts_by_partition)} AS id"
-            written.append(complete(changes["insert"].selectExpr(new_id, "*")))
+            written.append(changes["insert"].selectExpr(new_id, "* EXCEPT (slot)"))
         if "update" in changes:
             touched, updates = with_file(draft.read_files(table, summary.files)), changes["update"]
             if table.split_by:
-                touched, carried = sift(touched, updates.to(table.schema), table.key)
-            written.append(apply_updates(touched, complete(updates), (*table.key, "file"), rule))
-        rows = union_all(part.selectExpr(*table.columns) for part in written)
-        steps = [partial(draft.revise, table, summary.files, rows, carried=carried)]
+                touched, untouched = sift(touched, updates.to(table.schema), table.key)
+                carried.append(untouched)
+            if complete:
+                replaced, spared = _update_narrowly(scratch, touched, updates, table.key, rule)
+                written.append(replaced)
+            else:
+                written.append(apply_updates(touched, updates, (*table.key, "file"), rule))
+        if complete:
+            written, carried = [spared], [*carried, complete(union_all(written))]
+        rows, unshuffled = _stack(table, written), _stack(table, carried) if carried else None
+        steps = [partial(draft.revise, table, summary.files, rows, carried=unshuffled)]
         if table.name == FACT.name:
             steps.append(partial(_check_foreign_keys, draft, changed))
         if journal:
@@ -110,6 +121,27 @@ def last_id(draft: Draft, table: Table) -> int:
     return max(highest, default=0)
 
 
+def _update_narrowly(
+    scratch: Scratch, stored: DataFrame, updates: DataFrame, key: Sequence[str], rule: MergeRule
+) -> tuple[DataFrame, DataFrame]:
+    """The updates with the ids of the rows that they replace, and the stored rows that stay.
+
+    Columns that the updates lack are shuffled for hardly any rows but those that stay.
+    """
+    new = updates.selectExpr("bigint(NULL) AS id", "* EXCEPT (slot)", "true AS is_replaced")
+    old = stored.withColumn("is_replaced", F.lit(False)).to(new.schema)
+    judged = scratch.keep(apply_updates(old, new, (*key, "file"), rule))
+    replaced, spared = split(judged, "is_replaced")
+    doubtful, _ = sift(stored, spared, ["id"])
+    shared = (name for name in spared.columns if name in stored.columns)
+    same = F.expr(same_values("old", "spared", shared))
+    return replaced, doubtful.alias("old").join(spared.alias("spared"), same, "left_semi")
+
+
+def _stack(table: Table, parts: Sequence[DataFrame]) -> DataFrame:
+    return union_all(part.selectExpr(*table.columns) for part in parts)
+
+
 def _label(classified: DataFrame) -> DataFrame:
     """The rows that change something, and for inserts a slot for the id."""
     return classified.where("change_type <> 'skip'").selectExpr(

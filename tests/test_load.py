@@ -231,3 +231,15 @@ def test_collapsing_repoints_facts_to_the_newest_copy(warehouse):
     collapse_star(warehouse)
     assert values(warehouse.read(CARGO.table), "id") == [2]
     assert values(warehouse.read(FACT), "id", "sender_id", "cargo_id") == [(2, 8, 2), (3, None, 9)]
+
+
+def test_each_mart_copy_of_a_key_is_replaced_or_kept_whole(warehouse):
+    copies = [report(day, id=n, sender=f"old {n}") for n, day in ((1, 1), (2, 3), (3, 5), (4, 2))]
+    store(warehouse, MART, [*copies, report(id=5, tariff=0, sender="other")])
+    store(warehouse, SENDER.table, [report(id=7, sender="new")])
+    store(warehouse, FACT, [report(3, id=1, sender_id=7), report(3, id=2, tariff=2)])
+    assert load.merge_mart(warehouse) == Merged(inserted=1, updated=1)
+    assert values(warehouse.read(MART), "id", "sender", "cargo_name") == [
+        *[(1, "new", None), (2, "old 2", "coal"), (3, "old 3", "coal")],
+        *[(4, "new", None), (5, "other", "coal"), (6, None, None)],
+    ]

@@ -1,10 +1,11 @@
 """Lots stay small whatever the rows refer to, and give the same rows as plain joins."""
 
 from collections import Counter
+from datetime import date
 
-from humpyard.model import DIMENSIONS, FOREIGN_KEYS
+from humpyard.model import DIMENSIONS, FACT, FOREIGN_KEYS, MART
 from humpyard.operators import lots, star
-from tests.helpers import frame, report, values
+from tests.helpers import assert_same_rows, frame, report, values
 
 
 def dimensions(spark, *members):
@@ -18,3 +19,21 @@ def test_no_task_gets_more_than_a_lot_of_a_dominant_senders_reports(spark, monke
     rows = values(best.selectExpr("*", "spark_partition_id() AS task"), "task", *FOREIGN_KEYS)
     assert [row[1:] for row in rows] == [(7, 7, 7, 7)] * 400
     assert max(Counter(row[0] for row in rows).values()) <= 25
+
+
+def test_blocks_that_travel_to_lots_equal_joined_ones(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(lots, "MOST_ROWS", 30)
+    monkeypatch.setattr(lots, "LEAST_ROWS", 30)
+    members = dimensions(spark, report(id=1), report(id=2, sender=None, cargo_name="ore"))
+    days, ids = [None, date(2024, 1, 1), *[date(2024, 2, 1)] * 3], [1, 2, None, 9]
+    rows = [
+        report(id=n, shipment_date=days[n % 5], document_number=f"D{n}")
+        | {name: ids[n // 4**place % 4] for place, name in enumerate(FOREIGN_KEYS)}
+        for n in range(300)
+    ]
+    fact, period = frame(spark, rows, FACT), warehouse.current().period(MART)
+    dealt, joined = star.denormalize(fact, members, period), star.denormalize(fact, members)
+    assert_same_rows(dealt.select(*joined.columns), joined)
+    places = values(dealt.selectExpr("*", "spark_partition_id() AS task"), "task", "shipment_date")
+    assert len(set(places)) == 10 and max(Counter(places).values()) < 50
+    assert star.denormalize(fact.where("false"), members, period).isEmpty()
