@@ -105,9 +105,8 @@ def load_star(reports: DataFrame, warehouse: Warehouse) -> LoadReport:
             ],
         )
         report = {each.table.name: counts for each, counts in zip(DIMENSIONS, merged)}
-        news, keys = _unsettled(draft, FACT, draft.read(LOAD_BATCH), periods)
-        facts = merge_fact(draft, news, periods=periods, keys=keys, expected=count)
-        return report | {FACT.name: facts}
+        news = _unsettled(draft, FACT, draft.read(LOAD_BATCH), periods)
+        return report | {FACT.name: merge_fact(draft, news, periods=periods, expected=count)}
 
 
 def merge_dimension(draft: Draft, dimension: Dimension, reports: DataFrame) -> Merged:
@@ -120,20 +119,19 @@ def merge_fact(
     reports: DataFrame,
     rule: MergeRule = NEWER_WINS_KEEPING_SENDER,
     periods: Collection[str] | None = None,
-    keys: DataFrame | None = None,
     expected: int | None = None,
 ) -> Merged:
     """Merge the best report of each shipment, resolved against the draft's dimensions.
 
     If the mart was in step with the fact, the rows that change are kept for it in ``FACT_CHANGES``.
-    ``periods`` and ``keys`` are as for ``upsert``, and ``expected`` as for ``best_reports``.
+    ``periods`` are as for ``upsert``, and ``expected`` as for ``best_reports``.
     """
     best = best_reports(reports, draft.dimensions(), expected)
     source = best.selectExpr(*without(FACT.columns, "id"))
     merged_until = draft.notes(MART).get("fact_edition")
     in_step = merged_until and not draft.folders(FACT, since=merged_until)
     journal = FACT_CHANGES if in_step else None
-    merged = upsert(draft, FACT, source, rule, periods, journal=journal, keys=keys)
+    merged = upsert(draft, FACT, source, rule, periods, journal=journal)
     if in_step and any(merged):
         draft.notes(FACT)["changes_since"] = merged_until
     return merged
@@ -152,17 +150,17 @@ def merge_mart(warehouse: Warehouse) -> Merged:
         if not periods:
             return Merged()
         periods = None if None in periods else periods
-        if draft.notes(FACT).get("changes_since") == merged_until:
-            facts = keys = draft.read(FACT_CHANGES)
+        if journalled := draft.notes(FACT).get("changes_since") == merged_until:
+            facts = draft.read(FACT_CHANGES)
         else:
-            facts, keys = _unsettled(draft, MART, draft.read(FACT, since=merged_until), periods)
+            facts = _unsettled(draft, MART, draft.read(FACT, since=merged_until), periods)
             facts = newest_facts(facts)
         merged = upsert(
             draft,
             MART,
             facts.drop("id", "source_file_name"),
             periods=periods,
-            keys=keys,
+            from_files=journalled,
             complete=partial(denormalize, dimensions=draft.dimensions(), period=draft.period(MART)),
         )
         draft.notes(MART)["fact_edition"] = draft.number
@@ -171,14 +169,14 @@ def merge_mart(warehouse: Warehouse) -> Merged:
 
 def _unsettled(
     draft: Draft, table: Table, rows: DataFrame, periods: Collection[str] | None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows that may change a table, and the keys that can; None if it holds none of them.
+) -> DataFrame:
+    """The rows that may change a table: most of those of settled shipments are left out.
 
     A shipment is settled if it is stored and none of ``rows`` is newer than any stored copy. The
     rows of one shipment are all kept or all left out.
     """
     if not any(folder.may_hold(periods) for folder in draft.folders(table)):
-        return rows, None
+        return rows
     stored, _ = sift(draft.read(table, periods), rows, SHIPMENT_KEY)
     keys = (
         rows.selectExpr(*SHIPMENT_KEY, "load_dttm AS offered", "NULL AS stored")
@@ -187,7 +185,7 @@ def _unsettled(
         .agg(F.max("offered").alias("offered"), F.min("stored").alias("stored"))
         .where("stored IS NULL OR stored < offered")
     )
-    return sift(rows, keys, SHIPMENT_KEY)[0], keys
+    return sift(rows, keys, SHIPMENT_KEY)[0]
 
 
 def _admit(draft: Draft, reports: DataFrame) -> tuple[list[str], int]:

@@ -50,7 +50,7 @@ def upsert(
     periods: Collection[str] | None = None,
     complete: Callable[[DataFrame], DataFrame] | None = None,
     journal: Table | None = None,
-    keys: DataFrame | None = None,
+    from_files: bool = False,
 ) -> Merged:
     """Merge ``source``, which has one row per key and no ids, into a table of the draft.
 
@@ -62,15 +62,21 @@ def upsert(
     ``periods`` are those that the source covers, if known; no others are read. ``complete`` adds
     any columns that the source lacks, which ``rule`` cannot use. It is applied only to the rows
     that change, and should deal them by period, for they are written without another shuffle. If
-    there are such rows, they also become the content of the table ``journal``. ``keys``, if given,
-    hold every key that can change; stored rows of other keys are then mostly left out before the
-    shuffle.
+    there are such rows, they also become the content of the table ``journal``. A source that has
+    to be read several times is stored first, unless it comes straight ``from_files``.
     """
     with Scratch(draft.spark) as scratch:
         stored = with_file(draft.read(table, periods))
-        if keys is not None and draft.folders(table):
-            stored, source = (sift(rows, keys, table.key)[0] for rows in (stored, source))
-        changing = _label(classify_changes(stored, source, table.key, rule, per=["file"]))
+        classify = partial(classify_changes, key=table.key, rule=rule, per=["file"])
+        if table.split_by and draft.folders(table):
+            source = source if from_files else scratch.keep(source)
+            # Rows whose key is surely not on the other side need no shuffle to be judged.
+            stored, _ = sift(stored, source, table.key)
+            doubtful, new = sift(source, stored, table.key)
+            classified = classify(stored, doubtful).union(classify(stored.where("false"), new))
+        else:
+            classified = classify(stored, source)
+        changing = _label(classified)
         # Stored apart, each kind has a size of its own, by which Spark can broadcast it.
         changes, highest = side_by_side(
             draft.spark,

@@ -104,7 +104,7 @@ def update_fact(batch: DataFrame, warehouse: Warehouse) -> None:
         wins = scratch.keep(_wins(ties, batch, draft.read(STREAMED_REPORTS)))
         source = attach(best_reports(batch, draft.dimensions()), wins, ["report"], "beats")
         source = source.selectExpr(*FACT_CHANGES.columns, "report", "beats", "true AS streamed")
-        if any(upsert(draft, table, source, rule, periods, keys=batch)):
+        if any(upsert(draft, table, source, rule, periods)):
             draft.append(STREAMED_REPORTS, batch)
 
 
