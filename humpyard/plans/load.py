@@ -177,7 +177,10 @@ def _unsettled(
     """
     if not any(folder.may_hold(periods) for folder in draft.folders(table)):
         return rows
-    stored, _ = sift(draft.read(table, periods), rows, SHIPMENT_KEY)
+    stored = draft.read(table, periods)
+    if rows.where(F.col("load_dttm") <= stored.select(F.max("load_dttm")).scalar()).isEmpty():
+        return rows
+    stored, _ = sift(stored, rows, SHIPMENT_KEY)
     keys = (
         rows.selectExpr(*SHIPMENT_KEY, "load_dttm AS offered", "NULL AS stored")
         .union(stored.selectExpr(*SHIPMENT_KEY, "NULL", "load_dttm"))

@@ -1,6 +1,6 @@
 """Merging rows into a stored table: find the changes, check them, rewrite what they touch."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -107,7 +107,7 @@ def upsert(
         if table.name == FACT.name:
             steps.append(partial(_check_foreign_keys, draft, changed))
         if journal:
-            steps.append(partial(draft.replace, journal, changed.to(journal.schema).distinct()))
+            steps.append(partial(draft.replace, journal, _once_per_key(changes, journal)))
         side_by_side(draft.spark, steps)
     draft.notes(table)["last_id"] = highest + summary.counts.inserted
     return summary.counts
@@ -144,6 +144,14 @@ def _update_narrowly(
     return replaced, doubtful.alias("old").join(spared.alias("spared"), same, "left_semi")
 
 
+def _once_per_key(changes: Mapping[str, DataFrame], journal: Table) -> DataFrame:
+    """The changing rows. An update is listed for each file with its key, an insert only once."""
+    return union_all(
+        rows.to(journal.schema).distinct() if kind == "update" else rows.to(journal.schema)
+        for kind, rows in changes.items()
+    )
+
+
 def _stack(table: Table, parts: Sequence[DataFrame]) -> DataFrame:
     return union_all(part.selectExpr(*table.columns) for part in parts)
 

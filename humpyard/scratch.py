@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from humpyard.session import write_apart
+from humpyard.session import compressing, write_apart
 from humpyard.sources.filesystem import FileSystem
 
 
@@ -35,7 +35,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write rows and read them back: computed once, without lineage and of known size."""
         path = self.path("rows")
-        rows.write.parquet(path)
+        compressing(rows).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def keep_apart(self, rows: DataFrame, label: str) -> dict[str, DataFrame]:

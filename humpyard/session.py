@@ -7,7 +7,7 @@ from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 Result = TypeVar("Result")
 
@@ -46,6 +46,12 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     return [step.result() for step in running]
 
 
+def compressing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that uses Zstandard, which suits long names, unless the session names a codec."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return rows.write.option("compression", codec)
+
+
 def write_apart(rows: DataFrame, label: str, path: str) -> None:
     """Write one Parquet folder for each value of ``label``, without first sorting the rows by it.
 
@@ -58,7 +64,7 @@ def write_apart(rows: DataFrame, label: str, path: str) -> None:
             spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
             _writes_under_way[spark] += 1
     try:
-        rows.write.partitionBy(label).parquet(path)
+        compressing(rows).partitionBy(label).parquet(path)
     finally:
         if own:
             with _writes_lock:

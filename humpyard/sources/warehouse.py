@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from humpyard.functions.calendar import period_start
 from humpyard.model import CORE_TABLES, DIMENSIONS, Dimension, Table
-from humpyard.session import write_apart
+from humpyard.session import compressing, write_apart
 from humpyard.sources.catalog import point_views
 from humpyard.sources.filesystem import FileSystem
 
@@ -182,12 +182,12 @@ class Draft(Edition):
         target, rows = f"{self.location}/{path}", rows.to(table.schema)
         if not table.split_by:
             rows = rows if carried is None else rows.union(carried.to(table.schema))
-            rows.write.parquet(target)
+            compressing(rows).parquet(target)
             return [Folder(path, self.number)]
         # Rebalancing gives small periods one file each and splits large ones over many tasks.
         rows = rows.withColumn("period", self.period(table)).hint("rebalance", "period")
         if carried is None:
-            rows.write.partitionBy("period").parquet(target)
+            compressing(rows).partitionBy("period").parquet(target)
         else:
             carried = carried.to(table.schema).withColumn("period", self.period(table))
             write_apart(rows.union(carried), "period", target)
