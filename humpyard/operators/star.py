@@ -71,8 +71,9 @@ def best_reports(
 
 
 def newest_facts(fact: DataFrame) -> DataFrame:
-    """One fact row per shipment: the newest, then the lowest id."""
-    return first_per_key(fact, SHIPMENT_KEY, newest_first("id"))
+    """One fact row per shipment: the newest, then the lowest id. Only repeats are shuffled."""
+    repeated, single = split(flag_repeats(fact, SHIPMENT_KEY, "is_repeated"), "is_repeated")
+    return single.union(first_per_key(repeated, SHIPMENT_KEY, newest_first("id")))
 
 
 def denormalize(
