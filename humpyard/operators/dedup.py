@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from humpyard.functions.keys import digest
-from humpyard.operators.sieve import flag_hashes, key_hash, split
+from humpyard.functions.keys import digest, newest_first
+from humpyard.operators.sieve import flag_hashes, key_hash, sift, split
 
 
 def first_per_key(
@@ -27,6 +27,19 @@ def first_per_key(
     return ranked.where("place_in_key = 1").drop("place_in_key")
 
 
+def newest_per_key(rows: DataFrame, key: Sequence[str], ties: Sequence[str]) -> DataFrame:
+    """Keep the newest row of each key, then the smallest by ``ties``, where keys have many rows.
+
+    Ranking sorts all that a task reads. So the latest load time of each key is found first, on
+    digests, and hardly any but the rows of that load are ranked. ``rows`` is read twice.
+    """
+    hashed = rows.withColumn("group_hash", F.xxhash64(*key))
+    keys = hashed.groupBy("group_hash", F.expr(digest(key)).alias("group_digest"))
+    latest = keys.agg(F.max("load_dttm").alias("load_dttm"))
+    rivals, _ = sift(hashed, latest, ["group_hash", "load_dttm"])
+    return first_per_key(rivals.drop("group_hash"), key, newest_first(*ties))
+
+
 def unseen_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """The distinct ``rows`` that are not in ``kept``, comparing all columns.
 

@@ -39,9 +39,7 @@ def look_up_keys(
     found = _with_questions(reports, dimensions)
     for dimension, rows in dimensions.items():
         question, foreign_key = _question(dimension), dimension.foreign_key
-        answers = _answers(origin, dimension, rows).selectExpr(
-            f"{digest(_asked_columns(dimension))} AS {question}", foreign_key
-        )
+        answers = _answers(origin, dimension, rows, digest(_asked_columns(dimension)))
         found = attach(found, answers, [question], foreign_key).drop(question)
     return found
 
@@ -65,9 +63,9 @@ def _look_up_by_lot(
         columns = _asked_columns(dimension)
         # A single column is no wider than its digest, but a null in it would match nothing.
         plain = len(columns) == 1 and dimension.required
-        question = f"{columns[0] if plain else digest(columns)} AS {_question(dimension)}"
-        questions.append(question)
-        answers[_question(dimension)] = _answers(origin, dimension, rows, by_lot=True).selectExpr(
+        question, asking = _question(dimension), columns[0] if plain else digest(columns)
+        questions.append(f"{asking} AS {question}")
+        answers[question] = _answers(origin, dimension, rows, asking, by_lot=True).selectExpr(
             question, dimension.foreign_key, "explode(lots) AS lot"
         )
     return attach_by_lot(reports.selectExpr("*", *questions), answers, lots).drop(*answers)
@@ -82,29 +80,29 @@ def _asked_columns(dimension: Dimension) -> tuple[str, ...]:
 
 
 def _answers(
-    reports: DataFrame, dimension: Dimension, rows: DataFrame, by_lot: bool = False
+    reports: DataFrame, dimension: Dimension, rows: DataFrame, asking: str, by_lot: bool = False
 ) -> DataFrame:
-    """The foreign key for each combination of lookup and key columns, on narrow, distinct rows.
+    """The foreign key for each question, which the SQL ``asking`` makes of lookup and key columns.
 
     The lookup columns can match several dimension rows, for instance after a station was renamed.
     The row with the report's own business key is preferred, then the smallest business key, then
-    the lowest id. ``by_lot`` adds the ``lots`` in which a combination occurs.
+    the lowest id. ``by_lot`` adds the ``lots`` in which a question occurs. The names in the reports
+    are neither sorted nor shuffled.
     """
     reports, rows = (each.where(all_filled(dimension.required)) for each in (reports, rows))
     rest_of_key = without(dimension.key, *dimension.lookup)
-    question, foreign_key = _asked_columns(dimension), dimension.foreign_key
+    foreign_key, lookup = dimension.foreign_key, f"{digest(dimension.lookup)} AS lookup"
+    question = [f"{asking} AS {_question(dimension)}", *([lookup] if rest_of_key else [])]
     asked = rows.selectExpr(*question, "id", "NULL AS lot")
     if rest_of_key or by_lot:
         asked = asked.union(reports.selectExpr(*question, "NULL", "lot" if by_lot else "NULL"))
-    exact = F.min("id").alias(foreign_key)
+    found = [F.min("id").alias(foreign_key)]
     if by_lot:
-        # Sets are collected by sorting, which is far quicker with the hash in front.
-        asked = asked.groupBy(F.xxhash64(*question).alias("question_hash"), *question)
-        asked = asked.agg(exact, F.collect_set("lot").alias("lots"))
-    else:
-        asked = asked.groupBy(*question).agg(exact)
+        found.append(F.collect_set("lot").alias("lots"))
+    asked = asked.groupBy(*without(asked.columns, "id", "lot")).agg(*found)
     if not rest_of_key:
         return asked
-    nearest = first_per_key(rows, dimension.lookup, ascending([*rest_of_key, "id"]))
-    asked = attach(asked, nearest, dimension.lookup, "id")
+    members = rows.selectExpr(lookup, *rest_of_key, "id")
+    nearest = first_per_key(members, ["lookup"], ascending([*rest_of_key, "id"]))
+    asked = attach(asked, nearest, ["lookup"], "id")
     return asked.withColumn(foreign_key, F.coalesce(foreign_key, "id"))

@@ -13,7 +13,7 @@ from humpyard.model import (
     Dimension,
     without,
 )
-from humpyard.operators.dedup import first_per_key
+from humpyard.operators.dedup import first_per_key, newest_per_key
 from humpyard.operators.lookups import DimensionRows, look_up_keys
 from humpyard.operators.lots import attach_by_lot, deal_by_period, lot_count
 from humpyard.operators.sieve import flag_repeats, split
@@ -33,10 +33,10 @@ def dimension_candidates(reports: DataFrame, dimension: Dimension) -> DataFrame:
 
 def newest_members(reports: DataFrame, dimension: Dimension) -> DataFrame:
     """The newest version of a dimension's block for each business key."""
-    return first_per_key(
+    return newest_per_key(
         reports.selectExpr(*dimension.block, *LINEAGE),
         dimension.key,
-        newest_first(*dimension.attributes, "source_file_name"),
+        (*dimension.attributes, "source_file_name"),
     )
 
 
