@@ -22,6 +22,7 @@ from humpyard.model import (
     SHIPMENT_KEY,
     SHIPMENT_VERSION,
     STAGING,
+    TIMESTAMP,
     Dimension,
     Table,
     without,
@@ -173,20 +174,26 @@ def _unsettled(
     """The rows that may change a table: most of those of settled shipments are left out.
 
     A shipment is settled if it is stored and none of ``rows`` is newer than any stored copy. The
-    rows of one shipment are all kept or all left out.
+    rows of one shipment are all kept or all left out. A row that is newer than the whole table
+    unsettles its shipment for sure, so only the others are shuffled to meet their stored copies.
     """
     if not any(folder.may_hold(periods) for folder in draft.folders(table)):
         return rows
     stored = draft.read(table, periods)
-    if rows.where(F.col("load_dttm") <= stored.select(F.max("load_dttm")).scalar()).isEmpty():
+    last_load = F.lit(stored.selectExpr("string(max(load_dttm))").first()[0]).cast(TIMESTAMP)
+    is_older = F.coalesce(F.col("load_dttm") <= last_load, F.lit(False))
+    older, newer = rows.where(is_older), rows.where(~is_older)
+    if older.isEmpty():
         return rows
-    stored, _ = sift(stored, rows, SHIPMENT_KEY)
+    stored, _ = sift(stored, older, SHIPMENT_KEY)
     keys = (
-        rows.selectExpr(*SHIPMENT_KEY, "load_dttm AS offered", "NULL AS stored")
+        older.selectExpr(*SHIPMENT_KEY, "load_dttm AS offered", "NULL AS stored")
         .union(stored.selectExpr(*SHIPMENT_KEY, "NULL", "load_dttm"))
         .groupBy(*SHIPMENT_KEY)
         .agg(F.max("offered").alias("offered"), F.min("stored").alias("stored"))
         .where("stored IS NULL OR stored < offered")
+        .select(*SHIPMENT_KEY)
+        .union(newer.select(*SHIPMENT_KEY))
     )
     return sift(rows, keys, SHIPMENT_KEY)[0]
 

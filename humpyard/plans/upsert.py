@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from humpyard.functions.keys import same_values
+from humpyard.functions.keys import digest, same_values
 from humpyard.model import DIMENSIONS, FACT, Table, without
 from humpyard.operators.combine import union_all
 from humpyard.operators.merge import NEWER_WINS, MergeRule, apply_updates, classify_changes
@@ -166,12 +166,13 @@ def _label(classified: DataFrame) -> DataFrame:
 
 def _summarise(table: Table, changes: DataFrame) -> _Summary:
     """Count the changes and find their files, and refuse them if they hold a key twice."""
-    per_key = ("count(*) AS copies", "min(slot) AS slot", "collect_set(file) AS files")
+    first_partition = f"min({SLOT_PARTITION}) AS partition"
+    per_key = ("count(*) AS copies", first_partition, "collect_set(file) AS files")
     partitions = (
-        changes.groupBy(*table.key)
+        changes.groupBy(F.expr(digest(table.key)).alias("key_digest"))
         .agg(*map(F.expr, per_key))
         .selectExpr("*", "posexplode_outer(files) AS (place, file)")
-        .groupBy(F.expr(SLOT_PARTITION).alias("partition"))
+        .groupBy("partition")
         .agg(
             F.expr("count_if(coalesce(place, 0) = 0) AS keys"),
             F.expr("count_if(copies > greatest(size(files), 1)) AS repeated"),
