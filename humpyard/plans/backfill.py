backfill_warehouse_by_quarter: split the history once, not per scan

Symptom: A backfill read the whole staging history again for every period, so its cost grew with periods times history.
Evidence: Each quarter's load scans its reports 12 times, and the filter on load time skipped no rows. At ten times sf0.1 that made 61 scans of staging, 48.6 of the 74.2 million rows read.
Fix: Write the pending periods to scratch folders of their own, up to 16 per scan, and load each from its folder. A history of one period is read in place.
Effect: at 1 GB of input CPU 4619 -> 4468 s, shuffle 5.10 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 13.18 -> 8.88 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 428 -> 428 MB; at 6 GB of input CPU 14556 -> 14324 s, shuffle 40.50 -> 40.48 GB, spill 0.00 -> 0.00 GB, read 79.85 -> 53.99 GB, longest task 32 -> 39 s, peak JVM execution memory of a task 499 -> 499 MB; with hot keys, at 1 GB of input CPU 4420 -> 4372 s, shuffle 5.37 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 13.19 -> 8.88 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 428 -> 428 MB.

@@ -1,8 +1,9 @@
 """Loading staging history as a series of loads, one calendar period of load times each."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,12 @@ from humpyard.functions.calendar import period_start
 from humpyard.model import STAGING
 from humpyard.plans.load import load_warehouse
 from humpyard.quality.integrity import LoadRefused
+from humpyard.scratch import Scratch
 from humpyard.sources.warehouse import Warehouse
 
+# Few enough that a task can keep a file open for each period, and need not sort its rows.
+PERIODS_PER_SCAN = 16
+
 log = logging.getLogger(__name__)
 
 
@@ -36,16 +41,15 @@ def load_periods(
     content = f"xxhash64(to_json(struct({', '.join(STAGING.columns)})))"
     checksum = F.expr(f"concat(count(*), ':', sum(CAST({content} AS DECIMAL(20))))")
     periods = sorted(history.groupBy(period_start("load_dttm", grain)).agg(checksum).collect())
-    ends = [*(start for start, _ in periods[1:]), None]
-    for (start, rows), end in zip(periods, ends):
-        earlier = handled.get(str(start), {})
-        if earlier.get("rows") == rows:
-            if not earlier["accepted"]:
-                log.warning("the %s from %s was refused before and has not changed", grain, start)
-            continue
-        reports = history.where(f"load_dttm >= TIMESTAMP_NTZ '{start}'")
-        if end:
-            reports = reports.where(f"load_dttm < TIMESTAMP_NTZ '{end}'")
+    pending = {}
+    for start, rows in periods:
+        earlier = handled.get(start.isoformat(), {})
+        if earlier.get("rows") != rows:
+            pending[start] = rows
+        elif not earlier["accepted"]:
+            log.warning("the %s from %s was refused before and has not changed", grain, start)
+    parts = _set_apart(history, grain, pending) if len(periods) > 1 else zip(pending, [history])
+    for start, reports in parts:
         try:
             load_warehouse(reports, warehouse)
             accepted = True
@@ -53,5 +57,22 @@ def load_periods(
             log.error("refused the %s from %s: %s", grain, start, refusal)
             accepted = False
         with warehouse.draft() as draft:
-            draft.marks.setdefault(mark, {})[str(start)] = {"rows": rows, "accepted": accepted}
+            outcome = {"rows": pending[start], "accepted": accepted}
+            draft.marks.setdefault(mark, {})[str(start)] = outcome
         yield start, accepted
+
+
+def _set_apart(
+    history: DataFrame, grain: str, starts: Iterable[date]
+) -> Iterator[tuple[date, DataFrame]]:
+    """The reports of each period in files of their own, which last until the next is asked for.
+
+    A load reads its reports several times, and a filter on the load time would scan the whole
+    history for each of those.
+    """
+    dated = history.withColumn("load_period", period_start("load_dttm", grain))
+    for some in batched(starts, PERIODS_PER_SCAN):
+        with Scratch(history.sparkSession) as scratch:
+            parts = scratch.keep_apart(dated.where(dated.load_period.isin(*some)), "load_period")
+            for start in some:
+                yield start, parts[str(start)]
